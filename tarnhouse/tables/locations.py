@@ -1,0 +1,72 @@
+"""Paths on whichever file system Spark is set up for. Only names and short notes pass through here, never rows."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through Spark's Hadoop file system client."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._files = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(hadoop_path)
+        self.path: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def count(self, pattern: str) -> int:
+        """The number of entries in this folder that match a glob pattern."""
+        return len(self._files.globStatus(self._path.suffix(f"/{pattern}")) or ())
+
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. An existing file is never replaced."""
+        draft = Location(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            self._files.delete(draft._path, False)
+            raise FileExistsError(self.path)
+
+
+class OwnFolders:
+    """Hands out new folders under a parent. It can remove what lies in those, and nothing else."""
+
+    def __init__(self, parent: Location):
+        self._parent = parent
+        self._names: set[str] = set()
+
+    def new(self) -> str:
+        """The name of a folder that has never existed."""
+        name = uuid.uuid4().hex
+        self._names.add(name)
+        return name
+
+    def remove(self, relative_path: str) -> bool:
+        """Remove one of these folders, or a file directly in it. Any other path is left alone and gives False."""
+        folder, _, file = relative_path.partition("/")
+        if folder not in self._names or "/" in file or file == "..":
+            return False
+        target = self._parent / relative_path
+        return target._files.delete(target._path, True)
