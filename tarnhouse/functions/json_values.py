@@ -7,32 +7,22 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The kinds of JSON value that a column of each type accepts.
-ACCEPTED_KINDS = {
-    "bigint": ("integer",),
-    "double": ("integer", "number"),
-    "string": ("string",),
-    "boolean": ("boolean",),
-    "variant": ("nested",),
-}
+# The kinds of JSON value, as the first three letters of the type that Spark gives a variant holding one.
+INTEGER, DECIMAL, DOUBLE, STRING, BOOLEAN, OBJECT, ARRAY, NULL = "BIG", "DEC", "DOU", "STR", "BOO", "OBJ", "ARR", "VOI"
 
-# Spark's names for the types of variant values, by their first three letters.
-_KINDS = {
-    "BIG": "integer",
-    "DEC": "number",
-    "DOU": "number",
-    "STR": "string",
-    "BOO": "boolean",
-    "OBJ": "nested",
-    "ARR": "nested",
-    "VOI": "null",
+# The kinds that a column of each type accepts, from the narrowest type on.
+ACCEPTED_KINDS = {
+    "bigint": (INTEGER,),
+    "double": (INTEGER, DECIMAL, DOUBLE),
+    "string": (STRING,),
+    "boolean": (BOOLEAN,),
+    "variant": (OBJECT, ARRAY),
 }
 
 
 def value_kind(value: Column) -> Column:
-    """`integer`, `number`, `string`, `boolean`, `nested` or `null`. An integer beyond 64 bits is a `number`."""
-    kinds = F.expr("map(" + ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in _KINDS.items()) + ")")
-    return kinds[F.substring(F.schema_of_variant(value), 1, 3)]
+    """The kind of a JSON value. An integer beyond 64 bits counts as a `DECIMAL`."""
+    return F.substring(F.schema_of_variant(value), 1, 3)
 
 
 def typed_value(value: Column, type_name: str) -> Column:
@@ -40,15 +30,10 @@ def typed_value(value: Column, type_name: str) -> Column:
     return F.when(value_kind(value).isin(*ACCEPTED_KINDS[type_name]), F.try_variant_get(value, "$", type_name))
 
 
-def typed_fields(record: Column, types: Mapping[str, str]) -> list[Column]:
-    """One column for each key in `types`, taken from a map of variants."""
-    return [typed_value(record[key], type_name).alias(key) for key, type_name in types.items()]
-
-
 def leftovers(record: Column, types: Mapping[str, str]) -> Column:
-    """The entries of a map of variants that `typed_fields` would lose: unknown keys and values of another type."""
-    accepted = [f"{kind}:{key}" for key, type_name in types.items() for kind in (*ACCEPTED_KINDS[type_name], "null")]
-    return F.map_filter(record, lambda key, value: ~F.concat(value_kind(value), F.lit(":"), key).isin(accepted))
+    """The entries of a map of variants that columns of these types would lose: unknown keys and other types."""
+    accepted = [kind + key for key, type_name in types.items() for kind in (*ACCEPTED_KINDS[type_name], NULL)]
+    return F.map_filter(record, lambda key, value: ~F.concat(value_kind(value), key).isin(accepted))
 
 
 def json_or_null(entries: Column) -> Column:

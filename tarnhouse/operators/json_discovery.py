@@ -74,7 +74,7 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         steps_of: dict[str, tuple] = {}
         for text in batch.column(0).drop_null().to_pylist():
             try:
-                message = decode(text.decode(errors="replace"))
+                message = decode(text.decode())
             except (ValueError, RecursionError):
                 continue
             if isinstance(message, dict):

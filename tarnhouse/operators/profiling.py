@@ -18,8 +18,8 @@ Measures = Callable[[StructField], Mapping[str, Column]]
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
-    """The row count and the number of nulls of each column."""
-    return _per_column(rows, _counts)
+    """The type, the row count and the number of nulls of each column."""
+    return _per_column(rows, lambda field: {"data_type": F.lit(field.dataType.simpleString()), **_counts(field)})
 
 
 def exact_profile(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ A rule treats an unknown (null) outcome as a violation. A constraint lets it pas
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import holds
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -29,7 +33,13 @@ class Rule:
             raise ValueError(f"rule {self.name} has the unknown action {self.action!r}")
 
 
+class CountMismatch(RuntimeError):
+    """A copy holds a different number of rows than its source."""
+
+
 class RuleViolation(ValueError):
+    """Rows break constraints; `violations` holds their number for each one."""
+
     def __init__(self, violations: Mapping[str, int]):
         super().__init__("; ".join(f"{count} rows break {name}" for name, count in violations.items()))
         self.violations = dict(violations)
@@ -37,7 +47,7 @@ class RuleViolation(ValueError):
 
 def passes(rules: Sequence[Rule], action: str) -> Column:
     """True for a row that meets all the rules with this action."""
-    return reduce(Column.__and__, [holds(rule.condition) for rule in rules if rule.action == action], F.lit(True))
+    return reduce(and_, [holds(rule.condition) for rule in rules if rule.action == action], F.lit(True))
 
 
 def rule_metrics(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
@@ -59,19 +69,23 @@ def refusals(metrics: DataFrame) -> DataFrame:
     return metrics.where((F.col("action") == "fail") & (F.col("failed") > 0))
 
 
-def publishable(rows: DataFrame, rules: Sequence[Rule], metrics: DataFrame, unit: str) -> DataFrame:
-    """Keep the rows that meet the drop rules and belong to no refused unit.
-
-    A unit, such as a delivered file, is refused whole if its `metrics` show a broken fail rule.
-    """
-    kept = rows.where(passes(rules, "drop"))
-    if not any(rule.action == "fail" for rule in rules):
-        return kept
+def without_refused(rows: DataFrame, metrics: DataFrame, unit: str) -> DataFrame:
+    """Leave out every unit, such as a delivered file, whose `metrics` show a broken fail rule."""
     refused = refusals(metrics).select(F.col(unit).alias("_refused"))
-    return kept.join(refused, F.col(unit).eqNullSafe(F.col("_refused")), "left_anti")
+    return rows.join(refused, F.col(unit).eqNullSafe(F.col("_refused")), "left_anti")
+
+
+def expect_count(copy: DataFrame, expected: int, what: str) -> int:
+    """Return the row count of `copy`, or raise `CountMismatch` if it is not that of its source."""
+    stored = copy.count()
+    if stored != expected:
+        raise CountMismatch(f"{what}: the source has {expected} rows and the copy {stored}")
+    log.info("%s: %d rows in source and copy", what, stored)
+    return stored
 
 
 def breaks(constraint: str) -> Column:
+    """True for a row that makes the constraint false."""
     return holds(~F.expr(constraint))
 
 
@@ -85,7 +99,8 @@ def check_constraints(rows: DataFrame, constraints: Mapping[str, str]) -> int:
 
 
 def meets_all(constraints: Mapping[str, str]) -> Column:
-    return reduce(Column.__and__, [~breaks(sql) for sql in constraints.values()], F.lit(True))
+    """True for a row that breaks none of the constraints."""
+    return reduce(and_, [~breaks(sql) for sql in constraints.values()], F.lit(True))
 
 
 def constraint_audit(rows: DataFrame, constraints: Mapping[str, str]) -> DataFrame:

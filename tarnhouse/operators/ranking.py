@@ -1,13 +1,13 @@
-"""Running totals, frequency ranks and the area under ROC, without sorting any group in a single task."""
+"""Running totals and the area under ROC, without sorting any group in a single task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnhouse.session import checkpointed
+from tarnhouse.session import checkpointed, small_table
 
 
 def total_before(rows: DataFrame, group: str, order: Sequence[Column], value: Column, into: str) -> DataFrame:
@@ -19,7 +19,7 @@ def total_before(rows: DataFrame, group: str, order: Sequence[Column], value: Co
     sliced = rows.repartitionByRange(F.col(group), *order).withColumn("_slice", F.spark_partition_id())
     sliced = checkpointed(sliced.withColumn("_value", value.cast("bigint")))
 
-    def earlier(window: Window) -> Column:
+    def earlier(window: WindowSpec) -> Column:
         return F.coalesce(F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     totals = sliced.groupBy(group, "_slice").agg(F.sum("_value").alias("_value"))
@@ -29,36 +29,30 @@ def total_before(rows: DataFrame, group: str, order: Sequence[Column], value: Co
     return shifted.select(*rows.columns, into)
 
 
-def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for each of `columns` (`feature`) and non-null value (`category`, as text), with its `row_count`."""
-    values = rows.unpivot([], [F.col(name).cast("string").alias(name) for name in columns], "feature", "category")
-    return values.dropna().groupBy("feature", "category").agg(F.count("*").alias("row_count"))
-
-
-def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number the values of each column from 0, most frequent first and ties in code point order."""
-    order = [F.desc("row_count"), F.asc("category")]
-    ranked = total_before(category_counts(rows, columns), "feature", order, F.lit(1), "category_index")
-    return ranked.withColumn("category_index", F.col("category_index").cast("int"))
-
-
-def roc_areas(rows: DataFrame, label: str, scores: dict[str, Column]) -> DataFrame:
+def roc_areas(rows: DataFrame, label: str, scores: Mapping[str, Column]) -> DataFrame:
     """The exact area under ROC of each named score for a 0/1 `label`; other labels and null scores are skipped.
 
     The area is the share of positive-negative pairs that the score orders rightly, a tie counting one half. It is
-    counted from the rows at each distinct score, so no pairs are formed, and is null if a class is empty.
+    null if a class is empty.
     """
     named = [score.cast("double").alias(name) for name, score in scores.items()]
-    long = rows.where(F.col(label).isin(0, 1)).unpivot([label], named, "score_name", "score")
-    levels = long.where(F.col("score").isNotNull()).groupBy("score_name", "score")
-    levels = levels.agg(F.count_if(F.col(label) == 1).alias("up"), F.count_if(F.col(label) == 0).alias("down"))
-    ranked = total_before(levels, "score_name", [F.asc("score")], F.col("down"), "below")
-    sums = ranked.groupBy("score_name").agg(
-        F.sum("up").alias("positives"),
-        F.sum("down").alias("negatives"),
-        F.sum(F.col("up") * (F.col("below") + F.col("down") / 2)).alias("ordered_pairs"),
+    stacked = rows.where(F.col(label).isin(0, 1)).unpivot([label], named, "score_name", "score")
+    levels = stacked.where(F.isnotnull("score")).groupBy("score_name", "score")
+    levels = levels.agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
+    names = small_table(rows.sparkSession, [(name,) for name in scores], "score_name string")
+    return names.join(roc_from_counts(levels, "score_name"), "score_name", "left").fillna(0, ["positives", "negatives"])
+
+
+def roc_from_counts(levels: DataFrame, group: str) -> DataFrame:
+    """The area under ROC of each group, from the `positives` and `negatives` at each distinct `score`.
+
+    The pairs are counted, never formed.
+    """
+    ranked = total_before(levels, group, [F.asc("score")], F.col("negatives"), "below")
+    ordered_pairs = F.sum(F.col("positives") * (F.col("below") + F.col("negatives") / 2))
+    all_pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return ranked.groupBy(group).agg(
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+        F.try_divide(ordered_pairs, all_pairs).alias("auc"),
     )
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(scores))).alias("score_name"))
-    complete = names.join(sums, "score_name", "left").fillna(0, ["positives", "negatives"])
-    pairs = F.col("positives").cast("double") * F.col("negatives")
-    return complete.select("score_name", "positives", "negatives", F.try_divide("ordered_pairs", pairs).alias("auc"))

@@ -25,15 +25,15 @@ def with_tickets(rows: DataFrame, copies_per_chunk: int = _COPIES_PER_CHUNK) ->
     Equal rows are counted before the shuffle and made again after it. Those with very many copies are made in chunks
     that are spread over the cluster.
     """
-    values = [column(name) for name in rows.columns]
     copies, first = F.col("_copies"), F.col("_first")
-    counted = rows.groupBy(*values).agg(F.count("*").alias("_copies"))
+    # As one struct the rows get a shuffle of their own, and do not inherit the hot keys of a join before it.
+    counted = rows.groupBy(F.struct(*map(column, rows.columns)).alias("_row")).agg(F.count("*").alias("_copies"))
     common = counted.where(copies <= copies_per_chunk).withColumn("_first", F.lit(0).cast("bigint"))
     hot = counted.where(copies > copies_per_chunk)
     hot = hot.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_chunk))))
-    chunks = common.unionByName(hot.repartition(shuffle_width(rows.sparkSession), *values, first))
+    chunks = common.unionByName(hot.repartition(shuffle_width(rows.sparkSession), "_row", first))
     numbered = chunks.withColumn("_copy", F.explode(F.sequence(first, F.least(first + copies_per_chunk, copies) - 1)))
-    return numbered.select(*values, F.xxhash64(*values, "_copy").alias(TICKET))
+    return numbered.select("_row.*", F.xxhash64("_row", "_copy").alias(TICKET))
 
 
 def draw(purpose: str, seed: int) -> Column:
@@ -56,11 +56,6 @@ def split_name(weights: Mapping[str, float], seed: int) -> Column:
     return F.coalesce(*[F.when(number < border / total, name) for name, border in borders])
 
 
-def stratified_sample(rows: DataFrame, label: str, fractions: Mapping[object, float], seed: int) -> DataFrame:
-    """Keep each row with the chance that `fractions` gives its label."""
-    return with_tickets(rows).where(in_sample(label, fractions, seed)).drop(TICKET)
-
-
 def random_split(rows: DataFrame, weights: Mapping[str, float], seed: int, into: str = "split") -> DataFrame:
     """Add the column `into`, naming the side that each row falls on."""
     return with_tickets(rows).withColumn(into, split_name(weights, seed)).drop(TICKET)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from tarnhouse.functions.columns import column
+from tarnhouse.functions.columns import column, quoted
 from tarnhouse.functions.numbers import plain_number
 
+# A schema, or its text as in "flight_year int, carrier string".
+Schema = StructType | str
+
 
 class SchemaIssue(NamedTuple):
     """`issue` is `extra_column`, `missing_column` or `type_mismatch`."""
@@ -25,6 +29,14 @@ class SchemaMismatch(ValueError):
         self.issues = issues
 
 
+def as_schema(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def schema_text(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {type_name}" for name, type_name in types.items())
+
+
 def schema_issues(actual: StructType, expected: StructType) -> list[SchemaIssue]:
     """How `actual` differs from `expected` in names and types. Column order and nullability do not matter."""
     have = {field.name: field.dataType.simpleString() for field in actual}
@@ -54,11 +66,11 @@ def widened(schema: StructType, incoming: StructType) -> StructType:
     return nullable(StructType([*schema, *(field for field in incoming if field.name.lower() not in known)]))
 
 
-def convert_to(rows: DataFrame, schema: StructType) -> DataFrame:
+def convert_to(rows: DataFrame, schema: Schema) -> DataFrame:
     """Select the columns of `schema` with its types. What is missing or does not fit becomes null; no row is lost."""
     present = {field.name: field.dataType for field in rows.schema}
 
-    def converted(field: StructField):
+    def converted(field: StructField) -> Column:
         if field.name not in present:
             return F.lit(None).cast(field.dataType)
         if present[field.name].simpleString() == field.dataType.simpleString():
@@ -67,4 +79,4 @@ def convert_to(rows: DataFrame, schema: StructType) -> DataFrame:
             return plain_number(column(field.name), field.dataType)
         return column(field.name).try_cast(field.dataType)
 
-    return rows.select([converted(field).alias(field.name) for field in schema])
+    return rows.select([converted(field).alias(field.name) for field in as_schema(schema)])

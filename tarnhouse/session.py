@@ -3,21 +3,35 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Adaptive execution splits the hot keys of a join between tasks, even where that costs one more shuffle.
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+Result = TypeVar("Result")
+
 
 def build_session(
     app_name: str = "tarnhouse", cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session for the jobs: local on `cores` threads, or on whatever master `spark-submit` names."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true"}
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config(
             map={
@@ -62,6 +76,20 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few report lines as a DataFrame. Handed over through Arrow, they need no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks for a shuffle that must not be narrowed because its input looks small."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent steps at the same time, so that none leaves the cluster idle, and return their results."""
+    steps = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        return [future.result() for future in [pool.submit(step) for step in steps]]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse.functions.columns import column
-from tarnhouse.operators.schemas import convert_to
+from tarnhouse.operators.schemas import Schema, as_schema, convert_to
 
 # Double quotes enclose a field and are doubled inside it.
 DIALECT = {"header": "true", "quote": '"', "escape": '"'}
@@ -15,15 +15,15 @@ DIALECT = {"header": "true", "quote": '"', "escape": '"'}
 # Spaces are kept, null is written as nothing and empty text as "".
 WRITE_OPTIONS = {**DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
 
-# Exports may hold line breaks inside fields. Moving the null marker away from empty text keeps "" apart from null.
-EXPORT_OPTIONS = {**DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": "﷐"}
+# Exports may hold line breaks inside fields. A Unicode noncharacter as the null marker keeps "" apart from null.
+EXPORT_OPTIONS = {**DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": chr(0xFDD0)}
 
 # A file with quoted line breaks cannot be split between tasks, so exports keep their files moderate.
-EXPORT_ROWS_PER_FILE = 2_000_000
+EXPORT_ROWS_PER_FILE = 1_000_000
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_DOUBLE = r"\A(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
-_TYPE_LADDER = ("int", "bigint", "double", "string")
+_DOUBLE = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
+_TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 
 def read_text_columns(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -31,12 +31,12 @@ def read_text_columns(spark: SparkSession, path: str, multiline: bool = False) -
     return spark.read.options(**DIALECT, multiLine=multiline).csv(path)
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read fields by position under `schema`, keeping every line.
 
     Surplus fields are dropped, missing ones are null, and so is a number field that is not a plain number of its type.
     """
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    as_text = StructType([StructField(name, StringType()) for name in as_schema(schema).names])
     return convert_to(spark.read.schema(as_text).options(**DIALECT).csv(path), schema)
 
 
@@ -51,16 +51,23 @@ def infer_types(text: DataFrame) -> dict[str, str]:
 
     Spark's own inference also guesses dates, booleans and decimals, and takes codes such as `1D` for numbers.
     """
+    widest = text.select([F.max(_width(column(name))) for name in text.columns]).first()
+    return {name: "string" if width is None else _TYPES_BY_WIDTH[width] for name, width in zip(text.columns, widest)}
 
-    def rung(name: str):
-        value = column(name)
-        whole = F.when(value.try_cast("int").isNotNull(), 0).when(value.try_cast("bigint").isNotNull(), 1).otherwise(2)
-        return F.when(value.rlike(_INTEGER), whole).when(value.rlike(_DOUBLE), 2).when(value.isNotNull(), 3)
 
-    highest = text.select([F.max(rung(name)) for name in text.columns]).first()
-    return {name: "string" if step is None else _TYPE_LADDER[step] for name, step in zip(text.columns, highest)}
+def count_data_lines(spark: SparkSession, path: str) -> int:
+    """The lines that are neither blank nor the header of a file, counted without the CSV parser."""
+    lines = spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]"))
+    return lines.groupBy("_metadata.file_path").count().select(F.sum(F.col("count") - 1)).first()[0] or 0
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at `path`. Read with `EXPORT_OPTIONS`, it gives back exactly these rows."""
     rows.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=EXPORT_ROWS_PER_FILE).csv(path)
+
+
+def _width(value: Column) -> Column:
+    """The place in `_TYPES_BY_WIDTH` of the narrowest type that holds this text."""
+    whole = F.when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), 0)
+    whole = whole.when(value.try_cast("bigint").isNotNull(), 1).otherwise(2)
+    return F.when(value.rlike(_INTEGER), whole).when(value.rlike(_DOUBLE), 2).when(value.isNotNull(), 3)

@@ -4,6 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from tarnhouse.functions.columns import quoted
+from tarnhouse.sources.locations import Location
+
+FILES_PER_BATCH = 1000
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -14,18 +20,33 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a dataset as a stream, taking at most `files_per_batch` files in one batch if that is given."""
-    reader = spark.readStream.schema(read_dataset(spark, data_dir, name).schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader for arriving files that takes at most `files_per_batch` in one batch; None takes all that are there."""
+    # Without a long memory the file source skips files that look a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Read a dataset as a stream: the files that are there, then those that are added to its folder."""
+    path = dataset_path(data_dir, name)
+    reader = file_stream(spark, files_per_batch).schema(spark.read.parquet(path).schema)
     # The file source refuses the path of a single file but accepts a pattern that matches it.
-    return reader.parquet(dataset_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(path if Location(spark, path).is_folder() else dataset_path(data_dir, f"{{{name}}}"))
 
 
 def query_files(spark: SparkSession, path: str) -> DataFrame:
     """Select from Parquet files by path in SQL, without registering a table."""
-    return spark.sql(f"SELECT * FROM parquet.`{path.replace('`', '``')}`")
+    return spark.sql(f"SELECT * FROM parquet.{quoted(path)}")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file under `paths` is added, removed or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    count, digest = files.select(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}:{digest}"
 
 
 def file_name() -> Column:

@@ -10,17 +10,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    MapType,
-    StringType,
-    StructType,
-    VariantType,
-)
-
-from tarnhouse.functions.json_values import typed_value
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType, VariantType
+
+from tarnhouse.functions.columns import column
+from tarnhouse.functions.json_values import leftovers, typed_value
 
 # An object with any keys, each value keeping its JSON type.
 ANY_OBJECT = MapType(StringType(), VariantType())
@@ -58,6 +51,18 @@ def extract_strings(rows: DataFrame, text: Column, paths: Mapping[str, str]) ->
     return parsed.withColumns(strings).drop("_object")
 
 
+def unpack_records(rows: DataFrame, record: str, types: Mapping[str, str], rescued: str) -> DataFrame:
+    """Turn the `ANY_OBJECT` column `record` into one column for each key in `types`, losing nothing.
+
+    Unknown keys and values of another type go into the map column `rescued`, which is null or empty if all fit.
+    """
+    entries = F.col(record)
+    typed = rows.select("*", *[typed_value(entries[key], type_name).alias(key) for key, type_name in types.items()])
+    # Most records fill a column with every entry, and need no closer look.
+    filled = F.length(F.concat_ws("", *[F.when(column(key).isNotNull(), "x") for key in types]))
+    return typed.withColumn(rescued, F.when(F.size(entries) > filled, leftovers(entries, types))).drop(record)
+
+
 def _schema_of_paths(paths: list[list[str]]) -> DataType:
     if not all(paths):
         return VariantType()

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import VariantType
 
-from tarnhouse.functions.columns import is_blank
-from tarnhouse.functions.json_values import ACCEPTED_KINDS, json_or_null, leftovers, typed_fields, value_kind
+from tarnhouse.functions.columns import column, is_blank
+from tarnhouse.functions.json_values import ACCEPTED_KINDS, NULL, json_or_null, value_kind
+from tarnhouse.operators.schemas import schema_text
 from tarnhouse.session import persisted
-from tarnhouse.sources.datasets import file_name
-from tarnhouse.sources.json_text import ANY_OBJECT, parse_arrays, parse_objects
-from tarnhouse.streaming.runs import FILES_PER_BATCH, REMEMBER_FILES, for_each_batch
+from tarnhouse.sources.datasets import FILES_PER_BATCH, file_name, file_stream
+from tarnhouse.sources.json_text import ANY_OBJECT, parse_arrays, parse_objects, unpack_records
+from tarnhouse.streaming.runs import for_each_batch
 from tarnhouse.streaming.sinks import append_batches
 from tarnhouse.tables import Lake, VersionedTable
 from tarnhouse.tables.versioned import Batch
@@ -25,7 +26,7 @@ MAX_COLUMNS = 1000
 
 _OWN_COLUMNS = {"source_file": "string", "record_no": "bigint", "ingested_at": "timestamp", "rescued_data": "string"}
 _LEDGER = "source_file string, records bigint, broken_records bigint, ingested_at timestamp"
-_COLUMN_NAME = r"\A[A-Za-z_][A-Za-z0-9_]*\z"
+_COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_]*\z"
 
 
 def copy_new_files(
@@ -43,13 +44,13 @@ def copy_new_files(
     """
     stamps = dict(stamps or {})
     schema = table.read().drop(*stamps, *table.version().generated).schema
-    files = _file_stream(table.spark, FILES_PER_BATCH).options(**(options or {})).schema(schema).format(file_format)
-    return append_batches(files.load(folder).withColumns(stamps), table, progress, interval=interval)
+    files = file_stream(table.spark).load(folder, file_format, schema, recursiveFileLookup=True, **(options or {}))
+    return append_batches(files.withColumns(stamps), table, progress, interval=interval)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The non-blank lines (`value`) of the text files arriving under `folder`, with their `source_file`."""
-    lines = _file_stream(spark, files_per_batch).text(folder)
+    lines = file_stream(spark, files_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True)
     return lines.select(file_name().alias("source_file"), "value").where(~is_blank(F.col("value")))
 
 
@@ -80,58 +81,40 @@ def ingest_files(
     """
     if file_format not in _RECORD_READERS:
         raise ValueError(f"the format must be one of {sorted(_RECORD_READERS)}, not {file_format!r}")
-    hints = dict(type_hints or {})
-    table = lake.versioned(name).create_if_absent(", ".join(f"{key} {kind}" for key, kind in _OWN_COLUMNS.items()))
+    table = lake.versioned(name).create_if_absent(schema_text(_OWN_COLUMNS))
     ledger = ledger_of(lake, name)
 
     def ingest(records: DataFrame, batch: Batch) -> None:
-        record = F.col("record")
         with persisted(records):
             stored = table.version().schema
             types = {field.name: field.dataType.simpleString() for field in stored if field.name not in _OWN_COLUMNS}
-            types |= _new_columns(records, list(types), hints)
-            good = records.where(record.isNotNull()).withColumn("rescued_data", leftovers(record, types))
-            rows = good.select(
-                "source_file",
-                "record_no",
-                "ingested_at",
-                json_or_null(F.col("rescued_data")).alias("rescued_data"),
-                *typed_fields(record, types),
-            )
-            table.append(rows, merge_schema=True, batch=batch)
-            taken = records.groupBy("source_file").agg(
-                F.count(record).alias("records"),
-                F.count_if(F.col("broken")).alias("broken_records"),
-                F.min("ingested_at").alias("ingested_at"),
-            )
-            ledger.append(taken, batch=batch)
+            types |= _new_columns(records, list(types), type_hints or {})
+            table.append(_table_rows(records, types), merge_schema=True, batch=batch)
+            ledger.append(_ledger_rows(records), batch=batch)
 
     records = _RECORD_READERS[file_format](lake.spark, folder, files_per_batch)
     records = records.withColumn("ingested_at", F.current_timestamp())
     return for_each_batch(records, ingest, progress or lake.progress(name), interval)
 
 
-def _file_stream(spark: SparkSession, files_per_batch: int):
-    return spark.readStream.options(**REMEMBER_FILES, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-
-
 def _line_records(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    lines = parse_objects(stream_lines(spark, folder, files_per_batch), F.col("value"), ANY_OBJECT, "record")
+    lines = parse_objects(stream_lines(spark, folder, files_per_batch), F.col("value"), ANY_OBJECT, "_record")
     unnumbered = F.lit(None).cast("bigint").alias("record_no")
-    return lines.select("source_file", unnumbered, "record", F.isnull("record").alias("broken"))
+    return lines.select("source_file", unnumbered, "_record", F.isnull("_record").alias("_broken"))
 
 
 def _array_records(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A JSON array cannot be split, so one task parses one file. A file that is no array is one broken record."""
-    files = _file_stream(spark, files_per_batch).text(folder, wholetext=True)
-    arrays = parse_arrays(files.select(file_name().alias("source_file"), "value"), F.col("value"), VariantType(), "all")
-    elements = arrays.select("source_file", F.isnull("all").alias("unreadable"), F.posexplode_outer("all"))
-    record = F.try_variant_get("col", "$", ANY_OBJECT.simpleString())
-    return elements.select(
+    files = file_stream(spark, files_per_batch).text(folder, wholetext=True, recursiveFileLookup=True)
+    files = files.select(file_name().alias("source_file"), "value")
+    arrays = parse_arrays(files, F.col("value"), VariantType(), "elements")
+    elements = arrays.select("source_file", F.isnull("elements").alias("unreadable"), F.posexplode_outer("elements"))
+    records = elements.withColumn("_record", F.try_variant_get("col", "$", ANY_OBJECT.simpleString()))
+    return records.select(
         "source_file",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
-        record.alias("record"),
-        (F.col("unreadable") | (F.col("pos").isNotNull() & record.isNull())).alias("broken"),
+        "_record",
+        (F.col("unreadable") | (F.isnotnull("pos") & F.isnull("_record"))).alias("_broken"),
     )
 
 
@@ -139,20 +122,36 @@ _RECORD_READERS = {"json": _line_records, "json_array": _array_records}
 
 
 def _new_columns(records: DataFrame, known: list[str], hints: Mapping[str, str]) -> dict[str, str]:
-    """Names and types for the keys that have no column yet, the most frequent first."""
+    """Names and types for the keys that have no column yet: those with a hint first, then the most frequent."""
     key = F.col("key")
-    entries = records.select(F.explode("record")).where(~key.isin([*known, *_OWN_COLUMNS]))
+    entries = records.select(F.explode("_record")).where(~key.isin([*known, *_OWN_COLUMNS]))
     counts = entries.groupBy(key, value_kind(F.col("value")).alias("kind")).count()
-    usable = counts.where(key.rlike(_COLUMN_NAME) & (F.col("kind") != "null"))
+    usable = counts.where(key.rlike(_COLUMN_NAME) & (F.col("kind") != NULL))
+    ranked = usable.orderBy(key.isin(list(hints)).desc(), F.desc("count"), key)
     kinds_of: dict[str, Counter] = defaultdict(Counter)
-    for name, kind, count in usable.orderBy(F.desc("count"), key).take(MAX_COLUMNS * len(ACCEPTED_KINDS)):
+    for name, kind, count in ranked.take(MAX_COLUMNS * len(ACCEPTED_KINDS)):
         kinds_of[name][kind] = count
 
     # Column names ignore case, so of two spellings only one can have a column.
     spelling = {name.lower(): name for name in (*hints, *known, *_OWN_COLUMNS)}
     columns = {}
     for name, kinds in kinds_of.items():
-        if spelling.setdefault(name.lower(), name) == name and len(known) + len(columns) < MAX_COLUMNS:
+        has_room = name in hints or len(known) + len(columns) < MAX_COLUMNS
+        if spelling.setdefault(name.lower(), name) == name and has_room:
             best = max(ACCEPTED_KINDS, key=lambda candidate: sum(kinds[kind] for kind in ACCEPTED_KINDS[candidate]))
             columns[name] = hints.get(name, best)
     return columns
+
+
+def _table_rows(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    rows = unpack_records(records.where(F.isnotnull("_record")), "_record", types, "rescued_data")
+    rows = rows.withColumn("rescued_data", json_or_null(F.col("rescued_data")))
+    return rows.select(*_OWN_COLUMNS, *map(column, types))
+
+
+def _ledger_rows(records: DataFrame) -> DataFrame:
+    return records.groupBy("source_file").agg(
+        F.count("_record").alias("records"),
+        F.count_if("_broken").alias("broken_records"),
+        F.min("ingested_at").alias("ingested_at"),
+    )

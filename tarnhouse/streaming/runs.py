@@ -5,23 +5,23 @@ Every stream takes an `interval` such as "10 seconds" to run on a timer. Without
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tarnhouse.sources.datasets import file_stream
+from tarnhouse.sources.locations import Location
 from tarnhouse.tables.versioned import Batch, VersionedTable
 
-FILES_PER_BATCH = 1000
-
-# The file source skips files that look a week older than the newest it has seen, unless it is told to remember longer.
-REMEMBER_FILES = {"maxFileAge": "36500d"}
-
 Source = DataFrame | VersionedTable
 BatchHandler = Callable[[DataFrame, Batch], object]
 
 
 def configured(writer: DataStreamWriter, progress: str, interval: str | None) -> DataStreamWriter:
+    """Set where a stream records its progress and when it runs."""
     writer = writer.option("checkpointLocation", progress)
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
@@ -46,8 +46,11 @@ def for_each_batch(
     if isinstance(source, VersionedTable):
         return _follow(source, handle, progress, interval)
 
+    # Spark gives each progress folder an id of its own, so a stream that starts afresh is not taken for a replay.
+    identity = Location(source.sparkSession, progress) / "metadata"
+
     def run(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        handle(rows, Batch(json.loads(identity.read_text())["id"], number))
 
     return configured(source.writeStream.outputMode(output_mode).foreachBatch(run), progress, interval).start()
 
@@ -60,14 +63,14 @@ def _follow(table: VersionedTable, handle: BatchHandler, progress: str, interval
     """
 
     def deliver(notes: DataFrame, batch: Batch) -> None:
-        numbers = sorted(note.version for note in notes.collect())
-        newest = table.version(numbers[-1])
+        first, last = notes.select(F.min("version"), F.max("version")).first()
+        newest = table.version(last)
         if batch.number == 0:
             paths = set(newest.paths)
         else:
-            paths = {path for number in numbers for path in table.version(number).fresh_paths}
+            paths = {path for number in range(first, last + 1) for path in table.version(number).fresh_paths}
         if paths:
             handle(table.scan(paths, newest.schema), batch)
 
-    notes = table.spark.readStream.schema("version int").options(**REMEMBER_FILES).json(table.notes.path)
+    notes = file_stream(table.spark, files_per_batch=None).schema("version int").json(table.notes.folder.path)
     return for_each_batch(notes, deliver, progress, interval)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.operators.change_capture import ChangeFeed
-from tarnhouse.operators.quality import Rule, publishable, refusals, rule_metrics
-from tarnhouse.session import checkpointed
+from tarnhouse.operators.quality import Rule, passes, refusals, rule_metrics, without_refused
 from tarnhouse.streaming.runs import Source, configured, drain, for_each_batch
 from tarnhouse.tables import Lake, VersionedTable
 from tarnhouse.tables.changes import merge
@@ -20,13 +19,10 @@ log = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame], DataFrame]
 
+# The log names this many refused files of a batch; the metrics table holds them all.
 _REFUSALS_LOGGED = 20
 
 
-class CountMismatch(RuntimeError):
-    """A copy holds a different number of rows than its source."""
-
-
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -44,19 +40,11 @@ def drain_to_table(stream: DataFrame, lake: Lake, name: str) -> DataFrame:
     return lake.table(name)
 
 
-def compare_counts(source: DataFrame, copy: DataFrame, what: str) -> int:
-    """Return the row count that a source and its copy share, or raise `CountMismatch`."""
-    expected, stored = source.count(), copy.count()
-    if expected != stored:
-        raise CountMismatch(f"{what}: the source has {expected} rows and the copy {stored}")
-    log.info("%s: %d rows in source and copy", what, stored)
-    return stored
-
-
 def append_batches(
     source: Source, table: VersionedTable, progress: str, step: Step = _unchanged, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each batch, after `step`, to an existing versioned table, exactly once."""
+    """Append each batch, after `step`, to a versioned table, exactly once."""
+    table.create_if_absent(step(_rows_of(source)).schema)
     return for_each_batch(source, lambda rows, batch: table.append(step(rows), batch=batch), progress, interval)
 
 
@@ -78,25 +66,24 @@ def validate_batches(
     finish: Step = _unchanged,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the rows that pass `rules` to an existing table, and the counts for each file and rule to another.
+    """Append the rows that pass `rules` to one table, and the counts for each file and rule to another.
 
     Each `source_file` is one update: if it breaks a fail rule none of it is published, while other files go on. A
     file must therefore come within one batch, which holds for any source that is not rate limited. `prepare` runs
     before the rules and `finish` after them.
     """
-    metrics_table.create_if_absent("source_file string, rule_name string, action string, passed bigint, failed bigint")
 
     def validate(rows: DataFrame, batch: Batch) -> None:
-        if table.version().has_taken(batch):
-            return
         rows = prepare(rows)
-        metrics = checkpointed(rule_metrics(rows, rules, ["source_file"]))
-        metrics_table.append(metrics, batch=batch)
-        if any(rule.action == "fail" for rule in rules):
-            for refusal in refusals(metrics).take(_REFUSALS_LOGGED):
-                log.warning("refused %s: %d rows break %s", refusal.source_file, refusal.failed, refusal.rule_name)
-        table.append(finish(publishable(rows, rules, metrics, "source_file")), batch=batch)
-
+        metrics = metrics_table.append(rule_metrics(rows, rules, ["source_file"]), batch=batch).newest_rows()
+        kept = rows.where(passes(rules, "drop"))
+        if any(rule.action == "fail" for rule in rules) and _report_refusals(metrics):
+            kept = without_refused(kept, metrics, "source_file")
+        table.append(finish(kept), batch=batch)
+
+    template = prepare(_rows_of(source))
+    table.create_if_absent(finish(template).schema)
+    metrics_table.create_if_absent(rule_metrics(template, rules, ["source_file"]).schema)
     return for_each_batch(source, validate, progress, interval)
 
 
@@ -116,7 +103,19 @@ def apply_changes(
         if states.version().table_rows == 0:
             states.append(newest(changes), batch=batch)
         else:
-            merge(states, newest(changes), feed.keys, update_when=feed.order("source") > feed.order("target"), batch=batch)
+            is_newer = feed.order("source") > feed.order("target")
+            merge(states, newest(changes), feed.keys, update_when=is_newer, batch=batch)
 
-    states.create_if_absent(newest(source.read() if isinstance(source, VersionedTable) else source).schema)
+    states.create_if_absent(newest(_rows_of(source)).schema)
     return for_each_batch(source, apply, progress, interval)
+
+
+def _rows_of(source: Source) -> DataFrame:
+    return source.read() if isinstance(source, VersionedTable) else source
+
+
+def _report_refusals(metrics: DataFrame) -> bool:
+    refused = refusals(metrics).take(_REFUSALS_LOGGED)
+    for refusal in refused:
+        log.warning("refused %s: %d rows break %s", refusal.source_file, refusal.failed, refusal.rule_name)
+    return bool(refused)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.columns import column
-from tarnhouse.streaming.runs import FILES_PER_BATCH, REMEMBER_FILES, configured
+from tarnhouse.sources.datasets import FILES_PER_BATCH, file_stream
+from tarnhouse.streaming.runs import configured
 
 MESSAGE_SCHEMA = "body string, topic_partition int"
 
@@ -35,8 +36,7 @@ def publish(messages: DataFrame, topic: str, progress: str, interval: str | None
 
 def subscribe(spark: SparkSession, topic: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a topic as a stream from its start."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**REMEMBER_FILES, maxFilesPerTrigger=files_per_batch)
-    return reader.parquet(topic)
+    return file_stream(spark, files_per_batch).schema(MESSAGE_SCHEMA).parquet(topic)
 
 
 def published(spark: SparkSession, topic: str) -> DataFrame:

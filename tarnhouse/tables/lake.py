@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -14,7 +15,8 @@ from tarnhouse.operators.layout import group_for_partitions
 from tarnhouse.operators.schemas import match_schema
 from tarnhouse.session import shared_folder
 from tarnhouse.sources.csv_files import EXPORT_OPTIONS, write_csv
-from tarnhouse.tables.locations import Location
+from tarnhouse.sources.datasets import FILES_PER_BATCH, file_stream
+from tarnhouse.sources.locations import Journal, Location
 from tarnhouse.tables.versioned import VersionedTable
 
 
@@ -37,11 +39,18 @@ class Lake:
         return cls(spark, f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
+        """The folder of a table. Only plain names are accepted, so no write can reach outside the lake."""
+        if not re.fullmatch(r"[a-z0-9][a-z0-9_]*", name):
+            raise ValueError(f"{name!r} is not a table name: use lower-case letters, digits and underscores")
         return f"{self.root.path}/{name}"
 
     def progress(self, stream_name: str) -> str:
         """The folder in which one stream, and no other, records how far it got."""
-        return self.path(f"progress/{stream_name}")
+        return f"{self.path(stream_name)}.progress"
+
+    def journal(self, name: str) -> Journal:
+        """The notes that a job keeps between its runs."""
+        return Journal(Location(self.spark, f"{self.path(name)}.notes"))
 
     def qualified(self, name: str) -> str:
         """The catalog name of a table. The schema is created if it is absent."""
@@ -59,7 +68,18 @@ class Lake:
             return self.register(name, self.path(name))
         return self.spark.table(self.qualified(name))
 
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Read a plain Parquet table as a stream: its present rows, then those that are appended."""
+        return file_stream(self.spark, files_per_batch).schema(self.table(name).schema).parquet(self.path(name))
+
+    def view(self, rows: DataFrame, name: str) -> DataFrame:
+        """Let this session's SQL read `rows` as `<schema>_<name>`. Nothing is stored."""
+        view = quoted(f"{self.schema}_{name}")
+        rows.createOrReplaceTempView(view)
+        return self.spark.table(view)
+
     def versioned(self, name: str) -> VersionedTable:
+        """The versioned table of this name, which need not exist yet."""
         if name not in self._versioned:
             self._versioned[name] = VersionedTable(self.spark, self.path(name))
         return self._versioned[name]
@@ -98,7 +118,7 @@ class Lake:
         """Replace the partitions that occur in `rows` and leave the files of all others untouched."""
         rows = match_schema(rows, self.table(name).schema)
         table = self.qualified(name)
-        keys = [field.name for field in self.spark.catalog.listColumns(table) if field.isPartition]
+        keys = self._partition_columns(table)
         if not keys:
             raise ValueError(f"table {name} is not partitioned")
         writer = group_for_partitions(rows, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -120,4 +140,10 @@ class Lake:
             if self.spark.catalog.getTable(table).tableType == "MANAGED":
                 raise ValueError(f"{name} is a managed table; registering over it would delete its files")
             self.spark.sql(f"DROP TABLE {table}")
-        return self.spark.catalog.createTable(table, path, file_format, schema, **(options or {}))
+        self.spark.catalog.createTable(table, Location(self.spark, path).path, file_format, schema, **(options or {}))
+        if schema is None and self._partition_columns(table):
+            self.spark.catalog.recoverPartitions(table)
+        return self.spark.table(table)
+
+    def _partition_columns(self, table: str) -> list[str]:
+        return [field.name for field in self.spark.catalog.listColumns(table) if field.isPartition]

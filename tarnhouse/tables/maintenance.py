@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.columns import row_count
 from tarnhouse.operators.layout import z_ordered
 from tarnhouse.sources.datasets import row_position
-from tarnhouse.tables.versioned import Version, VersionedTable
+from tarnhouse.tables.versioned import Version, VersionedTable, stored_file
 
 DEFAULT_RETENTION = timedelta(days=7)
 DEFAULT_ROWS_PER_FILE = 1_000_000
@@ -69,6 +73,14 @@ def copy_table(source: VersionedTable, target: VersionedTable) -> VersionedTable
     return target
 
 
+def file_sizes(table: VersionedTable, paths: Sequence[str] | None = None) -> DataFrame:
+    """The rows and bytes of each `data_file` under `paths`, or else of those of the current version."""
+    current = table.version()
+    rows = table.scan(current.paths if paths is None else paths, current.schema)
+    files = rows.groupBy(stored_file().alias("data_file"), F.col("_metadata.file_size").alias("file_bytes"))
+    return files.agg(row_count("file_rows"))
+
+
 def expired_files(table: VersionedTable, retention: timedelta = DEFAULT_RETENTION) -> list[str]:
     """The data files needed only by versions that were replaced more than `retention` ago."""
     if retention < timedelta(0):

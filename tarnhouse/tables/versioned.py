@@ -7,10 +7,10 @@ stays readable, and a change rewrites only the files it touches. A table takes o
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from tarnhouse.functions.columns import quoted
 from tarnhouse.operators.quality import RuleViolation, check_constraints
-from tarnhouse.operators.schemas import match_schema, nullable, widened
-from tarnhouse.tables.locations import Location, OwnFolders
+from tarnhouse.operators.schemas import Schema, as_schema, match_schema, nullable, widened
+from tarnhouse.sources.locations import Journal, Location, OwnFolders
 
 _HISTORY = (
     "version int, operation string, rows_inserted bigint, rows_updated bigint, rows_deleted bigint, "
@@ -67,57 +67,69 @@ def stored_file() -> Column:
 
 
 class VersionedTable:
+    """A handle on the table in one folder. Row-level changes are in `changes`, housekeeping in `maintenance`."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         root = Location(spark, path)
         self.path = root.path
-        self.notes = root / "versions"
+        self.notes = Journal(root / "versions")
         self.own_folders = OwnFolders(root / "data")
 
     def exists(self) -> bool:
-        return self._note(0).exists()
+        return len(self.notes) > 0
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, or else the current one."""
-        latest = self.notes.count("*.json") - 1
+        latest = len(self.notes) - 1
         if latest < 0:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if number is not None and not 0 <= number <= latest:
             raise ValueError(f"the table at {self.path} has versions 0 to {latest}, not {number}")
-        return Version(**json.loads(self._note(latest if number is None else number).read_text()))
+        return Version(**self.notes.read(latest if number is None else number))
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were in an earlier version."""
         version = self.version(number)
         return self.scan(version.paths, version.schema)
 
+    def read_all_versions(self) -> DataFrame:
+        """The rows of every version, each with its `table_version`."""
+        versions = [self.read(number).withColumn("table_version", F.lit(number)) for number in range(len(self.notes))]
+        return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), versions)
+
+    def newest_rows(self) -> DataFrame:
+        """The rows of the files that the current version brought."""
+        version = self.version()
+        return self.scan(version.fresh_paths, version.schema)
+
     def scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
         """The rows of some of the table's folders and files. Columns added since they were written are null."""
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{path}" for path in paths))
 
     def files(self, paths: Collection[str] | None = None) -> set[str]:
         """The data files under `paths`, or else those of the current version."""
-        listed = self.scan(self.version().paths if paths is None else paths, StructType().add("any", "int"))
+        listed = self.scan(self.version().paths if paths is None else paths, StructType().add("any", "integer"))
         return {"/".join(uri.split("/")[-2:]) for uri in listed.inputFiles()}
 
     def history(self) -> DataFrame:
         """One row for each version: its operation, the rows it touched, its size and its commit time."""
-        notes = self.spark.read.schema(_HISTORY).json(self.notes.path)
+        notes = self.spark.read.schema(_HISTORY).json(self.notes.folder.path)
         notes = notes.withColumn("committed_at", F.timestamp_micros("committed_micros")).drop("committed_micros")
         return notes.withColumnRenamed("version", "table_version")
 
-    def create_if_absent(self, schema: StructType | str, generated: Mapping[str, str] | None = None) -> VersionedTable:
+    def create_if_absent(self, schema: Schema, generated: Mapping[str, str] | None = None) -> VersionedTable:
         """Start an empty table. `generated` maps columns to the SQL expressions that compute them on every write."""
         if not self.exists():
-            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.commit(Version(), "create", columns=nullable(schema).jsonValue(), generated=dict(generated or {}))
+            columns = nullable(as_schema(schema)).jsonValue()
+            self.commit(Version(), "create", columns=columns, generated=dict(generated or {}))
         return self
 
-    def replace(self, rows: DataFrame) -> VersionedTable:
+    def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> VersionedTable:
         """Create or replace the table, with the schema of `rows` and without earlier constraints."""
         base = self.version() if self.exists() else Version()
         start = replace(base, columns=nullable(rows.schema).jsonValue(), constraints={}, generated={})
-        return self._load(start, "replace" if base.version >= 0 else "create", rows)
+        return self._load(start, "replace" if base.version >= 0 else "create", rows, rows_per_file)
 
     def overwrite(self, rows: DataFrame) -> VersionedTable:
         """Replace the rows of an existing table. Its schema and constraints stay and must be met."""
@@ -151,10 +163,10 @@ class VersionedTable:
         )
         return self
 
-    def add_columns(self, columns: str) -> VersionedTable:
+    def add_columns(self, columns: Schema) -> VersionedTable:
         """Add columns, given as in `new_column int`. They are null in the stored rows, which are not rewritten."""
         base = self.version()
-        self.commit(base, "add columns", columns=widened(base.schema, StructType.fromDDL(columns)).jsonValue())
+        self.commit(base, "add columns", columns=widened(base.schema, as_schema(columns)).jsonValue())
         return self
 
     def add_constraints(self, constraints: Mapping[str, str]) -> VersionedTable:
@@ -201,13 +213,10 @@ class VersionedTable:
             batches={**base.batches, batch.stream_id: batch.number} if batch else base.batches,
             **fields,
         )
-        self._note(version.version).publish_text(json.dumps(asdict(version)))
+        self.notes.add(asdict(version), version.version)
         return version
 
-    def _load(self, base: Version, operation: str, rows: DataFrame) -> VersionedTable:
-        paths, count = self.write(base, rows)
+    def _load(self, base: Version, operation: str, rows: DataFrame, rows_per_file: int | None = None) -> VersionedTable:
+        paths, count = self.write(base, rows, rows_per_file=rows_per_file)
         self.commit(base, operation, paths=paths, fresh_paths=paths, rows_inserted=count, rows_deleted=base.table_rows)
         return self
-
-    def _note(self, number: int) -> Location:
-        return self.notes / f"{number:012d}.json"
