@@ -38,10 +38,11 @@ def sparse_vectors(rows: DataFrame, categories: Sequence[str], numbers: Sequence
 
     entries = [(F.col(f"{name}_category_index") + start, F.lit(1.0)) for name, start in zip(categories, block_starts)]
     entries += [(F.lit(place), F.col(name).cast("double")) for place, name in enumerate(numbers, numbers_start)]
+    positions = F.array([F.when(weight != 0, at).otherwise(-1) for at, weight in entries])
     return indexed.select(
         *rows.columns,
         F.lit(numbers_start + len(numbers)).alias("vector_size"),
-        F.array_remove(F.array([F.when(weight != 0, at).otherwise(-1) for at, weight in entries]), -1).alias("positions"),
+        F.array_remove(positions, -1).alias("positions"),
         F.array_remove(F.array([weight for _, weight in entries]), 0.0).alias("weights"),
     )
 

@@ -1,4 +1,4 @@
-"""Arranging rows before a write, so that later queries read few files."""
+"""Arranging rows over tasks and files, so that all cores have work and later queries read few files."""
 
 from __future__ import annotations
 
@@ -9,41 +9,64 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import column
 
+# Spark cuts no input split below 4 MiB, however much work the bytes hold once they are unpacked.
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 64 * 1024
+
 _RANK_BITS = 6
 _SAMPLE_ROWS = 4096
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores ahead of costly work. A large one has splits enough and is not shuffled."""
+    tasks = None if rows.isStreaming else _tasks_for_small_input(rows)
+    return rows if tasks in (None, 1) else rows.repartition(tasks)
+
+
 def group_for_partitions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the rows of each partition together, so that it gets few files and not one from every task.
 
-    A large input is rebalanced, which splits a hot partition between tasks. An input too small to occupy the cluster
-    would be merged into one task that way, so it is spread over all cores instead.
+    A large input is rebalanced, which splits a hot partition between tasks. That would merge a small input into one
+    task, which then opens all the files one after another, so it is hashed over the cores instead.
     """
     if not keys:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, *keys)
-    return rows.hint("rebalance", *keys)
+    if _tasks_for_small_input(rows) is None:
+        return rows.hint("rebalance", *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def z_ordered(rows: DataFrame, columns: Sequence[str], files: int, position: Column) -> DataFrame:
-    """Cut `rows` into `files` partitions of about equal size along a Z-curve over `columns`.
+def z_ordered(rows: DataFrame, columns: Sequence[str], row_count: int, files: int, position: Column) -> DataFrame:
+    """Cut about `row_count` rows into `files` partitions of about equal size along a Z-curve over `columns`.
 
-    Each column is replaced by its rank among sampled quantiles, which gives skewed, sparse and text columns the same
-    say. `position` is a repeatable number that differs between rows; it draws the sample and splits runs of equal rows.
+    Each column is replaced by its rank among the quantiles of a fixed-size sample, which gives skewed, sparse and text
+    columns the same say. `position` is a repeatable number that differs between rows; it splits runs of equal rows.
     """
     if not 0 < len(columns) * _RANK_BITS < 64:
         raise ValueError(f"cluster by 1 to {63 // _RANK_BITS} columns")
-    shuffled = rows.withColumn("_tiebreak", F.xxhash64(position))
-    sample = shuffled.select(*map(column, columns), "_tiebreak").orderBy("_tiebreak").limit(_SAMPLE_ROWS).collect()
+    fraction = _SAMPLE_ROWS / max(row_count, _SAMPLE_ROWS)
+    sample = rows.select(*map(column, columns)).sample(fraction=fraction, seed=0).take(2 * _SAMPLE_ROWS)
     place = F.lit(0)
     for axis, name in enumerate(columns):
-        values = sorted(row[axis] for row in sample if row[axis] is not None and row[axis] == row[axis])
-        steps = [(border, _spread(rank, len(columns)) << axis) for border, rank in _rank_borders(values)]
+        values = sorted(row[axis] for row in sample if _is_comparable(row[axis]))
+        steps = [(border, _interleaved(rank, len(columns)) << axis) for border, rank in _rank_borders(values)]
         place += _step_function(column(name), steps) if steps else F.lit(0)
-    ordered = shuffled.withColumn("_place", place).repartitionByRange(files, "_place", "_tiebreak")
-    return ordered.sortWithinPartitions("_place").drop("_place", "_tiebreak")
+    placed = rows.withColumns({"_place": place, "_tiebreak": F.xxhash64(position)})
+    ordered = placed.repartitionByRange(files, "_place", "_tiebreak").sortWithinPartitions("_place")
+    return ordered.drop("_place", "_tiebreak")
+
+
+def _tasks_for_small_input(rows: DataFrame) -> int | None:
+    """How many tasks the rows are worth, going by the optimizer's estimate of their size; None if they are many."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > SMALL_INPUT_BYTES:
+        return None
+    return min(size // _BYTES_WORTH_A_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _is_comparable(value: object) -> bool:
+    """Null and NaN have no place in an order."""
+    return value is not None and value == value
 
 
 def _rank_borders(values: list) -> list[tuple[object, int]]:
@@ -55,7 +78,7 @@ def _rank_borders(values: list) -> list[tuple[object, int]]:
     return [(border, spanned[len(spanned) // 2]) for border, spanned in ranks.items()]
 
 
-def _spread(rank: int, axes: int) -> int:
+def _interleaved(rank: int, axes: int) -> int:
     """Move the bits of `rank` apart, leaving room for the bits of the other axes between them."""
     return sum((rank >> bit & 1) << bit * axes for bit in range(_RANK_BITS))
 

@@ -1,18 +1,23 @@
-"""Summaries of every column of a table, with one result row for each column."""
+"""Summaries of every column of a table, each in one scan and with one result row for each column."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructField
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField
 
-from tarnhouse.functions.columns import column
+from tarnhouse.functions.columns import column, row_count
+from tarnhouse.operators.layout import spread
+from tarnhouse.session import small_table
 
-# 2^14 sketch buckets estimate a distinct count to about 0.8%; quantile ranks are off by at most 1/2000 of the rows.
-_SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 2000
+# Distinct counts are exact up to 2^14 values and good to about 0.8% beyond; quantile ranks are good to about 0.3%.
+_DISTINCT_SKETCH_BITS = 14
+_QUANTILE_SKETCH_SIZE = 1000
+
+_QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 Measures = Callable[[StructField], Mapping[str, Column]]
 
@@ -23,56 +28,59 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def exact_profile(rows: DataFrame) -> DataFrame:
-    """Nulls and exact distinct counts of all columns, and the range, mean and spread of the numeric ones."""
-
-    def measures(field: StructField) -> dict[str, Column]:
-        number = _as_number(field)
-        return {
-            "null_count": _counts(field)["null_count"],
-            "null_percent": F.try_divide(100.0 * _counts(field)["null_count"], F.count("*")),
-            "min_value": F.min(number),
-            "max_value": F.max(number),
-            "mean_value": F.avg(number),
-            "stddev_value": F.stddev_samp(number),
-        }
-
-    profile = _per_column(rows, measures).join(_distinct_counts(rows), "column_name", "left")
-    return profile.fillna(0, ["distinct_count"]).select(
-        "column_name",
-        "null_count",
-        "null_percent",
-        "distinct_count",
-        "min_value",
-        "max_value",
-        "mean_value",
-        "stddev_value",
+    """Nulls and exact distinct counts of all columns, and the range, mean and spread of the numeric ones.
+
+    The columns are stacked, reduced in each task and shuffled by value, so that no column lands in one task.
+    """
+
+    def cell(field: StructField) -> Column:
+        value, kind = column(field.name), _lossless_type(field)
+        slots = {"bigint": F.lit(None), "string": F.lit(None), "double": _as_number(field), kind: value}
+        return F.when(value.isNotNull(), F.struct(*[slot.cast(name).alias(name) for name, slot in slots.items()]))
+
+    cells = rows.select([cell(field).alias(field.name) for field in rows.schema])
+    statistics = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg, "stddev_value": F.stddev_samp}
+    columns = cells.unpivot([], None, "column_name", "cell").groupBy("column_name")
+    profiles = columns.agg(
+        F.count_if(F.isnull("cell")).alias("null_count"),
+        (100.0 * F.count_if(F.isnull("cell")) / F.count("*")).alias("null_percent"),
+        F.count_distinct("cell").alias("distinct_count"),
+        *[statistic("cell.double").alias(name) for name, statistic in statistics.items()],
     )
+    # A table without rows still has its columns.
+    names = small_table(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
+    return names.join(profiles, "column_name", "left").fillna(0, ["null_count", "distinct_count"])
 
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
-    """Exact counts and ranges with estimated distinct counts and quartiles, in one scan and fixed memory."""
+    """Exact counts and ranges with estimated distinct counts and quartiles, from sketches of a fixed size."""
 
     def measures(field: StructField) -> dict[str, Column]:
-        value, number = column(field.name), _as_number(field)
-        # Adding zero makes the two floating-point zeros one value.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value + 0 if isinstance(field.dataType, NumericType) else value))
-        quartiles = F.percentile_approx(number, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+        value, number = column(field.name).cast(_lossless_type(field)), _as_number(field)
+        distinct = F.theta_sketch_estimate(F.theta_sketch_agg(value, _DISTINCT_SKETCH_BITS))
+        # The sketches pass over empty text and NaN. The first is counted apart; the second sorts last, like infinity.
+        if _lossless_type(field) == "string":
+            distinct += F.least(F.count_if(value == ""), F.lit(1))
         return {
             **_counts(field),
-            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)),
+            "distinct_estimate": distinct,
             "min_value": F.min(number),
-            "q25": quartiles[0],
-            "q50": quartiles[1],
-            "q75": quartiles[2],
             "max_value": F.max(number),
+            "ranks": F.kll_sketch_agg_double(F.nanvl(number, F.lit(math.inf)), _QUANTILE_SKETCH_SIZE),
         }
 
-    return _per_column(rows, measures)
+    def quantile(share: float) -> Column:
+        found = F.kll_sketch_get_quantile_double("ranks", F.lit(share))
+        return F.when(F.isnotnull("max_value") & (found < math.inf), found).otherwise(F.col("max_value"))
+
+    sketches = _per_column(spread(rows), measures)
+    quartiles = [quantile(share).alias(name) for name, share in _QUARTILES.items()]
+    return sketches.select(*sketches.drop("max_value", "ranks").columns, *quartiles, "max_value")
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], name: str, value: str, count: str) -> DataFrame:
-    """How often each value, null included, occurs in each of several columns of the same type, in one scan."""
-    return rows.unpivot([], list(columns), name, value).groupBy(name, value).agg(F.count("*").alias(count))
+    """How often each value, null included, occurs in each of several columns of the same type."""
+    return rows.unpivot([], list(columns), name, value).groupBy(name, value).agg(row_count(count))
 
 
 def _counts(field: StructField) -> dict[str, Column]:
@@ -83,27 +91,16 @@ def _as_number(field: StructField) -> Column:
     return (column(field.name) if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
 
 
+def _lossless_type(field: StructField) -> str:
+    """The one of three types in which the different values of a column stay different."""
+    if isinstance(field.dataType, IntegralType):
+        return "bigint"
+    return "double" if isinstance(field.dataType, (FloatType, DoubleType)) else "string"
+
+
 def _per_column(rows: DataFrame, measures: Measures) -> DataFrame:
-    lines = [
-        F.struct(F.lit(field.name).alias("column_name"), *[value.alias(name) for name, value in measures(field).items()])
-        for field in rows.schema
-    ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-
-
-def _distinct_counts(rows: DataFrame) -> DataFrame:
-    """Stack all columns and shuffle their distinct values once, by value, so that no column lands in one task."""
-
-    def cell(place: int, field: StructField) -> Column:
-        value = column(field.name)
-        kind = {IntegralType: "bigint", FractionalType: "double"}
-        slot = next((name for family, name in kind.items() if isinstance(field.dataType, family)), "string")
-        if field.dataType.typeName() == "decimal":
-            slot = "string"
-        slots = [(value if name == slot else F.lit(None)).cast(name).alias(name) for name in ("bigint", "double", "string")]
-        return F.when(value.isNotNull(), F.struct(F.lit(place).alias("place"), *slots)).alias(f"cell_{place}")
-
-    cells = rows.select([cell(place, field) for place, field in enumerate(rows.schema)])
-    values = cells.unpivot([], cells.columns, "cell_name", "cell").where("cell IS NOT NULL").select("cell.*").distinct()
-    counts = values.groupBy("place").agg(F.count("*").alias("distinct_count"))
-    return counts.select(F.lit(rows.columns)[F.col("place")].alias("column_name"), "distinct_count")
+    def line(field: StructField) -> Column:
+        values = {"column_name": F.lit(field.name), **measures(field)}
+        return F.struct(*[value.alias(name) for name, value in values.items()])
+
+    return rows.agg(F.array(*map(line, rows.schema)).alias("lines")).select(F.inline("lines"))

@@ -38,7 +38,8 @@ def roc_areas(rows: DataFrame, label: str, scores: Mapping[str, Column]) -> Data
     named = [score.cast("double").alias(name) for name, score in scores.items()]
     stacked = rows.where(F.col(label).isin(0, 1)).unpivot([label], named, "score_name", "score")
     levels = stacked.where(F.isnotnull("score")).groupBy("score_name", "score")
-    levels = levels.agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
+    positive = F.col(label) == 1
+    levels = levels.agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
     names = small_table(rows.sparkSession, [(name,) for name in scores], "score_name string")
     return names.join(roc_from_counts(levels, "score_name"), "score_name", "left").fillna(0, ["positives", "negatives"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
+from tarnhouse.operators.layout import spread
 from tarnhouse.plans.flights.columns import read_flights
 from tarnhouse.tables import Lake, VersionedTable
 from tarnhouse.tables.changes import delete, update
@@ -15,7 +16,7 @@ from tarnhouse.tables.versioned import Version
 
 def store_flights(lake: Lake, flights: DataFrame) -> VersionedTable:
     """Create or replace the versioned flight table."""
-    return lake.versioned("flights").replace(flights)
+    return lake.versioned("flights").replace(spread(flights))
 
 
 def rename_carrier(table: VersionedTable, old: str, new: str) -> Version:

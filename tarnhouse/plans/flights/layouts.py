@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
 from tarnhouse.operators.layout import z_ordered
+from tarnhouse.plans.flights.carriers import store_flights
 from tarnhouse.plans.flights.columns import DAY_COLUMNS, DELAYED, REPORT_DAY, SUMMER, read_flights
 from tarnhouse.plans.flights.reports import delays_by_origin
 from tarnhouse.session import side_by_side, small_table
@@ -53,8 +54,9 @@ def store_layouts(lake: Lake, flights: DataFrame) -> dict[str, DataFrame]:
     """Write and register flights, read from Parquet files, in each of the four layouts."""
 
     def clustered() -> DataFrame:
-        files = max(math.ceil(flights.count() / DEFAULT_ROWS_PER_FILE), lake.spark.sparkContext.defaultParallelism)
-        return lake.save(z_ordered(flights, DAY_COLUMNS, files, row_position()), "flights_clustered")
+        rows = flights.count()
+        files = max(math.ceil(rows / DEFAULT_ROWS_PER_FILE), lake.spark.sparkContext.defaultParallelism)
+        return lake.save(z_ordered(flights, DAY_COLUMNS, rows, files, row_position()), "flights_clustered")
 
     writers = {
         "partitioned": lambda: lake.save(flights, "flights_partitioned", (*DAY_COLUMNS, "carrier")),
@@ -100,7 +102,7 @@ def flights_zorder_cluster(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = (*DAY_COLUMNS, "depdelay")
 ) -> DataFrame:
     """The flights rewritten so that a filter on the date or on the delay skips files, each with its file."""
-    table = Lake.scratch(spark).versioned("flights").replace(read_flights(spark, data_dir))
+    table = store_flights(Lake.scratch(spark), read_flights(spark, data_dir))
     cluster(table, columns, MIN_CLUSTERED_FILES)
     return rows_with_files(table)
 

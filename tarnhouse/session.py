@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,13 +16,27 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Adaptive execution splits the hot keys of a join between tasks, even where that costs one more shuffle.
+# Adaptive execution splits the hot keys of a join between tasks, and does so sooner than Spark would by itself.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# Without its native library Hadoop starts a process for each local file that it creates. These settings make that
+# cheaper and leave out the checksum files, which would double the number.
+_LOCAL_DISK_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 Result = TypeVar("Result")
@@ -35,6 +50,7 @@ def build_session(
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config(
             map={
+                **_LOCAL_DISK_SETTINGS,
                 "spark.sql.shuffle.partitions": str(cores),
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             }

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse.functions.columns import column
 from tarnhouse.operators.schemas import Schema, as_schema, convert_to
+from tarnhouse.session import small_table
 
 # Double quotes enclose a field and are doubled inside it.
 DIALECT = {"header": "true", "quote": '"', "escape": '"'}
@@ -21,9 +22,14 @@ EXPORT_OPTIONS = {**DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue":
 # A file with quoted line breaks cannot be split between tasks, so exports keep their files moderate.
 EXPORT_ROWS_PER_FILE = 1_000_000
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DOUBLE = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
-_TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+_DOUBLE_TEXT = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
+
+# The inferred types from the narrowest on, and text that fits each beyond doubt.
+_NO_VALUE, _INT, _BIGINT, _DOUBLE, _STRING = range(5)
+_TYPE_NAMES = {_NO_VALUE: "string", _INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _STRING: "string"}
+_SURELY_FITS = {_NO_VALUE: "", _INT: "-?[0-9]{1,9}", _BIGINT: "-?[0-9]{1,18}", _DOUBLE: r"-?[0-9]+(?:\.[0-9]+)?"}
+_FIRST_ROWS = 100
 
 
 def read_text_columns(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -47,12 +53,20 @@ def read_inferred(spark: SparkSession, path: str, multiline: bool = False) -> Da
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
-    """Choose the column types in one pass over all rows.
+    """Choose the column types from all rows.
 
-    Spark's own inference also guesses dates, booleans and decimals, and takes codes such as `1D` for numbers.
+    The first rows tell how wide each type must be at least. One pattern over the whole line then clears the rows that
+    need nothing wider, and only the others are examined field by field. Spark's own inference would also guess dates,
+    booleans and decimals, and take codes such as `1D` for numbers.
     """
-    widest = text.select([F.max(_width(column(name))) for name in text.columns]).first()
-    return {name: "string" if width is None else _TYPES_BY_WIDTH[width] for name, width in zip(text.columns, widest)}
+    widths = _widest(small_table(text.sparkSession, text.take(_FIRST_ROWS), text.schema.toDDL()))
+    undecided = [name for name, width in widths.items() if width < _STRING]
+    if undecided:
+        line = F.concat_ws(",", *[F.coalesce(column(name), F.lit("")) for name in undecided])
+        usual = ",".join(f"(?:{_SURELY_FITS[widths[name]]})?" for name in undecided)
+        unusual = text.select(*map(column, undecided)).where(~line.rlike(rf"\A{usual}\z"))
+        widths |= {name: max(width, widths[name]) for name, width in _widest(unusual).items()}
+    return {name: _TYPE_NAMES[width] for name, width in widths.items()}
 
 
 def count_data_lines(spark: SparkSession, path: str) -> int:
@@ -66,8 +80,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=EXPORT_ROWS_PER_FILE).csv(path)
 
 
+def _widest(text: DataFrame) -> dict[str, int]:
+    widths = [F.coalesce(F.max(_width(column(name))), F.lit(_NO_VALUE)) for name in text.columns]
+    return dict(zip(text.columns, text.select(widths).first()))
+
+
 def _width(value: Column) -> Column:
-    """The place in `_TYPES_BY_WIDTH` of the narrowest type that holds this text."""
-    whole = F.when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), 0)
-    whole = whole.when(value.try_cast("bigint").isNotNull(), 1).otherwise(2)
-    return F.when(value.rlike(_INTEGER), whole).when(value.rlike(_DOUBLE), 2).when(value.isNotNull(), 3)
+    """The narrowest type that holds this text."""
+    number = value.try_cast("bigint")
+    whole = F.when(number.between(-(2**31), 2**31 - 1), _INT).when(number.isNotNull(), _BIGINT).otherwise(_DOUBLE)
+    numeric = F.when(value.rlike(_INTEGER_TEXT), whole).when(value.rlike(_DOUBLE_TEXT), _DOUBLE)
+    return numeric.when(value.isNotNull(), _STRING)

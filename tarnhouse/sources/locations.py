@@ -86,9 +86,15 @@ class Journal:
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self._seen = 0
 
     def __len__(self) -> int:
-        return self.folder.count("*.json")
+        """The folder is listed once; later calls only look for the notes that follow."""
+        notes = self._seen or self.folder.count("*.json")
+        while self._file(notes).exists():
+            notes += 1
+        self._seen = notes
+        return notes
 
     def read(self, number: int) -> dict:
         return json.loads(self._file(number).read_text())
@@ -120,6 +126,13 @@ class OwnFolders:
         self._names.add(name)
         return name
 
+    def new_temporary(self) -> Location:
+        """A folder that has never existed, and that goes when the Spark application ends."""
+        folder = self._parent / self.new()
+        folder.create_folder()
+        folder._files.deleteOnExit(folder._path)
+        return folder
+
     def remove(self, relative_path: str) -> bool:
         """Remove one of these folders, or a file directly in it. Any other path is left alone and gives False."""
         folder, _, file = relative_path.partition("/")

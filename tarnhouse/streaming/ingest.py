@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import VariantType
 
 from tarnhouse.functions.columns import column, is_blank
 from tarnhouse.functions.json_values import ACCEPTED_KINDS, NULL, json_or_null, value_kind
+from tarnhouse.functions.times import instant
 from tarnhouse.operators.schemas import schema_text
 from tarnhouse.session import persisted
 from tarnhouse.sources.datasets import FILES_PER_BATCH, file_name, file_stream
-from tarnhouse.sources.json_text import ANY_OBJECT, parse_arrays, parse_objects, unpack_records
+from tarnhouse.sources.json_arrays import array_records, stream_pieces
+from tarnhouse.sources.json_text import ANY_OBJECT, parse_objects, unpack_records
 from tarnhouse.streaming.runs import for_each_batch
 from tarnhouse.streaming.sinks import append_batches
 from tarnhouse.tables import Lake, VersionedTable
@@ -79,46 +82,32 @@ def ingest_files(
     The stream reads plain text and parses it batch by batch, so a new key needs no restart. The schema is stored with
     the table, in the same commit as the rows that widened it.
     """
-    if file_format not in _RECORD_READERS:
-        raise ValueError(f"the format must be one of {sorted(_RECORD_READERS)}, not {file_format!r}")
+    if file_format not in _FORMATS:
+        raise ValueError(f"the format must be one of {sorted(_FORMATS)}, not {file_format!r}")
+    stream_text, records_of = _FORMATS[file_format]
     table = lake.versioned(name).create_if_absent(schema_text(_OWN_COLUMNS))
     ledger = ledger_of(lake, name)
 
-    def ingest(records: DataFrame, batch: Batch) -> None:
-        with persisted(records):
+    def ingest(text: DataFrame, batch: Batch) -> None:
+        with records_of(text) as records:
             stored = table.version().schema
             types = {field.name: field.dataType.simpleString() for field in stored if field.name not in _OWN_COLUMNS}
             types |= _new_columns(records, list(types), type_hints or {})
-            table.append(_table_rows(records, types), merge_schema=True, batch=batch)
-            ledger.append(_ledger_rows(records), batch=batch)
-
-    records = _RECORD_READERS[file_format](lake.spark, folder, files_per_batch)
-    records = records.withColumn("ingested_at", F.current_timestamp())
-    return for_each_batch(records, ingest, progress or lake.progress(name), interval)
-
-
-def _line_records(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    lines = parse_objects(stream_lines(spark, folder, files_per_batch), F.col("value"), ANY_OBJECT, "_record")
-    unnumbered = F.lit(None).cast("bigint").alias("record_no")
-    return lines.select("source_file", unnumbered, "_record", F.isnull("_record").alias("_broken"))
-
-
-def _array_records(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A JSON array cannot be split, so one task parses one file. A file that is no array is one broken record."""
-    files = file_stream(spark, files_per_batch).text(folder, wholetext=True, recursiveFileLookup=True)
-    files = files.select(file_name().alias("source_file"), "value")
-    arrays = parse_arrays(files, F.col("value"), VariantType(), "elements")
-    elements = arrays.select("source_file", F.isnull("elements").alias("unreadable"), F.posexplode_outer("elements"))
-    records = elements.withColumn("_record", F.try_variant_get("col", "$", ANY_OBJECT.simpleString()))
-    return records.select(
-        "source_file",
-        (F.col("pos") + 1).cast("bigint").alias("record_no"),
-        "_record",
-        (F.col("unreadable") | (F.isnotnull("pos") & F.isnull("_record"))).alias("_broken"),
-    )
+            stamped = records.withColumn("ingested_at", instant(datetime.now(UTC)))
+            table.append(_table_rows(stamped, types), merge_schema=True, batch=batch)
+            ledger.append(_ledger_rows(stamped), batch=batch)
+
+    arriving = stream_text(lake.spark, folder, files_per_batch)
+    return for_each_batch(arriving, ingest, progress or lake.progress(name), interval)
+
+
+def _line_records(lines: DataFrame) -> AbstractContextManager[DataFrame]:
+    """For lines, what `array_records` gives for array files. Lines are not numbered."""
+    parsed = parse_objects(lines, F.col("value"), ANY_OBJECT, "_record")
+    return persisted(parsed.select("source_file", F.lit(None).cast("bigint").alias("record_no"), "_record"))
 
 
-_RECORD_READERS = {"json": _line_records, "json_array": _array_records}
+_FORMATS = {"json": (stream_lines, _line_records), "json_array": (stream_pieces, array_records)}
 
 
 def _new_columns(records: DataFrame, known: list[str], hints: Mapping[str, str]) -> dict[str, str]:
@@ -152,6 +141,6 @@ def _table_rows(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def _ledger_rows(records: DataFrame) -> DataFrame:
     return records.groupBy("source_file").agg(
         F.count("_record").alias("records"),
-        F.count_if("_broken").alias("broken_records"),
+        F.count_if(F.isnull("_record")).alias("broken_records"),
         F.min("ingested_at").alias("ingested_at"),
     )

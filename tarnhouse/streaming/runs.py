@@ -58,8 +58,8 @@ def for_each_batch(
 def _follow(table: VersionedTable, handle: BatchHandler, progress: str, interval: str | None) -> StreamingQuery:
     """Stream the table as it stands, then what each later version brings.
 
-    Appended rows come exactly once. An update, merge or restore sends the files it rewrote or brought back, so the
-    unchanged rows in these come again. Deletes and compaction send nothing.
+    Rows that are appended, updated or merged in come exactly once. A restore sends the files that it brings back, so
+    rows in these may come again. Deletes, compaction and clustering send nothing.
     """
 
     def deliver(notes: DataFrame, batch: Batch) -> None:

@@ -75,7 +75,7 @@ def validate_batches(
 
     def validate(rows: DataFrame, batch: Batch) -> None:
         rows = prepare(rows)
-        metrics = metrics_table.append(rule_metrics(rows, rules, ["source_file"]), batch=batch).newest_rows()
+        metrics = metrics_table.append(rule_metrics(rows, rules, ["source_file"]), batch=batch).rows_from(batch)
         kept = rows.where(passes(rules, "drop"))
         if any(rule.action == "fail" for rule in rules) and _report_refusals(metrics):
             kept = without_refused(kept, metrics, "source_file")

@@ -1,13 +1,18 @@
-"""Update, delete and merge on a versioned table. Each rewrites only the files that hold an affected row."""
+"""Update, delete and merge on a versioned table.
+
+Each job first finds the files that hold an affected row, reading only the columns of its condition, and then rewrites
+these files alone. Changed rows are written apart from those that are merely carried over, so a stream that follows the
+table receives only the former.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.columns import column, holds, quoted
+from tarnhouse.functions.columns import holds, quoted, row_count
 from tarnhouse.operators.joins import matched_rows, unmatched_rows
 from tarnhouse.session import persisted
 from tarnhouse.tables.versioned import Batch, Version, VersionedTable, stored_file
@@ -21,24 +26,29 @@ def update(table: VersionedTable, where: Column, values: Mapping[str, Column]) -
     """Set `values` in the rows where the condition is true. Generated columns are computed again."""
     base = table.version()
     hits = _rows_per_file(table.scan(base.paths, base.schema).where(where))
-    changed = {name: F.when(where, value).otherwise(column(name)) for name, value in values.items()}
-    rows = table.scan(hits, base.schema).withColumns(changed).drop(*(base.generated.keys() - values.keys()))
-    written, _ = table.write(base, rows)
-    paths = table.paths_without(base, hits) + written
-    return table.commit(base, "update", paths=paths, fresh_paths=written, rows_updated=sum(hits.values()))
+    if not hits:
+        return table.commit(base, "update")
+    touched = table.scan(hits, base.schema)
+    changed = touched.where(where).withColumns(_as_stored(base, values))
+    fresh, count = table.write(base, changed.drop(*(base.generated.keys() - values.keys())))
+    kept = _carry_over(table, base, hits, touched.where(~holds(where)))
+    return table.commit(base, "update", paths=kept + fresh, fresh_paths=fresh, rows_updated=count)
 
 
 def delete(table: VersionedTable, where: Column) -> Version:
     """Remove the rows where the condition is true; rows where it is unknown stay."""
     base = table.version()
     hits = _rows_per_file(table.scan(base.paths, base.schema).where(where))
-    written, _ = table.write(base, table.scan(hits, base.schema).where(~holds(where)))
-    return table.commit(base, "delete", paths=table.paths_without(base, hits) + written, rows_deleted=sum(hits.values()))
+    if not hits:
+        return table.commit(base, "delete")
+    kept = _carry_over(table, base, hits, table.scan(hits, base.schema).where(~holds(where)))
+    return table.commit(base, "delete", paths=kept, rows_deleted=sum(hits.values()))
 
 
 def insert_new(table: VersionedTable, source: DataFrame, keys: Sequence[str], merge_schema: bool = False) -> Version:
     """Insert the source rows whose key the table does not hold. A null key never matches; nothing is rewritten."""
-    return table.append(unmatched_rows(source, table.read(), keys), merge_schema).version()
+    new = unmatched_rows(source, table.read(), keys) if table.version().table_rows else source
+    return table.append(new, merge_schema).version()
 
 
 def merge(
@@ -58,56 +68,80 @@ def merge(
     A target row that matches a source row is deleted if `delete_when` holds, else updated if `update_when` holds. A
     source row without a match is inserted if `insert_when` holds. Conditions and values name their columns as
     `source.x` and `target.x`. Columns that are given no value take that of the source column of the same name.
+
+    The whole target takes part in one inner join only, so it is not shuffled for a small source.
     """
     base = table.version()
     if base.has_taken(batch):
         return base
-    keys = list(keys)
     target = table.scan(base.paths, base.schema)
-    stored = [name for name in base.schema.names if name not in base.generated]
-
-    def values_for(given: Mapping[str, Column] | None) -> dict[str, Column]:
-        return {name: (given or {}).get(name, F.col(f"source.{quoted(name)}")) for name in stored}
-
-    same_key = [F.col(f"target.{quoted(key)}") == F.col(f"source.{quoted(key)}") for key in keys]
-    matched = F.col(f"source.{quoted(keys[0])}").isNotNull()
-    deleted = matched & holds(F.lit(delete_when))
-    updated = matched & ~deleted & holds(F.lit(update_when))
+    same_key = [_of("target", key) == _of("source", key) for key in keys]
+    deleted = holds(F.lit(delete_when))
+    updated = ~deleted & holds(F.lit(update_when))
 
     with persisted(source):
-        repeated = source.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
-        example = matched_rows(repeated, target, keys).select(*keys).first()
-        if example is not None:
-            raise AmbiguousMerge(f"several source rows match the target row with key {example.asDict()}")
-
+        _refuse_ambiguity(source, target, keys)
         pairs = target.withColumn("_file", stored_file()).alias("target").join(source.alias("source"), same_key)
-        hits = pairs.where(deleted | updated).groupBy("_file").agg(F.count_if(updated), F.count_if(deleted)).collect()
-        files = [hit[0] for hit in hits]
-        rows_updated, rows_deleted = sum(hit[1] for hit in hits), sum(hit[2] for hit in hits)
-
-        touched = table.scan(files, base.schema)
-        survivors = touched.alias("target").join(source.alias("source"), same_key, "left").where(~deleted)
-        rewritten = survivors.select(
-            [
-                F.when(updated, value).otherwise(F.col(f"target.{quoted(name)}")).alias(name)
-                for name, value in values_for(update_values).items()
-            ]
+        matches = pairs.select(
+            *[_of("source", key) for key in keys],
+            "_file",
+            deleted.alias("_deleted"),
+            F.when(updated, _new_row(base, update_values)).alias("_updated"),
         )
-        new = unmatched_rows(source, target, keys).alias("source").where(F.lit(insert_when))
-        inserted = new.select([value.alias(name) for name, value in values_for(insert_values).items()])
-        written, count = table.write(base, rewritten.unionByName(inserted))
-
+        with persisted(matches):
+            affected = matches.where("_deleted OR _updated IS NOT NULL").groupBy("_file")
+            hits = affected.agg(F.count("_updated").alias("updated"), F.count_if("_deleted").alias("deleted")).collect()
+            new = unmatched_rows(source, matches, keys).alias("source").where(F.lit(insert_when))
+            rows = matches.select("_updated").dropna().union(new.select(_new_row(base, insert_values)))
+            fresh, count = table.write(base, rows.select("_updated.*"))
+
+        files = [hit["_file"] for hit in hits]
+        touched = table.scan(files, base.schema).alias("target")
+        unaffected = touched.join(source.alias("source"), [*same_key, deleted | updated], "left_anti")
+        kept = _carry_over(table, base, files, unaffected)
+
+    rows_updated = sum(hit.updated for hit in hits)
     return table.commit(
         base,
         "merge",
         batch,
-        paths=table.paths_without(base, files) + written,
-        fresh_paths=written,
-        rows_inserted=count - (touched.count() if files else 0) + rows_deleted,
+        paths=kept + fresh,
+        fresh_paths=fresh,
+        rows_inserted=count - rows_updated,
         rows_updated=rows_updated,
-        rows_deleted=rows_deleted,
+        rows_deleted=sum(hit.deleted for hit in hits),
     )
 
 
 def _rows_per_file(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy(stored_file()).count().collect())
+
+
+def _carry_over(table: VersionedTable, base: Version, files: Collection[str], unaffected: DataFrame) -> list[str]:
+    """The paths of `base`, with `files` replaced by new ones that hold only their `unaffected` rows."""
+    if not files:
+        return list(base.paths)
+    written, _ = table.write(base, unaffected.drop(*base.generated))
+    return table.paths_without(base, files) + written
+
+
+def _refuse_ambiguity(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> None:
+    repeated = source.groupBy(*keys).agg(row_count("_rows")).where("_rows > 1")
+    example = None if repeated.isEmpty() else matched_rows(target, repeated, keys).select(*keys).first()
+    if example is not None:
+        raise AmbiguousMerge(f"several source rows match the target row with key {example.asDict()}")
+
+
+def _new_row(base: Version, given: Mapping[str, Column] | None) -> Column:
+    from_source = {name: _of("source", name) for name in base.schema.names if name not in base.generated}
+    values = _as_stored(base, {**from_source, **(given or {})})
+    return F.struct(*[value.alias(name) for name, value in values.items()])
+
+
+def _as_stored(base: Version, values: Mapping[str, Column]) -> dict[str, Column]:
+    schema = base.schema
+    return {name: value.cast(schema[name].dataType) for name, value in values.items()}
+
+
+def _of(side: str, name: str) -> Column:
+    return F.col(f"{side}.{quoted(name)}")

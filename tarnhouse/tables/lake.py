@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.columns import quoted
@@ -16,7 +17,7 @@ from tarnhouse.operators.schemas import match_schema
 from tarnhouse.session import shared_folder
 from tarnhouse.sources.csv_files import EXPORT_OPTIONS, write_csv
 from tarnhouse.sources.datasets import FILES_PER_BATCH, file_stream
-from tarnhouse.sources.locations import Journal, Location
+from tarnhouse.sources.locations import Journal, Location, OwnFolders
 from tarnhouse.tables.versioned import VersionedTable
 
 
@@ -35,8 +36,8 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}")
+        """A new, empty lake in the cluster's shared folder, which lasts as long as the Spark application."""
+        return cls(spark, OwnFolders(Location(spark, shared_folder(spark))).new_temporary().path)
 
     def path(self, name: str) -> str:
         """The folder of a table. Only plain names are accepted, so no write can reach outside the lake."""
@@ -84,6 +85,14 @@ class Lake:
             self._versioned[name] = VersionedTable(self.spark, self.path(name))
         return self._versioned[name]
 
+    def histories(self) -> DataFrame:
+        """The history of every versioned table in the lake, each line with its `table_name`."""
+        names = [versions.parent.name for versions in self.root.glob("*/versions")]
+        if not names:
+            raise FileNotFoundError(f"there is no versioned table in {self.root.path}")
+        lines = [self.versioned(name).history().select(F.lit(name).alias("table_name"), "*") for name in names]
+        return reduce(DataFrame.unionByName, lines)
+
     def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the external Parquet table `name`, with one folder for each value of `partition_by`."""
         writer = group_for_partitions(rows, partition_by).write.format("parquet").mode("overwrite")

@@ -34,13 +34,20 @@ class Purge(NamedTuple):
 
 
 def compact(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> Rewrite:
-    """Rewrite the table into few files of at most `rows_per_file` rows, without a shuffle.
+    """Merge small files into files of at most `rows_per_file` rows, without a shuffle.
 
-    Each of the fewest possible tasks leaves at most one partly filled file, so there are at most twice the fewest files.
+    Files that are at least half full stay as they are. The others go to the fewest possible tasks, each of which
+    leaves one partly filled file at most. So the table ends with no more than twice the fewest files possible.
     """
     base = table.version()
-    tasks = max(math.ceil(base.table_rows / rows_per_file), 1)
-    paths, _ = table.write(base, table.scan(base.paths, base.schema).coalesce(tasks), rows_per_file=rows_per_file)
+    misfits = file_sizes(table).where(~F.col("file_rows").between(rows_per_file / 2, rows_per_file))
+    sizes = dict(misfits.select("data_file", "file_rows").collect())
+    paths = table.paths_without(base, sizes)
+    if sizes:
+        tasks = math.ceil(sum(sizes.values()) / rows_per_file)
+        # A whole table is quicker to list by its folders than file by file.
+        rows = table.scan(sizes if paths else base.paths, base.schema).coalesce(tasks)
+        paths += table.write(base, rows, rows_per_file=rows_per_file)[0]
     return _switch_files(table, base, "compact", paths)
 
 
@@ -50,7 +57,8 @@ def cluster(
     """Rewrite the table in Z-order over `columns`, so that a filter on any one of them skips most files."""
     base = table.version()
     files = max(math.ceil(base.table_rows / rows_per_file), min_files)
-    paths, _ = table.write(base, z_ordered(table.scan(base.paths, base.schema), columns, files, row_position()))
+    rows = z_ordered(table.scan(base.paths, base.schema), columns, base.table_rows, files, row_position())
+    paths, _ = table.write(base, rows)
     return _switch_files(table, base, "cluster", paths)
 
 
@@ -81,6 +89,17 @@ def file_sizes(table: VersionedTable, paths: Sequence[str] | None = None) -> Dat
     return files.agg(row_count("file_rows"))
 
 
+def storage_details(table: VersionedTable) -> DataFrame:
+    """One row that tells whether the table needs compacting: its files, bytes and rows, and its extreme file sizes."""
+    return file_sizes(table).select(
+        row_count("data_files"),
+        F.zeroifnull(F.sum("file_bytes")).alias("table_bytes"),
+        F.zeroifnull(F.sum("file_rows")).alias("table_rows"),
+        F.min("file_rows").alias("smallest_file_rows"),
+        F.max("file_rows").alias("largest_file_rows"),
+    )
+
+
 def expired_files(table: VersionedTable, retention: timedelta = DEFAULT_RETENTION) -> list[str]:
     """The data files needed only by versions that were replaced more than `retention` ago."""
     if retention < timedelta(0):

@@ -9,7 +9,7 @@ from tarnhouse.sources.locations import Journal
 
 
 class ResumableRun:
-    """Remembers which steps of a run are done. It takes up the last run if that is unfinished and had the same input."""
+    """Remembers which steps of a run are done. An unfinished last run is taken up if it had the same input."""
 
     def __init__(self, journal: Journal, input_fingerprint: str):
         self._journal = journal

@@ -98,9 +98,11 @@ class VersionedTable:
         versions = [self.read(number).withColumn("table_version", F.lit(number)) for number in range(len(self.notes))]
         return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), versions)
 
-    def newest_rows(self) -> DataFrame:
-        """The rows of the files that the current version brought."""
+    def rows_from(self, batch: Batch) -> DataFrame:
+        """The rows that a batch brought when the table took it, whatever has happened to the table since."""
         version = self.version()
+        while (earlier := self.version(version.version - 1)).has_taken(batch):
+            version = earlier
         return self.scan(version.fresh_paths, version.schema)
 
     def scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
