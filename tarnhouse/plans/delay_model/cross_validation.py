@@ -36,7 +36,7 @@ def cross_validate(
 
 
 def leaf_ancestors(tree: DecisionTreeRegressionModel, depth: int) -> list[int]:
-    """For the leaves from left to right, a number that is equal for those that merge when the tree is cut at `depth`."""
+    """For the leaves from left to right, a number shared by those that merge when the tree is cut at `depth`."""
     # The description lists the leaves in order, indented by their depth plus two.
     leaves = [line for line in tree.toDebugString.splitlines() if line.lstrip().startswith("Predict:")]
     widths = [2.0 ** -(line.index("Predict:") - 2) for line in leaves]
@@ -72,7 +72,9 @@ def _leaf_counts(encoded: DataFrame, trees: dict[int, DecisionTreeRegressionMode
     """The training rows and the held-out rows of each class in every leaf of every tree."""
     for bins, tree in trees.items():
         encoded = tree.transform(encoded, {tree.leafCol: f"leaf_{bins}", tree.predictionCol: ""})
-    places = [F.struct(F.lit(bins).alias("max_bins"), F.col(f"leaf_{bins}").cast("int").alias("leaf")) for bins in trees]
+    places = [
+        F.struct(F.lit(bins).alias("max_bins"), F.col(f"leaf_{bins}").cast("int").alias("leaf")) for bins in trees
+    ]
     held_out, late = F.col("held_out"), F.col(LABEL) == 1
     leaves = encoded.select(LABEL, "held_out", F.inline(F.array(places))).groupBy("max_bins", "leaf")
     return leaves.agg(

@@ -52,7 +52,8 @@ def store_model_rows(lake: Lake, gold: DataFrame) -> DataFrame:
     rows = with_tickets(gold.where(F.col(LABEL).isin(0, 1)).dropna(subset=MEASURES))
     split = F.when(in_sample(LABEL, SAMPLE_FRACTIONS, SAMPLE_SEED), split_name(SPLIT_WEIGHTS, SPLIT_SEED))
     fold = F.floor(draw("fold", SPLIT_SEED) * FOLDS)
-    return lake.save(rows.withColumns({"split": split.otherwise("unused"), "fold": fold}).drop(TICKET), "delay_model_rows")
+    marked = rows.withColumns({"split": split.otherwise("unused"), "fold": fold})
+    return lake.save(marked.drop(TICKET), "delay_model_rows")
 
 
 def delay_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:

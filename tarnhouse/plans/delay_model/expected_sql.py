@@ -25,7 +25,8 @@ dense AS (
            [(level = originairportcode)::DOUBLE FOR level IN origins]
            || [(level = carrier)::DOUBLE FOR level IN carriers]
            || [(level = destairportcode)::DOUBLE FOR level IN destinations]
-           || [flight_month::DOUBLE, dayofmonth, crsdephour, dayofweek, windspeed, sealevelpressure, hourlyprecip] AS cells
+           || [flight_month::DOUBLE, dayofmonth, crsdephour, dayofweek, windspeed, sealevelpressure, hourlyprecip]
+           AS cells
     FROM with_levels)
 SELECT * EXCLUDE (cells), len(cells)::INTEGER AS vector_size,
        [place::INTEGER FOR place IN range(len(cells)) IF cells[place + 1] <> 0] AS positions,
@@ -45,6 +46,7 @@ ranked AS (
               + (count(*) OVER (PARTITION BY score_name, score) - 1) / 2 AS mean_rank
     FROM scores WHERE score IS NOT NULL)
 SELECT score_name, count(*) FILTER (depdel15 = 1) AS positives, count(*) FILTER (depdel15 = 0) AS negatives,
-       (sum(mean_rank) FILTER (depdel15 = 1) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+       (sum(mean_rank) FILTER (depdel15 = 1) - positives * (positives + 1) / 2)
+           / nullif(positives * negatives, 0) AS auc
 FROM names LEFT JOIN ranked USING (score_name) GROUP BY score_name
 """

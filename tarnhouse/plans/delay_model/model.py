@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.operators.encoding import LabelRates
 from tarnhouse.plans.delay_model.dataset import CATEGORIES, LABEL, NUMBERS, SPLIT_SEED
+from tarnhouse.session import persisted
 from tarnhouse.tables import Lake
 
 
@@ -46,7 +47,8 @@ class DelayModel:
     def fit(cls, training: DataFrame, setting: TreeSetting) -> DelayModel:
         """Learn the encodings and the tree from `training` alone."""
         encodings = LabelRates.learn(training, CATEGORIES, LABEL)
-        return cls(encodings, fit_tree(with_features(training, encodings), setting))
+        with persisted(with_features(training, encodings).select("features", LABEL)) as encoded:
+            return cls(encodings, fit_tree(encoded, setting))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of a delay and a 0/1 `prediction`. Both are null if one of the numbers is missing."""

@@ -37,12 +37,12 @@ def load_dataset(lake: Lake, data_dir: str, feed: Feed) -> VersionedTable:
 def ingest_feeds(lake: Lake, landing: str) -> DataFrame:
     """Bring the three bronze tables up to date, and report the records and the newest timestamp of each file."""
     tables = side_by_side(lake.spark, [partial(load_json_files, lake, landing, feed) for feed in FEEDS])
-    records = [
-        feed.records(table.read()).select(F.lit(feed.name).alias("feed"), "source_file", F.col(feed.time_column).alias("at"))
-        for feed, table in zip(FEEDS, tables)
-    ]
-    files = reduce(DataFrame.unionByName, records).groupBy("feed", "source_file")
-    return files.agg(row_count("records"), F.max("at").alias("newest_timestamp"))
+    return reduce(DataFrame.unionByName, map(_records_per_file, FEEDS, tables))
+
+
+def _records_per_file(feed: Feed, table: VersionedTable) -> DataFrame:
+    files = feed.records(table.read()).groupBy(F.lit(feed.name).alias("feed"), "source_file")
+    return files.agg(row_count("records"), F.max(feed.time_column).alias("newest_timestamp"))
 
 
 def _table_name(feed: Feed) -> str:

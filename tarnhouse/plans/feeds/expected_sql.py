@@ -13,7 +13,8 @@ def _newest_changes(changes: str, period: str = "true") -> str:
 
 
 def _customers(changes: str, period: str = "true") -> str:
-    return f"SELECT customer_id, {_ATTRIBUTES}, change_timestamp FROM ({_newest_changes(changes, period)}) WHERE NOT is_deleted"
+    newest = _newest_changes(changes, period)
+    return f"SELECT customer_id, {_ATTRIBUTES}, change_timestamp FROM ({newest}) WHERE NOT is_deleted"
 
 
 def _rule_outcome(feed: str, dataset: str, rule: str, action: str, condition: str) -> str:
@@ -44,7 +45,9 @@ SELECT make_timestamp(order_timestamp * 1000000) AS order_timestamp, order_id, c
 FROM ({_ORDERS_OF_VALID_FILES})
 """
 
-ORDERS_PER_DAY = f"SELECT order_timestamp::DATE AS order_date, count(*) AS total_daily_orders FROM ({VALID_ORDERS}) GROUP BY 1"
+ORDERS_PER_DAY = f"""
+SELECT order_timestamp::DATE AS order_date, count(*) AS total_daily_orders FROM ({VALID_ORDERS}) GROUP BY 1
+"""
 
 RECENT_STATUSES = "SELECT order_id, status_timestamp, order_status FROM status_feed WHERE status_timestamp > 1691942211"
 
@@ -54,7 +57,8 @@ FROM ({_ORDERS_OF_VALID_FILES}) JOIN ({CURRENT_CUSTOMERS}) USING (customer_id) W
 """
 
 STATUS_EMAILS = f"""
-SELECT order_id, status_timestamp, order_status, email FROM ({RECENT_STATUSES}) JOIN ({SUBSCRIBED_ORDERS}) USING (order_id)
+SELECT order_id, status_timestamp, order_status, email
+FROM ({RECENT_STATUSES}) JOIN ({SUBSCRIBED_ORDERS}) USING (order_id)
 """
 
 RULE_OUTCOMES = "\nUNION ALL".join(
@@ -106,7 +110,8 @@ PAST_CUSTOMERS = _customers("customer_feed", "change_timestamp <= 1694736000")
 ROLLBACK_ACTIONS = f"""
 WITH past AS (SELECT * EXCLUDE (change_timestamp) FROM ({PAST_CUSTOMERS})),
 present AS (SELECT * EXCLUDE (change_timestamp) FROM ({_customers("customer_feed")}))
-SELECT customer_id, CASE WHEN customer_id IN (SELECT customer_id FROM present) THEN 'update' ELSE 'insert' END AS action,
+SELECT customer_id,
+       CASE WHEN customer_id IN (SELECT customer_id FROM present) THEN 'update' ELSE 'insert' END AS action,
        {_ATTRIBUTES}
 FROM (FROM past EXCEPT FROM present)
 UNION ALL BY NAME

@@ -101,3 +101,10 @@ def email_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status messages owed to subscribed customers, after one whole update from the three raw feeds."""
     lake = Lake.scratch(spark)
     return run_feed_update(lake, partial(load_dataset, lake, data_dir))
+
+
+def feed_table_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one whole update did to each of its tables: the rows that every version inserted, updated and deleted."""
+    lake = Lake.scratch(spark)
+    run_feed_update(lake, partial(load_dataset, lake, data_dir))
+    return lake.histories()

@@ -7,7 +7,8 @@ ALL_FLIGHTS = "SELECT * FROM flight_delays"
 COMPLETE_FLIGHTS = """
 SELECT *, floor(crsdeptime / 100)::BIGINT AS crsdephour
 FROM (SELECT originairportcode, originlatitude, originlongitude, flight_month, dayofmonth,
-             crsdeptime::BIGINT AS crsdeptime, dayofweek, carrier, destairportcode, destlatitude, destlongitude, depdel15
+             crsdeptime::BIGINT AS crsdeptime, dayofweek, carrier, destairportcode, destlatitude, destlongitude,
+             depdel15
       FROM flight_delays)
 WHERE COLUMNS(*) IS NOT NULL
   AND NOT (isnan(originlatitude) OR isnan(originlongitude) OR isnan(destlatitude) OR isnan(destlongitude))
@@ -41,6 +42,11 @@ SELECT originairportname AS origin, max(depdelay) AS max_delay, min(depdelay) AS
 FROM flight_delays GROUP BY ALL ORDER BY max_delay DESC NULLS LAST
 """
 
+ALL_DELAYS = """
+SELECT originairportname AS origin, count(*) AS total_delays FROM flight_delays WHERE depdelay >= 15
+GROUP BY ALL ORDER BY origin DESC NULLS LAST
+"""
+
 SUMMER_DELAYS = """
 SELECT originairportname AS origin, count(*) AS total_delays FROM flight_delays
 WHERE flight_year = 2013 AND (flight_month = 6 OR flight_month = 7) AND depdelay >= 15
@@ -65,6 +71,11 @@ SELECT flight_month, dayofmonth, crsdeptime, carrier, originairportcode,
 FROM flight_delays LEFT JOIN airport_locations ON originairportcode = airportcode
 """
 
+DEPARTURES_PER_LISTED_AIRPORT = """
+SELECT airport_id, airportcode, displayairportname, count(originairportcode) AS departures
+FROM flight_delays RIGHT JOIN airport_locations ON originairportcode = airportcode GROUP BY ALL
+"""
+
 HOURLY_COVERAGE = """
 WITH hours AS (
     SELECT originairportcode AS airportcode, flight_month, dayofmonth, floor(crsdeptime / 100)::INTEGER AS hour_of_day,

@@ -82,7 +82,8 @@ def read_gold(lake: Lake) -> DataFrame:
 
 def build_gold(lake: Lake, flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Take bronze flights and weather through their silver tables to the gold export."""
-    side_by_side(lake.spark, [partial(store_silver_flights, lake, flights), partial(store_silver_weather, lake, weather)])
+    cleaning = [partial(store_silver_flights, lake, flights), partial(store_silver_weather, lake, weather)]
+    side_by_side(lake.spark, cleaning)
     return export_gold(lake)
 
 

@@ -17,7 +17,7 @@ from tarnhouse.sources.datasets import read_dataset
 _AIRPORT_HOUR = ["airportcode", "flight_month", "dayofmonth", "hour_of_day"]
 
 
-def delays_by_origin(flights: DataFrame, period: str) -> DataFrame:
+def delays_by_origin(flights: DataFrame, period: str = "true") -> DataFrame:
     """The departures at least 15 minutes late in `period`, an SQL condition, for each origin from Z to A."""
     late = flights.where(period).where(DELAYED)
     counts = late.groupBy(F.col("originairportname").alias("origin")).agg(row_count("total_delays"))
@@ -58,6 +58,11 @@ def airport_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.orderBy(F.desc_nulls_last("max_delay"))
 
 
+def late_departures_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late departures of all time for each origin airport."""
+    return delays_by_origin(read_flights(spark, data_dir))
+
+
 def summer_delays_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late departures of June and July 2013 for each origin airport."""
     return delays_by_origin(read_flights(spark, data_dir), SUMMER)
@@ -89,6 +94,14 @@ def flights_with_airport_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select(*flights.columns, "airport_id", "displayairportname", "latitude", "longitude")
 
 
+def airports_with_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of the airport list with its number of departures, which shows the entries that no flight uses."""
+    counts = read_flights(spark, data_dir).groupBy("originairportcode").agg(row_count("departures"))
+    airports = read_dataset(spark, data_dir, "airport_locations")
+    listed = counts.join(airports, F.col("originairportcode") == F.col("airportcode"), "right")
+    return listed.select("airport_id", "airportcode", "displayairportname", "departures").fillna(0, ["departures"])
+
+
 def airport_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and readings for each airport and hour: what the gold join drops, and where it multiplies flights."""
     flights = read_flights(spark, data_dir).select("originairportcode", "flight_month", "dayofmonth", "crsdeptime")

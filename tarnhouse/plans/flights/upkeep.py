@@ -13,10 +13,17 @@ from tarnhouse.operators.quality import expect_count
 from tarnhouse.operators.schemas import SchemaMismatch
 from tarnhouse.plans.flights.layouts import rows_with_files
 from tarnhouse.session import checkpointed, small_table
-from tarnhouse.streaming.runs import drain
-from tarnhouse.streaming.sinks import append_batches
+from tarnhouse.streaming.runs import drain, for_each_batch
 from tarnhouse.tables import Lake, VersionedTable
-from tarnhouse.tables.maintenance import DEFAULT_RETENTION, DEFAULT_ROWS_PER_FILE, compact, expired_files, file_sizes, purge
+from tarnhouse.tables.maintenance import (
+    DEFAULT_RETENTION,
+    DEFAULT_ROWS_PER_FILE,
+    compact,
+    expired_files,
+    file_sizes,
+    purge,
+)
+from tarnhouse.tables.versioned import Batch
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +31,7 @@ DELIVERED_TABLE = "flights_delivered"
 
 
 def append_matching(table: VersionedTable, batches: Iterable[DataFrame]) -> DataFrame:
-    """Append the batches that have the table's schema. Reports on each, naming the first bad column of a refused one."""
+    """Append the batches that have the table's schema, and report on each, with the first bad column if refused."""
     report = []
     for attempt, batch in enumerate(batches, start=1):
         try:
@@ -62,21 +69,13 @@ def purge_with_report(table: VersionedTable, retention: timedelta = DEFAULT_RETE
 def deliver_changes(lake: Lake, table: VersionedTable) -> DataFrame:
     """Append the flights that are new or changed since the last run to the delivered table, and return that.
 
-    Every such flight arrives at least once; the unchanged ones that share a rewritten file with it arrive again.
+    `delivery` numbers the batches: 0 is the table as the stream first found it. Every new or changed flight arrives at
+    least once, and one that a restore brings back arrives again.
     """
-    delivered = lake.versioned(DELIVERED_TABLE)
-    drain(append_batches(table, delivered, lake.progress(DELIVERED_TABLE)))
-    return delivered.read()
+    delivered = lake.versioned(DELIVERED_TABLE).create_if_absent(table.version().schema.add("delivery", "integer"))
 
+    def deliver(flights: DataFrame, batch: Batch) -> None:
+        delivered.append(flights.withColumn("delivery", F.lit(batch.number)), merge_schema=True, batch=batch)
 
-def delivery_report(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """For each carrier, its flights in the table, those delivered, and the table's flights that never arrived."""
-    both = current.withColumn("in_table", F.lit(True)).unionByName(delivered.withColumn("in_table", F.lit(False)))
-    copies = both.groupBy(current.columns).agg(
-        F.count_if("in_table").alias("stored"), F.count_if(~F.col("in_table")).alias("arrived")
-    )
-    return copies.groupBy("carrier").agg(
-        F.sum("stored").alias("table_flights"),
-        F.sum("arrived").alias("delivered_flights"),
-        F.sum(F.greatest(F.col("stored") - F.col("arrived"), F.lit(0))).alias("missing_flights"),
-    )
+    drain(for_each_batch(table, deliver, lake.progress(DELIVERED_TABLE)))
+    return delivered.read()

@@ -73,7 +73,8 @@ def standard_items_converted(spark: SparkSession, data_dir: str, rate: float = S
     events = parse_events(read_messages(spark, data_dir), "user_id", "event_name", "items")
     standard = F.filter("items", lambda line: line["item_id"].contains(STANDARD_GRADE)).alias("standard_items")
     baskets = events.select("user_id", "event_name", standard).where(F.array_size("standard_items") > 0)
-    return baskets.withColumn("nis_price", F.transform("standard_items", lambda line: line["item_revenue_in_usd"] * rate))
+    converted = F.transform("standard_items", lambda line: line["item_revenue_in_usd"] * rate)
+    return baskets.withColumn("nis_price", converted)
 
 
 def baskets_with_premium_item(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ def guard_visits(lake: Lake, messages: DataFrame) -> DataFrame:
 
     Returns, for each constraint, how many of all stored rows break it.
     """
-    visits = parse_events(messages, "user_id", "event_timestamp").select("user_id", F.expr(EVENT_DATE).alias("event_date"))
-    stored = lake.versioned("visits").replace(visits)
+    events = parse_events(messages, "user_id", "event_timestamp")
+    stored = lake.versioned("visits").replace(events.select("user_id", F.expr(EVENT_DATE).alias("event_date")))
     for name, condition in CONSTRAINTS.items():
         try:
             stored.add_constraints({name: condition})

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.operators.json_discovery import discover_fields, merged_schema
+from tarnhouse.operators.layout import spread
+from tarnhouse.operators.profiling import null_counts
 from tarnhouse.operators.schemas import as_schema, schema_text
 from tarnhouse.session import checkpointed
 from tarnhouse.sources.datasets import read_dataset
@@ -40,7 +42,7 @@ def with_event(messages: DataFrame, *fields: str) -> DataFrame:
     Name the `fields` that are needed and the parser skips the others; without any, all are parsed.
     """
     schema = as_schema(schema_text({name: EVENT_FIELDS[name] for name in fields or EVENT_FIELDS}))
-    return parse_objects(messages, _json_text(), schema, "event")
+    return parse_objects(spread(messages), _json_text(), schema, "event")
 
 
 def parse_events(messages: DataFrame, *fields: str) -> DataFrame:
@@ -50,7 +52,7 @@ def parse_events(messages: DataFrame, *fields: str) -> DataFrame:
 
 def learn_event_schema(lake: Lake, messages: DataFrame) -> DataFrame:
     """Count the fields of all events, and note down one schema that covers them for `learned_event_schema`."""
-    fields = checkpointed(discover_fields(messages, F.col("msg_value")))
+    fields = checkpointed(discover_fields(spread(messages), F.col("msg_value")))
     lake.journal("event_schema").add(merged_schema(fields).jsonValue())
     return fields.drop("steps")
 
@@ -60,11 +62,21 @@ def learned_event_schema(lake: Lake) -> StructType:
     return StructType.fromJson(lake.journal("event_schema").latest())
 
 
+def schema_by_example(messages: DataFrame) -> StructType:
+    """The schema of the first event with a basket: quicker to get than a learned one, and blind to rarer fields."""
+    baskets = with_event(messages, "items").where(F.array_size("event.items") > 0)
+    example = baskets.select(F.min_by(_json_text(), F.struct(*PLACE_IN_TOPIC))).first()[0]
+    if example is None:
+        return as_schema(schema_text(EVENT_FIELDS))
+    return as_schema(messages.sparkSession.range(1).select(F.schema_of_json(example)).first()[0])
+
+
 def messages_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every message as text, and three strings taken from its JSON by path without a full schema."""
     paths = {"device": "device", "event_name": "event_name", "city": "geo.city"}
     key = F.make_valid_utf8(F.col("msg_key").cast("string")).alias("message_key")
-    return extract_strings(read_messages(spark, data_dir), _json_text(), paths).select(*PLACE_IN_TOPIC, key, *paths)
+    messages = spread(read_messages(spark, data_dir))
+    return extract_strings(messages, _json_text(), paths).select(*PLACE_IN_TOPIC, key, *paths)
 
 
 def messages_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +84,13 @@ def messages_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_event_schema(Lake.scratch(spark), read_messages(spark, data_dir))
 
 
+def messages_example_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that one example event suggests, and how many of all messages leave each field empty."""
+    messages = read_messages(spark, data_dir)
+    events = parse_objects(spread(messages), _json_text(), schema_by_example(messages), "event")
+    return null_counts(events.select("event.*"))
+
+
 def messages_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its event unpacked into typed columns, which are all null if it is no event."""
     return with_event(read_messages(spark, data_dir)).select(

@@ -38,7 +38,9 @@ SELECT *, {json_string("body", "device")} AS device, {json_string("body", "event
 FROM (SELECT *, {json_object("try(decode(msg_value))")} AS body FROM shop_messages)
 """
 _EVENTS = f"SELECT * FROM ({_PARSED_MESSAGES}) WHERE body IS NOT NULL"
-_LINES = f"SELECT device, event_name, city, state, len(basket) AS lines, unnest(basket, recursive := true) FROM ({_EVENTS})"
+_LINES = f"""
+SELECT device, event_name, city, state, len(basket) AS lines, unnest(basket, recursive := true) FROM ({_EVENTS})
+"""
 
 FIELDS_BY_PATH = f"""
 SELECT msg_partition, msg_offset, decode(msg_key) AS message_key, device, event_name, city FROM ({_PARSED_MESSAGES})

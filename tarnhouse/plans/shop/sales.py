@@ -46,15 +46,20 @@ def quantities_by_item(sales: DataFrame, items: Sequence[str] = REPORTED_ITEMS)
     return sales.groupBy(sales.drop("item_id", "quantity").columns).agg(*sums)
 
 
+def store_sales(lake: Lake, messages: DataFrame, prices: DataFrame) -> DataFrame:
+    """Create or replace the enriched sales table from raw messages."""
+    return lake.save(priced_lines(messages, prices), "sales_enriched")
+
+
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of all basket lines with their event and list price."""
-    return Lake.scratch(spark).save(_sales(spark, data_dir), "sales_enriched")
+    return store_sales(Lake.scratch(spark), read_messages(spark, data_dir), _read_prices(spark, data_dir))
 
 
 def sales_item_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide sales report: the quantity of each reported item by device, event, place and price."""
-    return quantities_by_item(_sales(spark, data_dir))
+    return quantities_by_item(priced_lines(read_messages(spark, data_dir), _read_prices(spark, data_dir)))
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return priced_lines(read_messages(spark, data_dir), read_dataset(spark, data_dir, "item_prices"))
+def _read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "item_prices")
