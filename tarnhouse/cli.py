@@ -64,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     command("details", _details, "table")
     command("restore", _restore, "table").add_argument("version", type=int)
     command("compact", _compact, "table").add_argument("--cluster-by", nargs="+", metavar="COLUMN")
-    command("expired", _expired, "table").add_argument("--days", type=float, default=maintenance.DEFAULT_RETENTION.days)
+    expire = command("expire", _expire, "table")
+    expire.add_argument("--days", type=float, default=maintenance.DEFAULT_RETENTION.days)
+    expire.add_argument("--dry-run", action="store_true", help="only list the files; all versions stay readable")
     return parser
 
 
@@ -125,8 +127,8 @@ def _compact(lake: Lake, options: argparse.Namespace) -> maintenance.Rewrite:
     return maintenance.cluster(table, options.cluster_by) if options.cluster_by else maintenance.compact(table)
 
 
-def _expired(lake: Lake, options: argparse.Namespace) -> str:
-    """List the data files that only versions older than the retention period need."""
-    table = lake.versioned(options.table)
-    files = maintenance.expired_files(table, timedelta(days=options.days))
-    return "\n".join(f"{table.path}/data/{file}" for file in files)
+def _expire(lake: Lake, options: argparse.Namespace) -> str:
+    """Close the versions older than the retention period, and list the files that may then be deleted."""
+    table, retention = lake.versioned(options.table), timedelta(days=options.days)
+    files = maintenance.expired_files(table, retention) if options.dry_run else maintenance.purge(table, retention).left
+    return "\n".join(f"{table.data.path}/{file}" for file in files)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.columns import row_count
 from tarnhouse.operators.schemas import as_schema, convert_to, schema_text
 from tarnhouse.sources.datasets import FILES_PER_BATCH
-from tarnhouse.sources.json_text import parse_objects
+from tarnhouse.sources.json_text import parse_strictly
 from tarnhouse.streaming.ingest import ingest_files, ledger_of, stream_lines
 from tarnhouse.streaming.runs import drain
 from tarnhouse.streaming.sinks import keep_aggregate
@@ -51,7 +51,7 @@ def update_mean_heartrates(lake: Lake, folder: str, files_per_batch: int = FILES
     """Add the new files to each device's running mean. Only a sum and a count are kept, so no file is read twice."""
     name = "device_mean_heartrates"
     lines = stream_lines(lake.spark, folder, files_per_batch)
-    parsed = parse_objects(lines, F.col("value"), as_schema("device_id bigint, heartrate double"), "reading")
+    parsed = parse_strictly(lines, F.col("value"), as_schema("device_id bigint, heartrate double"), "reading")
     readings = parsed.where(F.isnotnull("reading")).select("reading.*")
     means = readings.groupBy("device_id").agg(F.avg("heartrate").alias("avg_heartrate"))
     drain(keep_aggregate(means, lake.versioned(name), lake.progress(name)))

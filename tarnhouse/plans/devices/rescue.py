@@ -10,13 +10,13 @@ from tarnhouse.functions.json_values import json_or_null
 from tarnhouse.operators.layout import spread
 from tarnhouse.plans.devices.readings import BASIC_KEYS
 from tarnhouse.sources.datasets import read_dataset
-from tarnhouse.sources.json_text import ANY_OBJECT, parse_objects, unpack_records
+from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly, unpack_records
 
 
 def parse_and_rescue(lines: DataFrame) -> DataFrame:
     """One row for each non-blank line. Other keys and mistyped values are rescued, and a broken line keeps its text."""
     text = F.col("line_text")
-    parsed = parse_objects(spread(lines).where(~is_blank(text)), text, ANY_OBJECT, "record")
+    parsed = parse_strictly(spread(lines).where(~is_blank(text)), text, ANY_OBJECT, "record")
     parsed = parsed.withColumn("corrupt_text", F.when(F.isnull("record"), text))
     return unpack_records(parsed, "record", BASIC_KEYS, "rescued").select(
         "source_file",

@@ -12,7 +12,7 @@ from tarnhouse.operators.profiling import null_counts
 from tarnhouse.operators.schemas import as_schema, schema_text
 from tarnhouse.session import checkpointed
 from tarnhouse.sources.datasets import read_dataset
-from tarnhouse.sources.json_text import extract_strings, parse_objects
+from tarnhouse.sources.json_text import extract_strings, parse_strictly
 from tarnhouse.tables import Lake
 
 BASKET_LINE = "struct<item_id:string,item_name:string,item_revenue_in_usd:double,price_in_usd:double,quantity:bigint>"
@@ -42,7 +42,7 @@ def with_event(messages: DataFrame, *fields: str) -> DataFrame:
     Name the `fields` that are needed and the parser skips the others; without any, all are parsed.
     """
     schema = as_schema(schema_text({name: EVENT_FIELDS[name] for name in fields or EVENT_FIELDS}))
-    return parse_objects(spread(messages), _json_text(), schema, "event")
+    return parse_strictly(spread(messages), _json_text(), schema, "event")
 
 
 def parse_events(messages: DataFrame, *fields: str) -> DataFrame:
@@ -87,7 +87,7 @@ def messages_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_example_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that one example event suggests, and how many of all messages leave each field empty."""
     messages = read_messages(spark, data_dir)
-    events = parse_objects(spread(messages), _json_text(), schema_by_example(messages), "event")
+    events = parse_strictly(spread(messages), _json_text(), schema_by_example(messages), "event")
     return null_counts(events.select("event.*"))
 
 

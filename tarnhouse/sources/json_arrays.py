@@ -14,12 +14,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
 from tarnhouse.functions.columns import holds, row_count
 from tarnhouse.session import checkpointed, persisted
 from tarnhouse.sources.datasets import file_name, file_stream
-from tarnhouse.sources.json_text import ANY_OBJECT, parse_arrays, parse_objects
+from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly
 
 _CUT = "},"
 _OPENING = r"\A[ \t\r\n]*\["
@@ -60,7 +60,7 @@ def _parse_pieces(pieces: DataFrame) -> DataFrame:
         {"place": F.monotonically_increasing_id(), "opens": text.rlike(_OPENING), "closes": text.rlike(_CLOSING)}
     )
     inner = F.when(F.col("opens") | F.col("closes"), F.regexp_replace(text, f"{_OPENING}|{_CLOSING}", ""))
-    return parse_objects(marked, F.concat(inner.otherwise(text), F.lit("}")), ANY_OBJECT, "_record").drop("value")
+    return parse_strictly(marked, F.concat(inner.otherwise(text), F.lit("}")), ANY_OBJECT, "_record").drop("value")
 
 
 def _describe_splits(parsed: DataFrame) -> DataFrame:
@@ -88,8 +88,9 @@ def _describe_splits(parsed: DataFrame) -> DataFrame:
 def _read_whole(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     patterns = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url)) for url in urls]
     files = spark.read.text(patterns, wholetext=True).select(file_name().alias("source_file"), "value")
-    arrays = parse_arrays(files, F.col("value"), VariantType(), "elements").where(~holds("array_size(elements) = 0"))
-    return arrays.select("source_file", F.posexplode_outer("elements")).select(
+    arrays = parse_strictly(files, F.col("value"), ArrayType(VariantType()), "elements")
+    elements = arrays.where(~holds("array_size(elements) = 0")).select("source_file", F.posexplode_outer("elements"))
+    return elements.select(
         "source_file",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         F.try_variant_get("col", "$", ANY_OBJECT.simpleString()).alias("_record"),

@@ -6,11 +6,12 @@ the wrong type in the same way as a cut-off message. The readers here tell these
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from tarnhouse.functions.columns import column
 from tarnhouse.functions.json_values import leftovers, typed_value
@@ -20,33 +21,31 @@ ANY_OBJECT = MapType(StringType(), VariantType())
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
 
-
-def parse_arrays(rows: DataFrame, text: Column, element: DataType, into: str) -> DataFrame:
-    """Add the column `into`: the elements of the JSON array in `text`, or null if the text is anything else."""
-    # The parser reaches the closing marker only after a complete value with nothing behind it.
-    framed = F.concat(F.lit('{"records":'), text, F.lit(',"complete":true}'))
-    schema = StructType().add("records", ArrayType(element)).add("complete", BooleanType()).add("suspect", StringType())
-    frame = F.col("_frame")
-    # Only the rare text that the parser complains about is parsed again, to tell a wrong type from broken syntax.
-    sound = frame["complete"] & (frame["suspect"].isNull() | F.try_parse_json(frame["suspect"]).isNotNull())
-    # Behind a generator the parse runs once; a plain projection would be copied into every filter on its result.
-    parsed = rows.select("*", F.explode(F.array(F.from_json(framed, schema, _STRICT))).alias("_frame"))
-    return parsed.withColumn(into, F.when(sound, frame["records"])).drop("_frame")
+# A key that no input can know, and so cannot imitate.
+_MARKER = f"m{secrets.token_hex(6)}"
 
 
-def parse_objects(rows: DataFrame, text: Column, schema: DataType, into: str) -> DataFrame:
-    """Add the column `into`: the one well-formed JSON object in `text`, or null if the text is anything else.
+def parse_strictly(rows: DataFrame, text: Column, schema: StructType | MapType | ArrayType, into: str) -> DataFrame:
+    """Add the column `into`: the one well-formed JSON object or array in `text`, or null if it is anything else.
 
     Keys match in exact case. Missing fields and non-numbers in numeric fields are null.
     """
-    parsed = parse_arrays(rows, F.concat(F.lit("["), text, F.lit("]")), schema, into)
-    return parsed.withColumn(into, F.when(F.size(into) == 1, F.col(into)[0]))
+    # The text goes into a frame, where the marker is the second key only after one complete value and nothing more.
+    framed = F.concat(F.lit(f'{{"{_MARKER}":{{"value":'), text, F.lit(f',"{_MARKER}":null}}}}'))
+    frame_schema = StructType().add(_MARKER, MapType(StringType(), schema)).add("suspect", StringType())
+    entries, suspect = F.col("_frame")[_MARKER], F.col("_frame.suspect")
+    is_complete = F.get(F.map_keys(entries), 1) == _MARKER
+    # Only the rare text that the parser complains about is parsed again, to tell a wrong type from broken syntax.
+    is_sound = is_complete & (suspect.isNull() | F.try_parse_json(suspect).isNotNull())
+    # Behind a generator the parse runs once; a plain projection would be copied into every filter on its result.
+    parsed = rows.select("*", F.explode(F.array(F.from_json(framed, frame_schema, _STRICT))).alias("_frame"))
+    return parsed.withColumn(into, F.when(is_sound, F.map_values(entries)[0])).drop("_frame")
 
 
 def extract_strings(rows: DataFrame, text: Column, paths: Mapping[str, str]) -> DataFrame:
     """Add a column for each name in `paths`, holding the JSON string at its dotted path, or else null."""
     schema = _schema_of_paths([path.split(".") for path in paths.values()])
-    parsed = parse_objects(rows, text, schema, "_object")
+    parsed = parse_strictly(rows, text, schema, "_object")
     strings = {name: typed_value(F.col(f"_object.{path}"), "string") for name, path in paths.items()}
     return parsed.withColumns(strings).drop("_object")
 

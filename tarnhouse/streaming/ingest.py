@@ -18,7 +18,7 @@ from tarnhouse.operators.schemas import schema_text
 from tarnhouse.session import persisted
 from tarnhouse.sources.datasets import FILES_PER_BATCH, file_name, file_stream
 from tarnhouse.sources.json_arrays import array_records, stream_pieces
-from tarnhouse.sources.json_text import ANY_OBJECT, parse_objects, unpack_records
+from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly, unpack_records
 from tarnhouse.streaming.runs import for_each_batch
 from tarnhouse.streaming.sinks import append_batches
 from tarnhouse.tables import Lake, VersionedTable
@@ -103,7 +103,7 @@ def ingest_files(
 
 def _line_records(lines: DataFrame) -> AbstractContextManager[DataFrame]:
     """For lines, what `array_records` gives for array files. Lines are not numbered."""
-    parsed = parse_objects(lines, F.col("value"), ANY_OBJECT, "_record")
+    parsed = parse_strictly(lines, F.col("value"), ANY_OBJECT, "_record")
     return persisted(parsed.select("source_file", F.lit(None).cast("bigint").alias("record_no"), "_record"))
 
 

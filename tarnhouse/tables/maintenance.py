@@ -102,28 +102,39 @@ def storage_details(table: VersionedTable) -> DataFrame:
 
 def expired_files(table: VersionedTable, retention: timedelta = DEFAULT_RETENTION) -> list[str]:
     """The data files needed only by versions that were replaced more than `retention` ago."""
-    if retention < timedelta(0):
-        raise ValueError("the retention period cannot be negative")
-    cutoff = time.time_ns() // 1000 - retention // timedelta(microseconds=1)
-    versions = [table.version(number) for number in range(table.version().version + 1)]
-    oldest_needed = sum(successor.committed_micros <= cutoff for successor in versions[1:])
-    needed = {path for version in versions[oldest_needed:] for path in version.paths}
-    old_folders = {path.split("/")[0] for version in versions[:oldest_needed] for path in version.paths} - needed
-    return sorted(table.files(old_folders) - needed)
+    _, files = _expiry(table, retention)
+    return files
 
 
 def purge(table: VersionedTable, retention: timedelta = DEFAULT_RETENTION) -> Purge:
-    """Remove the expired files that this process wrote through `table`, and name the other expired files.
+    """Close the expired versions for reading, and remove those of their files that were written through this handle.
 
     Files from earlier runs are never deleted here; hand `left` to the storage system's own clean-up.
     """
+    base = table.version()
+    oldest_needed, files = _expiry(table, retention)
+    if files and oldest_needed > base.oldest_readable:
+        table.commit(base, "purge", oldest_readable=oldest_needed)
     outcome = Purge([], [])
-    for file in expired_files(table, retention):
+    for file in files:
         (outcome.removed if table.own_folders.remove(file) else outcome.left).append(file)
     log.info("purged %s: %d files removed, %d left", table.path, len(outcome.removed), len(outcome.left))
     return outcome
 
 
+def _expiry(table: VersionedTable, retention: timedelta) -> tuple[int, list[str]]:
+    """The oldest version that must stay readable, and the files that only versions before it need."""
+    if retention < timedelta(0):
+        raise ValueError("the retention period cannot be negative")
+    cutoff = time.time_ns() // 1000 - retention // timedelta(microseconds=1)
+    versions = [table.version(number) for number in range(table.version().version + 1)]
+    oldest_needed = sum(successor.committed_micros <= cutoff for successor in versions[1:])
+    needed = {path for version in versions[oldest_needed:] for path in version.paths}
+    old_folders = {path.split("/")[0] for version in versions[:oldest_needed] for path in version.paths} - needed
+    still_there = old_folders & {folder.name for folder in table.data.glob("*")}
+    return oldest_needed, sorted(table.files(still_there) - needed)
+
+
 def _switch_files(table: VersionedTable, base: Version, operation: str, paths: list[str]) -> Rewrite:
     table.commit(base, operation, paths=paths)
     report = Rewrite(len(table.files(base.paths)), len(table.files(paths)))

@@ -49,6 +49,7 @@ class Version:
     rows_updated: int = 0
     rows_deleted: int = 0
     table_rows: int = 0
+    oldest_readable: int = 0
     constraints: Mapping[str, str] = field(default_factory=dict)
     generated: Mapping[str, str] = field(default_factory=dict)
     batches: Mapping[str, int] = field(default_factory=dict)
@@ -74,7 +75,8 @@ class VersionedTable:
         root = Location(spark, path)
         self.path = root.path
         self.notes = Journal(root / "versions")
-        self.own_folders = OwnFolders(root / "data")
+        self.data = root / "data"
+        self.own_folders = OwnFolders(self.data)
 
     def exists(self) -> bool:
         return len(self.notes) > 0
@@ -90,12 +92,14 @@ class VersionedTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were in an earlier version."""
-        version = self.version(number)
+        version = self.version() if number is None else self._readable(number)
         return self.scan(version.paths, version.schema)
 
     def read_all_versions(self) -> DataFrame:
-        """The rows of every version, each with its `table_version`."""
-        versions = [self.read(number).withColumn("table_version", F.lit(number)) for number in range(len(self.notes))]
+        """The rows of every version that has not been purged, each with its `table_version`."""
+        current = self.version()
+        numbers = range(current.oldest_readable, current.version + 1)
+        versions = [self.read(number).withColumn("table_version", F.lit(number)) for number in numbers]
         return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), versions)
 
     def rows_from(self, batch: Batch) -> DataFrame:
@@ -107,7 +111,7 @@ class VersionedTable:
 
     def scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
         """The rows of some of the table's folders and files. Columns added since they were written are null."""
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{path}" for path in paths))
+        return self.spark.read.schema(schema).parquet(*(f"{self.data.path}/{path}" for path in paths))
 
     def files(self, paths: Collection[str] | None = None) -> set[str]:
         """The data files under `paths`, or else those of the current version."""
@@ -150,7 +154,7 @@ class VersionedTable:
 
     def restore(self, number: int) -> VersionedTable:
         """Make an earlier version current again, as a new version. No rows are copied; the counts are net changes."""
-        base, past = self.version(), self.version(number)
+        base, past = self.version(), self._readable(number)
         past_files = self.files(past.paths)
         self.commit(
             base,
@@ -188,7 +192,7 @@ class VersionedTable:
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         folder = self.own_folders.new()
-        writer.parquet(f"{self.path}/data/{folder}")
+        writer.parquet(f"{self.data.path}/{folder}")
         try:
             count = check_constraints(self.scan([folder], base.schema), {**base.constraints, **supplied})
         except RuleViolation:
@@ -218,6 +222,11 @@ class VersionedTable:
         self.notes.add(asdict(version), version.version)
         return version
 
+    def _readable(self, number: int) -> Version:
+        if 0 <= number < self.version().oldest_readable:
+            raise FileNotFoundError(f"version {number} of the table at {self.path} has been purged")
+        return self.version(number)
+
     def _load(self, base: Version, operation: str, rows: DataFrame, rows_per_file: int | None = None) -> VersionedTable:
         paths, count = self.write(base, rows, rows_per_file=rows_per_file)
         self.commit(base, operation, paths=paths, fresh_paths=paths, rows_inserted=count, rows_deleted=base.table_rows)
