@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,14 +13,15 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Long
 
 MAX_SCHEMA_FIELDS = 10_000
 
-_TYPE_NAMES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    int: "integer",
-    float: "double",
-    type(None): "null",
+# A JSON value without its contents: its type, and the key (None in an array) and shape of each of its parts.
+Shape = tuple[str, Collection[tuple[str | None, "Shape"]]]
+
+_SCALAR_SHAPES = {
+    str: ("string", ()),
+    bool: ("boolean", ()),
+    int: ("integer", ()),
+    float: ("double", ()),
+    type(None): ("null", ()),
 }
 _SCALARS = {"boolean": BooleanType(), "integer": LongType(), "double": DoubleType(), "string": StringType()}
 
@@ -30,7 +31,8 @@ def discover_fields(rows: DataFrame, text: Column) -> DataFrame:
 
     `field_path` joins keys with `.` and marks array elements with `[]`; `steps` holds the same path as a list, with
     null for an element. Text that is not one well-formed JSON object is skipped. Spark has no built-in for walking a
-    document of unknown depth, so each task walks its own Arrow batches and hands over only their counts.
+    document of unknown depth, so each task reduces its Arrow batches to their few different shapes, walks these, and
+    hands over only the counts.
     """
     partial = rows.select(text.cast("binary").alias("text")).mapInArrow(
         _count_fields, "field_path string, json_type string, messages bigint, steps array<string>"
@@ -68,43 +70,55 @@ def _data_type(found: list[tuple[list, str]], if_empty: DataType = StringType())
 
 
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = json.JSONDecoder(parse_constant=int).decode
     for batch in batches:
         counts: Counter = Counter()
         steps_of: dict[str, tuple] = {}
-        for text in batch.column(0).drop_null().to_pylist():
-            try:
-                message = decode(text.decode())
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(message, dict):
-                counts.update(_fields_of(message, steps_of))
+        for shape, messages in Counter(_object_shapes(batch.column(0))).items():
+            fields = {(_path(steps), json_type): steps for steps, json_type in _fields_below(shape)}
+            for (path, json_type), steps in fields.items():
+                counts[path, json_type] += messages
+                steps_of[path] = steps
         if counts:
             yield pa.record_batch(
                 {
-                    "field_path": [_encodable(path[1:]) for path, _ in counts],
-                    "json_type": [_TYPE_NAMES[kind] for _, kind in counts],
+                    "field_path": [path for path, _ in counts],
+                    "json_type": [json_type for _, json_type in counts],
                     "messages": list(counts.values()),
-                    "steps": [[step and _encodable(step) for step in steps_of[path]] for path, _ in counts],
+                    "steps": [steps_of[path] for path, _ in counts],
                 }
             )
 
 
-def _fields_of(message: dict, steps_of: dict[str, tuple]) -> set[tuple[str, type]]:
-    """The paths and types in one message. New paths are entered in `steps_of`."""
-    fields = set()
-    pending = [("", message)]
-    while pending:
-        parent, container = pending.pop()
-        children = container.items() if type(container) is dict else ((None, element) for element in container)
-        for key, value in children:
-            path = f"{parent}[]" if key is None else f"{parent}.{key}"
-            if path not in steps_of:
-                steps_of[path] = (*steps_of.get(parent, ()), key)
-            fields.add((path, type(value)))
-            if type(value) in (dict, list):
-                pending.append((path, value))
-    return fields
+def _object_shapes(texts: pa.Array) -> Iterator[Shape]:
+    """The shapes of the texts that are JSON objects. NaN and Infinity are no JSON, and `int` refuses them."""
+    decode = json.JSONDecoder(parse_constant=int).decode
+    for text in texts.drop_null().to_pylist():
+        try:
+            shape = _shape(decode(text.decode()))
+        except (ValueError, RecursionError):
+            continue
+        if shape[0] == "object":
+            yield shape
+
+
+def _shape(value: object) -> Shape:
+    kind = type(value)
+    if kind is dict:
+        return "object", tuple(zip(value, map(_shape, value.values())))
+    if kind is list:
+        return "array", frozenset((None, _shape(element)) for element in value)
+    return _SCALAR_SHAPES[kind]
+
+
+def _fields_below(shape: Shape, steps: tuple = ()) -> Iterator[tuple[tuple, str]]:
+    for key, child in shape[1]:
+        child_steps = (*steps, key and _encodable(key))
+        yield child_steps, child[0]
+        yield from _fields_below(child, child_steps)
+
+
+def _path(steps: tuple) -> str:
+    return "".join("[]" if step is None else f".{step}" for step in steps)[1:]
 
 
 def _encodable(text: str) -> str:

@@ -41,9 +41,9 @@ def train_baseline(lake: Lake, gold: DataFrame, setting: TreeSetting = BASELINE_
     rows = store_model_rows(lake, gold).drop("fold")
     model = DelayModel.fit(rows.where("split = 'train'"), setting)
     model.save(lake, BASELINE_MODEL)
-    scored = model.score(rows)
-    _record(lake, "train", **setting._asdict(), **_areas(scored.where("split = 'test'"), test_auc=F.lit(True)))
-    return scored
+    areas = _areas(model.score(rows.where("split = 'test'")), test_auc=F.lit(True))
+    _record(lake, "train", **setting._asdict(), **areas)
+    return model.score(rows)
 
 
 def tune(

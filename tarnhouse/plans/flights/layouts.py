@@ -53,13 +53,18 @@ def rows_with_files(table: VersionedTable) -> DataFrame:
 def store_layouts(lake: Lake, flights: DataFrame) -> dict[str, DataFrame]:
     """Write and register flights, read from Parquet files, in each of the four layouts."""
 
+    def partitioned() -> DataFrame:
+        table = lake.save(flights, "flights_partitioned", (*DAY_COLUMNS, "carrier"))
+        # Read by path, the folders are listed now. Read by name, the first question would be charged for that.
+        return lake.spark.read.schema(table.schema).parquet(lake.path("flights_partitioned"))
+
     def clustered() -> DataFrame:
         rows = flights.count()
         files = max(math.ceil(rows / DEFAULT_ROWS_PER_FILE), lake.spark.sparkContext.defaultParallelism)
         return lake.save(z_ordered(flights, DAY_COLUMNS, rows, files, row_position()), "flights_clustered")
 
     writers = {
-        "partitioned": lambda: lake.save(flights, "flights_partitioned", (*DAY_COLUMNS, "carrier")),
+        "partitioned": partitioned,
         "csv": lambda: lake.save_csv(flights, "flights_csv"),
         "columnar": lambda: lake.save(flights, "flights_columnar"),
         "clustered": clustered,

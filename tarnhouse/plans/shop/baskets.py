@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import holds
-from tarnhouse.plans.shop.events import PLACE_IN_TOPIC, parse_events, read_messages
+from tarnhouse.plans.shop.events import PLACE_IN_TOPIC, may_have_basket, may_mention, parse_events, read_messages
 
 # The parts of an item id that tell its grade, and the exchange rate of the shekel report.
 STANDARD_GRADE = "STAN"
@@ -14,15 +14,21 @@ PREMIUM_GRADE = "PREM"
 SHEKELS_PER_DOLLAR = 3.4
 
 
+def filled_baskets(messages: DataFrame, *fields: str, min_lines: int = 1) -> DataFrame:
+    """The events with at least `min_lines` (one or more) in their basket, with their `items` and other `fields`."""
+    return parse_events(messages.where(may_have_basket()), *fields, "items").where(F.array_size("items") >= min_lines)
+
+
 def basket_lines(messages: DataFrame, min_lines: int = 1) -> DataFrame:
     """One row for each line of the baskets with at least `min_lines`, with the device, name and place of the event."""
-    events = parse_events(messages, "device", "event_name", "geo", "items").where(F.array_size("items") >= min_lines)
+    events = filled_baskets(messages, "device", "event_name", "geo", min_lines=min_lines)
     return events.withColumn("line", F.explode("items")).select("device", "event_name", "geo.*", "line.*")
 
 
 def city_basket_revenues(spark: SparkSession, data_dir: str, city: str = "Fargo") -> DataFrame:
     """The revenues of the basket lines of each event from one city, in basket order."""
-    events = parse_events(read_messages(spark, data_dir), "device", "event_name", "geo", "items")
+    messages = read_messages(spark, data_dir).where(may_mention(city))
+    events = parse_events(messages, "device", "event_name", "geo", "items")
     local = events.where((F.col("geo.city") == city) & F.isnotnull("items"))
     revenues = F.col("items.item_revenue_in_usd").alias("revenues")
     return local.select(*PLACE_IN_TOPIC, "device", "event_name", "geo.state", revenues)
@@ -64,13 +70,13 @@ def event_name_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every different basket line in the topic."""
-    events = parse_events(read_messages(spark, data_dir), "items")
+    events = filled_baskets(read_messages(spark, data_dir))
     return events.select(F.explode("items").alias("line")).select("line.*").distinct()
 
 
 def standard_items_converted(spark: SparkSession, data_dir: str, rate: float = SHEKELS_PER_DOLLAR) -> DataFrame:
     """The standard-grade lines of each basket that has any, and their revenues in shekels."""
-    events = parse_events(read_messages(spark, data_dir), "user_id", "event_name", "items")
+    events = filled_baskets(read_messages(spark, data_dir).where(may_mention(STANDARD_GRADE)), "user_id", "event_name")
     standard = F.filter("items", lambda line: line["item_id"].contains(STANDARD_GRADE)).alias("standard_items")
     baskets = events.select("user_id", "event_name", standard).where(F.array_size("standard_items") > 0)
     converted = F.transform("standard_items", lambda line: line["item_revenue_in_usd"] * rate)
@@ -79,6 +85,6 @@ def standard_items_converted(spark: SparkSession, data_dir: str, rate: float = S
 
 def baskets_with_premium_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every basket that is not empty, whether it holds a premium item."""
-    baskets = parse_events(read_messages(spark, data_dir), "user_id", "items").where(F.array_size("items") > 0)
+    baskets = filled_baskets(read_messages(spark, data_dir), "user_id")
     premium = F.exists("items", lambda line: line["item_id"].contains(PREMIUM_GRADE))
     return baskets.select(*PLACE_IN_TOPIC, "user_id", holds(premium).alias("has_premium"))

@@ -50,6 +50,17 @@ def parse_events(messages: DataFrame, *fields: str) -> DataFrame:
     return with_event(messages, *fields).where(F.isnotnull("event")).select(*PLACE_IN_TOPIC, "event.*")
 
 
+def may_mention(text: str) -> Column:
+    """False only for a message in none of whose strings `text` occurs. A search of the bytes spares most the parser."""
+    raw = F.col("msg_value").cast("string")
+    return raw.contains(text) | raw.contains("\\")
+
+
+def may_have_basket() -> Column:
+    """False only for a message in which no array has an element."""
+    return F.replace(F.col("msg_value").cast("string"), F.lit("[]")).contains("[")
+
+
 def learn_event_schema(lake: Lake, messages: DataFrame) -> DataFrame:
     """Count the fields of all events, and note down one schema that covers them for `learned_event_schema`."""
     fields = checkpointed(discover_fields(spread(messages), F.col("msg_value")))
@@ -64,7 +75,7 @@ def learned_event_schema(lake: Lake) -> StructType:
 
 def schema_by_example(messages: DataFrame) -> StructType:
     """The schema of the first event with a basket: quicker to get than a learned one, and blind to rarer fields."""
-    baskets = with_event(messages, "items").where(F.array_size("event.items") > 0)
+    baskets = with_event(messages.where(may_have_basket()), "items").where(F.array_size("event.items") > 0)
     example = baskets.select(F.min_by(_json_text(), F.struct(*PLACE_IN_TOPIC))).first()[0]
     if example is None:
         return as_schema(schema_text(EVENT_FIELDS))

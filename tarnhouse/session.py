@@ -14,18 +14,24 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarnhouse.sources.locations import Location, OwnFolders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Adaptive execution splits the hot keys of a join between tasks, and does so sooner than Spark would by itself.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Adaptive execution splits the hot keys of a join between tasks, and does so sooner than by default.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs run many short queries and streams, which should share their compiled code and be quick to build.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Without its native library Hadoop starts a process for each local file that it creates. These settings make that
@@ -82,6 +88,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in the shared folder for the length of a block.
+
+    Every use then sees the same rows, whatever executor is lost, and joins are planned by their real size.
+    """
+    spark = rows.sparkSession
+    folders = OwnFolders(Location(spark, shared_folder(spark)))
+    name = folders.new()
+    path = f"{shared_folder(spark)}/{name}"
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        folders.remove(name)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. The lineage stays, so lost blocks are computed again."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import holds, quoted, row_count
 from tarnhouse.operators.joins import matched_rows, unmatched_rows
-from tarnhouse.session import persisted
+from tarnhouse.session import staged
 from tarnhouse.tables.versioned import Batch, Version, VersionedTable, stored_file
 
 
@@ -79,7 +79,7 @@ def merge(
     deleted = holds(F.lit(delete_when))
     updated = ~deleted & holds(F.lit(update_when))
 
-    with persisted(source):
+    with staged(source) as source:
         _refuse_ambiguity(source, target, keys)
         pairs = target.withColumn("_file", stored_file()).alias("target").join(source.alias("source"), same_key)
         matches = pairs.select(
@@ -88,7 +88,7 @@ def merge(
             deleted.alias("_deleted"),
             F.when(updated, _new_row(base, update_values)).alias("_updated"),
         )
-        with persisted(matches):
+        with staged(matches) as matches:
             affected = matches.where("_deleted OR _updated IS NOT NULL").groupBy("_file")
             hits = affected.agg(F.count("_updated").alias("updated"), F.count_if("_deleted").alias("deleted")).collect()
             new = unmatched_rows(source, matches, keys).alias("source").where(F.lit(insert_when))
