@@ -16,7 +16,7 @@ from tarnhouse.plans.feeds.bronze import load_json_files
 from tarnhouse.plans.feeds.definitions import STATUSES_AFTER
 from tarnhouse.plans.feeds.gold import run_feed_update
 from tarnhouse.plans.flights.bronze import load_exports
-from tarnhouse.plans.flights.gold import read_gold, run_flight_job
+from tarnhouse.plans.flights.gold import GOLD_EXPORT, run_flight_job
 from tarnhouse.plans.shop.loading import load_new_files
 from tarnhouse.plans.shop.sales import store_sales
 from tarnhouse.session import build_session
@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     command("feeds", _feeds, "landing").add_argument("--status-threshold", type=int, default=STATUSES_AFTER)
     command("sales", _sales, "message_folder", "prices_path")
     command("devices", _devices, "landing")
+    command("sql", _sql, "query")
     command("history", _history, "table")
     command("details", _details, "table")
     command("restore", _restore, "table").add_argument("version", type=int)
@@ -82,7 +83,7 @@ def _flights(lake: Lake, options: argparse.Namespace) -> dict[str, int]:
 
 def _model(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Train, tune or apply the delay model on the gold export."""
-    return _MODEL_STEPS[options.step](lake, read_gold(lake))
+    return _MODEL_STEPS[options.step](lake, lake.table(GOLD_EXPORT))
 
 
 def _feeds(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -105,6 +106,11 @@ def _devices(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return files_taken(lake).orderBy("ingested_at", ascending=False)
 
 
+def _sql(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Run a query in which {name} stands for a table of the lake."""
+    return lake.sql(options.query)
+
+
 def _history(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Show the newest versions of a table."""
     return lake.versioned(options.table).history().orderBy("table_version", ascending=False)

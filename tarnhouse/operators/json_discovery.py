@@ -9,7 +9,9 @@ from collections.abc import Collection, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, MapType, StringType, StructType
+
+from tarnhouse.sources.json_text import ANY_OBJECT
 
 MAX_SCHEMA_FIELDS = 10_000
 
@@ -42,11 +44,14 @@ def discover_fields(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def merged_schema(fields: DataFrame) -> StructType:
-    """One schema for the output of `discover_fields`. A field with several types gets the one that holds them all."""
-    found = fields.select("steps", "json_type").limit(MAX_SCHEMA_FIELDS + 1).collect()
+def merged_schema(fields: DataFrame) -> StructType | MapType:
+    """One schema for the output of `discover_fields`. A field with several types gets the one that holds them all.
+
+    With more than `MAX_SCHEMA_FIELDS` fields the keys are data, and the schema is a map that holds any object.
+    """
+    found = fields.select("steps", "json_type").take(MAX_SCHEMA_FIELDS + 1)
     if len(found) > MAX_SCHEMA_FIELDS:
-        raise ValueError(f"more than {MAX_SCHEMA_FIELDS} fields: the keys are data, so read the messages as maps")
+        return ANY_OBJECT
     return _data_type([([], "object"), *((row.steps, row.json_type) for row in found)], StructType())
 
 

@@ -61,7 +61,8 @@ def tune(
     model = DelayModel.fit(training, best)
     model.save(lake, BEST_MODEL)
     areas = _areas(model.score(rows), test_auc=F.col("split") == "test", full_auc=F.lit(True))
-    _record(lake, "tune", **best._asdict(), cv_auc=cv_areas[best], **areas)
+    trials = [{**setting._asdict(), "cv_auc": area} for setting, area in cv_areas.items()]
+    _record(lake, "tune", **best._asdict(), **areas, trials=trials)
 
     outcome = {True: (areas["test_auc"], areas["full_auc"]), False: (None, None)}
     report = [(*setting, area, setting == best, *outcome[setting == best]) for setting, area in cv_areas.items()]

@@ -17,12 +17,9 @@ from tarnhouse.tables import Lake, VersionedTable
 
 
 def load_json_files(lake: Lake, landing: str, feed: Feed) -> VersionedTable:
-    """Append the new JSON array files in `<landing>/<feed name>` to the feed's bronze table.
-
-    Column types are inferred. The declared columns serve as hints, so that one odd first file cannot mistype them.
-    """
+    """Append the new JSON array files in `<landing>/<feed name>` to the feed's bronze table, with inferred types."""
     name = _table_name(feed)
-    drain(ingest_files(lake, f"{landing}/{feed.name}", "json_array", name, type_hints=feed.columns))
+    drain(ingest_files(lake, f"{landing}/{feed.name}", "json_array", name))
     return lake.versioned(name)
 
 

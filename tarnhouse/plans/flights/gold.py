@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.times import hour_of
-from tarnhouse.operators.schemas import as_schema, convert_to
+from tarnhouse.operators.schemas import convert_to
 from tarnhouse.plans.flights.bronze import FLIGHTS_BRONZE, load_flight_files
 from tarnhouse.plans.flights.columns import read_flights
 from tarnhouse.plans.weather.layers import WEATHER_BRONZE, WEATHER_SILVER, read_weather, store_silver_weather
@@ -28,10 +28,19 @@ SILVER_COLUMNS = """
     flight_month int, dayofmonth int, crsdeptime bigint, dayofweek int, carrier string,
     destairportcode string, destlatitude double, destlongitude double, depdel15 int
 """
-GOLD_COLUMNS = """
-    originairportcode string, flight_month int, dayofmonth int, crsdephour bigint, dayofweek int, carrier string,
-    destairportcode string, depdel15 int, windspeed float, sealevelpressure float, hourlyprecip float
-"""
+GOLD_COLUMNS = (
+    "originairportcode",
+    "flight_month",
+    "dayofmonth",
+    "crsdephour",
+    "dayofweek",
+    "carrier",
+    "destairportcode",
+    "depdel15",
+    "windspeed",
+    "sealevelpressure",
+    "hourlyprecip",
+)
 
 # The columns of a reading, and the columns of a flight that they must equal.
 _PLACE_AND_HOUR = {
@@ -59,7 +68,7 @@ def with_departure_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     Both sides grow with the data, so neither is marked for broadcast; adaptive execution splits a hot hour.
     """
     pairs = flights.join(weather.withColumnsRenamed(_PLACE_AND_HOUR), list(_PLACE_AND_HOUR.values()))
-    return pairs.select(as_schema(GOLD_COLUMNS).names)
+    return pairs.select(*GOLD_COLUMNS)
 
 
 def store_silver_flights(lake: Lake, bronze: DataFrame) -> SilverCounts:
@@ -75,11 +84,6 @@ def export_gold(lake: Lake) -> DataFrame:
     return lake.save_csv(with_departure_weather(lake.table(FLIGHTS_SILVER), lake.table(WEATHER_SILVER)), GOLD_EXPORT)
 
 
-def read_gold(lake: Lake) -> DataFrame:
-    """The gold export that an earlier run left in the lake."""
-    return lake.register_csv(GOLD_EXPORT, as_schema(GOLD_COLUMNS))
-
-
 def build_gold(lake: Lake, flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Take bronze flights and weather through their silver tables to the gold export."""
     cleaning = [partial(store_silver_flights, lake, flights), partial(store_silver_weather, lake, weather)]

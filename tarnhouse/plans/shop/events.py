@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from tarnhouse.operators.json_discovery import discover_fields, merged_schema
 from tarnhouse.operators.layout import spread
@@ -64,13 +64,13 @@ def may_have_basket() -> Column:
 def learn_event_schema(lake: Lake, messages: DataFrame) -> DataFrame:
     """Count the fields of all events, and note down one schema that covers them for `learned_event_schema`."""
     fields = checkpointed(discover_fields(spread(messages), F.col("msg_value")))
-    lake.journal("event_schema").add(merged_schema(fields).jsonValue())
+    lake.journal("event_schema").add(StructType().add("event", merged_schema(fields)).jsonValue())
     return fields.drop("steps")
 
 
-def learned_event_schema(lake: Lake) -> StructType:
+def learned_event_schema(lake: Lake) -> StructType | MapType:
     """The schema that `learn_event_schema` found last."""
-    return StructType.fromJson(lake.journal("event_schema").latest())
+    return StructType.fromJson(lake.journal("event_schema").latest())["event"].dataType
 
 
 def schema_by_example(messages: DataFrame) -> StructType:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from tarnhouse.functions.columns import holds, row_count
-from tarnhouse.session import checkpointed, persisted
+from tarnhouse.session import persisted, staged
 from tarnhouse.sources.datasets import file_name, file_stream
 from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly
 
@@ -45,8 +45,7 @@ def array_records(pieces: DataFrame) -> Iterator[DataFrame]:
 
     `_record` is null for an element that is no object. A file that is no array gives one such row, without a number.
     """
-    with persisted(_parse_pieces(pieces)) as parsed:
-        splits = checkpointed(_describe_splits(parsed))
+    with persisted(_parse_pieces(pieces)) as parsed, staged(_describe_splits(parsed)) as splits:
         numbered = parsed.join(splits.where("is_cut_cleanly"), _SPLIT)
         records = numbered.select("source_file", (F.col("place") + F.col("shift")).alias("record_no"), "_record")
         paths = [row.path for row in splits.where("is_first AND NOT is_cut_cleanly").select("path").collect()]

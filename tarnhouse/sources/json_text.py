@@ -35,8 +35,8 @@ def parse_strictly(rows: DataFrame, text: Column, schema: StructType | MapType |
     frame_schema = StructType().add(_MARKER, MapType(StringType(), schema)).add("suspect", StringType())
     entries, suspect = F.col("_frame")[_MARKER], F.col("_frame.suspect")
     is_complete = F.get(F.map_keys(entries), 1) == _MARKER
-    # Only the rare text that the parser complains about is parsed again, to tell a wrong type from broken syntax.
-    is_sound = is_complete & (suspect.isNull() | F.try_parse_json(suspect).isNotNull())
+    # The rare text that the parser complains about is read again without types, which only broken syntax can fail.
+    is_sound = is_complete & (suspect.isNull() | F.from_json(suspect, "suspect string", _STRICT)["suspect"].isNull())
     # Behind a generator the parse runs once; a plain projection would be copied into every filter on its result.
     parsed = rows.select("*", F.explode(F.array(F.from_json(framed, frame_schema, _STRICT))).alias("_frame"))
     return parsed.withColumn(into, F.when(is_sound, F.map_values(entries)[0])).drop("_frame")

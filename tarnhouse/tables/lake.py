@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from tarnhouse.sources.datasets import FILES_PER_BATCH, file_stream
 from tarnhouse.sources.locations import Journal, Location, OwnFolders
 from tarnhouse.tables.versioned import VersionedTable
 
+# CSV files hold no types, so an export keeps them in this file, which readers of the data skip.
+_EXPORT_SCHEMA = "_schema.json"
+
 
 class Lake:
     """The tables, stream progress and models of a set of jobs.
@@ -64,10 +69,19 @@ class Lake:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
-        """Read a plain table by name. A Parquet table left by an earlier session is registered again."""
-        if not self.is_registered(name):
-            return self.register(name, self.path(name))
-        return self.spark.table(self.qualified(name))
+        """Read a table of any kind by name. A plain table left by an earlier session is registered again."""
+        if self.is_registered(name):
+            return self.spark.table(self.qualified(name))
+        if self.versioned(name).exists():
+            return self.versioned(name).read()
+        if (self.root / name / _EXPORT_SCHEMA).exists():
+            return self._register_export(name)
+        return self.register(name, self.path(name))
+
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL in which `{name}` stands for a table of the lake, as in `SELECT count(*) FROM {orders_silver}`."""
+        names = {name for _, name, _, _ in Formatter().parse(query) if name}
+        return self.spark.sql(query, **{name: self.table(name) for name in names})
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Read a plain Parquet table as a stream: its present rows, then those that are appended."""
@@ -112,11 +126,8 @@ class Lake:
     def save_csv(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace the CSV export `name` and register it with the column names and types of `rows`."""
         write_csv(rows, self.path(name))
-        return self.register_csv(name, rows.schema)
-
-    def register_csv(self, name: str, schema: StructType) -> DataFrame:
-        """Register an export that `save_csv` wrote."""
-        return self.register(name, self.path(name), "csv", schema, EXPORT_OPTIONS)
+        (self.root / name / _EXPORT_SCHEMA).publish_text(rows.schema.json())
+        return self._register_export(name)
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Add rows to a plain table. Its schema must match, and nothing is deduplicated."""
@@ -154,5 +165,9 @@ class Lake:
             self.spark.catalog.recoverPartitions(table)
         return self.spark.table(table)
 
+    def _register_export(self, name: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads((self.root / name / _EXPORT_SCHEMA).read_text()))
+        return self.register(name, self.path(name), "csv", schema, EXPORT_OPTIONS)
+
     def _partition_columns(self, table: str) -> list[str]:
         return [field.name for field in self.spark.catalog.listColumns(table) if field.isPartition]

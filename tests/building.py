@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import random
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -36,6 +38,23 @@ def put_parquet(folder: Path, name: str, schema: str, rows: Iterable[tuple]) ->
     return str(folder)
 
 
+def damaged_copies(text: str, count: int) -> list[str]:
+    """Different copies of a JSON text, each with a short stretch replaced by a token or by nothing."""
+    dice, copies = random.Random(0), set()
+    tokens = ["", *'{}[],:"\\ 0.e-\t', "},", "},{", "}]", "[{", "null", '"x"']
+    for _ in range(count):
+        start = dice.randrange(len(text) + 1)
+        copies.add(text[:start] + dice.choice(tokens) + text[start + dice.choice([0, 0, 1, 2, 3, 8]) :])
+    return sorted(copies)
+
+
+def json_or_none(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
 def forget_last_commit(progress: str) -> None:
     """Leave a stream as if it had died after writing its last batch but before noting that it did."""
     commits = Path(progress.removeprefix("file:")) / "commits"

@@ -14,6 +14,8 @@ from tests.odd_datasets import write_odd_datasets
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # As on a cluster, a failed task gets another attempt.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -205,4 +205,5 @@ def _csv_lines() -> list[dict]:
     line = '2013,7,7,7,OO,0837,15,1,1000,3,0,0,ODD,"Seattle, ""North""",1.5,2.5,SJU, padded ,3,4'
     spoiled = [line.replace(",15,1,", f",{text},{text},") for text in ("", '""', "01", "12.5", "n/a", "9" * 11, "1e2")]
     texts = ["header", line, line, "", "   ", "2013,7", line + ",surplus", line.replace("0837", "8:37"), ",", *spoiled]
+    texts += ["#" + line, line.replace("OO", "O\\O")]
     return _file("odd.csv", _variations({}, line_text=texts), "line_no")

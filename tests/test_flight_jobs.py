@@ -47,7 +47,7 @@ def test_a_stopped_job_goes_on_behind_its_finished_layers(lake, inputs, monkeypa
         gold.run_flight_job(lake, *inputs)
     monkeypatch.setattr(gold, "load_flight_files", stop)
     assert gold.run_flight_job(lake, *inputs) == LAYER_COUNTS
-    assert_same_rows(gold.read_gold(lake), [GOLD_ROW] * 2)
+    assert_same_rows(lake.table(gold.GOLD_EXPORT), [GOLD_ROW] * 2)
 
 
 def test_a_stopped_job_starts_afresh_if_its_input_has_changed(lake, inputs, monkeypatch, tmp_path):
@@ -57,7 +57,7 @@ def test_a_stopped_job_starts_afresh_if_its_input_has_changed(lake, inputs, monk
     put_text(tmp_path / "csv", "second.csv", "header", LINE)
     for _ in range(2):
         gold.run_flight_job(lake, *inputs)
-        assert_same_rows(gold.read_gold(lake), [GOLD_ROW] * 3)
+        assert_same_rows(lake.table(gold.GOLD_EXPORT), [GOLD_ROW] * 3)
 
 
 def test_silver_reports_what_it_dropped(spark, lake, odd_dir, caplog):

@@ -9,7 +9,7 @@ from tarnhouse.sources import json_arrays
 from tarnhouse.streaming import ingest
 from tarnhouse.streaming.ingest import copy_new_files, ingest_files, ledger_of
 from tarnhouse.streaming.runs import drain
-from tests.building import forget_last_commit, put_parquet, put_text
+from tests.building import damaged_copies, forget_last_commit, json_or_none, put_parquet, put_text
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -93,6 +93,17 @@ def test_array_files_that_cannot_be_cut_are_still_read_exactly(lake, landing, ru
     assert_same_rows(ledger(lake), [(name, len(numbers), broken) for name, (_, numbers, broken) in files.items()])
 
 
+def test_damaged_array_files_give_the_records_that_python_finds(lake, landing, run, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40"})
+    expected = []
+    for number, text in enumerate(damaged_copies('[{"a":1},{"b":"x"}, {"c":[2]},{},{"d":"long enough"}]', 150)):
+        put_text(landing, f"{number}.json", text)
+        elements = json_or_none(text)
+        for place, element in enumerate(elements if isinstance(elements, list) else [], 1):
+            expected += [(f"{number}.json", place)] if isinstance(element, dict) else []
+    assert_same_rows(run("json_array").select("source_file", "record_no"), expected)
+
+
 def test_an_unknown_format_is_refused(run):
     with pytest.raises(ValueError, match="json_array"):
         run("xml")

@@ -4,13 +4,14 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tarnhouse.operators import json_discovery
 from tarnhouse.operators.json_discovery import discover_fields, merged_schema
 from tarnhouse.operators.schemas import as_schema
 from tarnhouse.plans.devices.rescue import parse_and_rescue
 from tarnhouse.sources.json_text import extract_strings, parse_strictly
-from tests.building import frame
+from tests.building import damaged_copies, frame, json_or_none
 from tests.comparing import assert_same_rows, rows_of
 
 NOT_ONE_OBJECT = [
@@ -46,11 +47,20 @@ def test_anything_but_one_well_formed_object_is_null(spark):
     assert discover_fields(texts(spark, NOT_ONE_OBJECT), F.col("text")).isEmpty()
 
 
+@pytest.mark.parametrize("schema", ["struct<n:bigint,list:array<struct<rate:double>>>", "map<string,variant>"])
+def test_damaged_texts_are_judged_as_python_judges_them(spark, schema):
+    damaged = damaged_copies('{"n":-12,"s":"a\\u00e9\\n","list":[{"rate":1.5e3},{}],"in":{"is":true,"no":null}}', 3000)
+    parsed = parse_strictly(texts(spark, damaged), F.col("text"), DataType.fromDDL(schema), "parsed")
+    verdicts = dict(rows_of(parsed.select("text", F.isnotnull("parsed"))))
+    assert verdicts == {text: isinstance(json_or_none(text), dict) for text in damaged}
+
+
 def test_a_mistyped_field_costs_only_itself(spark):
     expected = {
         ' { "s" : "\\u00e9" , "n" : 1 } ': (1, None, "é"),
         '{"n":"1","s":"kept"}': (None, None, "kept"),
         '{"n":{"n":2},"s":"kept"}': (None, None, "kept"),
+        '{"twice":1,"twice":2,"n":"1"}': (None, None, None),
         '{"N":1}': (None, None, None),
         '{"lines":[{"q":"x"},{"q":2}],"s":"kept"}': (None, ((None,), (2,)), "kept"),
         '{"lines":"none","s":"kept"}': (None, None, "kept"),
@@ -90,7 +100,8 @@ def test_the_merged_schema_holds_every_type_seen(spark):
     assert schema == as_schema("empty string, list array<struct<`a.b`:boolean>>, mixed string, n double, void string")
 
 
-def test_keys_that_are_data_are_not_turned_into_a_schema(spark, monkeypatch):
+def test_keys_that_are_data_are_read_as_a_map(spark, monkeypatch):
     monkeypatch.setattr(json_discovery, "MAX_SCHEMA_FIELDS", 2)
-    with pytest.raises(ValueError, match="maps"):
-        merged_schema(discover_fields(texts(spark, ['{"a":1,"b":2,"c":3}']), F.col("text")))
+    messages = texts(spark, ['{"a":1,"b":"2","c":[3]}'])
+    parsed = parse_strictly(messages, F.col("text"), merged_schema(discover_fields(messages, F.col("text"))), "parsed")
+    assert_same_rows(parsed.select(F.to_json("parsed")), messages)

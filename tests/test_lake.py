@@ -41,6 +41,15 @@ def test_a_dropped_external_table_keeps_its_files_and_is_found_again(spark, lake
     assert_same_rows(lake.table("things"), ROWS)
 
 
+def test_sql_reaches_tables_of_every_kind_without_a_catalog_that_knows_them(spark, lake):
+    rows = frame(spark, COLUMNS, ROWS)
+    lake.save(rows, "plain")
+    lake.save_csv(rows, "export")
+    lake.versioned("changing").replace(rows)
+    reopened = Lake(spark, lake.root.path, f"{lake.schema}_reopened")
+    assert_same_rows(reopened.sql("TABLE {plain} UNION ALL TABLE {export} UNION ALL TABLE {changing}"), ROWS * 3)
+
+
 def test_a_dropped_managed_table_takes_its_files_along(spark, lake):
     lake.save_managed(spark.range(5), "things")
     stored = lake.save_managed(frame(spark, COLUMNS, ROWS), "things")
