@@ -15,6 +15,7 @@ from tarnhouse.plans.devices.readings import files_taken, update_mean_heartrates
 from tarnhouse.plans.feeds.bronze import load_json_files
 from tarnhouse.plans.feeds.definitions import STATUSES_AFTER
 from tarnhouse.plans.feeds.gold import run_feed_update
+from tarnhouse.plans.feeds.run_log import UPDATE_LOG, events_of_latest_update, summarise_updates
 from tarnhouse.plans.flights.bronze import load_exports
 from tarnhouse.plans.flights.gold import GOLD_EXPORT, run_flight_job
 from tarnhouse.plans.shop.loading import load_new_files
@@ -58,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     command("flights", _flights, "csv_folder", "weather_path")
     command("model", _model).add_argument("step", choices=_MODEL_STEPS)
     command("feeds", _feeds, "landing").add_argument("--status-threshold", type=int, default=STATUSES_AFTER)
+    command("updates", _updates).add_argument("--latest", action="store_true", help="show the events of the last one")
     command("sales", _sales, "message_folder", "prices_path")
     command("devices", _devices, "landing")
     command("sql", _sql, "query")
@@ -92,6 +94,14 @@ def _feeds(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return lake.histories().orderBy("committed_at", ascending=False)
 
 
+def _updates(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Show how the feed updates went."""
+    log = lake.table(UPDATE_LOG)
+    if options.latest:
+        return events_of_latest_update(log).orderBy("event_id")
+    return summarise_updates(log).orderBy("started_at", ascending=False)
+
+
 def _sales(lake: Lake, options: argparse.Namespace) -> dict[str, int]:
     """Load the new Parquet files of shop messages and rebuild the enriched sales table."""
     messages = load_new_files(lake, options.message_folder)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
+from tarnhouse.intermediates import checkpointed
 from tarnhouse.operators.joins import broadcast_if_small
 from tarnhouse.operators.ranking import total_before
-from tarnhouse.session import checkpointed
 
 
 def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

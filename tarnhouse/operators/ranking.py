@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnhouse.session import checkpointed, small_table
+from tarnhouse.intermediates import checkpointed
+from tarnhouse.session import small_table
 
 
 def total_before(rows: DataFrame, group: str, order: Sequence[Column], value: Column, into: str) -> DataFrame:

@@ -16,23 +16,23 @@ from tarnhouse.functions.columns import column
 from tarnhouse.session import shuffle_width
 
 TICKET = "_ticket"
-_COPIES_PER_CHUNK = 100_000
+_FEW_COPIES = 64
 
 
-def with_tickets(rows: DataFrame, copies_per_chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
+def with_tickets(rows: DataFrame, few_copies: int = _FEW_COPIES) -> DataFrame:
     """Add the `TICKET` column, from which any number of independent draws can be made.
 
-    Equal rows are counted before the shuffle and made again after it. Those with very many copies are made in chunks
-    that are spread over the cluster.
+    Equal rows are counted before the shuffle and made again after it. A row with n copies, if that is more than a few,
+    is made in √n chunks of √n that are spread over the cluster.
     """
-    copies, first = F.col("_copies"), F.col("_first")
+    copies, first, chunk = F.col("_copies"), F.col("_first"), F.col("_chunk")
     # As one struct the rows get a shuffle of their own, and do not inherit the hot keys of a join before it.
     counted = rows.groupBy(F.struct(*map(column, rows.columns)).alias("_row")).agg(F.count("*").alias("_copies"))
-    common = counted.where(copies <= copies_per_chunk).withColumn("_first", F.lit(0).cast("bigint"))
-    hot = counted.where(copies > copies_per_chunk)
-    hot = hot.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_chunk))))
+    common = counted.where(copies <= few_copies).withColumns({"_chunk": copies, "_first": F.lit(0)})
+    hot = counted.where(copies > few_copies).withColumn("_chunk", F.ceil(F.sqrt(copies)))
+    hot = hot.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, chunk)))
     chunks = common.unionByName(hot.repartition(shuffle_width(rows.sparkSession), "_row", first))
-    numbered = chunks.withColumn("_copy", F.explode(F.sequence(first, F.least(first + copies_per_chunk, copies) - 1)))
+    numbered = chunks.withColumn("_copy", F.explode(F.sequence(first, F.least(first + chunk, copies) - 1)))
     return numbered.select("_row.*", F.xxhash64("_row", "_copy").alias(TICKET))
 
 

@@ -14,11 +14,12 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.intermediates import checkpointed, persisted
 from tarnhouse.operators.encoding import LabelRates
 from tarnhouse.operators.ranking import roc_from_counts
 from tarnhouse.plans.delay_model.dataset import CATEGORIES, FOLDS, LABEL
 from tarnhouse.plans.delay_model.model import TreeSetting, fit_tree, with_features
-from tarnhouse.session import checkpointed, persisted, side_by_side, small_table
+from tarnhouse.session import side_by_side, small_table
 
 
 def cross_validate(

@@ -11,9 +11,9 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.intermediates import persisted
 from tarnhouse.operators.encoding import LabelRates
 from tarnhouse.plans.delay_model.dataset import CATEGORIES, LABEL, NUMBERS, SPLIT_SEED
-from tarnhouse.session import persisted
 from tarnhouse.tables import Lake
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.intermediates import checkpointed
 from tarnhouse.plans.feeds.definitions import CUSTOMER_CHANGES, CUSTOMERS
-from tarnhouse.session import checkpointed
 from tarnhouse.tables import Lake, VersionedTable
 from tarnhouse.tables.changes import merge
 from tarnhouse.tables.versioned import Version

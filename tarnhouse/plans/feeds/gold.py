@@ -12,6 +12,7 @@ from tarnhouse.functions.columns import row_count
 from tarnhouse.functions.times import utc_date
 from tarnhouse.plans.feeds.bronze import load_dataset
 from tarnhouse.plans.feeds.definitions import CUSTOMERS, ORDERS, STATUSES, STATUSES_AFTER, Feed
+from tarnhouse.plans.feeds.run_log import LoggedUpdate
 from tarnhouse.plans.feeds.silver import (
     ORDERS_SILVER,
     STATUSES_SILVER,
@@ -57,22 +58,28 @@ def run_feed_update(
     """Bring all feed tables up to date and return the e-mail updates. It can be stopped and run again at any point.
 
     `load_bronze` appends a feed's new input to its bronze table: `load_json_files` or `load_dataset`. The three feeds
-    run side by side until their last step joins them.
+    run side by side until their last step joins them. How each part went is added to the update log.
     """
+    update = LoggedUpdate(lake)
 
+    @update.flow("customers")
     def customers() -> None:
         update_customers(lake, load_bronze(CUSTOMERS))
         refresh_customer_counts(lake)
 
+    @update.flow("orders")
     def orders() -> None:
         update_orders(lake, load_bronze(ORDERS))
         refresh_daily_orders(lake)
 
+    @update.flow("statuses")
     def statuses() -> None:
         update_statuses(lake, load_bronze(STATUSES), status_threshold)
 
-    side_by_side(lake.spark, [customers, orders, statuses])
-    return refresh_email_updates(lake)
+    with update:
+        side_by_side(lake.spark, [customers, orders, statuses])
+        with update.flow("email_updates"):
+            return refresh_email_updates(lake)
 
 
 def customer_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,60 @@
-"""Reports on the log of the scheduled feed updates."""
+"""The log of the scheduled feed updates: how an update writes it, and the reports on it."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
+from tarnhouse.session import small_table
 from tarnhouse.sources.datasets import read_dataset
+from tarnhouse.tables import Lake
+
+UPDATE_LOG = "update_log"
+
+_LOG_COLUMNS = """
+    event_id bigint, event_time timestamp, event_type string,
+    origin struct<update_id:string,flow_name:string>, severity string, message string
+"""
+
+
+class LoggedUpdate:
+    """A block that is one update. Its few events go to the lake's log table when it ends, whether well or badly."""
+
+    def __init__(self, lake: Lake):
+        self._table = lake.versioned(UPDATE_LOG).create_if_absent(_LOG_COLUMNS)
+        self._update_id = str(uuid.uuid4())
+        self._events: list[tuple] = []
+
+    def __enter__(self) -> LoggedUpdate:
+        self._note("create_update", None, "started")
+        return self
+
+    def __exit__(self, _type, error: BaseException | None, _traceback) -> None:
+        self._note("update_progress", None, error or "completed")
+        numbered = [(number, *event) for number, event in enumerate(self._events, self._table.version().table_rows)]
+        self._table.append(small_table(self._table.spark, numbered, _LOG_COLUMNS).coalesce(1))
+
+    @contextmanager
+    def flow(self, name: str) -> Iterator[None]:
+        """Log the start and the outcome of one part of the update."""
+        self._note("flow_progress", name, "started")
+        try:
+            yield
+        except Exception as error:
+            self._note("flow_progress", name, error)
+            raise
+        self._note("flow_progress", name, "completed")
+
+    def _note(self, event_type: str, flow_name: str | None, outcome: str | BaseException) -> None:
+        origin = {"update_id": self._update_id, "flow_name": flow_name}
+        severity = "INFO" if isinstance(outcome, str) else "ERROR"
+        self._events.append((datetime.now(UTC), event_type, origin, severity, str(outcome)))
 
 
 def events_of_latest_update(log: DataFrame) -> DataFrame:
@@ -31,12 +79,12 @@ def summarise_updates(log: DataFrame) -> DataFrame:
 
 def latest_update_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the most recent feed update logged: the first thing to read when an update has gone wrong."""
-    return events_of_latest_update(read_dataset(spark, data_dir, "update_log"))
+    return events_of_latest_update(read_dataset(spark, data_dir, UPDATE_LOG))
 
 
 def update_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the feed updates, one line each."""
-    return summarise_updates(read_dataset(spark, data_dir, "update_log"))
+    return summarise_updates(read_dataset(spark, data_dir, UPDATE_LOG))
 
 
 def _update_events(log: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
 from tarnhouse.functions.times import hour_of
+from tarnhouse.intermediates import checkpointed
 from tarnhouse.operators.joins import broadcast_if_small, key_grid
 from tarnhouse.operators.profiling import approximate_profile
 from tarnhouse.plans.flights.columns import DELAYED, SUMMER, read_flights
 from tarnhouse.plans.weather.layers import read_weather
-from tarnhouse.session import checkpointed
 from tarnhouse.sources.datasets import read_dataset
 
 _AIRPORT_HOUR = ["airportcode", "flight_month", "dayofmonth", "hour_of_day"]

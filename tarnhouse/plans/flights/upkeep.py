@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.intermediates import checkpointed
 from tarnhouse.operators.quality import expect_count
 from tarnhouse.operators.schemas import SchemaMismatch
 from tarnhouse.plans.flights.layouts import rows_with_files
-from tarnhouse.session import checkpointed, small_table
+from tarnhouse.session import small_table
 from tarnhouse.streaming.runs import drain, for_each_batch
 from tarnhouse.tables import Lake, VersionedTable
 from tarnhouse.tables.maintenance import (

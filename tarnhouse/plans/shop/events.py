@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
+from tarnhouse.intermediates import checkpointed
 from tarnhouse.operators.json_discovery import discover_fields, merged_schema
 from tarnhouse.operators.layout import spread
 from tarnhouse.operators.profiling import null_counts
 from tarnhouse.operators.schemas import as_schema, schema_text
-from tarnhouse.session import checkpointed
 from tarnhouse.sources.datasets import read_dataset
 from tarnhouse.sources.json_text import extract_strings, parse_strictly
 from tarnhouse.tables import Lake

@@ -1,12 +1,11 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session: its settings, its shared folder, and how jobs hand work to it."""
 
 from __future__ import annotations
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,8 +13,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarnhouse.sources.locations import Location, OwnFolders
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -79,42 +76,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` as Parquet in the shared folder for the length of a block.
-
-    Every use then sees the same rows, whatever executor is lost, and joins are planned by their real size.
-    """
-    spark = rows.sparkSession
-    folders = OwnFolders(Location(spark, shared_folder(spark)))
-    name = folders.new()
-    path = f"{shared_folder(spark)}/{name}"
-    try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        folders.remove(name)
-
-
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. The lineage stays, so lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few report lines as a DataFrame. Handed over through Arrow, they need no Python worker to be read."""
     fields = StructType.fromDDL(schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from tarnhouse.functions.columns import holds, row_count
-from tarnhouse.session import persisted, staged
+from tarnhouse.intermediates import persisted, staged
 from tarnhouse.sources.datasets import file_name, file_stream
 from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly
 

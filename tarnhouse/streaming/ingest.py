@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnhouse.functions.columns import column, is_blank
 from tarnhouse.functions.json_values import ACCEPTED_KINDS, NULL, json_or_null, value_kind
 from tarnhouse.functions.times import instant
+from tarnhouse.intermediates import persisted
 from tarnhouse.operators.schemas import schema_text
-from tarnhouse.session import persisted
 from tarnhouse.sources.datasets import FILES_PER_BATCH, file_name, file_stream
 from tarnhouse.sources.json_arrays import array_records, stream_pieces
 from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly, unpack_records

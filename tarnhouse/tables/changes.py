@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import holds, quoted, row_count
+from tarnhouse.intermediates import staged
 from tarnhouse.operators.joins import matched_rows, unmatched_rows
-from tarnhouse.session import staged
 from tarnhouse.tables.versioned import Batch, Version, VersionedTable, stored_file
 
 

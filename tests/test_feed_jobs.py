@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.schemas import schema_text
-from tarnhouse.plans.feeds import expected_sql, silver
+from tarnhouse.plans.feeds import expected_sql, run_log, silver
 from tarnhouse.plans.feeds.audits import publish_accepted_files
-from tarnhouse.plans.feeds.bronze import load_json_files
+from tarnhouse.plans.feeds.bronze import load_dataset, load_json_files
 from tarnhouse.plans.feeds.customer_history import MID_SEPTEMBER, merge_changes, roll_back, store_customers
 from tarnhouse.plans.feeds.definitions import CUSTOMER_CHANGES, CUSTOMERS, FEEDS, ORDERS, STATUSES
 from tarnhouse.plans.feeds.gold import feed_table_histories, run_feed_update
@@ -96,6 +96,23 @@ def test_json_files_in_shuffled_deliveries_give_the_tables_of_a_single_update(sp
     assert counts.select("updated_at").dropna().distinct().count() == 1
 
 
+def test_a_failed_update_is_logged_and_the_next_one_makes_up_for_it(lake, small_dir):
+    def load_all_but_orders(feed):
+        if feed is ORDERS:
+            raise OSError("the orders are out of reach")
+        return load_dataset(lake, small_dir, feed)
+
+    with pytest.raises(OSError):
+        run_feed_update(lake, load_all_but_orders)
+    errors = run_log.events_of_latest_update(lake.table(run_log.UPDATE_LOG)).where("severity = 'ERROR'")
+    assert dict(rows_of(errors.select("flow_name", "message")))["orders"] == "the orders are out of reach"
+
+    emails = run_feed_update(lake, partial(load_dataset, lake, small_dir))
+    assert_matches_sql(emails, expected_sql.STATUS_EMAILS, small_dir)
+    updates = run_log.summarise_updates(lake.table(run_log.UPDATE_LOG)).orderBy("started_at")
+    assert rows_of(updates.select("flows", "errors")) == [(3, 2), (4, 0)]
+
+
 def test_the_histories_end_with_the_sizes_of_the_tables(spark, small_dir):
     tables = feed_table_histories(spark, small_dir).groupBy("table_name")
     sizes = dict(rows_of(tables.agg(F.max_by("table_rows", "table_version"))))
