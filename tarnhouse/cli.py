@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tarnhouse").setLevel(logging.INFO)
-    spark = build_session(f"tarnhouse {options.command}", options.cores)
+    spark = build_session(f"tarnhouse {options.command}", options.cores, dict(options.conf))
     outcome = options.job(Lake(spark, options.lake, options.schema), options)
     if isinstance(outcome, DataFrame):
         outcome.show(_ROWS_SHOWN, truncate=False)
@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--lake", required=True, help="the folder that holds the tables")
     parser.add_argument("--schema", help="the catalog schema of the tables; by default one named after the folder")
     parser.add_argument("--cores", type=int, help="run on this many local cores instead of the submitted master")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as name=value")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, job: Job, *positionals: str) -> argparse.ArgumentParser:
@@ -73,6 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _bronze(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Load CSV exports into bronze tables with inferred types."""
     return load_exports(lake, options.csv_paths)

@@ -3,32 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.session import shuffle_width
+from tarnhouse.operators.skew import HotKeys
+from tarnhouse.session import is_broadcast_unasked, shuffle_width
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """The rows of `left.join(right, keys, how)`, with each hot key spread over all tasks.
+
+    A hot key's rows are dealt into lanes, and its rows on the other side are copied to every lane. That is done for
+    the hot keys of `left`, and in an inner join for those of `right` as well. Unlike adaptive execution, it does not
+    depend on the session's settings or on how well the hot rows compress. Broadcast joins, and keys of different
+    types, are left to Spark.
+    """
+    is_inner, on = how == "inner", list(keys)
+    hash_alike = left.select(*keys).dtypes == right.select(*keys).dtypes
+    if not hash_alike or is_broadcast_unasked(right) or (is_inner and is_broadcast_unasked(left)):
+        return left.join(right, on, how)
+
+    tasks = shuffle_width(left.sparkSession)
+    hot_left = HotKeys.find(left, keys, tasks)
+    hot_right = HotKeys.find(right, keys, tasks) if is_inner else HotKeys(keys, {})
+    if hot_left.lanes:
+        left, right = _with_lanes(left, right, hot_left, "_left_lane")
+        on.append("_left_lane")
+    if hot_right.lanes:
+        right, left = _with_lanes(right, left, hot_right, "_right_lane")
+        on.append("_right_lane")
+    return left.join(right, on, how).drop("_left_lane", "_right_lane")
+
+
+def _with_lanes(dealt: DataFrame, copied: DataFrame, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
+    return dealt.withColumn(name, hot.one_lane(dealt)), copied.withColumn(name, hot.every_lane())
+
 
 def matched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, however often. A null key never matches."""
-    return rows.join(_distinct_keys(other, keys), list(keys), "left_semi").select(rows.columns)
+    return salted_join(rows, _distinct_keys(other, keys), keys, "left_semi").select(rows.columns)
 
 
 def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`. Rows with a null key are always among them."""
-    return rows.join(_distinct_keys(other, keys), list(keys), "left_anti").select(rows.columns)
+    return salted_join(rows, _distinct_keys(other, keys), keys, "left_anti").select(rows.columns)
 
 
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce the probed side to one row per key, so that its hot keys never reach the join.
-
-    Grouping on a struct gives the join a shuffle of its own on this side. Adaptive execution needs one on both sides
-    before it will split a hot key of the other side between tasks.
-    """
-    return rows.dropna(subset=list(keys)).select(F.struct(*keys).alias("key")).distinct().select("key.*")
+    """Reduce the probed side to one row per key, so that its hot keys never reach the join."""
+    return rows.select(*keys).where(reduce(and_, map(F.isnotnull, keys))).distinct()
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import column
+from tarnhouse.operators.skew import HotKeys
+from tarnhouse.session import estimated_bytes
 
 # Spark cuts no input split below 4 MiB, however much work the bytes hold once they are unpacked.
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
@@ -26,14 +28,16 @@ def spread(rows: DataFrame) -> DataFrame:
 def group_for_partitions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the rows of each partition together, so that it gets few files and not one from every task.
 
-    A large input is rebalanced, which splits a hot partition between tasks. That would merge a small input into one
-    task, which then opens all the files one after another, so it is hashed over the cores instead.
+    A hot partition is split between tasks. A large input is rebalanced for that. A small one would end in one task that
+    way, which then opens all the files one after another, so it is salted and hashed over the cores instead.
     """
     if not keys:
         return rows
     if _tasks_for_small_input(rows) is None:
         return rows.hint("rebalance", *keys)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.withColumn("_lane", HotKeys.find(rows, keys, cores).one_lane(rows))
+    return dealt.repartition(cores, *keys, "_lane").drop("_lane")
 
 
 def z_ordered(rows: DataFrame, columns: Sequence[str], row_count: int, files: int, position: Column) -> DataFrame:
@@ -57,8 +61,8 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], row_count: int, files: in
 
 
 def _tasks_for_small_input(rows: DataFrame) -> int | None:
-    """How many tasks the rows are worth, going by the optimizer's estimate of their size; None if they are many."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """How many tasks the rows are worth, or None if they are no small input."""
+    size = estimated_bytes(rows)
     if size > SMALL_INPUT_BYTES:
         return None
     return min(size // _BYTES_WORTH_A_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)

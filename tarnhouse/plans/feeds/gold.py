@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
 from tarnhouse.functions.times import utc_date
+from tarnhouse.intermediates import staged
+from tarnhouse.operators.joins import salted_join
 from tarnhouse.plans.feeds.bronze import load_dataset
 from tarnhouse.plans.feeds.definitions import CUSTOMERS, ORDERS, STATUSES, STATUSES_AFTER, Feed
 from tarnhouse.plans.feeds.run_log import LoggedUpdate
@@ -41,15 +43,16 @@ def refresh_daily_orders(lake: Lake) -> DataFrame:
 def subscribed_orders(lake: Lake) -> DataFrame:
     """A view of the silver orders that asked for notifications, with the customer's current e-mail address."""
     orders = lake.versioned(ORDERS_SILVER).read().where(F.col("notifications") == "Y")
-    addressed = orders.join(current_customers(lake), "customer_id").select("customer_id", "order_id", "email")
+    addresses = current_customers(lake).select("customer_id", "email")
+    addressed = salted_join(orders.select("customer_id", "order_id"), addresses, ["customer_id"])
     return lake.view(addressed, "subscribed_order_emails")
 
 
 def refresh_email_updates(lake: Lake) -> DataFrame:
     """Replace the table of status messages that are owed to subscribed customers."""
     statuses = lake.versioned(STATUSES_SILVER).read()
-    owed = statuses.join(subscribed_orders(lake), "order_id").select(*statuses.columns, "email")
-    return lake.versioned("email_updates").replace(owed).read()
+    with staged(subscribed_orders(lake).select("order_id", "email")) as subscribed:
+        return lake.versioned("email_updates").replace(salted_join(statuses, subscribed, ["order_id"])).read()
 
 
 def run_feed_update(

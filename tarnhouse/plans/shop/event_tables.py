@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.times import utc_date_sql
+from tarnhouse.intermediates import staged
 from tarnhouse.operators.quality import RuleViolation, constraint_audit, meets_all
 from tarnhouse.plans.shop.events import PLACE_IN_TOPIC, parse_events, read_messages
 from tarnhouse.plans.shop.loading import MID_SEPTEMBER, sent_before
@@ -37,7 +38,8 @@ def event_table(lake: Lake) -> VersionedTable:
 def merge_events(lake: Lake, messages: DataFrame) -> DataFrame:
     """Insert the events whose user and timestamp the table lacks. Fields without a column get one."""
     table = event_table(lake)
-    insert_new(table, parse_events(messages).drop(*PLACE_IN_TOPIC), ["user_id", "event_timestamp"], merge_schema=True)
+    with staged(parse_events(messages).drop(*PLACE_IN_TOPIC)) as events:
+        insert_new(table, events, ["user_id", "event_timestamp"], merge_schema=True)
     return table.read()
 
 

@@ -83,6 +83,16 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer expects `rows` to have, going by their files. Nothing is read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_broadcast_unasked(rows: DataFrame) -> bool:
+    """Whether Spark takes `rows` for small enough to broadcast them in a join by itself."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks for a shuffle that must not be narrowed because its input looks small."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -37,9 +37,8 @@ def parse_strictly(rows: DataFrame, text: Column, schema: StructType | MapType |
     is_complete = F.get(F.map_keys(entries), 1) == _MARKER
     # The rare text that the parser complains about is read again without types, which only broken syntax can fail.
     is_sound = is_complete & (suspect.isNull() | F.from_json(suspect, "suspect string", _STRICT)["suspect"].isNull())
-    # Behind a generator the parse runs once; a plain projection would be copied into every filter on its result.
-    parsed = rows.select("*", F.explode(F.array(F.from_json(framed, frame_schema, _STRICT))).alias("_frame"))
-    return parsed.withColumn(into, F.when(is_sound, F.map_values(entries)[0])).drop("_frame")
+    parsed = _computed_once(rows, "_frame", F.from_json(framed, frame_schema, _STRICT))
+    return _computed_once(parsed, into, F.when(is_sound, F.map_values(entries)[0])).drop("_frame")
 
 
 def extract_strings(rows: DataFrame, text: Column, paths: Mapping[str, str]) -> DataFrame:
@@ -62,6 +61,11 @@ def unpack_records(rows: DataFrame, record: str, types: Mapping[str, str], rescu
     return typed.withColumn(rescued, F.when(F.size(entries) > filled, leftovers(entries, types))).drop(record)
 
 
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator. A plain projection would be copied into every filter on its result."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _schema_of_paths(paths: list[list[str]]) -> DataType:
     if not all(paths):
         return VariantType()

@@ -50,6 +50,18 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def without_adaptive_help(configure):
+    """Joins shuffle as those of large tables do, and Spark does nothing about their hot keys."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

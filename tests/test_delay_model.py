@@ -6,17 +6,24 @@ from itertools import product
 from statistics import mean
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.delay_model import training
 from tarnhouse.plans.delay_model.cross_validation import cross_validate
 from tarnhouse.plans.delay_model.dataset import (
+    CATEGORIES,
     FOLDS,
+    NUMBERS,
     delay_stratified_sample,
     delay_train_test_split,
     gold_rows,
     store_model_rows,
 )
+from tarnhouse.plans.delay_model.features import delay_feature_vectors, delay_roc_area
 from tarnhouse.plans.delay_model.model import DelayModel, TreeSetting
 from tarnhouse.tables import Lake
 from tests.comparing import assert_same_rows
@@ -63,6 +70,26 @@ def test_the_split_marks_every_gold_row_and_treats_the_labels_alike(spark, odd_d
         assert is_fair_share(drawn, total, 0.7)
 
 
+def test_feature_vectors_equal_those_of_the_mllib_encoders(spark, small_dir):
+    indexes, blocks = ([f"{name}_{step}" for name in CATEGORIES] for step in ("index", "block"))
+    stages = [
+        StringIndexer(inputCols=list(CATEGORIES), outputCols=indexes),
+        OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=False),
+        VectorAssembler(inputCols=[*blocks, *NUMBERS], outputCol="expected"),
+    ]
+    rows = delay_feature_vectors(spark, small_dir)
+    for row in Pipeline(stages=stages).fit(rows).transform(rows).collect():
+        assert SparseVector(row.vector_size, row.positions, row.weights) == row.expected
+
+
+def test_single_predictor_areas_equal_those_of_the_mllib_evaluator(spark, small_dir):
+    gold = gold_rows(spark, small_dir)
+    evaluator = BinaryClassificationEvaluator(labelCol="depdel15", rawPredictionCol="score", numBins=0)
+    for line in delay_roc_area(spark, small_dir).collect():
+        scored = gold.select("depdel15", F.col(line.score_name).cast("double").alias("score")).dropna()
+        assert line.auc == pytest.approx(evaluator.evaluate(scored))
+
+
 def test_the_baseline_scores_by_the_training_rows_in_each_leaf(lake, gold):
     scored = training.train_baseline(lake, gold)
     assert_same_rows(scored.select(gold.columns), gold.dropna().where("depdel15 IN (0, 1)"))

@@ -8,15 +8,16 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from tarnhouse.operators import skew
 from tarnhouse.operators.change_capture import ChangeFeed
 from tarnhouse.operators.encoding import LabelRates, category_index
-from tarnhouse.operators.joins import compare_sets, key_grid, matched_rows, unmatched_rows
+from tarnhouse.operators.joins import compare_sets, key_grid, matched_rows, salted_join, unmatched_rows
 from tarnhouse.operators.profiling import approximate_profile, exact_profile
 from tarnhouse.operators.quality import CountMismatch, Rule, constraint_audit, expect_count, rule_metrics
 from tarnhouse.operators.ranking import roc_areas
 from tarnhouse.operators.sampling import TICKET, in_sample, random_split, with_tickets
 from tarnhouse.operators.schemas import SchemaMismatch, as_schema, match_schema
-from tests.building import frame
+from tests.building import final_plan, frame
 from tests.comparing import assert_same_rows, rows_of
 
 FEED = ChangeFeed(keys=("key",), attributes=("value",), sequence=("time", "arrival"), deletes="operation = 'DELETE'")
@@ -117,6 +118,19 @@ def test_null_keys_never_match_and_repeated_ones_never_multiply(spark):
     assert_same_rows(unmatched_rows(rows, other, ["key"]), [("b", 2), ("c", None)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("right_type", ["int", "bigint"])
+def test_a_salted_join_has_the_rows_of_a_plain_one(spark, without_adaptive_help, monkeypatch, how, right_type):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    left_keys = [1, 3, 4, None] * 30 + [2, *range(10, 50)]
+    right_keys = [2, 3, 5, None] * 30 + [1, 1, *range(30, 70)]
+    left = frame(spark, "key int, a int", [(key, place % 7) for place, key in enumerate(left_keys)])
+    right = frame(spark, f"b int, key {right_type}", enumerate(right_keys))
+    joined = salted_join(left, right, ["key"], how)
+    assert ("_lane" in final_plan(joined)) == (right_type == "int")
+    assert_same_rows(joined, left.join(right, "key", how))
+
+
 def test_set_comparison_equals_the_three_set_operators(spark):
     left, right = (frame(spark, "key int", zip(keys)) for keys in ([1, 1, 2, None], [2, 3, None, None]))
     named = {"union": left.union(right).distinct(), "minus": left.subtract(right), "intersect": left.intersect(right)}

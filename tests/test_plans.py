@@ -9,27 +9,16 @@ from tarnhouse.operators import layout
 from tarnhouse.operators.joins import broadcast_if_small, matched_rows, unmatched_rows
 from tarnhouse.plans.feeds.customer_history import customers_as_of
 from tarnhouse.plans.flights import reports
-from tarnhouse.plans.flights.columns import read_flights
-from tarnhouse.plans.flights.gold import clean_flights, with_departure_weather
+from tarnhouse.plans.flights.gold import GOLD_COLUMNS, with_departure_weather
 from tarnhouse.plans.flights.layouts import flights_pruned_day_delays
 from tarnhouse.plans.shop import baskets, sales
-from tarnhouse.plans.weather.layers import clean_weather, read_weather
+from tarnhouse.plans.weather.layers import MEASURES
 from tests.building import final_plan
 
 
-@pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Lowers every size limit, so that small inputs take the ways that large ones take."""
-    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        }
-    )
+def largest_task_share(rows):
+    sizes = [line["count"] for line in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 @pytest.fixture
@@ -69,34 +58,47 @@ def test_changes_are_reduced_before_their_one_shuffle(spark, small_dir):
         (sales.sales_item_pivot, 1),
     ],
 )
-def test_messages_are_parsed_once_and_never_shuffled_raw(spark, medium_dir, as_if_large, query, shuffles):
+def test_messages_are_parsed_once_and_never_shuffled_raw(spark, medium_dir, monkeypatch, query, shuffles):
+    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
     plan = final_plan(query(spark, medium_dir))
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    rechecks = plan.count("from_json(StructField(suspect")
+    assert plan.count("from_json(") - rechecks == 1 and rechecks == 1 and "Python" not in plan
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
 
 
-def test_a_side_is_broadcast_only_within_its_measured_limit(spark, hot_rows, as_if_large):
+def test_a_side_is_broadcast_only_within_its_measured_limit(spark, hot_rows, without_adaptive_help):
     lookup = spark.range(100).toDF("key")
     assert "BroadcastHashJoin" in final_plan(hot_rows.join(broadcast_if_small(lookup), "key"))
     assert "Broadcast" not in final_plan(hot_rows.join(broadcast_if_small(lookup, limit_bytes=100), "key"))
 
 
-@pytest.mark.parametrize("join", [matched_rows, unmatched_rows])
-def test_a_key_that_is_hot_on_both_sides_is_split_between_tasks(hot_rows, as_if_large, configure, join):
-    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
-    assert "skew=true" in final_plan(join(hot_rows, hot_rows.where("id < 20000"), ["key"]))
+@pytest.mark.parametrize(("join", "probed_keys"), [(matched_rows, "key >= 0"), (unmatched_rows, "key > 29000")])
+def test_no_task_of_a_semi_or_anti_join_gets_a_whole_hot_key(hot_rows, without_adaptive_help, join, probed_keys):
+    assert largest_task_share(join(hot_rows, hot_rows.where(probed_keys), ["key"])) < 0.1
+
+
+def test_rows_without_a_key_do_not_pile_up_in_one_task(hot_rows, without_adaptive_help):
+    keyless = unmatched_rows(hot_rows.withColumn("key", F.nullifzero("key")), hot_rows, ["key"])
+    assert keyless.count() == 10_000 and largest_task_share(keyless) < 0.15
 
 
-def test_a_hot_airport_hour_is_split_between_tasks(spark, medium_dir, as_if_large):
-    weather = clean_weather(read_weather(spark, medium_dir))
-    hot_hour = dict(zip(["originairportcode", "flight_month", "dayofmonth", "crsdephour"], weather.dropna().first()))
-    flights = clean_flights(read_flights(spark, medium_dir)).repartition(8)
-    crowded = flights.union(flights.withColumns({name: F.lit(value) for name, value in hot_hour.items()}))
-    assert "skew=true" in final_plan(with_departure_weather(crowded, weather))
+@pytest.mark.parametrize("crowded_side", ["flights", "weather"])
+def test_no_task_of_the_gold_join_gets_a_whole_crowded_hour(spark, hot_rows, without_adaptive_help, crowded_side):
+    keys = {"flights": spark.range(30_000).toDF("key"), "weather": spark.range(30_000).toDF("key")}
+    keys[crowded_side] = hot_rows.drop("id")
+    flights = keys["flights"].select([F.col("key").alias(name) for name in GOLD_COLUMNS if name not in MEASURES])
+    weather_columns = ("airportcode", "obs_month", "obs_day", "obs_hour", *MEASURES)
+    weather = keys["weather"].select([F.col("key").alias(name) for name in weather_columns])
+    gold = with_departure_weather(flights, weather)
+    assert gold.count() == 30_000 and largest_task_share(gold) < 0.15
 
 
-def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(lake, hot_rows, as_if_large, configure):
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "24k"})
+@pytest.mark.parametrize("small_input_bytes", [0, layout.SMALL_INPUT_BYTES])
+def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(
+    lake, hot_rows, configure, monkeypatch, small_input_bytes
+):
+    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", small_input_bytes)
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24k"})
     stored = lake.save(hot_rows.withColumn("key", F.col("key") % 30), "skewed", ["key"])
     files = dict(stored.groupBy("key").agg(F.count_distinct("_metadata.file_path")).collect())
     assert files.pop(0) > 2

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tarnhouse.operators import skew
 from tarnhouse.plans.delay_model import expected_sql as model_sql
 from tarnhouse.plans.delay_model import features
 from tarnhouse.plans.devices import expected_sql as devices_sql
@@ -96,6 +97,16 @@ EXPECTED = {
 # Clocks, user names, file names and the spelling of JSON are checked in the tests of their jobs.
 NOT_IN_SQL = ("data_file", "seconds", "committed_at", "ingestion_time", "ingested_by", "updated_at", "rescued_data")
 
+WITH_LARGE_JOINS = [
+    gold.flights_weather_gold,
+    feed_gold.email_updates,
+    feed_audits.changes_of_ordering_customers,
+    feed_audits.orders_without_status,
+    customer_history.customers_merge_upsert,
+    event_tables.events_merge_generated_date,
+    loading.messages_insert_only_merge,
+]
+
 SORTED_BY = {
     reports.flights_per_month: "flights",
     reports.busiest_airport_months: "flights",
@@ -112,6 +123,14 @@ def test_query_returns_the_rows_of_its_sql(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), EXPECTED[query], odd_dir, ignoring=NOT_IN_SQL)
 
 
+@pytest.mark.parametrize("query", WITH_LARGE_JOINS)
+def test_query_returns_the_same_rows_when_its_joins_shuffle_and_salt(
+    spark, odd_dir, without_adaptive_help, monkeypatch, query
+):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    assert_matches_sql(query(spark, odd_dir), EXPECTED[query], odd_dir)
+
+
 @pytest.mark.parametrize("query", SORTED_BY)
 def test_report_comes_in_the_order_of_its_sql(spark, odd_dir, query):
     columns, expected = run_sql(EXPECTED[query], odd_dir)
