@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     command("bronze", _bronze).add_argument("csv_paths", nargs="+")
     command("flights", _flights, "csv_folder", "weather_path")
     command("model", _model).add_argument("step", choices=_MODEL_STEPS)
+    command("model-runs", _model_runs)
     command("feeds", _feeds, "landing").add_argument("--status-threshold", type=int, default=STATUSES_AFTER)
     command("updates", _updates).add_argument("--latest", action="store_true", help="show the events of the last one")
     command("sales", _sales, "message_folder", "prices_path")
@@ -94,6 +96,11 @@ def _model(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return _MODEL_STEPS[options.step](lake, lake.table(GOLD_EXPORT))
 
 
+def _model_runs(lake: Lake, options: argparse.Namespace) -> str:
+    """Show the settings and measures of all model runs, as one line of JSON each."""
+    return "\n".join(map(json.dumps, training.recorded_runs(lake)))
+
+
 def _feeds(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Update all feed tables from the new JSON files in the subfolders customers, orders and statuses."""
     run_feed_update(lake, partial(load_json_files, lake, options.landing), options.status_threshold)

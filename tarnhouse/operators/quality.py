@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import holds
+from tarnhouse.operators.joins import unmatched_rows
 
 log = logging.getLogger(__name__)
 
+FEW_REFUSALS = 100
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -64,15 +67,18 @@ def rule_metrics(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
     return rows.groupBy(*by).agg(F.array(*outcomes).alias("outcomes")).select(*by, F.inline("outcomes"))
 
 
-def refusals(metrics: DataFrame) -> DataFrame:
-    """The lines of `rule_metrics` that show a broken fail rule."""
-    return metrics.where((F.col("action") == "fail") & (F.col("failed") > 0))
-
-
 def without_refused(rows: DataFrame, metrics: DataFrame, unit: str) -> DataFrame:
-    """Leave out every unit, such as a delivered file, whose `metrics` show a broken fail rule."""
-    refused = refusals(metrics).select(F.col(unit).alias("_refused"))
-    return rows.join(refused, F.col(unit).eqNullSafe(F.col("_refused")), "left_anti")
+    """Leave out, with a warning, every unit (such as a delivered file) whose `rule_metrics` show a broken fail rule.
+
+    A few refusals become a filter. More of them are joined, and only the metrics then name them all.
+    """
+    refusals = metrics.where((F.col("action") == "fail") & (F.col("failed") > 0))
+    first = refusals.take(FEW_REFUSALS + 1)
+    for refusal in first:
+        log.warning("refused %s: %d rows break %s", refusal[unit], refusal.failed, refusal.rule_name)
+    if len(first) > FEW_REFUSALS:
+        return unmatched_rows(rows, refusals, [unit])
+    return rows.where(~holds(F.col(unit).isin([refusal[unit] for refusal in first])))
 
 
 def expect_count(copy: DataFrame, expected: int, what: str) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
 from tarnhouse.operators.schemas import as_schema, convert_to, schema_text
-from tarnhouse.sources.datasets import FILES_PER_BATCH
+from tarnhouse.sources.datasets import FILES_PER_BATCH, BatchLimit
 from tarnhouse.sources.json_text import parse_strictly
 from tarnhouse.streaming.ingest import ingest_files, ledger_of, stream_lines
 from tarnhouse.streaming.runs import drain
@@ -24,9 +24,9 @@ BASIC_KEYS = {"device_id": "bigint", "heartrate": "double", "time": "bigint"}
 KNOWN_KEYS = {**BASIC_KEYS, "battery": "bigint", "firmware": "string", "diagnostics": "string"}
 
 
-def ingest_readings(lake: Lake, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def ingest_readings(lake: Lake, folder: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
     """Append the new readings to their table, which gains a column with each new key, and return all readings."""
-    drain(ingest_files(lake, folder, "json", READINGS_TABLE, type_hints=KNOWN_KEYS, files_per_batch=files_per_batch))
+    drain(ingest_files(lake, folder, "json", READINGS_TABLE, type_hints=KNOWN_KEYS, batch_limit=batch_limit))
     readings = convert_to(lake.versioned(READINGS_TABLE).read(), schema_text({"source_file": "string", **KNOWN_KEYS}))
     return readings.withColumnRenamed("time", "reading_time")
 
@@ -47,10 +47,10 @@ def update_recording_counts(lake: Lake, folder: str) -> DataFrame:
     return lake.versioned("device_recording_counts").replace(counts).read()
 
 
-def update_mean_heartrates(lake: Lake, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def update_mean_heartrates(lake: Lake, folder: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
     """Add the new files to each device's running mean. Only a sum and a count are kept, so no file is read twice."""
     name = "device_mean_heartrates"
-    lines = stream_lines(lake.spark, folder, files_per_batch)
+    lines = stream_lines(lake.spark, folder, batch_limit)
     parsed = parse_strictly(lines, F.col("value"), as_schema("device_id bigint, heartrate double"), "reading")
     readings = parsed.where(F.isnotnull("reading")).select("reading.*")
     means = readings.groupBy("device_id").agg(F.avg("heartrate").alias("avg_heartrate"))

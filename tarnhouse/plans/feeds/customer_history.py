@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.intermediates import checkpointed
 from tarnhouse.plans.feeds.definitions import CUSTOMER_CHANGES, CUSTOMERS
 from tarnhouse.tables import Lake, VersionedTable
 from tarnhouse.tables.changes import merge
@@ -46,7 +45,7 @@ def roll_back(history: VersionedTable, moment: int) -> DataFrame:
     They are stamped one second after the newest change, so they win over it and nothing has to be erased.
     """
     changes = history.read()
-    actions = checkpointed(CUSTOMER_CHANGES.rollback(changes, moment))
+    actions = CUSTOMER_CHANGES.rollback(changes, moment)
     newest = changes.select(F.max("change_timestamp")).scalar()
     operation = F.when(F.col("action") == "insert", "NEW").otherwise(F.upper("action"))
     stamps = {
@@ -55,8 +54,9 @@ def roll_back(history: VersionedTable, moment: int) -> DataFrame:
         "source_file": F.lit(f"rollback-{history.version().version + 1}"),
         "record_no": F.col("customer_id"),
     }
-    history.append(actions.withColumns(stamps).drop("action"))
-    return actions
+    appended = history.append(actions.withColumns(stamps).drop("action")).fresh_rows()
+    action = F.when(F.col("operation") == "NEW", "insert").otherwise(F.lower("operation"))
+    return appended.withColumn("action", action).select(actions.columns)
 
 
 def customers_cdc_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ class Feed:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The dataset as a stream. It has no rate limit, which could tear one `source_file` apart between batches."""
-        return stream_dataset(spark, data_dir, self.dataset, files_per_batch=None)
+        return stream_dataset(spark, data_dir, self.dataset, batch_limit=None)
 
     def records(self, rows: DataFrame) -> DataFrame:
         """The declared columns of bronze rows. One that no file has brought yet is null."""

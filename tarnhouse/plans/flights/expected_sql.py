@@ -4,6 +4,8 @@ from tarnhouse.plans.weather.expected_sql import CLEAN_READINGS
 
 ALL_FLIGHTS = "SELECT * FROM flight_delays"
 
+FLIGHTS_WITH_EMPTY_COLUMN = "SELECT *, NULL::INTEGER AS new_column FROM flight_delays"
+
 COMPLETE_FLIGHTS = """
 SELECT *, floor(crsdeptime / 100)::BIGINT AS crsdephour
 FROM (SELECT originairportcode, originlatitude, originlongitude, flight_month, dayofmonth,

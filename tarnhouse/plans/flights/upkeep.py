@@ -6,12 +6,14 @@ import logging
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.intermediates import checkpointed
 from tarnhouse.operators.quality import expect_count
 from tarnhouse.operators.schemas import SchemaMismatch
+from tarnhouse.plans.flights.carriers import store_flights
+from tarnhouse.plans.flights.columns import read_flights
 from tarnhouse.plans.flights.layouts import rows_with_files
 from tarnhouse.session import small_table
 from tarnhouse.streaming.runs import drain, for_each_batch
@@ -80,3 +82,8 @@ def deliver_changes(lake: Lake, table: VersionedTable) -> DataFrame:
 
     drain(for_each_batch(table, deliver, lake.progress(DELIVERED_TABLE)))
     return delivered.read()
+
+
+def flights_add_column(spark: SparkSession, data_dir: str, columns: str = "new_column int") -> DataFrame:
+    """The stored flight table after it gained a column, which is null in every row. No data file is rewritten."""
+    return store_flights(Lake.scratch(spark), read_flights(spark, data_dir)).add_columns(columns).read()

@@ -9,8 +9,12 @@ from pyspark.sql.streaming import DataStreamReader
 from tarnhouse.functions.columns import quoted
 from tarnhouse.sources.locations import Location
 
+# What a stream takes in one batch: a number of files, a size such as "12m", or None for all that is there.
+BatchLimit = int | str | None
 FILES_PER_BATCH = 1000
 
+_BYTES_IN = {"k": 1024, "m": 1024**2, "g": 1024**3}
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -20,19 +24,21 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader for arriving files that takes at most `files_per_batch` in one batch; None takes all that are there."""
+def file_stream(spark: SparkSession, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader for arriving files. A file is never divided between batches."""
     # Without a long memory the file source skips files that look a week older than the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    if isinstance(batch_limit, str):
+        return reader.option("maxBytesPerTrigger", int(batch_limit[:-1]) * _BYTES_IN[batch_limit[-1]])
+    return reader if batch_limit is None else reader.option("maxFilesPerTrigger", batch_limit)
 
 
 def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, batch_limit: BatchLimit = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a dataset as a stream: the files that are there, then those that are added to its folder."""
     path = dataset_path(data_dir, name)
-    reader = file_stream(spark, files_per_batch).schema(spark.read.parquet(path).schema)
+    reader = file_stream(spark, batch_limit).schema(spark.read.parquet(path).schema)
     # The file source refuses the path of a single file but accepts a pattern that matches it.
     return reader.parquet(path if Location(spark, path).is_folder() else dataset_path(data_dir, f"{{{name}}}"))
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, VariantType
 
 from tarnhouse.functions.columns import holds, row_count
 from tarnhouse.intermediates import persisted, staged
-from tarnhouse.sources.datasets import file_name, file_stream
+from tarnhouse.sources.datasets import BatchLimit, file_name, file_stream
 from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly
 
 _CUT = "},"
@@ -28,9 +28,9 @@ _CLOSING = r"\}[ \t\r\n]*\][ \t\r\n]*\z"
 _SPLIT = ["path", "split_start"]
 
 
-def stream_pieces(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def stream_pieces(spark: SparkSession, folder: str, batch_limit: BatchLimit) -> DataFrame:
     """The pieces of the array files arriving under `folder`. Hand each batch of them to `array_records`."""
-    pieces = file_stream(spark, files_per_batch).text(folder, lineSep=_CUT, recursiveFileLookup=True)
+    pieces = file_stream(spark, batch_limit).text(folder, lineSep=_CUT, recursiveFileLookup=True)
     return pieces.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -16,7 +16,7 @@ from tarnhouse.functions.json_values import ACCEPTED_KINDS, NULL, json_or_null,
 from tarnhouse.functions.times import instant
 from tarnhouse.intermediates import persisted
 from tarnhouse.operators.schemas import schema_text
-from tarnhouse.sources.datasets import FILES_PER_BATCH, file_name, file_stream
+from tarnhouse.sources.datasets import FILES_PER_BATCH, BatchLimit, file_name, file_stream
 from tarnhouse.sources.json_arrays import array_records, stream_pieces
 from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly, unpack_records
 from tarnhouse.streaming.runs import for_each_batch
@@ -51,9 +51,9 @@ def copy_new_files(
     return append_batches(files.withColumns(stamps), table, progress, interval=interval)
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
     """The non-blank lines (`value`) of the text files arriving under `folder`, with their `source_file`."""
-    lines = file_stream(spark, files_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = file_stream(spark, batch_limit).text(folder, lineSep="\n", recursiveFileLookup=True)
     return lines.select(file_name().alias("source_file"), "value").where(~is_blank(F.col("value")))
 
 
@@ -69,7 +69,7 @@ def ingest_files(
     name: str,
     progress: str | None = None,
     type_hints: Mapping[str, str] | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    batch_limit: BatchLimit = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Ingest arriving JSON files into the versioned table `name`, whose columns grow with the keys that turn up.
@@ -97,7 +97,7 @@ def ingest_files(
             table.append(_table_rows(stamped, types), merge_schema=True, batch=batch)
             ledger.append(_ledger_rows(stamped), batch=batch)
 
-    arriving = stream_text(lake.spark, folder, files_per_batch)
+    arriving = stream_text(lake.spark, folder, batch_limit)
     return for_each_batch(arriving, ingest, progress or lake.progress(name), interval)
 
 

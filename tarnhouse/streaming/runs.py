@@ -72,5 +72,5 @@ def _follow(table: VersionedTable, handle: BatchHandler, progress: str, interval
         if paths:
             handle(table.scan(paths, newest.schema), batch)
 
-    notes = file_stream(table.spark, files_per_batch=None).schema("version int").json(table.notes.folder.path)
+    notes = file_stream(table.spark, batch_limit=None).schema("version int").json(table.notes.folder.path)
     return for_each_batch(notes, deliver, progress, interval)

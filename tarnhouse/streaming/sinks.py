@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.operators.change_capture import ChangeFeed
-from tarnhouse.operators.quality import Rule, passes, refusals, rule_metrics, without_refused
+from tarnhouse.operators.quality import Rule, passes, rule_metrics, without_refused
 from tarnhouse.streaming.runs import Source, configured, drain, for_each_batch
 from tarnhouse.tables import Lake, VersionedTable
 from tarnhouse.tables.changes import merge
 from tarnhouse.tables.versioned import Batch
 
-log = logging.getLogger(__name__)
-
 Step = Callable[[DataFrame], DataFrame]
 
-# The log names this many refused files of a batch; the metrics table holds them all.
-_REFUSALS_LOGGED = 20
-
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -77,7 +71,7 @@ def validate_batches(
         rows = prepare(rows)
         metrics = metrics_table.append(rule_metrics(rows, rules, ["source_file"]), batch=batch).rows_from(batch)
         kept = rows.where(passes(rules, "drop"))
-        if any(rule.action == "fail" for rule in rules) and _report_refusals(metrics):
+        if any(rule.action == "fail" for rule in rules):
             kept = without_refused(kept, metrics, "source_file")
         table.append(finish(kept), batch=batch)
 
@@ -112,10 +106,3 @@ def apply_changes(
 
 def _rows_of(source: Source) -> DataFrame:
     return source.read() if isinstance(source, VersionedTable) else source
-
-
-def _report_refusals(metrics: DataFrame) -> bool:
-    refused = refusals(metrics).take(_REFUSALS_LOGGED)
-    for refusal in refused:
-        log.warning("refused %s: %d rows break %s", refusal.source_file, refusal.failed, refusal.rule_name)
-    return bool(refused)

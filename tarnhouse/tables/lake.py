@@ -18,7 +18,7 @@ from tarnhouse.operators.layout import group_for_partitions
 from tarnhouse.operators.schemas import match_schema
 from tarnhouse.session import shared_folder
 from tarnhouse.sources.csv_files import EXPORT_OPTIONS, write_csv
-from tarnhouse.sources.datasets import FILES_PER_BATCH, file_stream
+from tarnhouse.sources.datasets import FILES_PER_BATCH, BatchLimit, file_stream
 from tarnhouse.sources.locations import Journal, Location, OwnFolders
 from tarnhouse.tables.versioned import VersionedTable
 
@@ -83,9 +83,9 @@ class Lake:
         names = {name for _, name, _, _ in Formatter().parse(query) if name}
         return self.spark.sql(query, **{name: self.table(name) for name in names})
 
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def stream(self, name: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
         """Read a plain Parquet table as a stream: its present rows, then those that are appended."""
-        return file_stream(self.spark, files_per_batch).schema(self.table(name).schema).parquet(self.path(name))
+        return file_stream(self.spark, batch_limit).schema(self.table(name).schema).parquet(self.path(name))
 
     def view(self, rows: DataFrame, name: str) -> DataFrame:
         """Let this session's SQL read `rows` as `<schema>_<name>`. Nothing is stored."""

@@ -102,12 +102,17 @@ class VersionedTable:
         versions = [self.read(number).withColumn("table_version", F.lit(number)) for number in numbers]
         return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), versions)
 
+    def fresh_rows(self, number: int | None = None) -> DataFrame:
+        """The rows that a version, by default the current one, added or changed."""
+        version = self.version(number)
+        return self.scan(version.fresh_paths, version.schema)
+
     def rows_from(self, batch: Batch) -> DataFrame:
         """The rows that a batch brought when the table took it, whatever has happened to the table since."""
-        version = self.version()
-        while (earlier := self.version(version.version - 1)).has_taken(batch):
-            version = earlier
-        return self.scan(version.fresh_paths, version.schema)
+        number = self.version().version
+        while self.version(number - 1).has_taken(batch):
+            number -= 1
+        return self.fresh_rows(number)
 
     def scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
         """The rows of some of the table's folders and files. Columns added since they were written are null."""

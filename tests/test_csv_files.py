@@ -53,7 +53,8 @@ def test_one_value_anywhere_decides_the_inferred_type(spark, tmp_path, place):
 
 
 def test_an_export_gives_back_exactly_its_rows(spark, lake):
-    texts = [None, "", " ", " padded ", "a,b", '"', 'say "hi"', "back\\", "line\nbreak", "cr\rlf\r\n", "#", "é𝒜", "null"]
+    texts = [None, "", " ", " padded ", "a,b", '"', 'say "hi"', "back\\", "#", "é𝒜", "null"]
+    texts += ["line\nbreak", "cr\rlf\r\n"]
     rows = [(text, 0.5, place) for place, text in enumerate(texts)] + [(None, None, None)]
     schema = "label string, share float, place bigint"
     lake.save_csv(frame(spark, schema, rows[:1]), "export")

@@ -31,14 +31,14 @@ def ledger(lake):
     return ledger_of(lake, "things").read().drop("ingested_at")
 
 
-@pytest.mark.parametrize("files_per_batch", [1, 10])
-def test_later_keys_become_columns_and_each_file_is_taken_once(lake, landing, run, files_per_batch):
+@pytest.mark.parametrize("batch_limit", [1, 10])
+def test_later_keys_become_columns_and_each_file_is_taken_once(lake, landing, run, batch_limit):
     put_text(landing, "1.json", '{"n":1,"label":null}', '{"n":1,"label":null}', "", "{cut")
     assert "label" not in run("json").columns
     put_text(landing, "2.json", '{"n":2,"label":"x"}')
     put_text(landing, "3 %20+.json", '{"rate":1}', '{"rate":1.5}')
     for _ in range(2):
-        stored = run("json", files_per_batch=files_per_batch).select("n", "label", "rate")
+        stored = run("json", batch_limit=batch_limit).select("n", "label", "rate")
         assert stored.dtypes == [("n", "bigint"), ("label", "string"), ("rate", "double")]
         assert_same_rows(stored, [*[(1, None, None)] * 2, (2, "x", None), (None, None, 1.0), (None, None, 1.5)])
         assert_same_rows(ledger(lake), [("1.json", 2, 1), ("2.json", 1, 0), ("3 %20+.json", 2, 0)])

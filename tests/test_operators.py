@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.operators import skew
+from tarnhouse.operators import quality, skew
 from tarnhouse.operators.change_capture import ChangeFeed
 from tarnhouse.operators.encoding import LabelRates, category_index
 from tarnhouse.operators.joins import compare_sets, key_grid, matched_rows, salted_join, unmatched_rows
@@ -149,6 +149,14 @@ def test_an_unknown_outcome_fails_a_rule_but_passes_a_constraint(spark):
     assert_same_rows(constraint_audit(rows, {"positive": "n > 0"}), [("positive", 3, 1, False, 2)])
 
 
+@pytest.mark.parametrize("few", [1, 100])
+def test_a_broken_fail_rule_refuses_its_whole_file_however_many_do(spark, monkeypatch, few):
+    monkeypatch.setattr(quality, "FEW_REFUSALS", few)
+    rows = frame(spark, "file string, n int", [("a", 1), ("a", 0), ("b", None), ("c", -1), ("d", 1), ("d", 99)])
+    metrics = rule_metrics(rows, [Rule("positive", "n > 0", "fail"), Rule("small", "n < 9")], ["file"])
+    assert_same_rows(quality.without_refused(rows, metrics, "file"), [("d", 1), ("d", 99)])
+
+
 def test_unknown_actions_and_wrong_counts_are_errors(spark):
     with pytest.raises(ValueError, match="ignore"):
         Rule("positive", "n > 0", "ignore")

@@ -11,7 +11,7 @@ from tarnhouse.plans.feeds import audits as feed_audits
 from tarnhouse.plans.feeds import customer_history, run_log, silver, titles
 from tarnhouse.plans.feeds import expected_sql as feeds_sql
 from tarnhouse.plans.feeds import gold as feed_gold
-from tarnhouse.plans.flights import carriers, departure_hours, gold, layouts, messaging, reports
+from tarnhouse.plans.flights import carriers, departure_hours, gold, layouts, messaging, reports, upkeep
 from tarnhouse.plans.flights import expected_sql as flights_sql
 from tarnhouse.plans.shop import baskets, event_tables, events, loading, sales
 from tarnhouse.plans.shop import expected_sql as shop_sql
@@ -46,6 +46,7 @@ EXPECTED = {
     carriers.flights_time_travel: flights_sql.CARRIERS_PER_VERSION,
     carriers.flights_table_history: flights_sql.VERSION_HISTORY,
     carriers.flights_clone_and_delete: flights_sql.CARRIERS_IN_SOURCE_AND_COPY,
+    upkeep.flights_add_column: flights_sql.FLIGHTS_WITH_EMPTY_COLUMN,
     messaging.flights_message_relay: flights_sql.ALL_FLIGHTS,
     layers.weather_bronze_typed: weather_sql.TYPED_READINGS,
     layers.weather_silver: weather_sql.CLEAN_READINGS,

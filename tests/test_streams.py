@@ -26,7 +26,7 @@ from tests.comparing import assert_same_rows
 
 def test_a_copy_goes_on_from_where_a_run_a_timer_or_a_crash_left_it(spark, lake):
     lake.save(spark.range(0, 6, 1, 3), WEATHER_BRONZE)
-    update_weather_copy(lake, files_per_batch=2)
+    update_weather_copy(lake, batch_limit=2)
     forget_last_commit(lake.progress(COPY_TABLE))
     timer = start_weather_copy(lake, "100 milliseconds")
     try:
@@ -38,9 +38,10 @@ def test_a_copy_goes_on_from_where_a_run_a_timer_or_a_crash_left_it(spark, lake)
     assert_same_rows(update_weather_copy(lake), list(zip([*range(6), 0, 1, 0])))
 
 
-def test_running_counts_replace_their_table_after_each_limited_batch(spark, lake, tmp_path):
+@pytest.mark.parametrize("batch_limit", [1, "1k"])
+def test_running_counts_replace_their_table_after_each_limited_batch(spark, lake, tmp_path, batch_limit):
     def run():
-        return update_airport_counts(lake, stream_dataset(spark, str(tmp_path), "readings", files_per_batch=1))
+        return update_airport_counts(lake, stream_dataset(spark, str(tmp_path), "readings", batch_limit))
 
     for name in ("first", "second"):
         put_parquet(tmp_path / "readings.parquet", name, "displayairportname string", zip(["A", None]))
