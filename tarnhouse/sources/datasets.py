@@ -13,7 +13,7 @@ from tarnhouse.sources.locations import Location
 BatchLimit = int | str | None
 FILES_PER_BATCH = 1000
 
-_BYTES_IN = {"k": 1024, "m": 1024**2, "g": 1024**3}
+_BYTES_IN = {"b": 1, "k": 1024, "m": 1024**2, "g": 1024**3}
 
 
 def dataset_path(data_dir: str, name: str) -> str:

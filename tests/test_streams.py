@@ -38,7 +38,7 @@ def test_a_copy_goes_on_from_where_a_run_a_timer_or_a_crash_left_it(spark, lake)
     assert_same_rows(update_weather_copy(lake), list(zip([*range(6), 0, 1, 0])))
 
 
-@pytest.mark.parametrize("batch_limit", [1, "1k"])
+@pytest.mark.parametrize("batch_limit", [1, "600b"])
 def test_running_counts_replace_their_table_after_each_limited_batch(spark, lake, tmp_path, batch_limit):
     def run():
         return update_airport_counts(lake, stream_dataset(spark, str(tmp_path), "readings", batch_limit))
