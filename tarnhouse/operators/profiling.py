@@ -71,7 +71,7 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
 
     def quantile(share: float) -> Column:
         found = F.kll_sketch_get_quantile_double("ranks", F.lit(share))
-        return F.when(F.isnotnull("max_value") & (found < math.inf), found).otherwise(F.col("max_value"))
+        return F.when(F.isnotnull("max_value"), F.when(found < math.inf, found).otherwise(F.col("max_value")))
 
     sketches = _per_column(spread(rows), measures)
     quartiles = [quantile(share).alias(name) for name, share in _QUARTILES.items()]

@@ -40,15 +40,15 @@ def compact(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -
     leaves one partly filled file at most. So the table ends with no more than twice the fewest files possible.
     """
     base = table.version()
-    misfits = file_sizes(table).where(~F.col("file_rows").between(rows_per_file / 2, rows_per_file))
-    sizes = dict(misfits.select("data_file", "file_rows").collect())
-    paths = table.paths_without(base, sizes)
-    if sizes:
-        tasks = math.ceil(sum(sizes.values()) / rows_per_file)
+    sizes = dict(file_sizes(table).select("data_file", "file_rows").collect())
+    misfits = {file: rows for file, rows in sizes.items() if not rows_per_file / 2 <= rows <= rows_per_file}
+    kept, merged = sorted(sizes.keys() - misfits.keys()), []
+    if misfits:
+        tasks = math.ceil(sum(misfits.values()) / rows_per_file)
         # A whole table is quicker to list by its folders than file by file.
-        rows = table.scan(sizes if paths else base.paths, base.schema).coalesce(tasks)
-        paths += table.write(base, rows, rows_per_file=rows_per_file)[0]
-    return _switch_files(table, base, "compact", paths)
+        rows = table.scan(misfits if kept else base.paths, base.schema).coalesce(tasks)
+        merged, _ = table.write(base, rows, rows_per_file=rows_per_file)
+    return _switch_files(table, base, "compact", kept + merged)
 
 
 def cluster(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.columns import quoted
-from tarnhouse.operators.quality import RuleViolation, check_constraints
+from tarnhouse.operators.quality import check_constraints
 from tarnhouse.operators.schemas import Schema, as_schema, match_schema, nullable, widened
 from tarnhouse.sources.locations import Journal, Location, OwnFolders
 
@@ -190,22 +190,23 @@ class VersionedTable:
     def write(
         self, base: Version, rows: DataFrame, fill_missing: bool = False, rows_per_file: int | None = None
     ) -> tuple[list[str], int]:
-        """Write rows to a new folder and check them there. Returns the paths to commit and the row count."""
+        """Write rows to a new folder and check them there. Returns the paths to commit and the row count.
+
+        The folder goes again if the write fails, breaks a constraint or has no rows.
+        """
         computed = {name: F.expr(sql) for name, sql in base.generated.items() if name not in rows.columns}
         supplied = {name: f"{quoted(name)} <=> ({sql})" for name, sql in base.generated.items() if name not in computed}
         writer = match_schema(rows.withColumns(computed), base.schema, fill_missing).write
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        folder = self.own_folders.new()
-        writer.parquet(f"{self.data.path}/{folder}")
+        folder, count = self.own_folders.new(), 0
         try:
+            writer.parquet(f"{self.data.path}/{folder}")
             count = check_constraints(self.scan([folder], base.schema), {**base.constraints, **supplied})
-        except RuleViolation:
-            self.own_folders.remove(folder)
-            raise
-        if count == 0:
-            self.own_folders.remove(folder)
-        return [folder] if count else [], count
+        finally:
+            if count == 0:
+                self.own_folders.remove(folder)
+        return ([folder] if count else []), count
 
     def paths_without(self, base: Version, files: Collection[str]) -> list[str]:
         """The paths of `base` with `files` left out. Folders that lose nothing stay a single entry."""

@@ -55,7 +55,7 @@ def test_a_job_that_fails_halfway_changes_nothing(spark, table):
     for write in (table.append, table.overwrite, table.replace):
         with pytest.raises(PySparkException, match="boom"):
             write(failing)
-    assert table.version().version == 0
+    assert table.version().version == 0 and table.data.count("*/*.parquet") == 1
     assert_same_rows(table.read(), ROWS)
 
 
