@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
 from tarnhouse.intermediates import checkpointed
-from tarnhouse.operators.joins import broadcast_if_small
+from tarnhouse.operators.joins import fits_broadcast, salted_join
 from tarnhouse.operators.ranking import total_before
 
 
@@ -34,7 +34,7 @@ def sparse_vectors(rows: DataFrame, categories: Sequence[str], numbers: Sequence
     index = checkpointed(category_index(rows, categories))
     sizes = dict(index.groupBy("feature").count().collect())
     *block_starts, numbers_start = accumulate((sizes.get(name, 0) for name in categories), initial=0)
-    indexed = _look_up(rows, broadcast_if_small(index), categories, "category_index")
+    indexed = _look_up(rows, index, categories, "category_index", fits_broadcast(index))
 
     entries = [(F.col(f"{name}_category_index") + start, F.lit(1.0)) for name, start in zip(categories, block_starts)]
     entries += [(F.lit(place), F.col(name).cast("double")) for place, name in enumerate(numbers, numbers_start)]
@@ -74,11 +74,11 @@ class LabelRates:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the `outputs` columns. A category that was never seen gets the overall rate."""
-        return _look_up(rows, self._sized_rates, self.columns, "rate").fillna(self.overall, self.outputs)
+        return _look_up(rows, self.rates, self.columns, "rate", self._is_small).fillna(self.overall, self.outputs)
 
     @cached_property
-    def _sized_rates(self) -> DataFrame:
-        return broadcast_if_small(self.rates)
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.rates)
 
 
 def _categories(rows: DataFrame, columns: Sequence[str], *carried: str):
@@ -88,9 +88,14 @@ def _categories(rows: DataFrame, columns: Sequence[str], *carried: str):
     return stacked.where(F.isnotnull("category")).groupBy("feature", "category")
 
 
-def _look_up(rows: DataFrame, table: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+def _look_up(rows: DataFrame, table: DataFrame, columns: Sequence[str], value: str, is_small: bool) -> DataFrame:
     """Add `<column>_<value>` for each of `columns`, from a table with one row for each feature and category."""
+    found = rows
     for name in columns:
-        entries = table.where(F.col("feature") == name).select("category", value).toDF("_category", f"{name}_{value}")
-        rows = rows.join(entries, F.col(name).cast("string") == F.col("_category"), "left").drop("_category")
-    return rows
+        category = F.col("category").try_cast(rows.schema[name].dataType)
+        entries = table.where(F.col("feature") == name).select(category, value).toDF(name, f"{name}_{value}")
+        if is_small:
+            found = found.join(F.broadcast(entries), name, "left")
+        else:
+            found = salted_join(found, entries, [name], "left", like_left=rows)
+    return found.select(*rows.columns, *[f"{name}_{value}" for name in columns])

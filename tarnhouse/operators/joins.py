@@ -18,13 +18,17 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """The rows of `left.join(right, keys, how)`, with each hot key spread over all tasks.
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinType = "inner", like_left: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `left.join(right, keys, how)`, with each hot key spread over many tasks.
 
     A hot key's rows are dealt into lanes, and its rows on the other side are copied to every lane. That is done for
     the hot keys of `left`, and in an inner join for those of `right` as well. Unlike adaptive execution, it does not
     depend on the session's settings or on how well the hot rows compress. Broadcast joins, and keys of different
     types, are left to Spark.
+
+    The hot keys are looked for at once. If `left` is costly, give cheaper rows with the same keys as `like_left`.
     """
     is_inner, on = how == "inner", list(keys)
     hash_alike = left.select(*keys).dtypes == right.select(*keys).dtypes
@@ -32,7 +36,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: Joi
         return left.join(right, on, how)
 
     tasks = shuffle_width(left.sparkSession)
-    hot_left = HotKeys.find(left, keys, tasks)
+    hot_left = HotKeys.find(left if like_left is None else like_left, keys, tasks)
     hot_right = HotKeys.find(right, keys, tasks) if is_inner else HotKeys(keys, {})
     if hot_left.lanes:
         left, right = _with_lanes(left, right, hot_left, "_left_lane")
@@ -43,29 +47,27 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: Joi
     return left.join(right, on, how).drop("_left_lane", "_right_lane")
 
 
-def _with_lanes(dealt: DataFrame, copied: DataFrame, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
-    return dealt.withColumn(name, hot.one_lane(dealt)), copied.withColumn(name, hot.every_lane())
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Join a table that is expected to be small: by broadcast if it proves to be, and else by a salted shuffle."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured unpacked, are within the limit for a broadcast."""
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def matched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, however often. A null key never matches."""
-    return salted_join(rows, _distinct_keys(other, keys), keys, "left_semi").select(rows.columns)
+    return salted_join(rows, _keys_to_probe(rows, other, keys), keys, "left_semi").select(rows.columns)
 
 
 def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`. Rows with a null key are always among them."""
-    return salted_join(rows, _distinct_keys(other, keys), keys, "left_anti").select(rows.columns)
-
-
-def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce the probed side to one row per key, so that its hot keys never reach the join."""
-    return rows.select(*keys).where(reduce(and_, map(F.isnotnull, keys))).distinct()
-
-
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark `rows` for broadcast if their measured size is within the limit; beyond it the join shuffles."""
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit_bytes else rows
+    return salted_join(rows, _keys_to_probe(rows, other, keys), keys, "left_anti").select(rows.columns)
 
 
 def key_grid(many: DataFrame, few: DataFrame) -> DataFrame:
@@ -89,3 +91,19 @@ def compare_sets(left: DataFrame, right: DataFrame) -> DataFrame:
     members = sides.groupBy(*left.columns).agg(F.max("_left").alias("_in_left"), F.min("_left").alias("_only_left"))
     of_left = F.when(F.col("_only_left"), "minus").when(F.col("_in_left"), "intersect")
     return members.select(F.explode(F.array_compact(F.array(F.lit("union"), of_left))).alias("set_name"), *left.columns)
+
+
+def _with_lanes(dealt: DataFrame, copied: DataFrame, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
+    return dealt.withColumn(name, hot.one_lane(dealt)), copied.withColumn(name, hot.every_lane())
+
+
+def _keys_to_probe(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce `other` to one row per key, so that its hot keys never reach the join.
+
+    Spark cannot broadcast the side of a semi or anti join whose rows it keeps. If that side is the small one, its keys
+    filter the large `other` where it lies, and only the hits are shuffled.
+    """
+    wanted, present = rows.select(*keys), other.select(*keys).where(reduce(and_, map(F.isnotnull, keys)))
+    if is_broadcast_unasked(wanted) and not is_broadcast_unasked(present):
+        present = present.join(wanted, list(keys), "left_semi")
+    return present.distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.columns import row_count
 from tarnhouse.functions.times import hour_of
 from tarnhouse.intermediates import checkpointed
-from tarnhouse.operators.joins import broadcast_if_small, key_grid
+from tarnhouse.operators.joins import key_grid, lookup_join
 from tarnhouse.operators.profiling import approximate_profile
 from tarnhouse.plans.flights.columns import DELAYED, SUMMER, read_flights
 from tarnhouse.plans.weather.layers import read_weather
@@ -89,8 +89,8 @@ def flights_with_airport_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with every entry that the airport list has for its origin, or with nulls if it has none."""
     flights = read_flights(spark, data_dir)
     flights = flights.select("flight_month", "dayofmonth", "crsdeptime", "carrier", "originairportcode")
-    airports = broadcast_if_small(read_dataset(spark, data_dir, "airport_locations"))
-    listed = flights.join(airports, F.col("originairportcode") == F.col("airportcode"), "left")
+    airports = read_dataset(spark, data_dir, "airport_locations").withColumnRenamed("airportcode", "originairportcode")
+    listed = lookup_join(flights, airports, ["originairportcode"], "left")
     return listed.select(*flights.columns, "airport_id", "displayairportname", "latitude", "longitude")
 
 

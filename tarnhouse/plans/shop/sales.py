@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.joins import broadcast_if_small
+from tarnhouse.operators.joins import lookup_join
 from tarnhouse.plans.shop.baskets import basket_lines
 from tarnhouse.plans.shop.events import read_messages
 from tarnhouse.sources.datasets import read_dataset
@@ -33,7 +33,7 @@ REPORTED_ITEMS = (
 def priced_lines(messages: DataFrame, prices: DataFrame) -> DataFrame:
     """Each basket line with every price that the list has for its item. Lines of unlisted items are left out."""
     lines = basket_lines(messages)
-    priced = lines.join(broadcast_if_small(prices.select("item_id", "price")), "item_id")
+    priced = lookup_join(lines, prices.select("item_id", "price"), ["item_id"])
     return priced.select(*lines.drop("item_id").columns, "price", "item_id")
 
 

@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.operators import layout
-from tarnhouse.operators.joins import broadcast_if_small, matched_rows, unmatched_rows
+from tarnhouse.operators import joins, layout
+from tarnhouse.operators.joins import lookup_join, matched_rows, unmatched_rows
 from tarnhouse.plans.feeds.customer_history import customers_as_of
 from tarnhouse.plans.flights import reports
 from tarnhouse.plans.flights.gold import GOLD_COLUMNS, with_departure_weather
@@ -66,10 +66,20 @@ def test_messages_are_parsed_once_and_never_shuffled_raw(spark, medium_dir, monk
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
 
 
-def test_a_side_is_broadcast_only_within_its_measured_limit(spark, hot_rows, without_adaptive_help):
-    lookup = spark.range(100).toDF("key")
-    assert "BroadcastHashJoin" in final_plan(hot_rows.join(broadcast_if_small(lookup), "key"))
-    assert "Broadcast" not in final_plan(hot_rows.join(broadcast_if_small(lookup, limit_bytes=100), "key"))
+def test_a_lookup_is_broadcast_within_its_limit_and_salted_beyond(spark, hot_rows, without_adaptive_help, monkeypatch):
+    table = spark.range(100).toDF("key")
+    assert "BroadcastHashJoin" in final_plan(lookup_join(hot_rows, table, ["key"], "left"))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    shuffled = lookup_join(hot_rows, table, ["key"], "left")
+    assert "Broadcast" not in final_plan(shuffled) and largest_task_share(shuffled) < 0.1
+
+
+def test_a_few_rows_are_checked_against_a_large_table_without_shuffling_it(spark, hot_rows, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.adaptive.enabled": "false"})
+    new = unmatched_rows(spark.range(5).toDF("key"), hot_rows, ["key"])
+    assert new.collect() == [(3,)]
+    before_any_shuffle = re.split(r"\bExchange ", final_plan(new))[-1]
+    assert "BroadcastHashJoin" in before_any_shuffle and "Range (0, 30000" in before_any_shuffle
 
 
 @pytest.mark.parametrize(("join", "probed_keys"), [(matched_rows, "key >= 0"), (unmatched_rows, "key > 29000")])

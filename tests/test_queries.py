@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarnhouse.operators import skew
+from tarnhouse.operators import joins, skew
 from tarnhouse.plans.delay_model import expected_sql as model_sql
 from tarnhouse.plans.delay_model import features
 from tarnhouse.plans.devices import expected_sql as devices_sql
@@ -106,6 +106,9 @@ WITH_LARGE_JOINS = [
     customer_history.customers_merge_upsert,
     event_tables.events_merge_generated_date,
     loading.messages_insert_only_merge,
+    reports.flights_with_airport_entry,
+    sales.sales_enriched,
+    features.delay_feature_vectors,
 ]
 
 SORTED_BY = {
@@ -129,6 +132,7 @@ def test_query_returns_the_same_rows_when_its_joins_shuffle_and_salt(
     spark, odd_dir, without_adaptive_help, monkeypatch, query
 ):
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     assert_matches_sql(query(spark, odd_dir), EXPECTED[query], odd_dir)
 
 
