@@ -19,6 +19,10 @@ from tarnhouse.operators.joins import fits_broadcast, salted_join
 from tarnhouse.operators.ranking import total_before
 
 
+class NothingToLearn(ValueError):
+    """There is not one labelled row."""
+
+
 def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number the values (`category`) of each column (`feature`) from 0: most frequent first, ties by code point."""
     counts = _categories(rows, columns).agg(row_count("row_count"))
@@ -64,7 +68,7 @@ class LabelRates:
         """Every category starts with `smoothing` average rows, so that a rare one does not get an extreme rate."""
         overall = rows.select(F.avg(label)).first()[0]
         if overall is None:
-            raise ValueError("there are no labelled rows to learn from")
+            raise NothingToLearn("there are no labelled rows to learn from")
         rate = (F.sum(label) + smoothing * overall) / (F.count(label) + smoothing)
         return cls(tuple(columns), checkpointed(_categories(rows, columns, label).agg(rate.alias("rate"))), overall)
 

@@ -16,6 +16,8 @@ from tarnhouse.tables import Lake
 
 log = logging.getLogger(__name__)
 
+MODEL_ROWS = "delay_model_rows"
+
 LABEL = "depdel15"
 CATEGORIES = ("originairportcode", "carrier", "destairportcode")
 NUMBERS = ("flight_month", "dayofmonth", "crsdephour", "dayofweek", *MEASURES)
@@ -53,7 +55,7 @@ def store_model_rows(lake: Lake, gold: DataFrame) -> DataFrame:
     split = F.when(in_sample(LABEL, SAMPLE_FRACTIONS, SAMPLE_SEED), split_name(SPLIT_WEIGHTS, SPLIT_SEED))
     fold = F.floor(draw("fold", SPLIT_SEED) * FOLDS)
     marked = rows.withColumns({"split": split.otherwise("unused"), "fold": fold})
-    return lake.save(marked.drop(TICKET), "delay_model_rows")
+    return lake.save(marked.drop(TICKET), MODEL_ROWS)
 
 
 def delay_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.operators.encoding import NothingToLearn
 from tarnhouse.operators.ranking import roc_areas
 from tarnhouse.plans.delay_model.cross_validation import cross_validate
-from tarnhouse.plans.delay_model.dataset import LABEL, gold_rows, store_model_rows
+from tarnhouse.plans.delay_model.dataset import LABEL, MODEL_ROWS, gold_rows, store_model_rows
 from tarnhouse.plans.delay_model.model import DelayModel, TreeSetting
 from tarnhouse.session import small_table
 from tarnhouse.tables import Lake
@@ -56,17 +57,14 @@ def tune(
     rows = store_model_rows(lake, gold)
     training = rows.where("split = 'train'")
     cv_areas = cross_validate(training, depths, bin_counts)
-    best = max(sorted(cv_areas), key=lambda setting: cv_areas[setting] or 0)
+    best = _best(cv_areas)
 
     model = DelayModel.fit(training, best)
     model.save(lake, BEST_MODEL)
     areas = _areas(model.score(rows), test_auc=F.col("split") == "test", full_auc=F.lit(True))
     trials = [{**setting._asdict(), "cv_auc": area} for setting, area in cv_areas.items()]
     _record(lake, "tune", **best._asdict(), **areas, trials=trials)
-
-    outcome = {True: (areas["test_auc"], areas["full_auc"]), False: (None, None)}
-    report = [(*setting, area, setting == best, *outcome[setting == best]) for setting, area in cv_areas.items()]
-    return small_table(lake.spark, report, _TUNING_REPORT)
+    return _tuning_report(lake.spark, cv_areas, **areas)
 
 
 def score_flights(lake: Lake, gold: DataFrame) -> DataFrame:
@@ -79,18 +77,52 @@ def score_flights(lake: Lake, gold: DataFrame) -> DataFrame:
 
 
 def delay_tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model row with its split and with the verdict of a depth-3 tree fitted on the training rows."""
-    return train_baseline(Lake.scratch(spark), gold_rows(spark, data_dir))
+    """Every model row with its split and the verdict of a depth-3 tree, which is null if no row is left to train on."""
+    lake = Lake.scratch(spark)
+    try:
+        return train_baseline(lake, gold_rows(spark, data_dir))
+    except NothingToLearn:
+        return _unscored(lake.table(MODEL_ROWS).drop("fold"))
 
 
 def delay_tree_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated area under ROC of twelve tree settings, and how the best one does on unseen rows."""
-    return tune(Lake.scratch(spark), gold_rows(spark, data_dir))
+    """The cross-validated area under ROC of twelve tree settings, and how the best one does on unseen rows.
+
+    With too few rows to train on, all areas are null.
+    """
+    try:
+        return tune(Lake.scratch(spark), gold_rows(spark, data_dir))
+    except NothingToLearn:
+        return _tuning_report(spark, {TreeSetting(depth, bins): None for depth in DEPTHS for bins in BIN_COUNTS})
 
 
 def delay_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gold row with its chance of a delay, from the best model as loaded from storage."""
-    return score_flights(Lake.scratch(spark), gold_rows(spark, data_dir))
+    """Every gold row with its chance of a delay, from the best model as loaded from storage, if there can be one."""
+    gold = gold_rows(spark, data_dir)
+    try:
+        return score_flights(Lake.scratch(spark), gold)
+    except NothingToLearn:
+        return _unscored(gold)
+
+
+def _best(cv_areas: Mapping[TreeSetting, float | None]) -> TreeSetting:
+    return max(sorted(cv_areas), key=lambda setting: cv_areas[setting] or 0)
+
+
+def _tuning_report(
+    spark: SparkSession,
+    cv_areas: Mapping[TreeSetting, float | None],
+    test_auc: float | None = None,
+    full_auc: float | None = None,
+) -> DataFrame:
+    outcomes = {_best(cv_areas): (True, test_auc, full_auc)}
+    lines = [(*setting, area, *outcomes.get(setting, (False, None, None))) for setting, area in cv_areas.items()]
+    return small_table(spark, lines, _TUNING_REPORT)
+
+
+def _unscored(rows: DataFrame) -> DataFrame:
+    log.warning("delay model: there are no rows to train on, so nothing is scored")
+    return rows.withColumns({"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")})
 
 
 def _areas(scored: DataFrame, **subsets: Column) -> dict[str, float | None]:

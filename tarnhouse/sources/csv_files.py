@@ -75,9 +75,9 @@ def count_data_lines(spark: SparkSession, path: str) -> int:
     return lines.groupBy("_metadata.file_path").count().select(F.sum(F.col("count") - 1)).first()[0] or 0
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the export at `path`. Read with `EXPORT_OPTIONS`, it gives back exactly these rows."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=EXPORT_ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write an export. Read with `EXPORT_OPTIONS`, it gives back exactly these rows."""
+    rows.write.mode(mode).options(**WRITE_OPTIONS, maxRecordsPerFile=EXPORT_ROWS_PER_FILE).csv(path)
 
 
 def _widest(text: DataFrame) -> dict[str, int]:

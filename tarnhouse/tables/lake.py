@@ -125,7 +125,7 @@ class Lake:
 
     def save_csv(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace the CSV export `name` and register it with the column names and types of `rows`."""
-        write_csv(rows, self.path(name))
+        write_csv(rows, self.path(name), "overwrite")
         (self.root / name / _EXPORT_SCHEMA).publish_text(rows.schema.json())
         return self._register_export(name)
 

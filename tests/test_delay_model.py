@@ -25,6 +25,7 @@ from tarnhouse.plans.delay_model.dataset import (
 )
 from tarnhouse.plans.delay_model.features import delay_feature_vectors, delay_roc_area
 from tarnhouse.plans.delay_model.model import DelayModel, TreeSetting
+from tarnhouse.sources.datasets import dataset_path, read_dataset
 from tarnhouse.tables import Lake
 from tests.comparing import assert_same_rows
 
@@ -152,3 +153,13 @@ def test_there_is_no_model_without_rows_or_a_saved_one(lake, gold):
         training.train_baseline(lake, gold.limit(0))
     with pytest.raises(FileNotFoundError):
         DelayModel.load(lake, training.BEST_MODEL)
+
+
+def test_without_gold_rows_the_queries_return_no_scores_and_no_areas(spark, small_dir, tmp_path):
+    for name in ("flight_delays", "airport_weather"):
+        read_dataset(spark, small_dir, name).limit(0).write.parquet(dataset_path(str(tmp_path), name))
+    for query in (training.delay_tree_train, training.delay_batch_scoring):
+        scores = query(spark, str(tmp_path))
+        assert scores.isEmpty() and scores.dtypes[-2:] == [("probability", "double"), ("prediction", "int")]
+    report = training.delay_tree_tuning(spark, str(tmp_path)).collect()
+    assert [line[2:] for line in report] == [(None, True, None, None)] + [(None, False, None, None)] * 11
