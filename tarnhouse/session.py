@@ -31,10 +31,13 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without its native library Hadoop starts a process for each local file that it creates. These settings make that
-# cheaper and leave out the checksum files, which would double the number.
-_LOCAL_DISK_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+# Without its native library, Hadoop starts a process for each local file that it creates; `vfork` does so quickest.
+_QUICK_PROCESS_START = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {_QUICK_PROCESS_START}",
+    # A local file is quick to open, and needs no checksum file beside it.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -53,7 +56,7 @@ def build_session(
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config(
             map={
-                **_LOCAL_DISK_SETTINGS,
+                **_LOCAL_SETTINGS,
                 "spark.sql.shuffle.partitions": str(cores),
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             }
