@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +25,11 @@ def holds(condition: Column | str) -> Column:
     return F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """True where none of these columns is null."""
+    return reduce(and_, [column(name).isNotNull() for name in names])
+
+
 def is_blank(text: Column) -> Column:
     """True for text that is empty or only white space."""
     return ~text.rlike(r"\S")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import all_present
 from tarnhouse.operators.skew import HotKeys
 from tarnhouse.session import is_broadcast_unasked, shuffle_width
 
@@ -103,7 +102,7 @@ def _keys_to_probe(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     Spark cannot broadcast the side of a semi or anti join whose rows it keeps. If that side is the small one, its keys
     filter the large `other` where it lies, and only the hits are shuffled.
     """
-    wanted, present = rows.select(*keys), other.select(*keys).where(reduce(and_, map(F.isnotnull, keys)))
+    wanted, present = rows.select(*keys), other.select(*keys).where(all_present(keys))
     if is_broadcast_unasked(wanted) and not is_broadcast_unasked(present):
         present = present.join(wanted, list(keys), "left_semi")
     return present.distinct()

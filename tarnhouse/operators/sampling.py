@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.columns import column
+from tarnhouse.functions.columns import column, row_count
 from tarnhouse.session import shuffle_width
 
 TICKET = "_ticket"
@@ -26,14 +26,14 @@ def with_tickets(rows: DataFrame, few_copies: int = _FEW_COPIES) -> DataFrame:
     is made in √n chunks of √n that are spread over the cluster.
     """
     copies, first, chunk = F.col("_copies"), F.col("_first"), F.col("_chunk")
-    # As one struct the rows get a shuffle of their own, and do not inherit the hot keys of a join before it.
-    counted = rows.groupBy(F.struct(*map(column, rows.columns)).alias("_row")).agg(F.count("*").alias("_copies"))
+    values = [column(name) for name in rows.columns]
+    counted = rows.groupBy(*values).agg(row_count("_copies"))
     common = counted.where(copies <= few_copies).withColumns({"_chunk": copies, "_first": F.lit(0)})
     hot = counted.where(copies > few_copies).withColumn("_chunk", F.ceil(F.sqrt(copies)))
     hot = hot.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, chunk)))
-    chunks = common.unionByName(hot.repartition(shuffle_width(rows.sparkSession), "_row", first))
+    chunks = common.unionByName(hot.repartition(shuffle_width(rows.sparkSession), *values, first))
     numbered = chunks.withColumn("_copy", F.explode(F.sequence(first, F.least(first + chunk, copies) - 1)))
-    return numbered.select("_row.*", F.xxhash64("_row", "_copy").alias(TICKET))
+    return numbered.select(*values, F.xxhash64(*values, "_copy").alias(TICKET))
 
 
 def draw(purpose: str, seed: int) -> Column:

@@ -11,6 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import all_present
 from tarnhouse.intermediates import persisted
 from tarnhouse.operators.encoding import LabelRates
 from tarnhouse.plans.delay_model.dataset import CATEGORIES, LABEL, NUMBERS, SPLIT_SEED
@@ -52,9 +53,8 @@ class DelayModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of a delay and a 0/1 `prediction`. Both are null if one of the numbers is missing."""
-        complete = F.array_size(F.array_compact(F.array(*NUMBERS))) == len(NUMBERS)
         scored = self.tree.transform(with_features(rows, self.encodings))
-        scored = scored.select(*rows.columns, F.when(complete, F.col("late_share")).alias("probability"))
+        scored = scored.select(*rows.columns, F.when(all_present(NUMBERS), F.col("late_share")).alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def save(self, lake: Lake, name: str) -> None:

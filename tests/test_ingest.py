@@ -116,3 +116,15 @@ def test_copying_skips_known_files_but_not_repeated_rows(lake, landing):
             put_parquet(landing, name, "n int", [(1,), (1,)])
         drain(copy_new_files(table, str(landing), lake.progress("things"), stamps={"run": F.lit(number)}))
     assert_same_rows(table.read(), [(1, 0), (1, 0), (1, 1), (1, 1)])
+
+
+def test_csv_files_are_copied_on_a_timer_and_get_their_generated_columns(lake, landing):
+    table = lake.versioned("things").create_if_absent("n int, twice int", generated={"twice": "2 * n"})
+    folder, options = put_text(landing, "a.csv", "n", "1", "2"), {"header": "true"}
+    timer = copy_new_files(table, folder, lake.progress("things"), "csv", options=options, interval="100 milliseconds")
+    try:
+        timer.processAllAvailable()
+        assert timer.isActive
+    finally:
+        timer.stop()
+    assert_same_rows(table.read(), [(1, 2), (2, 4)])
