@@ -20,6 +20,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Keep `rows` as Parquet in the shared folder until the application ends. Joins are planned by their real size."""
+    spark = rows.sparkSession
+    table = OwnFolders(Location(spark, shared_folder(spark))).new_temporary() / "rows"
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` as Parquet in the shared folder for the length of a block. Joins are planned by their real size."""
