@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.session import shared_folder
+from tarnhouse.session import setting, shared_folder
 from tarnhouse.sources.locations import Location, OwnFolders
 
 
@@ -21,10 +21,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Keep `rows` as Parquet in the shared folder until the application ends. Joins are planned by their real size."""
+    """Keep `rows` as Parquet in the shared folder until the application ends. Joins are planned by their real size.
+
+    Nothing will read the shuffles that led to these rows again, so Spark is told to free their disk space at once.
+    """
     spark = rows.sparkSession
     table = OwnFolders(Location(spark, shared_folder(spark))).new_temporary() / "rows"
-    rows.write.parquet(table.path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
