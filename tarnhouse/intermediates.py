@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.session import setting, shared_folder
 from tarnhouse.sources.locations import Location, OwnFolders
@@ -33,19 +33,25 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` as Parquet in the shared folder for the length of a block. Joins are planned by their real size."""
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """The path of a new folder in the shared one, which goes when the block ends."""
     parent = Location(spark, shared_folder(spark))
     folders = OwnFolders(parent)
     name = folders.new()
     try:
-        rows.write.parquet((parent / name).path)
-        yield spark.read.schema(rows.schema).parquet((parent / name).path)
+        yield (parent / name).path
     finally:
         folders.remove(name)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in the shared folder for the length of a block. Joins are planned by their real size."""
+    with scratch_folder(rows.sparkSession) as folder:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. The lineage stays, so lost blocks are computed again."""

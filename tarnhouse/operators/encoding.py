@@ -55,8 +55,8 @@ def sparse_vectors(rows: DataFrame, categories: Sequence[str], numbers: Sequence
 class LabelRates:
     """Each category as the share of its rows that have the label 1.
 
-    For a 0/1 label, the best way to part categories in two is a cut in the order of these rates. So a decision tree
-    can treat them as unordered through a single number, where one-hot columns would grow with the categories.
+    The rate tells which categories behave alike, and gives one that was never seen a place among them. It is a single
+    number, where one-hot columns would grow with the categories.
     """
 
     columns: tuple[str, ...]

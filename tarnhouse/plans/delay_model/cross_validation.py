@@ -8,17 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import accumulate
 
 from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.intermediates import checkpointed, persisted
+from tarnhouse.intermediates import checkpointed, persisted, scratch_folder
 from tarnhouse.operators.encoding import LabelRates
 from tarnhouse.operators.ranking import roc_from_counts
-from tarnhouse.plans.delay_model.dataset import CATEGORIES, FOLDS, LABEL
-from tarnhouse.plans.delay_model.model import TreeSetting, fit_tree, with_features
+from tarnhouse.plans.delay_model.dataset import CATEGORIES, FOLDS, LABEL, NUMBERS
+from tarnhouse.plans.delay_model.model import Borders, TreeSetting, fit_tree, learn_borders, with_features
 from tarnhouse.session import side_by_side, small_table
 
 
@@ -36,12 +35,18 @@ def cross_validate(
     return {TreeSetting(depth, bins): areas.get((depth, bins)) for depth in depths for bins in bin_counts}
 
 
-def leaf_ancestors(tree: DecisionTreeRegressionModel, depth: int) -> list[int]:
-    """For the leaves from left to right, a number shared by those that merge when the tree is cut at `depth`."""
-    # The description lists the leaves in order, indented by their depth plus two.
-    leaves = [line for line in tree.toDebugString.splitlines() if line.lstrip().startswith("Predict:")]
-    widths = [2.0 ** -(line.index("Predict:") - 2) for line in leaves]
-    return [int(left_edge * 2**depth) for left_edge in accumulate(widths[:-1], initial=0)]
+def leaf_lineages(spark: SparkSession, tree: DecisionTreeRegressionModel) -> list[list[int]]:
+    """For the leaves from left to right, the ids of the nodes from the root down to each, by the saved node table."""
+    with scratch_folder(spark) as folder:
+        tree.save(folder)
+        nodes = spark.read.schema("id int, leftChild int, rightChild int").parquet(f"{folder}/data").collect()
+    # Nodes are numbered in pre-order, so a parent comes before its children and the leaves come from left to right.
+    lineages = {0: [0]}
+    for node, *children in sorted(nodes):
+        if min(children) >= 0:
+            above = lineages.pop(node)
+            lineages |= {child: [*above, child] for child in children}
+    return [lineages[leaf] for leaf in sorted(lineages)]
 
 
 def _held_out_scores(training: DataFrame, fold: int, depths: Sequence[int], bin_counts: Sequence[int]) -> DataFrame:
@@ -49,18 +54,20 @@ def _held_out_scores(training: DataFrame, fold: int, depths: Sequence[int], bin_
     spark = training.sparkSession
     rows = training.withColumn("held_out", F.col("fold") == fold)
     encodings = LabelRates.learn(rows.where("NOT held_out"), CATEGORIES, LABEL)
-    with persisted(with_features(rows, encodings).select("features", LABEL, "held_out")) as encoded:
-        fits = [partial(fit_tree, encoded.where("NOT held_out"), TreeSetting(max(depths), bins)) for bins in bin_counts]
+    borders = learn_borders(rows.where("NOT held_out"), encodings, bin_counts)
+    with persisted(encodings.encode(rows).select(*encodings.outputs, *NUMBERS, LABEL, "held_out")) as encoded:
+        fits = [partial(fit_tree, encoded.where("NOT held_out"), borders[bins], max(depths)) for bins in bin_counts]
         trees = dict(zip(bin_counts, side_by_side(spark, fits)))
+        lineages = side_by_side(spark, [partial(leaf_lineages, spark, tree) for tree in trees.values()])
         cuts = [
-            (bins, leaf, depth, node)
-            for bins, tree in trees.items()
+            (bins, leaf, depth, lineage[: depth + 1][-1])
+            for bins, leaves in zip(trees, lineages)
+            for leaf, lineage in enumerate(leaves)
             for depth in depths
-            for leaf, node in enumerate(leaf_ancestors(tree, depth))
         ]
         cuts = small_table(spark, cuts, "max_bins int, leaf int, max_depth int, node int")
-        nodes = _leaf_counts(encoded, trees).join(cuts, ["max_bins", "leaf"]).groupBy("max_depth", "max_bins", "node")
-        scores = nodes.agg(
+        leaves = _leaf_counts(encoded, trees, borders).join(cuts, ["max_bins", "leaf"])
+        scores = leaves.groupBy("max_depth", "max_bins", "node").agg(
             (F.sum("late_in_training") / F.sum("in_training")).alias("score"),
             F.sum("positives").alias("positives"),
             F.sum("negatives").alias("negatives"),
@@ -69,10 +76,13 @@ def _held_out_scores(training: DataFrame, fold: int, depths: Sequence[int], bin_
         return checkpointed(levels.agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")))
 
 
-def _leaf_counts(encoded: DataFrame, trees: dict[int, DecisionTreeRegressionModel]) -> DataFrame:
+def _leaf_counts(
+    encoded: DataFrame, trees: dict[int, DecisionTreeRegressionModel], borders: dict[int, Borders]
+) -> DataFrame:
     """The training rows and the held-out rows of each class in every leaf of every tree."""
     for bins, tree in trees.items():
-        encoded = tree.transform(encoded, {tree.leafCol: f"leaf_{bins}", tree.predictionCol: ""})
+        outputs = {tree.leafCol: f"leaf_{bins}", tree.predictionCol: ""}
+        encoded = tree.transform(with_features(encoded, borders[bins]), outputs).drop("features")
     places = [
         F.struct(F.lit(bins).alias("max_bins"), F.col(f"leaf_{bins}").cast("int").alias("leaf")) for bins in trees
     ]

@@ -1,14 +1,17 @@
-"""The delay model: category encodings and a decision tree that are fitted, saved and loaded together."""
+"""The delay model: category encodings, bins and a decision tree that are fitted, saved and loaded together."""
 
 from __future__ import annotations
 
+import math
+import sys
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import all_present
@@ -17,52 +20,84 @@ from tarnhouse.operators.encoding import LabelRates
 from tarnhouse.plans.delay_model.dataset import CATEGORIES, LABEL, NUMBERS, SPLIT_SEED
 from tarnhouse.tables import Lake
 
+# Categories share a bin only if their label rates differ by less than this. It bounds the bins, however many there are.
+_RATE_RESOLUTION = 1 / 4096
+
+# For each feature, the ascending values at which its second and later bins begin.
+Borders = Mapping[str, Sequence[float]]
+
 
 class TreeSetting(NamedTuple):
     max_depth: int
     max_bins: int = 32
 
 
-def with_features(rows: DataFrame, encodings: LabelRates) -> DataFrame:
-    """Add the vector `features`, in which a missing number is NaN."""
-    assembler = VectorAssembler(inputCols=[*encodings.outputs, *NUMBERS], outputCol="features", handleInvalid="keep")
-    return assembler.transform(encodings.encode(rows)).drop(*encodings.outputs)
+def learn_borders(training: DataFrame, encodings: LabelRates, bin_counts: Sequence[int]) -> dict[int, Borders]:
+    """For each count, borders that cut the numbers into at most so many bins. The bins of categories do not depend on it."""
+    levels = encodings.rates.groupBy("feature").agg(F.collect_set(F.floor(F.col("rate") / _RATE_RESOLUTION))).collect()
+    rates = {f"{name}_rate": [level * _RATE_RESOLUTION for level in found] for name, found in levels}
+
+    def quantiles(count: int) -> Column:
+        shares = ", ".join(f"{place / count}d" for place in range(count))
+        return F.expr(f"array({', '.join(f'approx_percentile(double({name}), array({shares}))' for name in NUMBERS)})")
+
+    def borders(of_numbers: list[list[float]]) -> Borders:
+        starts = dict.fromkeys(encodings.outputs) | rates | dict(zip(NUMBERS, of_numbers))
+        return {name: sorted(set(values or ()))[1:] for name, values in starts.items()}
+
+    return dict(zip(bin_counts, map(borders, training.select(*map(quantiles, bin_counts)).first())))
+
+
+def with_features(encoded: DataFrame, borders: Borders, into: str = "features") -> DataFrame:
+    """Add the vector of bin numbers, in which a missing number is NaN. The bins of categories are marked as unordered."""
+    splits = [[-math.inf, *(starts or [sys.float_info.max]), math.inf] for starts in borders.values()]
+    bins = [f"{name}_bin" for name in borders]
+    binned = Bucketizer(splitsArray=splits, inputCols=list(borders), outputCols=bins, handleInvalid="keep")
+    marked = []
+    for name, starts in borders.items():
+        kind = {"type": "numeric"} if name in NUMBERS else {"type": "nominal", "num_vals": len(starts) + 1}
+        marked.append(F.col(f"{name}_bin").alias(f"{name}_bin", metadata={"ml_attr": kind}))
+    assembler = VectorAssembler(inputCols=bins, outputCol=into, handleInvalid="keep")
+    return assembler.transform(binned.transform(encoded).select(*encoded.columns, *marked)).drop(*bins)
 
 
-def fit_tree(training: DataFrame, setting: TreeSetting) -> DecisionTreeRegressionModel:
-    """Fit a tree that predicts the share of late flights in each leaf.
+def fit_tree(training: DataFrame, borders: Borders, max_depth: int) -> DecisionTreeRegressionModel:
+    """Fit, on encoded rows, a tree that predicts the share of late flights in each leaf.
 
     On a 0/1 label a regression tree makes the same splits as a Gini classifier. Spark's classifier would then merge
     sister leaves that vote for the same class, and lose the difference between their probabilities.
     """
-    tree = DecisionTreeRegressor(labelCol=LABEL, maxDepth=setting.max_depth, maxBins=setting.max_bins, seed=SPLIT_SEED)
-    return tree.setPredictionCol("late_share").fit(training)
+    bins = max(map(len, borders.values())) + 2
+    tree = DecisionTreeRegressor(labelCol=LABEL, maxDepth=max_depth, maxBins=bins, seed=SPLIT_SEED)
+    return tree.setPredictionCol("late_share").fit(with_features(training, borders))
 
 
 @dataclass(frozen=True)
 class DelayModel:
     encodings: LabelRates
+    borders: Borders
     tree: DecisionTreeRegressionModel
 
     @classmethod
     def fit(cls, training: DataFrame, setting: TreeSetting) -> DelayModel:
         """Learn the encodings and the tree from `training` alone."""
         encodings = LabelRates.learn(training, CATEGORIES, LABEL)
-        with persisted(with_features(training, encodings).select("features", LABEL)) as encoded:
-            return cls(encodings, fit_tree(encoded, setting))
+        [borders] = learn_borders(training, encodings, [setting.max_bins]).values()
+        with persisted(encodings.encode(training).select(*borders, LABEL)) as encoded:
+            return cls(encodings, borders, fit_tree(encoded, borders, setting.max_depth))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of a delay and a 0/1 `prediction`. Both are null if one of the numbers is missing."""
-        scored = self.tree.transform(with_features(rows, self.encodings))
+        scored = self.tree.transform(with_features(self.encodings.encode(rows), self.borders))
         scored = scored.select(*rows.columns, F.when(all_present(NUMBERS), F.col("late_share")).alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def save(self, lake: Lake, name: str) -> None:
-        """Make this the model `name`. It takes the place of an earlier one only when both its parts are written."""
+        """Make this the model `name`. It takes the place of an earlier one only when all its parts are written."""
         folder = uuid.uuid4().hex
         self.encodings.rates.write.parquet(f"{lake.path(name)}/{folder}/rates")
         self.tree.save(f"{lake.path(name)}/{folder}/tree")
-        lake.journal(name).add({"folder": folder, "overall_rate": self.encodings.overall})
+        lake.journal(name).add({"folder": folder, "overall_rate": self.encodings.overall, "borders": self.borders})
 
     @classmethod
     def is_saved(cls, lake: Lake, name: str) -> bool:
@@ -76,4 +111,4 @@ class DelayModel:
             raise FileNotFoundError(f"there is no model at {lake.path(name)}")
         folder = f"{lake.path(name)}/{note['folder']}"
         encodings = LabelRates(CATEGORIES, lake.spark.read.parquet(f"{folder}/rates"), note["overall_rate"])
-        return cls(encodings, DecisionTreeRegressionModel.load(f"{folder}/tree"))
+        return cls(encodings, note["borders"], DecisionTreeRegressionModel.load(f"{folder}/tree"))

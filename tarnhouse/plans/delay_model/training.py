@@ -14,6 +14,7 @@ from tarnhouse.operators.ranking import roc_areas
 from tarnhouse.plans.delay_model.cross_validation import cross_validate
 from tarnhouse.plans.delay_model.dataset import LABEL, MODEL_ROWS, gold_rows, store_model_rows
 from tarnhouse.plans.delay_model.model import DelayModel, TreeSetting
+from tarnhouse.plans.flights.gold import GOLD_EXPORT, run_flight_job
 from tarnhouse.session import small_table
 from tarnhouse.tables import Lake
 
@@ -42,9 +43,9 @@ def train_baseline(lake: Lake, gold: DataFrame, setting: TreeSetting = BASELINE_
     rows = store_model_rows(lake, gold).drop("fold")
     model = DelayModel.fit(rows.where("split = 'train'"), setting)
     model.save(lake, BASELINE_MODEL)
-    areas = _areas(model.score(rows.where("split = 'test'")), test_auc=F.lit(True))
-    _record(lake, "train", **setting._asdict(), **areas)
-    return model.score(rows)
+    scored = lake.save(model.score(rows), "delay_baseline_scores")
+    _record(lake, "train", **setting._asdict(), **_areas(scored, test_auc=F.col("split") == "test"))
+    return scored
 
 
 def tune(
@@ -76,6 +77,21 @@ def score_flights(lake: Lake, gold: DataFrame) -> DataFrame:
     return scores
 
 
+def run_delay_job(spark: SparkSession, flight_folder: str, weather_folder: str, output_folder: str) -> DataFrame:
+    """From flight and weather CSV files through all layers to a saved model, with the lake in `output_folder`.
+
+    Returns the gold rows with the model's scores, which are null if there are no rows to train on.
+    """
+    lake = Lake(spark, output_folder)
+    run_flight_job(lake, flight_folder, weather_folder, weather_format="csv")
+    gold = lake.table(GOLD_EXPORT)
+    try:
+        tune(lake, gold)
+    except NothingToLearn:
+        return _unscored(gold)
+    return score_flights(lake, gold)
+
+
 def delay_tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row with its split and the verdict of a depth-3 tree, which is null if no row is left to train on."""
     lake = Lake.scratch(spark)

@@ -13,8 +13,9 @@ from tarnhouse.operators.joins import salted_join
 from tarnhouse.operators.schemas import convert_to
 from tarnhouse.plans.flights.bronze import FLIGHTS_BRONZE, load_flight_files
 from tarnhouse.plans.flights.columns import read_flights
-from tarnhouse.plans.weather.layers import WEATHER_BRONZE, WEATHER_SILVER, read_weather, store_silver_weather
+from tarnhouse.plans.weather.layers import WEATHER_BRONZE, WEATHER_SILVER, from_text, read_weather, store_silver_weather
 from tarnhouse.session import side_by_side
+from tarnhouse.sources.csv_files import read_text_columns
 from tarnhouse.sources.datasets import fingerprint
 from tarnhouse.tables import Lake
 from tarnhouse.tables.resumable import ResumableRun
@@ -93,8 +94,8 @@ def build_gold(lake: Lake, flights: DataFrame, weather: DataFrame) -> DataFrame:
     return export_gold(lake)
 
 
-def run_flight_job(lake: Lake, csv_folder: str, weather_path: str) -> dict[str, int]:
-    """Take delivered flight CSV files and Parquet weather readings to gold. Returns the row count of each layer.
+def run_flight_job(lake: Lake, csv_folder: str, weather_path: str, weather_format: str = "parquet") -> dict[str, int]:
+    """Take flight CSV files and weather readings in `parquet` or `csv` to gold. Returns the row count of each layer.
 
     Every layer replaces its table. A stopped run goes on behind its last finished layer, unless the input has changed.
     """
@@ -105,7 +106,11 @@ def run_flight_job(lake: Lake, csv_folder: str, weather_path: str) -> dict[str,
         run.step(FLIGHTS_SILVER, lambda: store_silver_flights(lake, lake.table(FLIGHTS_BRONZE)).silver)
 
     def weather() -> None:
-        run.step(WEATHER_BRONZE, lambda: lake.save(lake.spark.read.parquet(weather_path), WEATHER_BRONZE).count())
+        if weather_format == "csv":
+            readings = from_text(read_text_columns(lake.spark, weather_path, multiline=True))
+        else:
+            readings = lake.spark.read.load(weather_path, weather_format)
+        run.step(WEATHER_BRONZE, lambda: lake.save(readings, WEATHER_BRONZE).count())
         run.step(WEATHER_SILVER, lambda: store_silver_weather(lake, lake.table(WEATHER_BRONZE)).count())
 
     side_by_side(lake.spark, [flights, weather])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.numbers import measure
 from tarnhouse.functions.times import hour_of
-from tarnhouse.operators.schemas import convert_to
+from tarnhouse.operators.schemas import as_schema, convert_to, schema_text
 from tarnhouse.sources.datasets import read_dataset
 from tarnhouse.tables import Lake
 
@@ -30,11 +30,21 @@ STANDARD_PRESSURE = 29.92
 
 MEASURES = ("windspeed", "sealevelpressure", "hourlyprecip")
 
+# The number columns in which stations also write markers.
+_WITH_MARKERS = ("windspeed", "winddirection", "stationpressure", "sealevelpressure")
+
 
 def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "airport_weather")
 
 
+def from_text(readings: DataFrame) -> DataFrame:
+    """Bronze readings from the text of a CSV export. Columns that may hold markers stay text, padding included."""
+    types = {field.name: field.dataType.simpleString() for field in as_schema(WEATHER_COLUMNS)}
+    exact = {name: "double" for name, kind in types.items() if kind == "float"}
+    return convert_to(readings, schema_text(types | exact | dict.fromkeys(_WITH_MARKERS, "string")))
+
+
 def store_typed_weather(lake: Lake, readings: DataFrame) -> DataFrame:
     """Replace the managed table of typed readings, each stamped with the time and user of the load."""
     typed = convert_to(readings, WEATHER_COLUMNS)

@@ -105,6 +105,18 @@ def test_the_baseline_scores_by_the_training_rows_in_each_leaf(lake, gold):
     assert_same_rows(DelayModel.load(lake, training.BASELINE_MODEL).score(rows), scored)
 
 
+def test_categories_are_unordered_and_not_limited_by_the_bins_of_numbers(spark):
+    """On Mondays every other airport is late, though the overall rates of the airports rise evenly."""
+    rows = spark.range(8000).selectExpr("id % 8 AS airport", "id div 8 AS flight")
+    late = "int(if(flight < 100, airport % 2 = 1, flight < 700 + 20 * airport - 100 * (airport % 2))) AS depdel15"
+    constants = {**dict.fromkeys(CATEGORIES, F.lit("x")), **dict.fromkeys(NUMBERS, F.lit(0))}
+    varying = {"originairportcode": F.expr("string(airport)"), "dayofweek": F.expr("if(flight < 100, 1, 2)")}
+    rows = rows.withColumns(constants | varying).selectExpr("*", late)
+    scored = DelayModel.fit(rows, TreeSetting(max_depth=3, max_bins=20)).score(rows)
+    assert scored.where("dayofweek = 1 AND probability != depdel15").isEmpty()
+    assert len(DelayModel.fit(rows, TreeSetting(max_depth=1, max_bins=2)).borders["originairportcode_rate"]) == 7
+
+
 def test_cross_validation_equals_one_fit_for_each_fold_and_setting(spark, lake, small_dir):
     rows = store_model_rows(lake, gold_rows(spark, small_dir))
     areas = cross_validate(rows, depths=(1, 5), bin_counts=(4, 20))
