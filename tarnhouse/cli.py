@@ -6,7 +6,6 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,13 +14,16 @@ from tarnhouse.plans.delay_model import training
 from tarnhouse.plans.devices.readings import files_taken, update_mean_heartrates, update_recording_counts
 from tarnhouse.plans.feeds.bronze import load_json_files
 from tarnhouse.plans.feeds.definitions import STATUSES_AFTER
-from tarnhouse.plans.feeds.gold import run_feed_update
+from tarnhouse.plans.feeds.gold import run_feed_update, table_sizes
 from tarnhouse.plans.feeds.run_log import UPDATE_LOG, events_of_latest_update, summarise_updates
-from tarnhouse.plans.flights.bronze import load_exports
+from tarnhouse.plans.flights.bronze import BACKLOG_BATCH_BYTES, drain_backlog, load_exports
 from tarnhouse.plans.flights.gold import GOLD_EXPORT, run_flight_job
 from tarnhouse.plans.shop.loading import load_new_files
 from tarnhouse.plans.shop.sales import store_sales
 from tarnhouse.session import build_session
+from tarnhouse.sources.datasets import BYTES_PER_BATCH
+from tarnhouse.streaming.ingest import FORMATS, ingest_files
+from tarnhouse.streaming.runs import drain
 from tarnhouse.tables import Lake, maintenance
 
 Job = Callable[[Lake, argparse.Namespace], object]
@@ -58,10 +60,16 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("bronze", _bronze).add_argument("csv_paths", nargs="+")
-    command("flights", _flights, "csv_folder", "weather_path")
+    command("ingest", _ingest, "folder", "table").add_argument("--format", choices=FORMATS, required=True)
+    command("backlog", _backlog, "csv_folder").add_argument("--batch-bytes", type=int, default=BACKLOG_BATCH_BYTES)
+    flights = command("flights", _flights, "csv_folder", "weather_path")
+    flights.add_argument("--weather-format", choices=("parquet", "csv"), default="parquet")
+    command("delays", _delays, "csv_folder", "weather_folder")
     command("model", _model).add_argument("step", choices=_MODEL_STEPS)
     command("model-runs", _model_runs)
-    command("feeds", _feeds, "landing").add_argument("--status-threshold", type=int, default=STATUSES_AFTER)
+    feeds = command("feeds", _feeds, "landing")
+    feeds.add_argument("--status-threshold", type=int, default=STATUSES_AFTER)
+    feeds.add_argument("--batch-size", default=BYTES_PER_BATCH, help="the most input in one batch, such as 512m")
     command("updates", _updates).add_argument("--latest", action="store_true", help="show the events of the last one")
     command("sales", _sales, "message_folder", "prices_path")
     command("devices", _devices, "landing")
@@ -70,9 +78,6 @@ def _parser() -> argparse.ArgumentParser:
     command("details", _details, "table")
     command("restore", _restore, "table").add_argument("version", type=int)
     command("compact", _compact, "table").add_argument("--cluster-by", nargs="+", metavar="COLUMN")
-    expire = command("expire", _expire, "table")
-    expire.add_argument("--days", type=float, default=maintenance.DEFAULT_RETENTION.days)
-    expire.add_argument("--dry-run", action="store_true", help="only list the files; all versions stay readable")
     return parser
 
 
@@ -86,9 +91,25 @@ def _bronze(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return load_exports(lake, options.csv_paths)
 
 
+def _ingest(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Ingest the new files of a folder into a table that gains the columns which they bring."""
+    drain(ingest_files(lake, options.folder, options.format, options.table))
+    return lake.table(options.table)
+
+
+def _backlog(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Work off waiting flight CSV files in batches of limited size."""
+    return drain_backlog(lake, options.csv_folder, options.batch_bytes).orderBy("batch_no", ascending=False)
+
+
 def _flights(lake: Lake, options: argparse.Namespace) -> dict[str, int]:
-    """Take flight CSV files and Parquet weather readings through bronze and silver to the gold export."""
-    return run_flight_job(lake, options.csv_folder, options.weather_path)
+    """Take flight CSV files and weather readings through bronze and silver to the gold export."""
+    return run_flight_job(lake, options.csv_folder, options.weather_path, options.weather_format)
+
+
+def _delays(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Take flight and weather CSV files all the way to a tuned model and scored flights."""
+    return training.run_delay_job(lake.spark, options.csv_folder, options.weather_folder, options.lake)
 
 
 def _model(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -103,8 +124,9 @@ def _model_runs(lake: Lake, options: argparse.Namespace) -> str:
 
 def _feeds(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Update all feed tables from the new JSON files in the subfolders customers, orders and statuses."""
-    run_feed_update(lake, partial(load_json_files, lake, options.landing), options.status_threshold)
-    return lake.histories().orderBy("committed_at", ascending=False)
+    load = partial(load_json_files, lake, options.landing, batch_limit=options.batch_size)
+    run_feed_update(lake, load, options.status_threshold)
+    return table_sizes(lake)
 
 
 def _updates(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -150,14 +172,10 @@ def _restore(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return _history(lake, options)
 
 
-def _compact(lake: Lake, options: argparse.Namespace) -> maintenance.Rewrite:
+def _compact(lake: Lake, options: argparse.Namespace) -> DataFrame | maintenance.Rewrite:
     """Merge the small files of a table, or rewrite all of it in Z-order."""
     table = lake.versioned(options.table)
-    return maintenance.cluster(table, options.cluster_by) if options.cluster_by else maintenance.compact(table)
-
-
-def _expire(lake: Lake, options: argparse.Namespace) -> str:
-    """Close the versions older than the retention period, and list the files that may then be deleted."""
-    table, retention = lake.versioned(options.table), timedelta(days=options.days)
-    files = maintenance.expired_files(table, retention) if options.dry_run else maintenance.purge(table, retention).left
-    return "\n".join(f"{table.data.path}/{file}" for file in files)
+    if not options.cluster_by:
+        return maintenance.compact(table)
+    maintenance.cluster(table, options.cluster_by)
+    return maintenance.storage_details(table)

@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """`text` as an SQL string, in which nothing is taken for an escape or a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))

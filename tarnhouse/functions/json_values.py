@@ -1,11 +1,12 @@
-"""Typed access to JSON values held as variants, and the rescue of values that fit no column."""
+"""Typed access to JSON values held as variants. The expressions are SQL text, so that stored views can use them too."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
+
+from tarnhouse.functions.columns import literal
 
 # The kinds of JSON value, as the first three letters of the type that Spark gives a variant holding one.
 INTEGER, DECIMAL, DOUBLE, STRING, BOOLEAN, OBJECT, ARRAY, NULL = "BIG", "DEC", "DOU", "STR", "BOO", "OBJ", "ARR", "VOI"
@@ -20,22 +21,43 @@ ACCEPTED_KINDS = {
 }
 
 
-def value_kind(value: Column) -> Column:
+def value_kind(value: str) -> str:
     """The kind of a JSON value. An integer beyond 64 bits counts as a `DECIMAL`."""
-    return F.substring(F.schema_of_variant(value), 1, 3)
+    return f"substring(schema_of_variant({value}), 1, 3)"
+
+
+def entries(value: str) -> str:
+    """An object as a map of variants; null for any other value."""
+    return f"try_cast({value} AS map<string, variant>)"
+
 
+def elements(value: str) -> str:
+    """An array as an array of variants; null for any other value."""
+    return f"try_cast({value} AS array<variant>)"
 
-def typed_value(value: Column, type_name: str) -> Column:
+
+def typed_value(value: str, type_name: str) -> str:
     """The value as `type_name` if it has that JSON type, else null: the string "71.5" is not a number."""
-    return F.when(value_kind(value).isin(*ACCEPTED_KINDS[type_name]), F.try_variant_get(value, "$", type_name))
+    kinds = ", ".join(map(literal, ACCEPTED_KINDS[type_name]))
+    return f"if({value_kind(value)} IN ({kinds}), try_cast({value} AS {type_name}), NULL)"
 
 
-def leftovers(record: Column, types: Mapping[str, str]) -> Column:
-    """The entries of a map of variants that columns of these types would lose: unknown keys and other types."""
-    accepted = [kind + key for key, type_name in types.items() for kind in (*ACCEPTED_KINDS[type_name], NULL)]
-    return F.map_filter(record, lambda key, value: ~F.concat(value_kind(value), key).isin(accepted))
+def as_declared(value: str, data_type: DataType) -> str:
+    """The value under a nested type, in which each part that does not fit is null. As in `from_json`, text takes all."""
+    if isinstance(data_type, StructType):
+        parts = {literal(field.name): field.dataType for field in data_type}
+        fields = ", ".join(f"{key}, {as_declared(f'{entries(value)}[{key}]', part)}" for key, part in parts.items())
+        return f"if({entries(value)} IS NULL, NULL, named_struct({fields}))"
+    if isinstance(data_type, ArrayType):
+        return f"transform({elements(value)}, element -> {as_declared('element', data_type.elementType)})"
+    if isinstance(data_type, (StringType, VariantType)) or data_type.simpleString() not in ACCEPTED_KINDS:
+        return f"try_cast({value} AS {data_type.simpleString()})"
+    return typed_value(value, data_type.simpleString())
 
 
-def json_or_null(entries: Column) -> Column:
-    """A map as JSON text, or null if it is empty."""
-    return F.when(F.size(entries) > 0, F.to_json(entries))
+def leftovers(record: str, types: Mapping[str, str]) -> str:
+    """The entries of a map of variants that columns of these types would lose: unknown keys and other types."""
+    accepted = [literal(kind + key) for key, name in types.items() for kind in (*ACCEPTED_KINDS[name], NULL)]
+    if not accepted:
+        return record
+    return f"map_filter({record}, (key, value) -> {value_kind('value')} || key NOT IN ({', '.join(accepted)}))"

@@ -26,7 +26,7 @@ def define_row_function(
     def guarded(value):
         return None if value is None else rule(value)
 
-    function = F.udf(guarded, returns, useArrow=False)
+    function = F.udf(guarded, returns, useArrow=True)
     spark.udf.register(name, function)
     return function
 

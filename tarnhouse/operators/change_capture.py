@@ -1,6 +1,6 @@
 """From a feed of changes to the state of each key: now, at a past moment, and the way back from one to the other.
 
-Every function is a single aggregation by key. Each task reduces its rows before the shuffle, so a key with a large
+A state is a single aggregation by key. Each task reduces its rows before the shuffle, so a key with a large
 share of the changes costs no more than any other.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import holds
@@ -35,6 +35,10 @@ class ChangeFeed:
         """The sequence as one comparable value, optionally of the aliased `side` of a join."""
         return F.struct(*[F.col(f"{side}.{name}" if side else name) for name in self.sequence])
 
+    def marked(self, changes: DataFrame) -> DataFrame:
+        """The changes that have a key and a time, each with `is_deleted`. A deletion has no attributes."""
+        return self._usable(changes).select(*self.keys, self._state().alias("state")).select(*self.keys, "state.*")
+
     def states(self, changes: DataFrame) -> DataFrame:
         """The newest change of each key, with its number of `changes`. Deleted keys stay, marked `is_deleted`."""
         newest = F.max_by(self._state(), self.order()).alias("state")
@@ -61,6 +65,29 @@ class ChangeFeed:
         action = F.when(now.isNull(), "insert").when(past.isNull(), "delete").otherwise("update")
         return both.where(~now.eqNullSafe(past)).select(*self.keys, action.alias("action"), "past.*")
 
+    def open_periods(self, changes: DataFrame) -> DataFrame:
+        """Each change as the start of a period whose end is not known yet."""
+        periods = self.marked(changes).withColumnRenamed(self.time, "valid_from")
+        return periods.withColumn("valid_to", F.lit(None).cast(periods.schema["valid_from"].dataType))
+
+    def closed_periods(self, new: DataFrame, known: DataFrame, stretch: int = 86_400) -> DataFrame:
+        """The `new` periods and the `known` ones that they cut short, each ending where the next of its key starts.
+
+        A key's periods are sorted in stretches of time, and the last of each looks ahead to the first start of the next.
+        So a key with a large share of the changes is never sorted in one task.
+        """
+        both = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+        newest = F.max_by(F.struct(*new.columns), F.struct(*self.sequence[1:])).alias("period")
+        periods = both.groupBy(*self.keys, "valid_from").agg(newest, F.max("is_new").alias("is_new"))
+        periods = periods.withColumn("stretch", F.floor(F.col("valid_from").cast("bigint") / stretch))
+
+        within = [*self.keys, "stretch"]
+        next_start = F.lead(F.min("valid_from")).over(Window.partitionBy(*self.keys).orderBy("stretch"))
+        linked = periods.join(periods.groupBy(within).agg(next_start.alias("next_start")), within)
+        end = F.coalesce(F.lead("valid_from").over(Window.partitionBy(within).orderBy("valid_from")), "next_start")
+        changed = linked.withColumn("end", end).where("is_new OR NOT period.valid_to <=> end")
+        return changed.select("period.*", "end").withColumn("valid_to", F.col("end")).drop("end")
+
     def _usable(self, changes: DataFrame) -> DataFrame:
         return changes.dropna(subset=[*self.keys, self.time])
 

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.columns import all_present
+from tarnhouse.functions.columns import all_present, column
 from tarnhouse.operators.skew import HotKeys
 from tarnhouse.session import is_broadcast_unasked, shuffle_width
 
@@ -24,19 +24,19 @@ def salted_join(
 
     A hot key's rows are dealt into lanes, and its rows on the other side are copied to every lane. That is done for
     the hot keys of `left`, and in an inner join for those of `right` as well. Unlike adaptive execution, it does not
-    depend on the session's settings or on how well the hot rows compress. Broadcast joins, and keys of different
-    types, are left to Spark.
+    depend on the session's settings or on how well the hot rows compress. Broadcast joins and streams are left to Spark.
 
     The hot keys are looked for at once. If `left` is costly, give cheaper rows with the same keys as `like_left`.
     """
     is_inner, on = how == "inner", list(keys)
-    hash_alike = left.select(*keys).dtypes == right.select(*keys).dtypes
-    if not hash_alike or is_broadcast_unasked(right) or (is_inner and is_broadcast_unasked(left)):
+    if left.isStreaming or is_broadcast_unasked(right) or (is_inner and is_broadcast_unasked(left)):
         return left.join(right, on, how)
 
+    # Equal keys of different types hash alike once they have the type that holds both.
+    common = [column(key.name).cast(key.dataType) for key in left.select(*keys).union(right.select(*keys)).schema]
     tasks = shuffle_width(left.sparkSession)
-    hot_left = HotKeys.find(left if like_left is None else like_left, keys, tasks)
-    hot_right = HotKeys.find(right, keys, tasks) if is_inner else HotKeys(keys, {})
+    hot_left = HotKeys.find(left if like_left is None else like_left, common, tasks)
+    hot_right = HotKeys.find(right, common, tasks) if is_inner else HotKeys(common, {})
     if hot_left.lanes:
         left, right = _with_lanes(left, right, hot_left, "_left_lane")
         on.append("_left_lane")
@@ -72,13 +72,9 @@ def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
 def key_grid(many: DataFrame, few: DataFrame) -> DataFrame:
     """The cells of a dense report: each row of the axis `many` with each row of the axis `few`.
 
-    `many` is dealt into lanes and `few` is copied to every lane, so the cells are made by an ordinary equality join,
-    spread evenly over the cluster, and neither axis has to fit on one machine.
+    The product is the result itself. `few` is broadcast if it proves to be small.
     """
-    lanes = shuffle_width(many.sparkSession)
-    dealt = many.withColumn("_lane", F.pmod(F.hash(*many.columns), F.lit(lanes)))
-    copied = few.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return dealt.join(copied, "_lane").drop("_lane")
+    return many.crossJoin(F.broadcast(few) if fits_broadcast(few) else few.hint("shuffle_replicate_nl"))
 
 
 def compare_sets(left: DataFrame, right: DataFrame) -> DataFrame:

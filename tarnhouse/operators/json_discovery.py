@@ -2,130 +2,91 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Collection, Iterator
+import re
+from collections import defaultdict
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, MapType, StringType, StructType
 
-from tarnhouse.sources.json_text import ANY_OBJECT
+from tarnhouse.functions.columns import quoted
+from tarnhouse.functions.json_values import BOOLEAN, INTEGER, NULL, STRING, elements, entries, value_kind
+from tarnhouse.operators.schemas import TooManyColumns
+from tarnhouse.sources.json_text import parse_value
 
-MAX_SCHEMA_FIELDS = 10_000
+MAX_SCHEMA_FIELDS = 1_000_000
 
-# A JSON value without its contents: its type, and the key (None in an array) and shape of each of its parts.
-Shape = tuple[str, Collection[tuple[str | None, "Shape"]]]
+# Outside strings, long runs of digits are shortened, so that a number's type depends only on how it is spelled.
+_STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{9})[0-9]+'
 
-_SCALAR_SHAPES = {
-    str: ("string", ()),
-    bool: ("boolean", ()),
-    int: ("integer", ()),
-    float: ("double", ()),
-    type(None): ("null", ()),
-}
-_SCALARS = {"boolean": BooleanType(), "integer": LongType(), "double": DoubleType(), "string": StringType()}
+_CHILDREN = rf"""coalesce(
+    transform(map_entries({entries("node.value")}), entry ->
+        named_struct('path', node.path || '.' || regexp_replace(entry.key, r'[\\.\[]', r'\\$0'), 'value', entry.value)),
+    transform({elements("node.value")}, element -> named_struct('path', node.path || '[]', 'value', element)),
+    array())"""
+_JSON_TYPE = f"""CASE
+    WHEN {entries("node.value")} IS NOT NULL THEN 'object'
+    WHEN {elements("node.value")} IS NOT NULL THEN 'array'
+    ELSE coalesce(map('{STRING}', 'string', '{INTEGER}', 'integer', '{BOOLEAN}', 'boolean', '{NULL}', 'null')
+        [{value_kind("node.value")}], 'double') END"""
+
+# Walks a message level by level until no container is left. Gives "<type> <path>" for each of its values.
+_WALK = f"""aggregate(
+    sequence(0, brackets),
+    named_struct('level', array(named_struct('path', '', 'value', message)), 'found', cast(array() AS array<string>)),
+    (walk, depth) -> if(size(walk.level) = 0, walk, named_struct(
+        'level', flatten(transform(walk.level, node -> {_CHILDREN})),
+        'found', array_union(walk.found, transform(walk.level, node -> {_JSON_TYPE} || ' ' || node.path)))),
+    walk -> walk.found)"""
+
+_STEP = re.compile(r"\[\]|\.(?:[^\\.\[]|\\.)*")
+_SCALARS = {"boolean": "boolean", "integer": "bigint", "double": "double", "double integer": "double"}
 
 
 def discover_fields(rows: DataFrame, text: Column) -> DataFrame:
     """Count, for each path and JSON type at any depth, the messages in which it occurs.
 
-    `field_path` joins keys with `.` and marks array elements with `[]`; `steps` holds the same path as a list, with
-    null for an element. Text that is not one well-formed JSON object is skipped. Spark has no built-in for walking a
-    document of unknown depth, so each task reduces its Arrow batches to their few different shapes, walks these, and
-    hands over only the counts.
+    `field_path` joins keys with `.` and marks array elements with `[]`. `exact_path` is the same with a leading dot, and
+    with a backslash before such signs inside keys. Text that is not one well-formed JSON object is skipped. Messages
+    are walked where they lie, by built-in functions, and only counts are shuffled.
     """
-    partial = rows.select(text.cast("binary").alias("text")).mapInArrow(
-        _count_fields, "field_path string, json_type string, messages bigint, steps array<string>"
-    )
-    return partial.groupBy("field_path", "json_type").agg(
-        F.sum("messages").alias("messages"), F.min("steps").alias("steps")
+    texts = rows.select(F.regexp_replace(text, _STRING_OR_LONG_NUMBER, "$1$2").alias("text"))
+    messages = parse_value(texts, F.col("text"), "message").withColumn("brackets", F.regexp_count("text", F.lit(r"[{\[]")))
+    walked = messages.select(F.explode(F.array(F.expr(_WALK))).alias("found")).where("found[0] = 'object '")
+
+    # Most messages have one of a few shapes. A key with a dot may give the path of a nested one, which counts once.
+    shapes = walked.groupBy("found").count()
+    shapes = shapes.withColumn("plain", F.transform("found", lambda field: F.regexp_replace(field, r"\\(.)", "$1")))
+    fields = shapes.select("plain", "count", F.posexplode("found")).where("pos > 0")
+    plain = F.col("plain")[F.col("pos")]
+    json_type, path = (F.split(plain, r" \.", 2)[part] for part in (0, 1))
+    is_first = F.array_position("plain", plain) == F.col("pos") + 1
+    return fields.groupBy(path.alias("field_path"), json_type.alias("json_type")).agg(
+        F.sum(F.when(is_first, F.col("count"))).alias("messages"), F.min(F.split("col", " ", 2)[1]).alias("exact_path")
     )
 
 
-def merged_schema(fields: DataFrame) -> StructType | MapType:
-    """One schema for the output of `discover_fields`. A field with several types gets the one that holds them all.
+def merged_schema(fields: DataFrame) -> str:
+    """One struct type, as SQL, for the output of `discover_fields`.
 
-    With more than `MAX_SCHEMA_FIELDS` fields the keys are data, and the schema is a map that holds any object.
+    A field with several types gets the one that holds them all: mixed and always-empty ones are kept as JSON text.
+    Raises `TooManyColumns` if there are more fields than any schema could list.
     """
-    found = fields.select("steps", "json_type").take(MAX_SCHEMA_FIELDS + 1)
+    found = fields.select("exact_path", "json_type").take(MAX_SCHEMA_FIELDS + 1)
     if len(found) > MAX_SCHEMA_FIELDS:
-        return ANY_OBJECT
-    return _data_type([([], "object"), *((row.steps, row.json_type) for row in found)], StructType())
-
-
-def _data_type(found: list[tuple[list, str]], if_empty: DataType = StringType()) -> DataType:
-    """The type of one place, from the paths at and below it. Mixed and always-empty places are kept as JSON text."""
-    types = {json_type for steps, json_type in found if not steps} - {"null"}
-    below: dict[str | None, list] = {}
-    for steps, json_type in found:
-        if steps:
-            below.setdefault(steps[0], []).append((steps[1:], json_type))
-    if types == {"array"}:
-        return ArrayType(_data_type(below.get(None, [])))
-    if types == {"object"}:
-        schema = StructType()
-        for key in sorted(below):
-            schema.add(key, _data_type(below[key]))
-        return schema if below else if_empty
-    if types == {"integer", "double"}:
-        return DoubleType()
-    return _SCALARS.get(types.pop(), StringType()) if len(types) == 1 else StringType()
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts: Counter = Counter()
-        steps_of: dict[str, tuple] = {}
-        for shape, messages in Counter(_object_shapes(batch.column(0))).items():
-            fields = {(_path(steps), json_type): steps for steps, json_type in _fields_below(shape)}
-            for (path, json_type), steps in fields.items():
-                counts[path, json_type] += messages
-                steps_of[path] = steps
-        if counts:
-            yield pa.record_batch(
-                {
-                    "field_path": [path for path, _ in counts],
-                    "json_type": [json_type for _, json_type in counts],
-                    "messages": list(counts.values()),
-                    "steps": [steps_of[path] for path, _ in counts],
-                }
-            )
-
-
-def _object_shapes(texts: pa.Array) -> Iterator[Shape]:
-    """The shapes of the texts that are JSON objects. NaN and Infinity are no JSON, and `int` refuses them."""
-    decode = json.JSONDecoder(parse_constant=int).decode
-    for text in texts.drop_null().to_pylist():
-        try:
-            shape = _shape(decode(text.decode()))
-        except (ValueError, RecursionError):
-            continue
-        if shape[0] == "object":
-            yield shape
-
-
-def _shape(value: object) -> Shape:
-    kind = type(value)
-    if kind is dict:
-        return "object", tuple(zip(value, map(_shape, value.values())))
-    if kind is list:
-        return "array", frozenset((None, _shape(element)) for element in value)
-    return _SCALAR_SHAPES[kind]
-
-
-def _fields_below(shape: Shape, steps: tuple = ()) -> Iterator[tuple[tuple, str]]:
-    for key, child in shape[1]:
-        child_steps = (*steps, key and _encodable(key))
-        yield child_steps, child[0]
-        yield from _fields_below(child, child_steps)
-
-
-def _path(steps: tuple) -> str:
-    return "".join("[]" if step is None else f".{step}" for step in steps)[1:]
-
-
-def _encodable(text: str) -> str:
-    """JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return text.encode(errors="replace").decode()
+        raise TooManyColumns(f"the messages have more than {MAX_SCHEMA_FIELDS} fields")
+    json_types, parts = defaultdict(set), defaultdict(dict)
+    for path, json_type in found:
+        json_types[tuple(_STEP.findall(path))].add(json_type)
+    for steps in sorted(json_types, key=len, reverse=True):
+        kinds = " ".join(sorted(json_types[steps] - {"null"}))
+        if kinds == "array":
+            data_type = f"array<{parts[steps].get('[]', 'string')}>"
+        else:
+            data_type = _struct(parts[steps]) if kinds == "object" and parts[steps] else _SCALARS.get(kinds, "string")
+        parts[steps[:-1]][steps[-1]] = data_type
+    return _struct(parts[()])
+
+
+def _struct(types_by_step: dict[str, str]) -> str:
+    types = {re.sub(r"\\(.)", r"\1", step[1:]): data_type for step, data_type in types_by_step.items()}
+    return f"struct<{', '.join(f'{quoted(key)}: {types[key]}' for key in sorted(types))}>"

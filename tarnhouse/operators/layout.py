@@ -1,96 +1,65 @@
-"""Arranging rows over tasks and files, so that all cores have work and later queries read few files."""
+"""Arranging rows over tasks and files, so that later queries read few files."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampType
 
 from tarnhouse.functions.columns import column
-from tarnhouse.operators.skew import HotKeys
-from tarnhouse.session import estimated_bytes
 
-# Spark cuts no input split below 4 MiB, however much work the bytes hold once they are unpacked.
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 64 * 1024
-
-_RANK_BITS = 6
-_SAMPLE_ROWS = 4096
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out over the cores ahead of costly work. A large one has splits enough and is not shuffled."""
-    tasks = None if rows.isStreaming else _tasks_for_small_input(rows)
-    return rows if tasks in (None, 1) else rows.repartition(tasks)
+# Each column gets so many more bits of rank than its share of the files needs, for when other columns vary little.
+_SPARE_BITS = 4
 
 
 def group_for_partitions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring the rows of each partition together, so that it gets few files and not one from every task.
-
-    A hot partition is split between tasks. A large input is rebalanced for that. A small one would end in one task that
-    way, which then opens all the files one after another, so it is salted and hashed over the cores instead.
-    """
-    if not keys:
-        return rows
-    if _tasks_for_small_input(rows) is None:
-        return rows.hint("rebalance", *keys)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    dealt = rows.withColumn("_lane", HotKeys.find(rows, keys, cores).one_lane(rows))
-    return dealt.repartition(cores, *keys, "_lane").drop("_lane")
+    """Bring the rows of each partition together, so that it gets few files. A hot partition is split between tasks."""
+    return rows.hint("rebalance", *keys) if keys else rows
 
 
-def z_ordered(rows: DataFrame, columns: Sequence[str], row_count: int, files: int, position: Column) -> DataFrame:
-    """Cut about `row_count` rows into `files` partitions of about equal size along a Z-curve over `columns`.
+def z_ordered(rows: DataFrame, columns: Sequence[str], files: int, position: Column) -> DataFrame:
+    """Cut the rows into `files` partitions of about equal size along a Z-curve over `columns`.
 
-    Each column is replaced by its rank among the quantiles of a fixed-size sample, which gives skewed, sparse and text
-    columns the same say. `position` is a repeatable number that differs between rows; it splits runs of equal rows.
+    Each column is replaced by its rank among its quantiles, which gives skewed, sparse and text columns the same say.
+    The more files, the finer the ranks. Within a cell of the curve rows follow their real values, and last `position`,
+    a repeatable number that differs between rows and so splits runs of equal ones.
     """
-    if not 0 < len(columns) * _RANK_BITS < 64:
-        raise ValueError(f"cluster by 1 to {63 // _RANK_BITS} columns")
-    fraction = _SAMPLE_ROWS / max(row_count, _SAMPLE_ROWS)
-    sample = rows.select(*map(column, columns)).sample(fraction=fraction, seed=0).take(2 * _SAMPLE_ROWS)
-    place = F.lit(0)
-    for axis, name in enumerate(columns):
-        values = sorted(row[axis] for row in sample if _is_comparable(row[axis]))
-        steps = [(border, _interleaved(rank, len(columns)) << axis) for border, rank in _rank_borders(values)]
-        place += _step_function(column(name), steps) if steps else F.lit(0)
-    placed = rows.withColumns({"_place": place, "_tiebreak": F.xxhash64(position)})
-    ordered = placed.repartitionByRange(files, "_place", "_tiebreak").sortWithinPartitions("_place")
+    if not 0 < len(columns) < 64:
+        raise ValueError("cluster by 1 to 63 columns")
+    bits = min(math.ceil(math.log2(files) / len(columns)) + _SPARE_BITS, 63 // len(columns))
+    ranks = {f"_rank_{axis}": name for axis, name in enumerate(columns)}
+    ranked = rows.withColumn("_tiebreak", F.xxhash64(position))
+    ranked = ranked.withColumns({rank: _quantiles(rows, name, 2**bits) for rank, name in ranks.items()})
+    ranked = ranked.withColumns({rank: _rank_among(column(name), F.col(rank), bits) for rank, name in ranks.items()})
+    interleaved = " + ".join(
+        f"shiftleft(bigint(bit_get({rank}, {bit})), {bit * len(ranks) + axis})"
+        for axis, rank in enumerate(ranks)
+        for bit in range(bits)
+    )
+    placed, order = ranked.withColumn("_place", F.expr(interleaved)).drop(*ranks), ["_place", *map(column, columns)]
+    ordered = placed.repartitionByRange(files, *order, "_tiebreak").sortWithinPartitions(*order)
     return ordered.drop("_place", "_tiebreak")
 
 
-def _tasks_for_small_input(rows: DataFrame) -> int | None:
-    """How many tasks the rows are worth, or None if they are no small input."""
-    size = estimated_bytes(rows)
-    if size > SMALL_INPUT_BYTES:
-        return None
-    return min(size // _BYTES_WORTH_A_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def _is_comparable(value: object) -> bool:
-    """Null and NaN have no place in an order."""
-    return value is not None and value == value
-
-
-def _rank_borders(values: list) -> list[tuple[object, int]]:
-    """The distinct quantiles of sorted `values`, each with the middle of the ranks that it spans."""
-    levels = 1 << _RANK_BITS
-    ranks: dict[object, list[int]] = {}
-    for rank in range(levels if values else 0):
-        ranks.setdefault(values[rank * len(values) // levels], []).append(rank)
-    return [(border, spanned[len(spanned) // 2]) for border, spanned in ranks.items()]
+def _quantiles(rows: DataFrame, name: str, count: int) -> Column:
+    """An array of up to `count` ascending values that divide the column into equal parts."""
+    values = rows.select(column(name).alias("value")).dropna()
+    if isinstance(values.schema[0].dataType, (NumericType, DateType, TimestampType)):
+        shares = F.expr(f"cast(split('{' '.join(str(rank / count) for rank in range(count))}', ' ') AS array<double>)")
+        return values.select(F.approx_percentile("value", shares, 4 * count)).scalar()
+    # Spark has percentiles of numbers only, but it can partition any values into even ranges.
+    ranges = values.repartitionByRange(count, "value").groupBy(F.spark_partition_id()).agg(F.min("value").alias("value"))
+    return ranges.select(F.sort_array(F.collect_list("value"))).scalar()
 
 
-def _interleaved(rank: int, axes: int) -> int:
-    """Move the bits of `rank` apart, leaving room for the bits of the other axes between them."""
-    return sum((rank >> bit & 1) << bit * axes for bit in range(_RANK_BITS))
+def _rank_among(value: Column, borders: Column, bits: int) -> Column:
+    """The place of the last border at or below `value`, by binary search, stretched over `bits` bits. Null gets 0."""
 
+    def step(place: Column, stride: Column) -> Column:
+        return F.when(value >= F.get(borders, place + stride), place + stride).otherwise(place)
 
-def _step_function(value: Column, steps: list[tuple[object, int]]) -> Column:
-    """The result of the last border at or below `value`, by binary search. Null gets the first result."""
-    if len(steps) == 1:
-        return F.lit(steps[0][1]).cast("bigint")
-    middle = len(steps) // 2
-    upper, lower = _step_function(value, steps[middle:]), _step_function(value, steps[:middle])
-    return F.when(value >= F.lit(steps[middle][0]), upper).otherwise(lower)
+    place = F.aggregate(F.lit([1 << bit for bit in reversed(range(bits))]), F.lit(0), step)
+    return F.floor(place * float(2**bits) / F.greatest(F.size(borders), F.lit(1)))

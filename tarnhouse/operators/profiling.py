@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField
 
 from tarnhouse.functions.columns import column, row_count
-from tarnhouse.operators.layout import spread
 from tarnhouse.session import small_table
 
 # Distinct counts are exact up to 2^14 values and good to about 0.8% beyond; quantile ranks are good to about 0.3%.
@@ -73,7 +72,7 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
         found = F.kll_sketch_get_quantile_double("ranks", F.lit(share))
         return F.when(F.isnotnull("max_value"), F.when(found < math.inf, found).otherwise(F.col("max_value")))
 
-    sketches = _per_column(spread(rows), measures)
+    sketches = _per_column(rows, measures)
     quartiles = [quantile(share).alias(name) for name, share in _QUARTILES.items()]
     return sketches.select(*sketches.drop("max_value", "ranks").columns, *quartiles, "max_value")
 

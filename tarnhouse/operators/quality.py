@@ -16,12 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import holds
-from tarnhouse.operators.joins import unmatched_rows
+from tarnhouse.operators.joins import lookup_join
 
 log = logging.getLogger(__name__)
 
-FEW_REFUSALS = 100
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -68,17 +66,11 @@ def rule_metrics(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
 
 
 def without_refused(rows: DataFrame, metrics: DataFrame, unit: str) -> DataFrame:
-    """Leave out, with a warning, every unit (such as a delivered file) whose `rule_metrics` show a broken fail rule.
-
-    A few refusals become a filter. More of them are joined, and only the metrics then name them all.
-    """
+    """Leave out every unit, such as a delivered file, whose `rule_metrics` show a broken fail rule, and log the total."""
     refusals = metrics.where((F.col("action") == "fail") & (F.col("failed") > 0))
-    first = refusals.take(FEW_REFUSALS + 1)
-    for refusal in first:
-        log.warning("refused %s: %d rows break %s", refusal[unit], refusal.failed, refusal.rule_name)
-    if len(first) > FEW_REFUSALS:
-        return unmatched_rows(rows, refusals, [unit])
-    return rows.where(~holds(F.col(unit).isin([refusal[unit] for refusal in first])))
+    for totals in refusals.groupBy("rule_name").agg(F.sum("failed"), F.count_distinct(unit), F.max(unit)).collect():
+        log.warning("%s is broken by %d rows; refused so far: %d, the last being %s", *totals)
+    return lookup_join(rows, refusals.select(unit), [unit], "left_anti").select(rows.columns)
 
 
 def expect_count(copy: DataFrame, expected: int, what: str) -> int:
@@ -95,13 +87,11 @@ def breaks(constraint: str) -> Column:
     return holds(~F.expr(constraint))
 
 
-def check_constraints(rows: DataFrame, constraints: Mapping[str, str]) -> int:
-    """Return the row count, or raise `RuleViolation` if any row breaks a constraint."""
-    total, *broken = rows.select(F.count("*"), *[F.count_if(breaks(sql)) for sql in constraints.values()]).collect()[0]
-    violations = {name: count for name, count in zip(constraints, broken) if count}
-    if violations:
+def check_constraints(rows: DataFrame, constraints: Mapping[str, str]) -> None:
+    """Raise `RuleViolation` if any row breaks a constraint."""
+    audit = constraint_audit(rows, constraints).where("violations > 0")
+    if violations := dict(audit.select("constraint_name", "violations").collect()):
         raise RuleViolation(violations)
-    return total
 
 
 def meets_all(constraints: Mapping[str, str]) -> Column:

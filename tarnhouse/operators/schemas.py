@@ -29,6 +29,10 @@ class SchemaMismatch(ValueError):
         self.issues = issues
 
 
+class TooManyColumns(ValueError):
+    """The keys of some records are data rather than names, and cannot all become columns."""
+
+
 def as_schema(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -26,13 +26,13 @@ class HotKeys:
     They decide only where a row goes. A key that the sample misses costs time and changes no result.
     """
 
-    keys: Sequence[str]
+    keys: Sequence[Column]
     lanes: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], tasks: int) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[Column], tasks: int) -> HotKeys:
         """Count a sample of the key columns. Fewer than `tasks` keys can be hot, so the list stays short."""
-        counts = rows.select(_hash(keys).alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
+        counts = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
         fair_share = counts.select(F.greatest(F.sum("count") / tasks, F.lit(_LEAST_SAMPLED_ROWS))).scalar()
         hot = counts.select("key", (F.col("count") / fair_share).alias("shares")).where("shares > 1")
         return cls(keys, {key: math.ceil(shares * _LANES_PER_TASK) for key, shares in hot.collect()})
@@ -52,14 +52,10 @@ class HotKeys:
     def _lane_count(self) -> Column:
         if not self.lanes:
             return F.lit(1)
-        key, hot = _hash(self.keys), list(self.lanes)
+        key, hot = F.xxhash64(*self.keys), list(self.lanes)
         counts = F.map_from_arrays(F.lit(hot).cast("array<bigint>"), F.lit(list(self.lanes.values())))
         return F.when(key.isin(hot), counts[key]).otherwise(1)
 
 
-def _hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, keys))
-
-
 def _is_hashable(data_type: object) -> bool:
     return isinstance(data_type, AtomicType) and not isinstance(data_type, VariantType)

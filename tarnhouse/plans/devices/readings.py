@@ -10,30 +10,32 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
 from tarnhouse.operators.schemas import as_schema, convert_to, schema_text
-from tarnhouse.sources.datasets import FILES_PER_BATCH, BatchLimit
+from tarnhouse.sources.datasets import BYTES_PER_BATCH, BatchLimit
 from tarnhouse.sources.json_text import parse_strictly
-from tarnhouse.streaming.ingest import ingest_files, ledger_of, stream_lines
+from tarnhouse.streaming.ingest import ingest_files, stream_lines
 from tarnhouse.streaming.runs import drain
 from tarnhouse.streaming.sinks import keep_aggregate
 from tarnhouse.tables import Lake
+from tarnhouse.tables.json_records import JsonTable
 
 READINGS_TABLE = "device_readings"
 
-# The keys that every device sends, and those that newer ones add. Any further key gets an inferred type.
+# The keys that every device sends, and those that reports know of. The table learns the types of all but the former.
 BASIC_KEYS = {"device_id": "bigint", "heartrate": "double", "time": "bigint"}
 KNOWN_KEYS = {**BASIC_KEYS, "battery": "bigint", "firmware": "string", "diagnostics": "string"}
 
 
-def ingest_readings(lake: Lake, folder: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
+def ingest_readings(lake: Lake, folder: str, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
     """Append the new readings to their table, which gains a column with each new key, and return all readings."""
-    drain(ingest_files(lake, folder, "json", READINGS_TABLE, type_hints=KNOWN_KEYS, batch_limit=batch_limit))
-    readings = convert_to(lake.versioned(READINGS_TABLE).read(), schema_text({"source_file": "string", **KNOWN_KEYS}))
+    drain(ingest_files(lake, folder, "json", READINGS_TABLE, type_hints=BASIC_KEYS, batch_limit=batch_limit))
+    stored = JsonTable(lake, READINGS_TABLE, KNOWN_KEYS).read()
+    readings = convert_to(stored, schema_text({"source_file": "string", **KNOWN_KEYS}))
     return readings.withColumnRenamed("time", "reading_time")
 
 
 def files_taken(lake: Lake) -> DataFrame:
     """The ingest's own record of each file name: its readings, its broken lines and when it was first taken."""
-    files = ledger_of(lake, READINGS_TABLE).read().groupBy("source_file")
+    files = JsonTable(lake, READINGS_TABLE).ledger().groupBy("source_file")
     return files.agg(
         F.sum("records").alias("readings"),
         F.sum("broken_records").alias("broken_lines"),
@@ -47,7 +49,7 @@ def update_recording_counts(lake: Lake, folder: str) -> DataFrame:
     return lake.versioned("device_recording_counts").replace(counts).read()
 
 
-def update_mean_heartrates(lake: Lake, folder: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
+def update_mean_heartrates(lake: Lake, folder: str, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
     """Add the new files to each device's running mean. Only a sum and a count are kept, so no file is read twice."""
     name = "device_mean_heartrates"
     lines = stream_lines(lake.spark, folder, batch_limit)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import is_blank
-from tarnhouse.functions.json_values import json_or_null
-from tarnhouse.operators.layout import spread
 from tarnhouse.plans.devices.readings import BASIC_KEYS
 from tarnhouse.sources.datasets import read_dataset
-from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly, unpack_records
+from tarnhouse.sources.json_text import parse_object, unpack_records
 
 
 def parse_and_rescue(lines: DataFrame) -> DataFrame:
-    """One row for each non-blank line. Other keys and mistyped values are rescued, and a broken line keeps its text."""
+    """One row for each non-blank line. Other keys and mistyped values are rescued, and a broken line keeps its text.
+
+    A key that an object repeats has its last value.
+    """
     text = F.col("line_text")
-    parsed = parse_strictly(spread(lines).where(~is_blank(text)), text, ANY_OBJECT, "record")
+    parsed = parse_object(lines.where(~is_blank(text)), text, "record")
     parsed = parsed.withColumn("corrupt_text", F.when(F.isnull("record"), text))
     return unpack_records(parsed, "record", BASIC_KEYS, "rescued").select(
         "source_file",
@@ -24,8 +25,8 @@ def parse_and_rescue(lines: DataFrame) -> DataFrame:
         "device_id",
         "heartrate",
         F.col("time").alias("reading_time"),
-        F.coalesce(F.sort_array(F.array_distinct(F.map_keys("rescued"))), F.array()).alias("rescued_keys"),
-        json_or_null(F.col("rescued")).alias("rescued_data"),
+        F.coalesce(F.sort_array(F.map_keys("rescued")), F.array()).alias("rescued_keys"),
+        F.when(F.size("rescued") > 0, F.to_json("rescued")).alias("rescued_data"),
         "corrupt_text",
     )
 

@@ -4,43 +4,60 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
 from tarnhouse.plans.feeds.definitions import FEEDS, Feed
 from tarnhouse.session import side_by_side
+from tarnhouse.sources.datasets import BYTES_PER_BATCH, BatchLimit
 from tarnhouse.streaming.ingest import ingest_files
 from tarnhouse.streaming.runs import drain
-from tarnhouse.streaming.sinks import append_batches
-from tarnhouse.tables import Lake, VersionedTable
+from tarnhouse.streaming.sinks import drain_to_table
+from tarnhouse.tables import Lake
+from tarnhouse.tables.json_records import JsonTable
 
 
-def load_json_files(lake: Lake, landing: str, feed: Feed) -> VersionedTable:
-    """Append the new JSON array files in `<landing>/<feed name>` to the feed's bronze table, with inferred types."""
-    name = _table_name(feed)
-    drain(ingest_files(lake, f"{landing}/{feed.name}", "json_array", name))
-    return lake.versioned(name)
+def load_json_files(lake: Lake, landing: str, feed: Feed, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
+    """Append the new JSON array files in `<landing>/<feed name>` to the feed's bronze table, with inferred types.
 
+    Returns the bronze records as a stream.
+    """
+    drain(ingest_files(lake, f"{landing}/{feed.name}", "json_array", feed.bronze_table, batch_limit=batch_limit))
+    return JsonTable(lake, feed.bronze_table).stream(feed.columns, batch_limit)
 
-def load_dataset(lake: Lake, data_dir: str, feed: Feed) -> VersionedTable:
-    """Append the new Parquet files of the feed's dataset to its bronze table."""
-    name = _table_name(feed)
-    records = feed.stream(lake.spark, data_dir).withColumn("ingested_at", F.current_timestamp())
-    drain(append_batches(records, lake.versioned(name), lake.progress(name)))
-    return lake.versioned(name)
+
+def load_dataset(lake: Lake, data_dir: str, feed: Feed, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
+    """Append the new Parquet files of the feed's dataset to its bronze table. Returns the bronze records as a stream."""
+    records = feed.stream(lake.spark, data_dir, batch_limit).withColumn("ingested_at", F.current_timestamp())
+    drain_to_table(records, lake, feed.bronze_table)
+    return lake.stream(feed.bronze_table, batch_limit)
 
 
 def ingest_feeds(lake: Lake, landing: str) -> DataFrame:
     """Bring the three bronze tables up to date, and report the records and the newest timestamp of each file."""
-    tables = side_by_side(lake.spark, [partial(load_json_files, lake, landing, feed) for feed in FEEDS])
-    return reduce(DataFrame.unionByName, map(_records_per_file, FEEDS, tables))
 
+    def ingest(feed: Feed) -> DataFrame:
+        load_json_files(lake, landing, feed)
+        files = feed.records(lake.table(feed.bronze_table)).groupBy(F.lit(feed.name).alias("feed"), "source_file")
+        return files.agg(row_count("records"), F.max(feed.time_column).alias("newest_timestamp"))
+
+    return reduce(DataFrame.unionByName, side_by_side(lake.spark, [partial(ingest, feed) for feed in FEEDS]))
+
+
+def load_history(lake: Lake) -> DataFrame:
+    """One row for each load into a bronze table: its time, its files and records, and the size of the table after it."""
+
+    def loads(name: str) -> DataFrame:
+        batches = lake.table(name).groupBy(F.lit(name).alias("table_name"), "ingested_at")
+        return batches.agg(F.count_distinct("source_file").alias("source_files"), row_count("rows_inserted"))
 
-def _records_per_file(feed: Feed, table: VersionedTable) -> DataFrame:
-    files = feed.records(table.read()).groupBy(F.lit(feed.name).alias("feed"), "source_file")
-    return files.agg(row_count("records"), F.max(feed.time_column).alias("newest_timestamp"))
+    so_far = F.sum("rows_inserted").over(Window.partitionBy("table_name").orderBy("ingested_at"))
+    return reduce(DataFrame.union, (loads(feed.bronze_table) for feed in FEEDS)).withColumn("table_rows", so_far)
 
 
-def _table_name(feed: Feed) -> str:
-    return f"{feed.name}_bronze"
+def feed_table_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads that brought the three feeds into their bronze tables, counted from the stored records."""
+    lake = Lake.scratch(spark)
+    side_by_side(spark, [partial(load_dataset, lake, data_dir, feed) for feed in FEEDS])
+    return load_history(lake)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.feeds.definitions import CUSTOMER_CHANGES, CUSTOMERS
-from tarnhouse.tables import Lake, VersionedTable
-from tarnhouse.tables.changes import merge
-from tarnhouse.tables.versioned import Version
+from tarnhouse.tables import KeyedTable, Lake, VersionedTable
+from tarnhouse.tables.changes import MergeClauses
 
 # 2023-09-15 00:00 UTC in epoch seconds.
 MID_SEPTEMBER = 1694736000
@@ -19,24 +18,23 @@ def backfill_states(lake: Lake, changes: DataFrame) -> DataFrame:
     return lake.versioned("customer_states").replace(CUSTOMER_CHANGES.states(changes)).read()
 
 
-def store_customers(lake: Lake, changes: DataFrame) -> VersionedTable:
+def store_customers(lake: Lake, changes: DataFrame) -> KeyedTable:
     """Replace the customer table that `merge_changes` maintains with the outcome of `changes`."""
     customers = CUSTOMER_CHANGES.present(CUSTOMER_CHANGES.states(changes))
-    return lake.versioned("customers").replace(customers.withColumn("last_action", F.lit("kept")))
+    table = KeyedTable(lake, "customers", CUSTOMER_CHANGES.keys)
+    return table.replace(customers.withColumn("last_action", F.lit("kept")))
 
 
-def merge_changes(customers: VersionedTable, changes: DataFrame) -> Version:
-    """Apply each customer's newest change as one version. A change without an e-mail address overwrites nobody."""
-    return merge(
-        customers,
-        CUSTOMER_CHANGES.states(changes),
-        CUSTOMER_CHANGES.keys,
+def merge_changes(customers: KeyedTable, changes: DataFrame) -> None:
+    """Apply each customer's newest change, all together. A change without an e-mail address overwrites nobody."""
+    clauses = MergeClauses(
         delete_when=F.col("source.is_deleted"),
         update_when=F.col("source.email").isNotNull(),
         insert_when=~F.col("source.is_deleted"),
         update_values={"last_action": F.lit("updated")},
         insert_values={"last_action": F.lit("inserted")},
     )
+    customers.merge(CUSTOMER_CHANGES.states(changes), clauses)
 
 
 def roll_back(history: VersionedTable, moment: int) -> DataFrame:
@@ -54,7 +52,8 @@ def roll_back(history: VersionedTable, moment: int) -> DataFrame:
         "source_file": F.lit(f"rollback-{history.version().version + 1}"),
         "record_no": F.col("customer_id"),
     }
-    appended = history.append(actions.withColumns(stamps).drop("action")).fresh_rows()
+    history.append(actions.withColumns(stamps).drop("action"))
+    appended = history.new_rows(history.version().version)
     action = F.when(F.col("operation") == "NEW", "insert").otherwise(F.lower("operation"))
     return appended.withColumn("action", action).select(actions.columns)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnhouse.operators.change_capture import ChangeFeed
 from tarnhouse.operators.quality import Rule
 from tarnhouse.operators.schemas import convert_to, schema_text
-from tarnhouse.sources.datasets import read_dataset, stream_dataset
+from tarnhouse.sources.datasets import BYTES_PER_BATCH, BatchLimit, read_dataset, stream_dataset
 
 # What a valid e-mail address looks like, and the epoch seconds that valid orders and statuses come after.
 EMAIL_PATTERN = r"[a-zA-Z0-9_.-]+@[a-zA-Z0-9_.-]+\.[a-zA-Z]{2,5}"
@@ -29,6 +29,7 @@ class Feed:
 
     name: str
     dataset: str
+    bronze_table: str
     columns: Mapping[str, str]
     time_column: str
     rules: tuple[Rule, ...]
@@ -36,18 +37,18 @@ class Feed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_dataset(spark, data_dir, self.dataset)
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The dataset as a stream. It has no rate limit, which could tear one `source_file` apart between batches."""
-        return stream_dataset(spark, data_dir, self.dataset, batch_limit=None)
+    def stream(self, spark: SparkSession, data_dir: str, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
+        return stream_dataset(spark, data_dir, self.dataset, batch_limit)
 
     def records(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of bronze rows. One that no file has brought yet is null."""
+        """The declared columns of bronze rows."""
         return convert_to(rows, schema_text({**self.columns, "source_file": "string", "record_no": "bigint"}))
 
 
 CUSTOMERS = Feed(
     name="customers",
     dataset="customer_feed",
+    bronze_table="customers_bronze",
     columns={
         "customer_id": "bigint",
         **dict.fromkeys(CUSTOMER_ATTRIBUTES, "string"),
@@ -67,6 +68,7 @@ CUSTOMERS = Feed(
 ORDERS = Feed(
     name="orders",
     dataset="order_feed",
+    bronze_table="orders_bronze",
     columns={"order_id": "bigint", "customer_id": "bigint", "order_timestamp": "bigint", "notifications": "string"},
     time_column="order_timestamp",
     rules=(Rule("valid_date", f"order_timestamp > {ORDERS_AFTER}", "fail"),),
@@ -78,6 +80,7 @@ def statuses_after(threshold: int) -> Feed:
     return Feed(
         name="statuses",
         dataset="status_feed",
+        bronze_table="status_bronze",
         columns={"order_id": "bigint", "status_timestamp": "bigint", "order_status": "string"},
         time_column="status_timestamp",
         rules=(Rule("valid_timestamp", f"status_timestamp > {threshold:d}", "drop"),),

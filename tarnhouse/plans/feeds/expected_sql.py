@@ -32,6 +32,14 @@ WHERE source_file NOT IN (SELECT source_file FROM customer_feed WHERE customer_i
 
 CURRENT_CUSTOMERS = _customers(f"({VALID_CHANGES})")
 
+CUSTOMER_PERIODS = f"""
+SELECT customer_id, {_ATTRIBUTES}, change_timestamp AS valid_from,
+       lead(change_timestamp) OVER (PARTITION BY customer_id ORDER BY change_timestamp) AS valid_to
+FROM (FROM ({VALID_CHANGES}) WHERE change_timestamp IS NOT NULL QUALIFY row_number() OVER (
+          PARTITION BY customer_id, change_timestamp ORDER BY source_file DESC, record_no DESC) = 1)
+QUALIFY operation <> 'DELETE'
+"""
+
 # Without the time of the refresh.
 CUSTOMERS_PER_STATE = f"SELECT state, count(*) AS customer_count FROM ({CURRENT_CUSTOMERS}) GROUP BY state"
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +13,45 @@ from tarnhouse.functions.times import utc_date
 from tarnhouse.intermediates import staged
 from tarnhouse.operators.joins import salted_join
 from tarnhouse.plans.feeds.bronze import load_dataset
-from tarnhouse.plans.feeds.definitions import CUSTOMERS, ORDERS, STATUSES, STATUSES_AFTER, Feed
+from tarnhouse.plans.feeds.definitions import CUSTOMERS, FEEDS, ORDERS, STATUSES, STATUSES_AFTER, Feed
 from tarnhouse.plans.feeds.run_log import LoggedUpdate
 from tarnhouse.plans.feeds.silver import (
+    CUSTOMERS_CLEAN,
+    CUSTOMERS_SILVER,
     ORDERS_SILVER,
-    STATUSES_SILVER,
+    STATUS_SILVER,
     current_customers,
     update_customers,
     update_orders,
     update_statuses,
 )
 from tarnhouse.session import side_by_side
-from tarnhouse.tables import Lake, VersionedTable
+from tarnhouse.tables import Lake
+
+SUBSCRIBED_VIEW = "subscribed_order_emails"
+FEED_TABLES = (
+    *(feed.bronze_table for feed in FEEDS),
+    *(CUSTOMERS_CLEAN, CUSTOMERS_SILVER, ORDERS_SILVER, STATUS_SILVER),
+    *("customer_counts_by_state", "orders_by_date", "email_updates", SUBSCRIBED_VIEW),
+)
+
+# A customer with more orders than this is joined in several lanes. The list of them has one row for so many orders.
+ORDERS_PER_LANE = 1_000_000
+
+_SUBSCRIBED_ORDERS = """
+WITH subscribed AS (
+    SELECT customer_id, order_id FROM {{orders_silver}} WHERE notifications = 'Y'
+), busy AS (
+    SELECT customer_id, ceil(count(*) / {per_lane}) AS lanes FROM subscribed GROUP BY customer_id HAVING lanes > 1
+), dealt AS (
+    SELECT /*+ BROADCAST(busy) */ customer_id, order_id, pmod(hash(order_id), coalesce(lanes, 1)) AS lane
+    FROM subscribed LEFT JOIN busy USING (customer_id)
+), copied AS (
+    SELECT /*+ BROADCAST(busy) */ customer_id, email, explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane
+    FROM {{customers_silver}} LEFT JOIN busy USING (customer_id)
+)
+SELECT customer_id, order_id, email FROM dealt JOIN copied USING (customer_id, lane)
+"""
 
 
 def refresh_customer_counts(lake: Lake) -> DataFrame:
@@ -36,27 +63,25 @@ def refresh_customer_counts(lake: Lake) -> DataFrame:
 
 def refresh_daily_orders(lake: Lake) -> DataFrame:
     """Replace the table of orders on each UTC day."""
-    days = lake.versioned(ORDERS_SILVER).read().groupBy(utc_date("order_timestamp").alias("order_date"))
+    days = lake.table(ORDERS_SILVER).groupBy(utc_date("order_timestamp").alias("order_date"))
     return lake.versioned("orders_by_date").replace(days.agg(row_count("total_daily_orders"))).read()
 
 
 def subscribed_orders(lake: Lake) -> DataFrame:
     """A view of the silver orders that asked for notifications, with the customer's current e-mail address."""
-    orders = lake.versioned(ORDERS_SILVER).read().where(F.col("notifications") == "Y")
-    addresses = current_customers(lake).select("customer_id", "email")
-    addressed = salted_join(orders.select("customer_id", "order_id"), addresses, ["customer_id"])
-    return lake.view(addressed, "subscribed_order_emails")
+    lake.view(SUBSCRIBED_VIEW, _SUBSCRIBED_ORDERS.format(per_lane=ORDERS_PER_LANE))
+    return lake.table(SUBSCRIBED_VIEW)
 
 
 def refresh_email_updates(lake: Lake) -> DataFrame:
     """Replace the table of status messages that are owed to subscribed customers."""
-    statuses = lake.versioned(STATUSES_SILVER).read()
+    statuses = lake.table(STATUS_SILVER)
     with staged(subscribed_orders(lake).select("order_id", "email")) as subscribed:
         return lake.versioned("email_updates").replace(salted_join(statuses, subscribed, ["order_id"])).read()
 
 
 def run_feed_update(
-    lake: Lake, load_bronze: Callable[[Feed], VersionedTable], status_threshold: int = STATUSES_AFTER
+    lake: Lake, load_bronze: Callable[[Feed], DataFrame], status_threshold: int = STATUSES_AFTER
 ) -> DataFrame:
     """Bring all feed tables up to date and return the e-mail updates. It can be stopped and run again at any point.
 
@@ -85,6 +110,17 @@ def run_feed_update(
             return refresh_email_updates(lake)
 
 
+def table_sizes(lake: Lake) -> DataFrame:
+    """The rows and the distinct e-mail addresses, if it has any, that SQL finds under the name of each feed table."""
+
+    def size(name: str) -> DataFrame:
+        table = lake.qualified(name)
+        emails = "count(DISTINCT email)" if "email" in lake.spark.table(table).columns else "bigint(NULL)"
+        return lake.spark.sql(f"SELECT '{name}' AS table_name, count(*) AS table_rows, {emails} AS emails FROM {table}")
+
+    return reduce(DataFrame.union, map(size, FEED_TABLES))
+
+
 def customer_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of active customers in each state, after the silver table was brought up to date."""
     lake = Lake.scratch(spark)
@@ -111,10 +147,3 @@ def email_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status messages owed to subscribed customers, after one whole update from the three raw feeds."""
     lake = Lake.scratch(spark)
     return run_feed_update(lake, partial(load_dataset, lake, data_dir))
-
-
-def feed_table_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one whole update did to each of its tables: the rows that every version inserted, updated and deleted."""
-    lake = Lake.scratch(spark)
-    run_feed_update(lake, partial(load_dataset, lake, data_dir))
-    return lake.histories()

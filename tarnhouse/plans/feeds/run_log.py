@@ -14,6 +14,7 @@ from tarnhouse.functions.columns import row_count
 from tarnhouse.session import small_table
 from tarnhouse.sources.datasets import read_dataset
 from tarnhouse.tables import Lake
+from tarnhouse.tables.lake import Batch
 
 UPDATE_LOG = "update_log"
 
@@ -27,7 +28,8 @@ class LoggedUpdate:
     """A block that is one update. Its few events go to the lake's log table when it ends, whether well or badly."""
 
     def __init__(self, lake: Lake):
-        self._table = lake.versioned(UPDATE_LOG).create_if_absent(_LOG_COLUMNS)
+        lake.declare(UPDATE_LOG, _LOG_COLUMNS)
+        self._lake = lake
         self._update_id = str(uuid.uuid4())
         self._events: list[tuple] = []
 
@@ -37,8 +39,9 @@ class LoggedUpdate:
 
     def __exit__(self, _type, error: BaseException | None, _traceback) -> None:
         self._note("update_progress", None, error or "completed")
-        numbered = [(number, *event) for number, event in enumerate(self._events, self._table.version().table_rows)]
-        self._table.append(small_table(self._table.spark, numbered, _LOG_COLUMNS).coalesce(1))
+        numbered = enumerate(self._events, self._lake.table(UPDATE_LOG).count())
+        events = small_table(self._lake.spark, [(number, *event) for number, event in numbered], _LOG_COLUMNS)
+        self._lake.append_batch(events.coalesce(1), UPDATE_LOG, Batch(self._update_id, 0))
 
     @contextmanager
     def flow(self, name: str) -> Iterator[None]:

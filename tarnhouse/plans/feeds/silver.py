@@ -1,6 +1,6 @@
 """The silver feed tables: validated records, and each customer's current values.
 
-Every function takes a stream or a bronze table, handles what it has not seen before, and stops.
+Every function takes a stream of records, handles what it has not seen before, and stops.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.feeds.definitions import (
+    CUSTOMER_ATTRIBUTES,
     CUSTOMER_CHANGES,
     CUSTOMERS,
     ORDERS,
@@ -17,57 +18,62 @@ from tarnhouse.plans.feeds.definitions import (
     Feed,
     statuses_after,
 )
-from tarnhouse.streaming.runs import Source, drain
-from tarnhouse.streaming.sinks import Step, apply_changes, validate_batches
-from tarnhouse.tables import Lake, VersionedTable
+from tarnhouse.streaming.runs import drain
+from tarnhouse.streaming.sinks import apply_changes, current_table, drain_to_table, keep_history, validated
+from tarnhouse.tables import Lake
 
 CUSTOMERS_CLEAN = "customers_bronze_clean"
 CUSTOMERS_SILVER = "customers_silver"
+CUSTOMERS_HISTORY = "customers_history"
 ORDERS_SILVER = "orders_silver"
-STATUSES_SILVER = "statuses_silver"
+STATUS_SILVER = "status_silver"
 
 
-def rule_metrics_table(lake: Lake, feed: Feed) -> VersionedTable:
-    """How many records of each validated file passed and failed each rule of the feed."""
-    return lake.versioned(f"{feed.name}_rule_metrics")
+def rule_metrics_table(feed: Feed) -> str:
+    """The table that says how many records of each validated file passed and failed each rule of the feed."""
+    return f"{feed.name}_rule_metrics"
 
 
 def current_customers(lake: Lake) -> DataFrame:
     """The silver customers without the markers that deleted ones leave behind."""
-    return CUSTOMER_CHANGES.present(lake.versioned(CUSTOMERS_SILVER).read())
+    return current_table(CUSTOMER_CHANGES, lake, CUSTOMERS_SILVER).read()
 
 
-def validate_customers(lake: Lake, changes: Source) -> VersionedTable:
+def validate_customers(lake: Lake, changes: DataFrame) -> DataFrame:
     """Append the acceptable changes to the clean table. A file with a missing customer id is refused whole."""
-    return _validate(lake, CUSTOMERS, changes, CUSTOMERS_CLEAN, lambda kept: kept)
+    return drain_to_table(_valid(lake, CUSTOMERS, changes), lake, CUSTOMERS_CLEAN)
 
 
-def update_customers(lake: Lake, changes: Source) -> DataFrame:
+def update_customers(lake: Lake, changes: DataFrame) -> DataFrame:
     """Validate changes and apply them, in the order of their timestamps, to the silver customer table."""
-    clean = validate_customers(lake, changes)
-    drain(apply_changes(clean, CUSTOMER_CHANGES, lake.versioned(CUSTOMERS_SILVER), lake.progress(CUSTOMERS_SILVER)))
+    validate_customers(lake, changes)
+    drain(apply_changes(lake.stream(CUSTOMERS_CLEAN), CUSTOMER_CHANGES, lake, CUSTOMERS_SILVER))
     return current_customers(lake)
 
 
-def update_orders(lake: Lake, orders: Source) -> DataFrame:
-    """Append orders with real timestamps to the silver table. A file with an invalid date is refused whole."""
+def update_customer_history(lake: Lake, changes: DataFrame) -> DataFrame:
+    """Validate changes and work them into the table of each customer's versions. A deletion only ends a period."""
+    validate_customers(lake, changes)
+    drain(keep_history(lake.stream(CUSTOMERS_CLEAN), CUSTOMER_CHANGES, lake, CUSTOMERS_HISTORY))
+    return lake.table(CUSTOMERS_HISTORY).select("customer_id", *CUSTOMER_ATTRIBUTES, "valid_from", "valid_to")
 
-    def finish(kept: DataFrame) -> DataFrame:
-        placed = F.timestamp_seconds("order_timestamp").alias("order_timestamp")
-        return kept.select(placed, "order_id", "customer_id", "notifications")
 
-    return _validate(lake, ORDERS, orders, ORDERS_SILVER, finish).read()
+def update_orders(lake: Lake, orders: DataFrame) -> DataFrame:
+    """Append orders with real timestamps to the silver table. A file with an invalid date is refused whole."""
+    placed = F.timestamp_seconds("order_timestamp").alias("order_timestamp")
+    valid = _valid(lake, ORDERS, orders).select(placed, "order_id", "customer_id", "notifications")
+    return drain_to_table(valid, lake, ORDERS_SILVER)
 
 
-def update_statuses(lake: Lake, statuses: Source, threshold: int = STATUSES_AFTER) -> DataFrame:
+def update_statuses(lake: Lake, statuses: DataFrame, threshold: int = STATUSES_AFTER) -> DataFrame:
     """Append the status steps later than `threshold` epoch seconds to the silver table; the others are counted."""
     feed = statuses_after(threshold)
-    return _validate(lake, feed, statuses, STATUSES_SILVER, lambda kept: kept.select(*feed.columns)).read()
+    return drain_to_table(_valid(lake, feed, statuses).select(*feed.columns), lake, STATUS_SILVER)
 
 
 def customers_bronze_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer changes that pass validation, read from the feed as a stream."""
-    return validate_customers(Lake.scratch(spark), CUSTOMERS.stream(spark, data_dir)).read()
+    return validate_customers(Lake.scratch(spark), CUSTOMERS.stream(spark, data_dir))
 
 
 def customers_silver_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +81,11 @@ def customers_silver_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_customers(Lake.scratch(spark), CUSTOMERS.stream(spark, data_dir))
 
 
+def customers_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer, with the epoch seconds from which and until which it was valid."""
+    return update_customer_history(Lake.scratch(spark), CUSTOMERS.stream(spark, data_dir))
+
+
 def orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of all files that hold only valid dates, read from the feed as a stream."""
     return update_orders(Lake.scratch(spark), ORDERS.stream(spark, data_dir))
@@ -85,7 +96,5 @@ def status_silver(spark: SparkSession, data_dir: str, threshold: int = STATUSES_
     return update_statuses(Lake.scratch(spark), STATUSES.stream(spark, data_dir), threshold)
 
 
-def _validate(lake: Lake, feed: Feed, source: Source, name: str, finish: Step) -> VersionedTable:
-    table, metrics = lake.versioned(name), rule_metrics_table(lake, feed)
-    drain(validate_batches(source, feed.rules, table, metrics, lake.progress(name), feed.records, finish))
-    return table
+def _valid(lake: Lake, feed: Feed, records: DataFrame) -> DataFrame:
+    return validated(feed.records(records), feed.rules, lake, rule_metrics_table(feed))

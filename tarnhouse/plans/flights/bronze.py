@@ -15,9 +15,16 @@ from tarnhouse.operators.quality import expect_count
 from tarnhouse.plans.flights.columns import CSV_COLUMNS
 from tarnhouse.session import side_by_side
 from tarnhouse.sources.csv_files import DIALECT, count_data_lines, read_declared, read_inferred
+from tarnhouse.sources.datasets import file_name, paths_of, stream_files
+from tarnhouse.streaming.runs import drain, for_each_batch
 from tarnhouse.tables import Lake
+from tarnhouse.tables.lake import Batch
 
 FLIGHTS_BRONZE = "flights_bronze"
+STREAMED_FLIGHTS = "flights_streamed"
+STREAMED_FILES = "flights_streamed_files"
+
+BACKLOG_BATCH_BYTES = 12 * 1024 * 1024
 
 
 def load_flight_files(lake: Lake, csv_folder: str) -> int:
@@ -30,6 +37,28 @@ def load_flight_files(lake: Lake, csv_folder: str) -> int:
     return expect_count(bronze, lines, FLIGHTS_BRONZE)
 
 
+def drain_backlog(lake: Lake, csv_folder: str, batch_bytes: int = BACKLOG_BATCH_BYTES) -> DataFrame:
+    """Append the waiting CSV files to a table in batches of at most `batch_bytes`, or of one larger file, and stop.
+
+    Returns every file taken so far with its size, its flights and the `batch_no`, from 1, that took it.
+    """
+
+    def append(files: DataFrame, batch: Batch) -> None:
+        if paths := paths_of(files):
+            number = F.lit(batch.number + 1)
+            flights = read_declared(lake.spark, paths, CSV_COLUMNS)
+            flights = flights.withColumns({"source_file": file_name(), "batch_no": number})
+            counts = lake.append_batch(flights, STREAMED_FLIGHTS, batch).groupBy("source_file").agg(row_count("flights"))
+            sizes = files.groupBy("source_file").agg(F.sum("file_bytes").alias("file_bytes"))
+            taken = sizes.join(counts, "source_file", "left").fillna(0, ["flights"]).withColumn("batch_no", number)
+            lake.append_batch(taken, STREAMED_FILES, batch)
+
+    lake.declare(STREAMED_FILES, "source_file string, file_bytes bigint, flights bigint, batch_no int")
+    waiting = stream_files(lake.spark, csv_folder, f"{batch_bytes}b")
+    drain(for_each_batch(waiting, append, lake.progress(STREAMED_FLIGHTS)))
+    return lake.table(STREAMED_FILES)
+
+
 def raw_label_counts(lake: Lake, csv_folder: str) -> DataFrame:
     """Count the raw spellings of the delay label, through an all-text table over the files where they lie."""
     flights = lake.register("flights_text", csv_folder, "csv", options=DIALECT)

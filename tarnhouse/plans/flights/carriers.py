@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import row_count
-from tarnhouse.operators.layout import spread
 from tarnhouse.plans.flights.columns import read_flights
 from tarnhouse.tables import Lake, VersionedTable
 from tarnhouse.tables.changes import delete, update
@@ -14,9 +15,9 @@ from tarnhouse.tables.maintenance import copy_table
 from tarnhouse.tables.versioned import Version
 
 
-def store_flights(lake: Lake, flights: DataFrame) -> VersionedTable:
-    """Create or replace the versioned flight table."""
-    return lake.versioned("flights").replace(spread(flights))
+def store_flights(lake: Lake, flights: DataFrame, partition_by: Sequence[str] = ("carrier",)) -> VersionedTable:
+    """Create or replace the versioned flight table. By default a change to one carrier leaves the others' files alone."""
+    return lake.versioned("flights").replace(flights, partition_by)
 
 
 def rename_carrier(table: VersionedTable, old: str, new: str) -> Version:

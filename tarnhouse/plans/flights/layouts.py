@@ -15,10 +15,9 @@ from tarnhouse.plans.flights.carriers import store_flights
 from tarnhouse.plans.flights.columns import DAY_COLUMNS, DELAYED, REPORT_DAY, SUMMER, read_flights
 from tarnhouse.plans.flights.reports import delays_by_origin
 from tarnhouse.session import side_by_side, small_table
-from tarnhouse.sources.datasets import row_position
+from tarnhouse.sources.datasets import file_name, row_position
 from tarnhouse.tables import Lake, VersionedTable
 from tarnhouse.tables.maintenance import DEFAULT_ROWS_PER_FILE, cluster
-from tarnhouse.tables.versioned import stored_file
 
 FLIGHTS_BY_DAY = "flights_by_day"
 
@@ -47,24 +46,19 @@ def correct_days(lake: Lake, corrected: DataFrame) -> DataFrame:
 
 def rows_with_files(table: VersionedTable) -> DataFrame:
     """The rows of a table, each with the `data_file` that holds it."""
-    return table.read().withColumn("data_file", stored_file())
+    return table.read().withColumn("data_file", file_name())
 
 
 def store_layouts(lake: Lake, flights: DataFrame) -> dict[str, DataFrame]:
     """Write and register flights, read from Parquet files, in each of the four layouts."""
 
-    def partitioned() -> DataFrame:
-        table = lake.save(flights, "flights_partitioned", (*DAY_COLUMNS, "carrier"))
-        # Read by path, the folders are listed now. Read by name, the first question would be charged for that.
-        return lake.spark.read.schema(table.schema).parquet(lake.path("flights_partitioned"))
-
     def clustered() -> DataFrame:
         rows = flights.count()
         files = max(math.ceil(rows / DEFAULT_ROWS_PER_FILE), lake.spark.sparkContext.defaultParallelism)
-        return lake.save(z_ordered(flights, DAY_COLUMNS, rows, files, row_position()), "flights_clustered")
+        return lake.save(z_ordered(flights, DAY_COLUMNS, files, row_position()), "flights_clustered")
 
     writers = {
-        "partitioned": partitioned,
+        "partitioned": lambda: lake.save(flights, "flights_partitioned", (*DAY_COLUMNS, "carrier")),
         "csv": lambda: lake.save_csv(flights, "flights_csv"),
         "columnar": lambda: lake.save(flights, "flights_columnar"),
         "clustered": clustered,
@@ -107,7 +101,7 @@ def flights_zorder_cluster(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = (*DAY_COLUMNS, "depdelay")
 ) -> DataFrame:
     """The flights rewritten so that a filter on the date or on the delay skips files, each with its file."""
-    table = store_flights(Lake.scratch(spark), read_flights(spark, data_dir))
+    table = store_flights(Lake.scratch(spark), read_flights(spark, data_dir), partition_by=())
     cluster(table, columns, MIN_CLUSTERED_FILES)
     return rows_with_files(table)
 

@@ -1,35 +1,26 @@
-"""Keeping a versioned flight table in order: checked appends, compaction, purging, and a stream of its changes."""
+"""Keeping a stored flight table in order: checked appends, new columns, compaction, and a stream of its changes."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.intermediates import checkpointed
-from tarnhouse.operators.quality import expect_count
 from tarnhouse.operators.schemas import SchemaMismatch
 from tarnhouse.plans.flights.carriers import store_flights
 from tarnhouse.plans.flights.columns import read_flights
 from tarnhouse.plans.flights.layouts import rows_with_files
 from tarnhouse.session import small_table
-from tarnhouse.streaming.runs import drain, for_each_batch
+from tarnhouse.streaming.sinks import drain_to_table
 from tarnhouse.tables import Lake, VersionedTable
-from tarnhouse.tables.maintenance import (
-    DEFAULT_RETENTION,
-    DEFAULT_ROWS_PER_FILE,
-    compact,
-    expired_files,
-    file_sizes,
-    purge,
-)
-from tarnhouse.tables.versioned import Batch
+from tarnhouse.tables.lake import Batch
+from tarnhouse.tables.maintenance import DEFAULT_ROWS_PER_FILE, compact
 
 log = logging.getLogger(__name__)
 
+CHANGES_TABLE = "flight_changes"
 DELIVERED_TABLE = "flights_delivered"
 
 
@@ -54,36 +45,31 @@ def compact_flights(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER
     return rows_with_files(table)
 
 
-def purge_with_report(table: VersionedTable, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
-    """List the expired files, purge them, and check that the current table is still whole.
+def capture_changes(lake: Lake, table: VersionedTable) -> None:
+    """Append to the change table the flights that each version has brought, by comparing it with the one before.
 
-    Returns the rows and bytes of each file with its `status`: `current`, `removed`, or `expired` for a file of an
-    earlier run, which `purge` leaves in place.
+    The first call takes the table as it stands. Deletes, compaction and clustering bring nothing.
     """
-    current, expired = table.files(), expired_files(table, retention)
-    listing = checkpointed(file_sizes(table, [*current, *expired]))
-    outcome = purge(table, retention)
-    expect_count(table.read(), table.version().table_rows, "the purged table")
-    groups = {"current": current, "removed": outcome.removed, "expired": outcome.left}
-    statuses = [(file, status) for status, files in groups.items() for file in files]
-    return listing.join(small_table(table.spark, statuses, "data_file string, status string"), "data_file")
+    captured, current = lake.journal(CHANGES_TABLE), table.version().version
+    for number in range(captured.latest()["version"] + 1 if len(captured) else current, current + 1):
+        flights = table.new_rows(number) if len(captured) else table.read(number)
+        lake.append_batch(flights.withColumn("table_version", F.lit(number)), CHANGES_TABLE, Batch("version", number))
+        captured.add({"version": number})
 
 
 def deliver_changes(lake: Lake, table: VersionedTable) -> DataFrame:
-    """Append the flights that are new or changed since the last run to the delivered table, and return that.
+    """Stream the flights that are new or changed since the last run to the delivered table, and return that.
 
-    `delivery` numbers the batches: 0 is the table as the stream first found it. Every new or changed flight arrives at
-    least once, and one that a restore brings back arrives again.
+    The stream reads the change table, which only ever grows, so no rewrite of the flights can disturb it. Each flight
+    comes with the `table_version` that brought it; one that a restore brings back arrives again.
     """
-    delivered = lake.versioned(DELIVERED_TABLE).create_if_absent(table.version().schema.add("delivery", "integer"))
-
-    def deliver(flights: DataFrame, batch: Batch) -> None:
-        delivered.append(flights.withColumn("delivery", F.lit(batch.number)), merge_schema=True, batch=batch)
-
-    drain(for_each_batch(table, deliver, lake.progress(DELIVERED_TABLE)))
-    return delivered.read()
+    capture_changes(lake, table)
+    return drain_to_table(lake.stream(CHANGES_TABLE), lake, DELIVERED_TABLE)
 
 
 def flights_add_column(spark: SparkSession, data_dir: str, columns: str = "new_column int") -> DataFrame:
-    """The stored flight table after it gained a column, which is null in every row. No data file is rewritten."""
-    return store_flights(Lake.scratch(spark), read_flights(spark, data_dir)).add_columns(columns).read()
+    """A registered flight table after it gained a column, which is null in every row. No data file is rewritten."""
+    lake = Lake.scratch(spark)
+    lake.save(read_flights(spark, data_dir), "flights")
+    lake.sql(f"ALTER TABLE {{flights}} ADD COLUMNS ({columns})")
+    return lake.table("flights")

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
 from tarnhouse.intermediates import checkpointed
 from tarnhouse.operators.json_discovery import discover_fields, merged_schema
-from tarnhouse.operators.layout import spread
 from tarnhouse.operators.profiling import null_counts
 from tarnhouse.operators.schemas import as_schema, schema_text
 from tarnhouse.sources.datasets import read_dataset
@@ -42,7 +41,7 @@ def with_event(messages: DataFrame, *fields: str) -> DataFrame:
     Name the `fields` that are needed and the parser skips the others; without any, all are parsed.
     """
     schema = as_schema(schema_text({name: EVENT_FIELDS[name] for name in fields or EVENT_FIELDS}))
-    return parse_strictly(spread(messages), _json_text(), schema, "event")
+    return parse_strictly(messages, _json_text(), schema, "event")
 
 
 def parse_events(messages: DataFrame, *fields: str) -> DataFrame:
@@ -63,14 +62,14 @@ def may_have_basket() -> Column:
 
 def learn_event_schema(lake: Lake, messages: DataFrame) -> DataFrame:
     """Count the fields of all events, and note down one schema that covers them for `learned_event_schema`."""
-    fields = checkpointed(discover_fields(spread(messages), F.col("msg_value")))
-    lake.journal("event_schema").add(StructType().add("event", merged_schema(fields)).jsonValue())
-    return fields.drop("steps")
+    fields = checkpointed(discover_fields(messages, _json_text()))
+    lake.journal("event_schema").add({"event": merged_schema(fields)})
+    return fields.drop("exact_path")
 
 
-def learned_event_schema(lake: Lake) -> StructType | MapType:
+def learned_event_schema(lake: Lake) -> StructType:
     """The schema that `learn_event_schema` found last."""
-    return StructType.fromJson(lake.journal("event_schema").latest())["event"].dataType
+    return as_schema(lake.journal("event_schema").latest()["event"])
 
 
 def schema_by_example(messages: DataFrame) -> StructType:
@@ -86,7 +85,7 @@ def messages_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every message as text, and three strings taken from its JSON by path without a full schema."""
     paths = {"device": "device", "event_name": "event_name", "city": "geo.city"}
     key = F.make_valid_utf8(F.col("msg_key").cast("string")).alias("message_key")
-    messages = spread(read_messages(spark, data_dir))
+    messages = read_messages(spark, data_dir)
     return extract_strings(messages, _json_text(), paths).select(*PLACE_IN_TOPIC, key, *paths)
 
 
@@ -98,7 +97,7 @@ def messages_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_example_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that one example event suggests, and how many of all messages leave each field empty."""
     messages = read_messages(spark, data_dir)
-    events = parse_strictly(spread(messages), _json_text(), schema_by_example(messages), "event")
+    events = parse_strictly(messages, _json_text(), schema_by_example(messages), "event")
     return null_counts(events.select("event.*"))
 
 

@@ -53,10 +53,10 @@ def copies_by_place(messages: DataFrame) -> DataFrame:
 def load_new_files(lake: Lake, folder: str) -> DataFrame:
     """Append the Parquet files under `folder` that no earlier run has loaded, stamped with this run's number."""
     name = "loaded_messages"
-    table = lake.versioned(name).create_if_absent(f"{MESSAGE_COLUMNS}, load_run int")
+    lake.declare(name, f"{MESSAGE_COLUMNS}, load_run int")
     run = lake.journal(name).add({"folder": folder}) + 1
-    drain(copy_new_files(table, folder, lake.progress(name), stamps={"load_run": F.lit(run)}))
-    return table.read()
+    drain(copy_new_files(lake, folder, name, stamps={"load_run": F.lit(run)}))
+    return lake.table(name)
 
 
 def land_topic(lake: Lake, messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnhouse.functions.columns import row_count
 from tarnhouse.operators.quality import expect_count
 from tarnhouse.plans.weather.layers import WEATHER_BRONZE
-from tarnhouse.sources.datasets import FILES_PER_BATCH, BatchLimit, stream_dataset
+from tarnhouse.sources.datasets import BYTES_PER_BATCH, BatchLimit, stream_dataset
 from tarnhouse.streaming.runs import drain
 from tarnhouse.streaming.sinks import drain_to_table, keep_aggregate, stream_to_table
 from tarnhouse.tables import Lake
@@ -17,12 +17,12 @@ COPY_TABLE = "weather_copy"
 COUNTS_TABLE = "weather_airport_counts"
 
 
-def start_weather_copy(lake: Lake, interval: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> StreamingQuery:
+def start_weather_copy(lake: Lake, interval: str, batch_limit: BatchLimit = BYTES_PER_BATCH) -> StreamingQuery:
     """Copy what is appended to the bronze table on a timer, until the returned stream is stopped."""
     return stream_to_table(lake.stream(WEATHER_BRONZE, batch_limit), lake, COPY_TABLE, interval)
 
 
-def update_weather_copy(lake: Lake, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
+def update_weather_copy(lake: Lake, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
     """Copy the bronze rows that no earlier run or timer has copied, check the row counts, and return the copy."""
     copy = drain_to_table(lake.stream(WEATHER_BRONZE, batch_limit), lake, COPY_TABLE)
     expect_count(copy, lake.table(WEATHER_BRONZE).count(), COPY_TABLE)

@@ -39,6 +39,7 @@ _LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {_QUICK_PROCESS_START}",
     # A local file is quick to open, and needs no checksum file beside it.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -9,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tarnhouse.functions.columns import column
 from tarnhouse.operators.schemas import Schema, as_schema, convert_to
 from tarnhouse.session import small_table
+from tarnhouse.sources.datasets import file_name, reader_path
 
 # Double quotes enclose a field and are doubled inside it.
 DIALECT = {"header": "true", "quote": '"', "escape": '"'}
@@ -32,12 +35,25 @@ _SURELY_FITS = {_NO_VALUE: "", _INT: "-?[0-9]{1,9}", _BIGINT: "-?[0-9]{1,18}", _
 _FIRST_ROWS = 100
 
 
-def read_text_columns(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_text_columns(spark: SparkSession, path: str | list[str], multiline: bool = False) -> DataFrame:
     """Read every field as text, with the columns named by the header. An empty field is null."""
     return spark.read.options(**DIALECT, multiLine=multiline).csv(path)
 
 
-def read_declared(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_by_header(spark: SparkSession, paths: list[str], multiline: bool = False) -> DataFrame:
+    """Read files whose headers may differ as text, matching their columns by name. Adds the `source_file`."""
+    lines = spark.read.text(paths).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    parts = [
+        read_text_columns(spark, list(map(reader_path, urls)), multiline).withColumn("source_file", file_name())
+        for _, urls in sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+    ]
+    nothing = small_table(spark, [], "source_file string")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, nothing)
+
+
+def read_declared(spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:
     """Read fields by position under `schema`, keeping every line.
 
     Surplus fields are dropped, missing ones are null, and so is a number field that is not a plain number of its type.

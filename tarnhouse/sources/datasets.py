@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -11,7 +14,7 @@ from tarnhouse.sources.locations import Location
 
 # What a stream takes in one batch: a number of files, a size such as "12m", or None for all that is there.
 BatchLimit = int | str | None
-FILES_PER_BATCH = 1000
+BYTES_PER_BATCH = "32g"
 
 _BYTES_IN = {"b": 1, "k": 1024, "m": 1024**2, "g": 1024**3}
 
@@ -24,17 +27,35 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
-def file_stream(spark: SparkSession, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataStreamReader:
+def file_stream(spark: SparkSession, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataStreamReader:
     """A reader for arriving files. A file is never divided between batches."""
     # Without a long memory the file source skips files that look a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    # Without a cache of waiting files, the end of that cache cuts no batch short.
+    reader = spark.readStream.options(maxFileAge="36500d", maxCachedFiles=0)
     if isinstance(batch_limit, str):
         return reader.option("maxBytesPerTrigger", int(batch_limit[:-1]) * _BYTES_IN[batch_limit[-1]])
     return reader if batch_limit is None else reader.option("maxFilesPerTrigger", batch_limit)
 
 
+def stream_files(spark: SparkSession, folder: str, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
+    """The `path`, `source_file` and `file_bytes` of the files arriving under `folder`, for batches that read them."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = file_stream(spark, batch_limit).load(folder, "binaryFile", columns, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path").alias("path")
+    return files.select(path, file_name().alias("source_file"), F.col("length").alias("file_bytes"))
+
+
+def paths_of(files: DataFrame) -> list[str]:
+    """The files of one batch of `stream_files`, in the form that Spark's readers take."""
+    return [reader_path(url) for (url,) in files.select("path").collect()]
+
+
+def reader_path(url: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url))
+
+
 def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, batch_limit: BatchLimit = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, batch_limit: BatchLimit = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read a dataset as a stream: the files that are there, then those that are added to its folder."""
     path = dataset_path(data_dir, name)

@@ -2,24 +2,24 @@
 
 Spark's JSON reader gives a whole array to one task. Here a file is read as text that is cut wherever an object closes
 before a comma. If every piece is a well-formed object, the pieces are the elements of the array. Otherwise a cut fell
-inside a string or a nested value, or the file is broken, and that file alone is read again in one piece.
+inside a string or a nested value, and running counts of the quotes and brackets tell which pieces belong together.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
 
 from tarnhouse.functions.columns import holds, row_count
+from tarnhouse.functions.json_values import elements, entries
 from tarnhouse.intermediates import persisted, staged
+from tarnhouse.operators.joins import lookup_join
+from tarnhouse.operators.ranking import total_before
 from tarnhouse.sources.datasets import BatchLimit, file_name, file_stream
-from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly
+from tarnhouse.sources.json_text import parse_object, parse_value
 
 _CUT = "},"
 _OPENING = r"\A[ \t\r\n]*\["
@@ -41,15 +41,17 @@ def stream_pieces(spark: SparkSession, folder: str, batch_limit: BatchLimit) ->
 
 @contextmanager
 def array_records(pieces: DataFrame) -> Iterator[DataFrame]:
-    """For the length of a block, the `source_file`, `record_no` and `ANY_OBJECT` `_record` of each element.
+    """For the length of a block, the `source_file`, `record_no` and `record` of each element.
 
-    `_record` is null for an element that is no object. A file that is no array gives one such row, without a number.
+    `record` is a map of variants, or null if it is no object. A file that is no array gives one such row, unnumbered.
     """
     with persisted(_parse_pieces(pieces)) as parsed, staged(_describe_splits(parsed)) as splits:
         numbered = parsed.join(splits.where("is_cut_cleanly"), _SPLIT)
-        records = numbered.select("source_file", (F.col("place") + F.col("shift")).alias("record_no"), "_record")
-        paths = [row.path for row in splits.where("is_first AND NOT is_cut_cleanly").select("path").collect()]
-        yield records.unionByName(_read_whole(pieces.sparkSession, paths)) if paths else records
+        records = numbered.select("source_file", (F.col("place") + F.col("shift")).alias("record_no"), "record")
+        if not splits.where("NOT is_cut_cleanly").isEmpty():
+            miscut = parsed.join(splits.where("NOT is_cut_cleanly"), _SPLIT)
+            records = records.unionByName(_rejoined(miscut.withColumn("place", F.col("place") + F.col("shift"))))
+        yield records
 
 
 def _parse_pieces(pieces: DataFrame) -> DataFrame:
@@ -59,14 +61,14 @@ def _parse_pieces(pieces: DataFrame) -> DataFrame:
         {"place": F.monotonically_increasing_id(), "opens": text.rlike(_OPENING), "closes": text.rlike(_CLOSING)}
     )
     inner = F.when(F.col("opens") | F.col("closes"), F.regexp_replace(text, f"{_OPENING}|{_CLOSING}", ""))
-    return parse_strictly(marked, F.concat(inner.otherwise(text), F.lit("}")), ANY_OBJECT, "_record").drop("value")
+    return parse_object(marked, F.concat(inner.otherwise(text), F.lit("}")), "record")
 
 
 def _describe_splits(parsed: DataFrame) -> DataFrame:
     """One row for each input split: the `shift` from its places to record numbers, and the verdict on its file."""
     splits = parsed.groupBy(_SPLIT).agg(
         row_count("pieces"),
-        F.count("_record").alias("objects"),
+        F.count("record").alias("objects"),
         F.min("place").alias("first"),
         F.max(F.when(F.col("opens"), F.col("place"))).alias("last_opening"),
         F.min(F.when(F.col("closes"), F.col("place"))).alias("first_closing"),
@@ -79,18 +81,29 @@ def _describe_splits(parsed: DataFrame) -> DataFrame:
         & (F.max(F.col("last_opening") + shift).over(file) == 1)
         & (F.min(F.col("first_closing") + shift).over(file) == pieces)
     )
-    return splits.select(
-        *_SPLIT, shift.alias("shift"), (F.col("before") == 0).alias("is_first"), is_cut_cleanly.alias("is_cut_cleanly")
-    )
-
-
-def _read_whole(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
-    patterns = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url)) for url in urls]
-    files = spark.read.text(patterns, wholetext=True).select(file_name().alias("source_file"), "value")
-    arrays = parse_strictly(files, F.col("value"), ArrayType(VariantType()), "elements")
-    elements = arrays.where(~holds("array_size(elements) = 0")).select("source_file", F.posexplode_outer("elements"))
-    return elements.select(
-        "source_file",
-        (F.col("pos") + 1).cast("bigint").alias("record_no"),
-        F.try_variant_get("col", "$", ANY_OBJECT.simpleString()).alias("_record"),
-    )
+    return splits.select(*_SPLIT, shift.alias("shift"), pieces.alias("last"), is_cut_cleanly.alias("is_cut_cleanly"))
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """The records of pieces numbered from 1 to `last`. Only a cut outside strings and at depth 1 parts two elements."""
+    order, bare = [F.col("place")], F.concat(F.regexp_replace("value", r"\\.", ""), F.lit("}"))
+    pieces = pieces.select("path", "source_file", "place", "last", "value")
+    pieces = total_before(pieces, "path", order, F.regexp_count(bare, F.lit('"')), "quotes")
+    syntax = F.regexp_replace(F.concat(F.when(F.col("quotes") % 2 == 1, '"').otherwise(""), bare), '"[^"]*"?', "")
+    descent = F.regexp_count(syntax, F.lit(r"[{\[]")) - F.regexp_count(syntax, F.lit(r"[}\]]"))
+    pieces = total_before(pieces, "path", order, descent, "depth")
+    begins_run = ((F.col("quotes") % 2 == 0) & (F.col("depth") == 1)).cast("int")
+    pieces = total_before(pieces, "path", order, begins_run, "run").withColumn("run", F.col("run") + begins_run)
+
+    # Each run of pieces, closed as an array of its own, holds one element or a few.
+    opening = F.when(F.min("place") > 1, "[").otherwise("")
+    closing = F.when(F.max("place") < F.max("last"), "}]").otherwise("")
+    text = F.concat(opening, F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], _CUT), closing)
+    runs = parse_value(pieces.groupBy("path", "source_file", "run").agg(text.alias("text")), F.col("text"), "array")
+    runs = runs.select("path", "source_file", "run", F.expr(elements("array")).alias("elements"))
+    runs = total_before(runs, "path", [F.col("run")], F.array_size("elements"), "before")
+
+    broken = runs.where("elements IS NULL OR run > 0 AND array_size(elements) = 0").select("path", "source_file").distinct()
+    found = lookup_join(runs, broken, ["path"], "left_anti").select("source_file", "before", F.posexplode("elements"))
+    records = found.selectExpr("source_file", "before + pos + 1 AS record_no", f"{entries('col')} AS record")
+    return records.unionByName(broken.drop("path"), allowMissingColumns=True)

@@ -1,7 +1,9 @@
 """Strict JSON parsing of text columns, with Spark's built-in parser.
 
 `from_json` alone is too forgiving for raw feeds: it ignores whatever follows the first value and reports a field of
-the wrong type in the same way as a cut-off message. The readers here tell these cases apart in a single parse.
+the wrong type in the same way as a cut-off message. The readers here tell these cases apart.
+
+If an object repeats a key, at any depth, the last value counts. Spark's parser takes 1,000 levels of nesting at most.
 """
 
 from __future__ import annotations
@@ -13,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
-from tarnhouse.functions.columns import column
-from tarnhouse.functions.json_values import leftovers, typed_value
-
-# An object with any keys, each value keeping its JSON type.
-ANY_OBJECT = MapType(StringType(), VariantType())
+from tarnhouse.functions.columns import column, literal
+from tarnhouse.functions.json_values import as_declared, entries, leftovers, typed_value
+from tarnhouse.session import setting
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
 
@@ -28,42 +28,56 @@ _MARKER = f"m{secrets.token_hex(6)}"
 def parse_strictly(rows: DataFrame, text: Column, schema: StructType | MapType | ArrayType, into: str) -> DataFrame:
     """Add the column `into`: the one well-formed JSON object or array in `text`, or null if it is anything else.
 
-    Keys match in exact case. Missing fields and non-numbers in numeric fields are null.
+    Keys match in exact case. A missing field is null, and so is a field or array element of the wrong type.
     """
     # The text goes into a frame, where the marker is the second key only after one complete value and nothing more.
     framed = F.concat(F.lit(f'{{"{_MARKER}":{{"value":'), text, F.lit(f',"{_MARKER}":null}}}}'))
     frame_schema = StructType().add(_MARKER, MapType(StringType(), schema)).add("suspect", StringType())
-    entries, suspect = F.col("_frame")[_MARKER], F.col("_frame.suspect")
-    is_complete = F.get(F.map_keys(entries), 1) == _MARKER
-    # The rare text that the parser complains about is read again without types, which only broken syntax can fail.
-    is_sound = is_complete & (suspect.isNull() | F.from_json(suspect, "suspect string", _STRICT)["suspect"].isNull())
-    parsed = _computed_once(rows, "_frame", F.from_json(framed, frame_schema, _STRICT))
-    return _computed_once(parsed, into, F.when(is_sound, F.map_values(entries)[0])).drop("_frame")
+    parsed = _computed_once(rows.withColumn("_text", text), "_frame", F.from_json(framed, frame_schema, _STRICT))
+    contents = F.col("_frame")[_MARKER]
+    # The rare text that the parser complains about is read again without types, and fitted to them part by part.
+    parsed = parse_value(parsed, F.when(F.isnotnull("_frame.suspect"), F.col("_text")), "_untyped")
+    value = F.when(F.isnotnull("_frame.suspect"), F.expr(as_declared("_untyped", schema)))
+    value = value.when(F.get(F.map_keys(contents), 1) == _MARKER, F.map_values(contents)[0])
+    return _computed_once(parsed, into, value).drop("_text", "_frame", "_untyped")
+
+
+def parse_value(rows: DataFrame, text: Column, into: str) -> DataFrame:
+    """Add the variant column `into`: the one well-formed JSON value in `text`, or null if it is anything else."""
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+    parsed = _computed_once(rows, into, framed)
+    is_complete = F.try_variant_get(into, "$[1]", "string") == _MARKER
+    return parsed.withColumn(into, F.when(is_complete, F.try_variant_get(into, "$[0]", "variant")))
+
+
+def parse_object(rows: DataFrame, text: Column, into: str) -> DataFrame:
+    """Add `into`: the one well-formed JSON object in `text` as a map of variants, or null if it is anything else."""
+    return _computed_once(parse_value(rows, text, "_value"), into, F.expr(entries("_value"))).drop("_value")
 
 
 def extract_strings(rows: DataFrame, text: Column, paths: Mapping[str, str]) -> DataFrame:
     """Add a column for each name in `paths`, holding the JSON string at its dotted path, or else null."""
     schema = _schema_of_paths([path.split(".") for path in paths.values()])
     parsed = parse_strictly(rows, text, schema, "_object")
-    strings = {name: typed_value(F.col(f"_object.{path}"), "string") for name, path in paths.items()}
+    strings = {name: F.expr(typed_value(f"_object.{path}", "string")) for name, path in paths.items()}
     return parsed.withColumns(strings).drop("_object")
 
 
 def unpack_records(rows: DataFrame, record: str, types: Mapping[str, str], rescued: str) -> DataFrame:
-    """Turn the `ANY_OBJECT` column `record` into one column for each key in `types`, losing nothing.
+    """Turn the column `record` from `parse_object` into one column for each key in `types`, losing nothing.
 
     Unknown keys and values of another type go into the map column `rescued`, which is null or empty if all fit.
     """
-    entries = F.col(record)
-    typed = rows.select("*", *[typed_value(entries[key], type_name).alias(key) for key, type_name in types.items()])
+    typed = rows.withColumns({key: F.expr(typed_value(f"{record}[{literal(key)}]", to)) for key, to in types.items()})
     # Most records fill a column with every entry, and need no closer look.
     filled = F.length(F.concat_ws("", *[F.when(column(key).isNotNull(), "x") for key in types]))
-    return typed.withColumn(rescued, F.when(F.size(entries) > filled, leftovers(entries, types))).drop(record)
+    return typed.withColumn(rescued, F.when(F.size(record) > filled, F.expr(leftovers(record, types)))).drop(record)
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator. A plain projection would be copied into every filter on its result."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    with setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
 def _schema_of_paths(paths: list[list[str]]) -> DataType:

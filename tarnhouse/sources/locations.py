@@ -68,7 +68,7 @@ class Location:
             raise
 
     def publish_as(self, target: Location) -> None:
-        """Give a finished file its final name. An existing file is never replaced."""
+        """Give a finished file or folder its final name. An existing one is never replaced."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(target.path)
 
@@ -114,7 +114,7 @@ class Journal:
 
 
 class OwnFolders:
-    """Hands out new folders under a parent. It can remove what lies in those, and nothing else."""
+    """Hands out new folders under a parent. It can remove those, and nothing else."""
 
     def __init__(self, parent: Location):
         self._parent = parent
@@ -133,10 +133,9 @@ class OwnFolders:
         folder._files.deleteOnExit(folder._path)
         return folder
 
-    def remove(self, relative_path: str) -> bool:
-        """Remove one of these folders, or a file directly in it. Any other path is left alone and gives False."""
-        folder, _, file = relative_path.partition("/")
-        if folder not in self._names or "/" in file or file == "..":
+    def remove(self, name: str) -> bool:
+        """Remove one of these folders. Any other path is left alone and gives False."""
+        if name not in self._names:
             return False
-        target = self._parent / relative_path
+        target = self._parent / name
         return target._files.delete(target._path, True)

@@ -2,66 +2,57 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnhouse.functions.columns import column, is_blank
-from tarnhouse.functions.json_values import ACCEPTED_KINDS, NULL, json_or_null, value_kind
+from tarnhouse.functions.columns import is_blank
 from tarnhouse.functions.times import instant
-from tarnhouse.intermediates import persisted
-from tarnhouse.operators.schemas import schema_text
-from tarnhouse.sources.datasets import FILES_PER_BATCH, BatchLimit, file_name, file_stream
+from tarnhouse.sources.csv_files import read_by_header
+from tarnhouse.sources.datasets import BYTES_PER_BATCH, BatchLimit, file_name, file_stream, paths_of, stream_files
 from tarnhouse.sources.json_arrays import array_records, stream_pieces
-from tarnhouse.sources.json_text import ANY_OBJECT, parse_strictly, unpack_records
+from tarnhouse.sources.json_text import parse_object
 from tarnhouse.streaming.runs import for_each_batch
-from tarnhouse.streaming.sinks import append_batches
-from tarnhouse.tables import Lake, VersionedTable
-from tarnhouse.tables.versioned import Batch
+from tarnhouse.tables import Lake
+from tarnhouse.tables.json_records import JsonTable
+from tarnhouse.tables.lake import Batch
 
-# Keys beyond this many columns stay in `rescued_data`.
-MAX_COLUMNS = 1000
-
-_OWN_COLUMNS = {"source_file": "string", "record_no": "bigint", "ingested_at": "timestamp", "rescued_data": "string"}
-_LEDGER = "source_file string, records bigint, broken_records bigint, ingested_at timestamp"
-_COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_]*\z"
+FORMATS = ("csv", "json", "json_array", "parquet")
 
 
 def copy_new_files(
-    table: VersionedTable,
+    lake: Lake,
     folder: str,
-    progress: str,
+    name: str,
     file_format: str = "parquet",
     stamps: Mapping[str, Column] | None = None,
     options: Mapping[str, str] | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the files under `folder` that were not loaded before to an existing table, under its schema.
+    """Append the files under `folder` that were not loaded before to the declared table `name`, under its schema.
 
-    `stamps` fills columns that the files do not hold. Only files are deduplicated; repeated rows stay.
+    `stamps` computes columns that the files do not hold. Only files are deduplicated; repeated rows stay.
     """
     stamps = dict(stamps or {})
-    schema = table.read().drop(*stamps, *table.version().generated).schema
-    files = file_stream(table.spark).load(folder, file_format, schema, recursiveFileLookup=True, **(options or {}))
-    return append_batches(files.withColumns(stamps), table, progress, interval=interval)
+    schema = lake.table(name).drop(*stamps).schema
+    files = file_stream(lake.spark).load(folder, file_format, schema, recursiveFileLookup=True, **(options or {}))
+
+    def copy(rows: DataFrame, batch: Batch) -> None:
+        lake.append_batch(rows, name, batch)
 
+    return for_each_batch(files.withColumns(stamps), copy, lake.progress(name), interval)
 
-def stream_lines(spark: SparkSession, folder: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
+
+def stream_lines(spark: SparkSession, folder: str, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
     """The non-blank lines (`value`) of the text files arriving under `folder`, with their `source_file`."""
     lines = file_stream(spark, batch_limit).text(folder, lineSep="\n", recursiveFileLookup=True)
     return lines.select(file_name().alias("source_file"), "value").where(~is_blank(F.col("value")))
 
 
-def ledger_of(lake: Lake, name: str) -> VersionedTable:
-    """The record of an ingest: for each file taken, its good and broken records and the time."""
-    return lake.versioned(f"{name}_ledger").create_if_absent(_LEDGER)
-
-
 def ingest_files(
     lake: Lake,
     folder: str,
@@ -69,78 +60,52 @@ def ingest_files(
     name: str,
     progress: str | None = None,
     type_hints: Mapping[str, str] | None = None,
-    batch_limit: BatchLimit = FILES_PER_BATCH,
+    batch_limit: BatchLimit = BYTES_PER_BATCH,
     interval: str | None = None,
+    multiline: bool = False,
 ) -> StreamingQuery:
-    """Ingest arriving JSON files into the versioned table `name`, whose columns grow with the keys that turn up.
+    """Ingest arriving files into the registered table `name`, which gains the columns that later files bring.
 
-    `file_format` is `json` for one object on each line, or `json_array` for one array of objects in each file. A key
-    becomes a column in the first batch that gives it a value. Its type is the one in `type_hints`, or else the one
-    that most of these values have. A value that fits no column is kept in `rescued_data`. Each row also gets its
-    `source_file`, the time `ingested_at` and, in an array, its `record_no`.
+    Each row also gets its `source_file` and the time `ingested_at`. How the files fall into batches and runs does not
+    change the rows or their types. The `file_format` is one of these:
 
-    The stream reads plain text and parses it batch by batch, so a new key needs no restart. The schema is stored with
-    the table, in the same commit as the rows that widened it.
+    - `parquet`: columns match by name and keep their types.
+    - `csv`: columns match by the header of each file, and are text. Set `multiline` if fields may hold line breaks.
+    - `json`, one object on each line, or `json_array`, one array of objects in each file: types are learned from all
+      records unless `type_hints` names them; see `JsonTable`.
     """
-    if file_format not in _FORMATS:
-        raise ValueError(f"the format must be one of {sorted(_FORMATS)}, not {file_format!r}")
-    stream_text, records_of = _FORMATS[file_format]
-    table = lake.versioned(name).create_if_absent(schema_text(_OWN_COLUMNS))
-    ledger = ledger_of(lake, name)
+    if file_format not in FORMATS:
+        raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
+    spark, progress = lake.spark, progress or lake.progress(name)
+
+    if file_format in ("csv", "parquet"):
 
-    def ingest(text: DataFrame, batch: Batch) -> None:
+        def append_files(files: DataFrame, batch: Batch) -> None:
+            if paths := paths_of(files):
+                rows = read_by_header(spark, paths, multiline) if file_format == "csv" else _read_parquet(spark, paths)
+                lake.append_batch(_stamped(rows), name, batch)
+
+        lake.declare(name, "source_file string, ingested_at timestamp")
+        return for_each_batch(stream_files(spark, folder, batch_limit), append_files, progress, interval)
+
+    stream_text, records_of = (stream_lines, _line_records) if file_format == "json" else (stream_pieces, array_records)
+    table = JsonTable(lake, name, type_hints or {}).create_if_absent()
+
+    def append_records(text: DataFrame, batch: Batch) -> None:
         with records_of(text) as records:
-            stored = table.version().schema
-            types = {field.name: field.dataType.simpleString() for field in stored if field.name not in _OWN_COLUMNS}
-            types |= _new_columns(records, list(types), type_hints or {})
-            stamped = records.withColumn("ingested_at", instant(datetime.now(UTC)))
-            table.append(_table_rows(stamped, types), merge_schema=True, batch=batch)
-            ledger.append(_ledger_rows(stamped), batch=batch)
+            table.append(_stamped(records), batch)
+
+    return for_each_batch(stream_text(spark, folder, batch_limit), append_records, progress, interval)
 
-    arriving = stream_text(lake.spark, folder, batch_limit)
-    return for_each_batch(arriving, ingest, progress or lake.progress(name), interval)
+
+def _read_parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.parquet(*paths, mergeSchema=True).withColumn("source_file", file_name())
 
 
 def _line_records(lines: DataFrame) -> AbstractContextManager[DataFrame]:
     """For lines, what `array_records` gives for array files. Lines are not numbered."""
-    parsed = parse_strictly(lines, F.col("value"), ANY_OBJECT, "_record")
-    return persisted(parsed.select("source_file", F.lit(None).cast("bigint").alias("record_no"), "_record"))
-
-
-_FORMATS = {"json": (stream_lines, _line_records), "json_array": (stream_pieces, array_records)}
-
-
-def _new_columns(records: DataFrame, known: list[str], hints: Mapping[str, str]) -> dict[str, str]:
-    """Names and types for the keys that have no column yet: those with a hint first, then the most frequent."""
-    key = F.col("key")
-    entries = records.select(F.explode("_record")).where(~key.isin([*known, *_OWN_COLUMNS]))
-    counts = entries.groupBy(key, value_kind(F.col("value")).alias("kind")).count()
-    usable = counts.where(key.rlike(_COLUMN_NAME) & (F.col("kind") != NULL))
-    ranked = usable.orderBy(key.isin(list(hints)).desc(), F.desc("count"), key)
-    kinds_of: dict[str, Counter] = defaultdict(Counter)
-    for name, kind, count in ranked.take(MAX_COLUMNS * len(ACCEPTED_KINDS)):
-        kinds_of[name][kind] = count
-
-    # Column names ignore case, so of two spellings only one can have a column.
-    spelling = {name.lower(): name for name in (*hints, *known, *_OWN_COLUMNS)}
-    columns = {}
-    for name, kinds in kinds_of.items():
-        has_room = name in hints or len(known) + len(columns) < MAX_COLUMNS
-        if spelling.setdefault(name.lower(), name) == name and has_room:
-            best = max(ACCEPTED_KINDS, key=lambda candidate: sum(kinds[kind] for kind in ACCEPTED_KINDS[candidate]))
-            columns[name] = hints.get(name, best)
-    return columns
-
-
-def _table_rows(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    rows = unpack_records(records.where(F.isnotnull("_record")), "_record", types, "rescued_data")
-    rows = rows.withColumn("rescued_data", json_or_null(F.col("rescued_data")))
-    return rows.select(*_OWN_COLUMNS, *map(column, types))
-
-
-def _ledger_rows(records: DataFrame) -> DataFrame:
-    return records.groupBy("source_file").agg(
-        F.count("_record").alias("records"),
-        F.count_if(F.isnull("_record")).alias("broken_records"),
-        F.min("ingested_at").alias("ingested_at"),
-    )
+    return nullcontext(parse_object(lines, F.col("value"), "record").drop("value"))
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ingested_at", instant(datetime.now(UTC)))

@@ -9,14 +9,11 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarnhouse.sources.datasets import file_stream
 from tarnhouse.sources.locations import Location
-from tarnhouse.tables.versioned import Batch, VersionedTable
+from tarnhouse.tables.lake import Batch
 
-Source = DataFrame | VersionedTable
 BatchHandler = Callable[[DataFrame, Batch], object]
 
 
@@ -37,40 +34,13 @@ def drain(*queries: StreamingQuery) -> None:
 
 
 def for_each_batch(
-    source: Source, handle: BatchHandler, progress: str, interval: str | None = None, output_mode: str = "append"
+    stream: DataFrame, handle: BatchHandler, progress: str, interval: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call `handle` with each batch of a streaming DataFrame, or with the new rows of a versioned table.
-
-    After a stop the last batch may come again, under the same `Batch`; versioned tables recognise and skip it.
-    """
-    if isinstance(source, VersionedTable):
-        return _follow(source, handle, progress, interval)
-
+    """Call `handle` with each batch of a stream. After a stop the last batch may come again, under the same `Batch`."""
     # Spark gives each progress folder an id of its own, so a stream that starts afresh is not taken for a replay.
-    identity = Location(source.sparkSession, progress) / "metadata"
+    identity = Location(stream.sparkSession, progress) / "metadata"
 
     def run(rows: DataFrame, number: int) -> None:
         handle(rows, Batch(json.loads(identity.read_text())["id"], number))
 
-    return configured(source.writeStream.outputMode(output_mode).foreachBatch(run), progress, interval).start()
-
-
-def _follow(table: VersionedTable, handle: BatchHandler, progress: str, interval: str | None) -> StreamingQuery:
-    """Stream the table as it stands, then what each later version brings.
-
-    Rows that are appended, updated or merged in come exactly once. A restore sends the files that it brings back, so
-    rows in these may come again. Deletes, compaction and clustering send nothing.
-    """
-
-    def deliver(notes: DataFrame, batch: Batch) -> None:
-        first, last = notes.select(F.min("version"), F.max("version")).first()
-        newest = table.version(last)
-        if batch.number == 0:
-            paths = set(newest.paths)
-        else:
-            paths = {path for number in range(first, last + 1) for path in table.version(number).fresh_paths}
-        if paths:
-            handle(table.scan(paths, newest.schema), batch)
-
-    notes = file_stream(table.spark, batch_limit=None).schema("version int").json(table.notes.folder.path)
-    return for_each_batch(notes, deliver, progress, interval)
+    return configured(stream.writeStream.outputMode(output_mode).foreachBatch(run), progress, interval).start()

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.operators.change_capture import ChangeFeed
+from tarnhouse.operators.joins import matched_rows
 from tarnhouse.operators.quality import Rule, passes, rule_metrics, without_refused
-from tarnhouse.streaming.runs import Source, configured, drain, for_each_batch
-from tarnhouse.tables import Lake, VersionedTable
-from tarnhouse.tables.changes import merge
-from tarnhouse.tables.versioned import Batch
-
-Step = Callable[[DataFrame], DataFrame]
-
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+from tarnhouse.streaming.runs import configured, drain, for_each_batch
+from tarnhouse.tables import KeyedTable, Lake, VersionedTable
+from tarnhouse.tables.lake import Batch
 
 
 def stream_to_table(stream: DataFrame, lake: Lake, name: str, interval: str | None = None) -> StreamingQuery:
@@ -34,14 +28,6 @@ def drain_to_table(stream: DataFrame, lake: Lake, name: str) -> DataFrame:
     return lake.table(name)
 
 
-def append_batches(
-    source: Source, table: VersionedTable, progress: str, step: Step = _unchanged, interval: str | None = None
-) -> StreamingQuery:
-    """Append each batch, after `step`, to a versioned table, exactly once."""
-    table.create_if_absent(step(_rows_of(source)).schema)
-    return for_each_batch(source, lambda rows, batch: table.append(step(rows), batch=batch), progress, interval)
-
-
 def keep_aggregate(
     aggregate: DataFrame, table: VersionedTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -50,59 +36,56 @@ def keep_aggregate(
     return for_each_batch(aggregate, lambda rows, _: table.overwrite(rows), progress, interval, "complete")
 
 
-def validate_batches(
-    source: Source,
-    rules: Sequence[Rule],
-    table: VersionedTable,
-    metrics_table: VersionedTable,
-    progress: str,
-    prepare: Step = _unchanged,
-    finish: Step = _unchanged,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Append the rows that pass `rules` to one table, and the counts for each file and rule to another.
+def validated(stream: DataFrame, rules: Sequence[Rule], lake: Lake, metrics_table: str) -> DataFrame:
+    """Count the outcomes of `rules` for each `source_file` into a table, and return the stream of the rows that pass.
 
-    Each `source_file` is one update: if it breaks a fail rule none of it is published, while other files go on. A
-    file must therefore come within one batch, which holds for any source that is not rate limited. `prepare` runs
-    before the rules and `finish` after them.
+    A file that breaks a fail rule is left out whole, while other files go on. All waiting rows are counted before any
+    is let through, so it does not matter how batches cut through a file. Nothing may be added to the source between
+    this call and the draining of its result, which holds for a bronze table that the same job writes.
     """
 
-    def validate(rows: DataFrame, batch: Batch) -> None:
-        rows = prepare(rows)
-        metrics = metrics_table.append(rule_metrics(rows, rules, ["source_file"]), batch=batch).rows_from(batch)
-        kept = rows.where(passes(rules, "drop"))
-        if any(rule.action == "fail" for rule in rules):
-            kept = without_refused(kept, metrics, "source_file")
-        table.append(finish(kept), batch=batch)
+    def count(rows: DataFrame, batch: Batch) -> None:
+        lake.append_batch(rule_metrics(rows, rules, ["source_file"]), metrics_table, batch)
+
+    lake.declare(metrics_table, rule_metrics(stream, rules, ["source_file"]).schema)
+    drain(for_each_batch(stream, count, lake.progress(metrics_table)))
+    kept = stream.where(passes(rules, "drop"))
+    if all(rule.action != "fail" for rule in rules):
+        return kept
+    return without_refused(kept, lake.table(metrics_table), "source_file")
+
 
-    template = prepare(_rows_of(source))
-    table.create_if_absent(finish(template).schema)
-    metrics_table.create_if_absent(rule_metrics(template, rules, ["source_file"]).schema)
-    return for_each_batch(source, validate, progress, interval)
+def current_table(feed: ChangeFeed, lake: Lake, name: str) -> KeyedTable:
+    """The table that `apply_changes` keeps."""
+    return KeyedTable(lake, name, feed.keys, feed.sequence, hidden=feed.sequence[1:])
 
 
 def apply_changes(
-    source: Source, feed: ChangeFeed, states: VersionedTable, progress: str, interval: str | None = None
+    changes: DataFrame, feed: ChangeFeed, lake: Lake, name: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the newest change of each key in `states`; `feed.present` reads the live rows from it.
+    """Keep the current values of each key in the table `name`. A batch writes only its own newest changes.
 
-    Deleted keys stay as markers, so a late older change can neither overwrite a newer one nor revive them. Each batch
-    rewrites only the files that hold a key it really changes.
+    Deleted keys stay as markers, so a late older change can neither overwrite a newer one nor revive them, and a batch
+    that comes again changes nothing.
     """
+    table = current_table(feed, lake, name).create_if_absent(feed.marked(changes))
+    return for_each_batch(feed.marked(changes), lambda rows, _: table.add(rows), lake.progress(name), interval)
 
-    def newest(changes: DataFrame) -> DataFrame:
-        return feed.states(changes).drop("changes")
 
-    def apply(changes: DataFrame, batch: Batch) -> None:
-        if states.version().table_rows == 0:
-            states.append(newest(changes), batch=batch)
-        else:
-            is_newer = feed.order("source") > feed.order("target")
-            merge(states, newest(changes), feed.keys, update_when=is_newer, batch=batch)
+def keep_history(
+    changes: DataFrame, feed: ChangeFeed, lake: Lake, name: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep every version of each key in the table `name`, valid from `valid_from` until just before `valid_to`.
 
-    states.create_if_absent(newest(_rows_of(source)).schema)
-    return for_each_batch(source, apply, progress, interval)
+    A batch writes its own periods and those that it shortens. A period's end only ever moves back in time, so the
+    earliest one stored is right, in whatever order and however often the changes arrive.
+    """
+    periods, ties = feed.open_periods(changes), feed.sequence[1:]
+    table = KeyedTable(lake, name, (*feed.keys, "valid_from"), ties, hidden=ties, smallest=["valid_to"])
 
+    def apply(new: DataFrame, _: Batch) -> None:
+        known = table.states(matched_rows(table.changes.read(), new, feed.keys))
+        table.add(feed.closed_periods(new, known))
 
-def _rows_of(source: Source) -> DataFrame:
-    return source.read() if isinstance(source, VersionedTable) else source
+    table.create_if_absent(periods)
+    return for_each_batch(periods, apply, lake.progress(name), interval)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.columns import column
-from tarnhouse.sources.datasets import FILES_PER_BATCH, BatchLimit, file_stream
+from tarnhouse.sources.datasets import BYTES_PER_BATCH, BatchLimit, file_stream
 from tarnhouse.streaming.runs import configured
 
 MESSAGE_SCHEMA = "body string, topic_partition int"
@@ -34,7 +34,7 @@ def publish(messages: DataFrame, topic: str, progress: str, interval: str | None
     return configured(writer, progress, interval).start(topic)
 
 
-def subscribe(spark: SparkSession, topic: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
+def subscribe(spark: SparkSession, topic: str, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
     """Read a topic as a stream from its start."""
     return file_stream(spark, batch_limit).schema(MESSAGE_SCHEMA).parquet(topic)
 

@@ -1,6 +1,7 @@
 """Where results go: Parquet and CSV tables in the catalog, and tables that keep their past versions."""
 
+from tarnhouse.tables.keyed import KeyedTable
 from tarnhouse.tables.lake import Lake
 from tarnhouse.tables.versioned import VersionedTable
 
-__all__ = ["Lake", "VersionedTable"]
+__all__ = ["KeyedTable", "Lake", "VersionedTable"]

@@ -1,128 +1,97 @@
 """Update, delete and merge on a versioned table.
 
-Each job first finds the files that hold an affected row, reading only the columns of its condition, and then rewrites
-these files alone. Changed rows are written apart from those that are merely carried over, so a stream that follows the
-table receives only the former.
+Each job finds the folders that hold an affected row, reading only the columns of its condition, and rewrites these in
+one pass. For frequent small changes by key, a `KeyedTable` is cheaper: it rewrites nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tarnhouse.functions.columns import holds, quoted, row_count
+from tarnhouse.functions.columns import column, holds, quoted, row_count
 from tarnhouse.intermediates import staged
 from tarnhouse.operators.joins import matched_rows, unmatched_rows
-from tarnhouse.tables.versioned import Batch, Version, VersionedTable, stored_file
+from tarnhouse.tables.versioned import DELETED, EFFECT, INSERTED, KEPT, UPDATED, Version, VersionedTable, stored_folder
 
 
 class AmbiguousMerge(ValueError):
     """Several source rows match one target row, so the outcome would depend on their order."""
 
 
+@dataclass(frozen=True)
+class MergeClauses:
+    """What a merge does. Conditions and values name their columns as `source.x` and `target.x`.
+
+    A target row that matches a source row is deleted if `delete_when` holds, else updated if `update_when` holds. A
+    source row without a match is inserted if `insert_when` holds. Columns that are given no value take that of the
+    source column of the same name.
+    """
+
+    delete_when: Column | bool = False
+    update_when: Column | bool = True
+    insert_when: Column | bool = True
+    update_values: Mapping[str, Column] = field(default_factory=dict)
+    insert_values: Mapping[str, Column] = field(default_factory=dict)
+
+    def affects(self, keys: Sequence[str]) -> list[Column]:
+        """The join condition under which a source row changes a target row."""
+        same_key = [_of("target", key) == _of("source", key) for key in keys]
+        return [*same_key, F.lit(self.delete_when) | F.lit(self.update_when)]
+
+    def apply(self, target: DataFrame, source: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
+        """The columns in `schema` of all target rows and of the inserted rows, each with its `EFFECT`."""
+        _refuse_ambiguity(source, target, keys)
+        pairs = target.alias("target").join(source.alias("source"), self.affects(keys), "left")
+        effect = F.when(_of("source", keys[0]).isNull(), KEPT).when(F.lit(self.delete_when), DELETED).otherwise(UPDATED)
+        row = F.when(effect == UPDATED, _row("source", self.update_values, schema)).otherwise(_row("target", {}, schema))
+        new = unmatched_rows(source, target, keys).alias("source").where(F.lit(self.insert_when))
+        inserted = new.select(_row("source", self.insert_values, schema), F.lit(INSERTED))
+        return pairs.select(row.alias("row"), effect.alias(EFFECT)).union(inserted).select("row.*", EFFECT)
+
+
 def update(table: VersionedTable, where: Column, values: Mapping[str, Column]) -> Version:
     """Set `values` in the rows where the condition is true. Generated columns are computed again."""
-    base = table.version()
-    hits = _rows_per_file(table.scan(base.paths, base.schema).where(where))
-    if not hits:
-        return table.commit(base, "update")
-    touched = table.scan(hits, base.schema)
-    changed = touched.where(where).withColumns(_as_stored(base, values))
-    fresh, count = table.write(base, changed.drop(*(base.generated.keys() - values.keys())))
-    kept = _carry_over(table, base, hits, touched.where(~holds(where)))
-    return table.commit(base, "update", paths=kept + fresh, fresh_paths=fresh, rows_updated=count)
+    base, folders = table.version(), _folders_of(table.read().where(where))
+    schema = base.schema
+    changed = {name: F.when(where, new.cast(schema[name].dataType)).otherwise(column(name)) for name, new in values.items()}
+    rows = table.scan(folders, schema).withColumns({**changed, EFFECT: F.when(where, UPDATED).otherwise(KEPT)})
+    return table.rewrite(base, "update", folders, rows.drop(*(base.generated.keys() - values.keys())))
 
 
 def delete(table: VersionedTable, where: Column) -> Version:
     """Remove the rows where the condition is true; rows where it is unknown stay."""
-    base = table.version()
-    hits = _rows_per_file(table.scan(base.paths, base.schema).where(where))
-    if not hits:
-        return table.commit(base, "delete")
-    kept = _carry_over(table, base, hits, table.scan(hits, base.schema).where(~holds(where)))
-    return table.commit(base, "delete", paths=kept, rows_deleted=sum(hits.values()))
+    base, folders = table.version(), _folders_of(table.read().where(where))
+    rows = table.scan(folders, base.schema).withColumn(EFFECT, F.when(holds(where), DELETED).otherwise(KEPT))
+    return table.rewrite(base, "delete", folders, rows)
 
 
 def insert_new(table: VersionedTable, source: DataFrame, keys: Sequence[str], merge_schema: bool = False) -> Version:
     """Insert the source rows whose key the table does not hold. A null key never matches; nothing is rewritten."""
-    new = unmatched_rows(source, table.read(), keys) if table.version().table_rows else source
-    return table.append(new, merge_schema).version()
+    return table.append(unmatched_rows(source, table.read(), keys), merge_schema).version()
 
 
 def merge(
-    table: VersionedTable,
-    source: DataFrame,
-    keys: Sequence[str],
-    *,
-    delete_when: Column | bool = False,
-    update_when: Column | bool = True,
-    insert_when: Column | bool = True,
-    update_values: Mapping[str, Column] | None = None,
-    insert_values: Mapping[str, Column] | None = None,
-    batch: Batch | None = None,
+    table: VersionedTable, source: DataFrame, keys: Sequence[str], clauses: MergeClauses = MergeClauses()
 ) -> Version:
-    """Apply deletes, updates and inserts as one version.
+    """Apply deletes, updates and inserts as one version. The table may hold a key several times."""
+    base, target = table.version(), table.read()
+    with staged(source) as source:
+        folders = _folders_of(target.alias("target").join(source.alias("source"), clauses.affects(keys), "left_semi"))
+        spared = matched_rows(table.scan(set(base.folders) - folders, base.schema), source, keys)
+        schema = target.drop(*base.generated).schema
+        outcome = clauses.apply(table.scan(folders, base.schema), source, keys, schema)
+        # A key that lies only in folders which stay as they are is matched all the same, and so is not inserted.
+        inserted = unmatched_rows(outcome.where(F.col(EFFECT) == INSERTED), spared, keys)
+        return table.rewrite(base, "merge", folders, outcome.where(F.col(EFFECT) != INSERTED).union(inserted))
 
-    A target row that matches a source row is deleted if `delete_when` holds, else updated if `update_when` holds. A
-    source row without a match is inserted if `insert_when` holds. Conditions and values name their columns as
-    `source.x` and `target.x`. Columns that are given no value take that of the source column of the same name.
 
-    The whole target takes part in one inner join only, so it is not shuffled for a small source.
-    """
-    base = table.version()
-    if base.has_taken(batch):
-        return base
-    target = table.scan(base.paths, base.schema)
-    same_key = [_of("target", key) == _of("source", key) for key in keys]
-    deleted = holds(F.lit(delete_when))
-    updated = ~deleted & holds(F.lit(update_when))
-
-    with staged(source) as source:
-        _refuse_ambiguity(source, target, keys)
-        pairs = target.withColumn("_file", stored_file()).alias("target").join(source.alias("source"), same_key)
-        matches = pairs.select(
-            *[_of("source", key) for key in keys],
-            "_file",
-            deleted.alias("_deleted"),
-            F.when(updated, _new_row(base, update_values)).alias("_updated"),
-        )
-        with staged(matches) as matches:
-            affected = matches.where("_deleted OR _updated IS NOT NULL").groupBy("_file")
-            hits = affected.agg(F.count("_updated").alias("updated"), F.count_if("_deleted").alias("deleted")).collect()
-            new = unmatched_rows(source, matches, keys).alias("source").where(F.lit(insert_when))
-            rows = matches.select("_updated").dropna().union(new.select(_new_row(base, insert_values)))
-            fresh, count = table.write(base, rows.select("_updated.*"))
-
-        files = [hit["_file"] for hit in hits]
-        touched = table.scan(files, base.schema).alias("target")
-        unaffected = touched.join(source.alias("source"), [*same_key, deleted | updated], "left_anti")
-        kept = _carry_over(table, base, files, unaffected)
-
-    rows_updated = sum(hit.updated for hit in hits)
-    return table.commit(
-        base,
-        "merge",
-        batch,
-        paths=kept + fresh,
-        fresh_paths=fresh,
-        rows_inserted=count - rows_updated,
-        rows_updated=rows_updated,
-        rows_deleted=sum(hit.deleted for hit in hits),
-    )
-
-
-def _rows_per_file(rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy(stored_file()).count().collect())
-
-
-def _carry_over(table: VersionedTable, base: Version, files: Collection[str], unaffected: DataFrame) -> list[str]:
-    """The paths of `base`, with `files` replaced by new ones that hold only their `unaffected` rows."""
-    if not files:
-        return list(base.paths)
-    written, _ = table.write(base, unaffected.drop(*base.generated))
-    return table.paths_without(base, files) + written
+def _folders_of(rows: DataFrame) -> set[str]:
+    return {folder for (folder,) in rows.select(stored_folder()).distinct().collect()}
 
 
 def _refuse_ambiguity(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> None:
@@ -132,15 +101,8 @@ def _refuse_ambiguity(source: DataFrame, target: DataFrame, keys: Sequence[str])
         raise AmbiguousMerge(f"several source rows match the target row with key {example.asDict()}")
 
 
-def _new_row(base: Version, given: Mapping[str, Column] | None) -> Column:
-    from_source = {name: _of("source", name) for name in base.schema.names if name not in base.generated}
-    values = _as_stored(base, {**from_source, **(given or {})})
-    return F.struct(*[value.alias(name) for name, value in values.items()])
-
-
-def _as_stored(base: Version, values: Mapping[str, Column]) -> dict[str, Column]:
-    schema = base.schema
-    return {name: value.cast(schema[name].dataType) for name, value in values.items()}
+def _row(side: str, given: Mapping[str, Column], schema: StructType) -> Column:
+    return F.struct(*[given.get(f.name, _of(side, f.name)).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def _of(side: str, name: str) -> Column:

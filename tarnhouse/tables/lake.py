@@ -4,33 +4,43 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial
 from string import Formatter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnhouse.functions.columns import quoted
+from tarnhouse.functions.columns import literal, quoted
 from tarnhouse.operators.layout import group_for_partitions
-from tarnhouse.operators.schemas import match_schema
+from tarnhouse.operators.schemas import Schema, as_schema, match_schema, widened
 from tarnhouse.session import shared_folder
 from tarnhouse.sources.csv_files import EXPORT_OPTIONS, write_csv
-from tarnhouse.sources.datasets import FILES_PER_BATCH, BatchLimit, file_stream
+from tarnhouse.sources.datasets import BYTES_PER_BATCH, BatchLimit, file_stream
 from tarnhouse.sources.locations import Journal, Location, OwnFolders
-from tarnhouse.tables.versioned import VersionedTable
+from tarnhouse.tables.versioned import Version, VersionedTable
 
 # CSV files hold no types, so an export keeps them in this file, which readers of the data skip.
 _EXPORT_SCHEMA = "_schema.json"
 
+log = logging.getLogger(__name__)
+
+
+class Batch(NamedTuple):
+    """A micro-batch of a stream."""
+
+    stream_id: str
+    number: int
+
 
 class Lake:
     """The tables, stream progress and models of a set of jobs.
 
-    Plain tables are Parquet or CSV folders registered in the catalog; they suit layers that are rebuilt from their
-    inputs. Use `versioned` for a table that is changed in place and must never be seen half written.
+    Every table and view is in the catalog. Plain tables are Parquet or CSV folders; they suit layers that are rebuilt or
+    only grow. Use `versioned` for a table that is changed in place and must never be seen half written.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
@@ -61,51 +71,59 @@ class Lake:
     def qualified(self, name: str) -> str:
         """The catalog name of a table. The schema is created if it is absent."""
         if not self.spark.catalog.databaseExists(self.schema):
-            location = self.root.path.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} LOCATION '{location}'")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} LOCATION {literal(self.root.path)}")
         return f"{quoted(self.schema)}.{quoted(name)}"
 
     def is_registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
-        """Read a table of any kind by name. A plain table left by an earlier session is registered again."""
-        if self.is_registered(name):
-            return self.spark.table(self.qualified(name))
-        if self.versioned(name).exists():
-            return self.versioned(name).read()
-        if (self.root / name / _EXPORT_SCHEMA).exists():
-            return self._register_export(name)
-        return self.register(name, self.path(name))
+        """Read a table or view of any kind by name."""
+        return self.spark.table(self._known_as(name))
 
     def sql(self, query: str) -> DataFrame:
         """Run SQL in which `{name}` stands for a table of the lake, as in `SELECT count(*) FROM {orders_silver}`."""
         names = {name for _, name, _, _ in Formatter().parse(query) if name}
-        return self.spark.sql(query, **{name: self.table(name) for name in names})
+        return self.spark.sql(query.format_map({name: self._known_as(name) for name in names}))
 
-    def stream(self, name: str, batch_limit: BatchLimit = FILES_PER_BATCH) -> DataFrame:
-        """Read a plain Parquet table as a stream: its present rows, then those that are appended."""
-        return file_stream(self.spark, batch_limit).schema(self.table(name).schema).parquet(self.path(name))
+    def stream(self, name: str, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
+        """Read a plain, unpartitioned Parquet table as a stream: its present rows, then those that are appended."""
+        reader = file_stream(self.spark, batch_limit).schema(self.table(name).schema)
+        return reader.parquet(self.path(name), recursiveFileLookup=self._definitions(name).folder.exists())
 
-    def view(self, rows: DataFrame, name: str) -> DataFrame:
-        """Let this session's SQL read `rows` as `<schema>_<name>`. Nothing is stored."""
-        view = quoted(f"{self.schema}_{name}")
-        rows.createOrReplaceTempView(view)
-        return self.spark.table(view)
+    def view(self, name: str, query: str) -> None:
+        """Define the view `name` by a query as for `sql`. It reads its tables by name, so it is always current."""
+        self._define(name, {"query": query})
 
     def versioned(self, name: str) -> VersionedTable:
-        """The versioned table of this name, which need not exist yet."""
+        """The versioned table of this name, which need not exist yet. The catalog follows its current version."""
         if name not in self._versioned:
-            self._versioned[name] = VersionedTable(self.spark, self.path(name))
+            self._versioned[name] = VersionedTable(self.spark, self.path(name), partial(self._register_version, name))
         return self._versioned[name]
 
-    def histories(self) -> DataFrame:
-        """The history of every versioned table in the lake, each line with its `table_name`."""
-        names = [versions.parent.name for versions in self.root.glob("*/versions")]
-        if not names:
-            raise FileNotFoundError(f"there is no versioned table in {self.root.path}")
-        lines = [self.versioned(name).history().select(F.lit(name).alias("table_name"), "*") for name in names]
-        return reduce(DataFrame.unionByName, lines)
+    def declare(self, name: str, columns: Schema) -> StructType:
+        """Create a table for `append_batch`, or add to it those of `columns` that it lacks. Returns its schema."""
+        known = self._definitions(name).latest()
+        schema = widened(StructType.fromJson(known["columns"]) if known else StructType(), as_schema(columns))
+        self._define(name, {"columns": schema.jsonValue()})
+        return schema
+
+    def append_batch(self, rows: DataFrame, name: str, batch: Batch) -> DataFrame:
+        """Add a batch of a stream to a table as a folder of its own, unless it is there already. Returns its rows.
+
+        New columns widen the table and are null in its older rows; a column cannot change its type.
+        """
+        schema, folder = self.declare(name, rows.schema), self.root / name / f"{batch.stream_id}-{batch.number}"
+        if not folder.exists():
+            drafts = OwnFolders(self.root / f"{name}.drafts")
+            draft = self.root / f"{name}.drafts" / drafts.new()
+            try:
+                match_schema(rows, schema, fill_missing=True).write.parquet(draft.path)
+                draft.publish_as(folder)
+            finally:
+                drafts.remove(draft.name)
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.spark.read.schema(schema).parquet(folder.path)
 
     def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the external Parquet table `name`, with one folder for each value of `partition_by`."""
@@ -119,6 +137,7 @@ class Lake:
         """Create or replace a managed table, whose files go when it is dropped."""
         if not self.is_registered(name) and (self.root / name).exists():
             # A catalog that lives in memory has forgotten the table and refuses to adopt its folder as managed.
+            log.warning("%s was left by an earlier session, and is replaced as an external table", name)
             return self.save(rows, name)
         rows.write.format("parquet").mode("overwrite").saveAsTable(self.qualified(name))
         return self.table(name)
@@ -165,6 +184,45 @@ class Lake:
             self.spark.catalog.recoverPartitions(table)
         return self.spark.table(table)
 
+    def _known_as(self, name: str) -> str:
+        """The catalog name of a table, which is registered again if only an earlier session's catalog knew it."""
+        if not self.is_registered(name):
+            if self.versioned(name).exists():
+                self._register_version(name, self.versioned(name).version())
+            elif definition := self._definitions(name).latest():
+                self._define(name, definition)
+            elif (self.root / name / _EXPORT_SCHEMA).exists():
+                self._register_export(name)
+            else:
+                self.register(name, self.path(name))
+        return self.qualified(name)
+
+    def _definitions(self, name: str) -> Journal:
+        return self.journal(f"{name}_definition")
+
+    def _define(self, name: str, definition: dict) -> None:
+        """Put a view or a declared table into the catalog, and keep its definition for later sessions."""
+        notes = self._definitions(name)
+        is_new = notes.latest() != definition
+        if not is_new and self.is_registered(name):
+            return
+        if "query" in definition:
+            self.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {definition['query']}")
+        else:
+            (self.root / name).create_folder()
+            schema = StructType.fromJson(definition["columns"])
+            self.register(name, self.path(name), schema=schema, options={"recursiveFileLookup": "true"})
+        if is_new:
+            notes.add(definition)
+
+    def _register_version(self, name: str, version: Version) -> None:
+        folders = f"{{{','.join(version.folders)}}}" if len(version.folders) > 1 else (*version.folders, "none")[0]
+        location, table = f"{self.versioned(name).data.path}/{folders}", self.qualified(name)
+        if self.is_registered(name) and self.spark.table(table).schema == version.schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+        else:
+            self.register(name, location, schema=version.schema)
+
     def _register_export(self, name: str) -> DataFrame:
         schema = StructType.fromJson(json.loads((self.root / name / _EXPORT_SCHEMA).read_text()))
         return self.register(name, self.path(name), "csv", schema, EXPORT_OPTIONS)

@@ -1,12 +1,11 @@
-"""Housekeeping for versioned tables: compaction, clustering, copying and the expiry of old files."""
+"""Housekeeping for versioned tables: compaction, clustering and copying."""
 
 from __future__ import annotations
 
 import logging
 import math
-import time
 from collections.abc import Sequence
-from datetime import timedelta
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,9 +14,8 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.columns import row_count
 from tarnhouse.operators.layout import z_ordered
 from tarnhouse.sources.datasets import row_position
-from tarnhouse.tables.versioned import Version, VersionedTable, stored_file
+from tarnhouse.tables.versioned import EFFECT, KEPT, Version, VersionedTable, stored_folder
 
-DEFAULT_RETENTION = timedelta(days=7)
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
 log = logging.getLogger(__name__)
@@ -28,115 +26,51 @@ class Rewrite(NamedTuple):
     files_after: int
 
 
-class Purge(NamedTuple):
-    removed: list[str]
-    left: list[str]
-
-
 def compact(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> Rewrite:
-    """Merge small files into files of at most `rows_per_file` rows, without a shuffle.
+    """Merge small files into files of at most `rows_per_file` rows.
 
-    Files that are at least half full stay as they are. The others go to the fewest possible tasks, each of which
-    leaves one partly filled file at most. So the table ends with no more than twice the fewest files possible.
+    Folders whose files are on average at least half full stay as they are. The others go to the fewest possible tasks,
+    each of which leaves one partly filled file at most. So an unpartitioned table ends with no more than twice the
+    fewest files possible, without a shuffle.
     """
     base = table.version()
-    sizes = dict(file_sizes(table).select("data_file", "file_rows").collect())
-    misfits = {file: rows for file, rows in sizes.items() if not rows_per_file / 2 <= rows <= rows_per_file}
-    kept, merged = sorted(sizes.keys() - misfits.keys()), []
-    if misfits:
-        tasks = math.ceil(sum(misfits.values()) / rows_per_file)
-        # A whole table is quicker to list by its folders than file by file.
-        rows = table.scan(misfits if kept else base.paths, base.schema).coalesce(tasks)
-        merged, _ = table.write(base, rows, rows_per_file=rows_per_file)
-    return _switch_files(table, base, "compact", kept + merged)
+    fits = (F.avg("file_rows") >= rows_per_file / 2) & (F.max("file_rows") <= rows_per_file)
+    folders = _file_sizes(table).groupBy("folder").agg(F.count("*"), F.sum("file_rows"), fits).collect()
+    misfits = {folder: rows for folder, _, rows, is_well_filled in folders if not is_well_filled}
+    tasks = max(math.ceil(sum(misfits.values()) / rows_per_file), 1)
+    merged = table.scan(misfits, base.schema).coalesce(tasks).withColumn(EFFECT, F.lit(KEPT))
+    table.rewrite(base, "compact", misfits, merged, rows_per_file)
+    report = Rewrite(sum(files for _, files, _, _ in folders), _file_sizes(table).count())
+    log.info("compacted %s: %d files before, %d after", table.path, *report)
+    return report
 
 
 def cluster(
     table: VersionedTable, columns: Sequence[str], min_files: int = 1, rows_per_file: int = DEFAULT_ROWS_PER_FILE
-) -> Rewrite:
-    """Rewrite the table in Z-order over `columns`, so that a filter on any one of them skips most files."""
-    base = table.version()
+) -> Version:
+    """Rewrite the table in Z-order over `columns`, in place of any partitioning, so that filters on them skip files."""
+    base = replace(table.version(), partition_by=())
     files = max(math.ceil(base.table_rows / rows_per_file), min_files)
-    rows = z_ordered(table.scan(base.paths, base.schema), columns, base.table_rows, files, row_position())
-    paths, _ = table.write(base, rows)
-    return _switch_files(table, base, "cluster", paths)
+    rows = z_ordered(table.read(), columns, files, row_position())
+    return table.rewrite(base, "cluster", base.folders, rows.withColumn(EFFECT, F.lit(KEPT)))
 
 
 def copy_table(source: VersionedTable, target: VersionedTable) -> VersionedTable:
     """Replace `target` with a full copy of the schema, rules and rows of `source` that shares no file with it."""
-    original = source.version()
-    paths, count = target.write(original, source.scan(original.paths, original.schema))
-    base = target.version() if target.exists() else Version()
-    target.commit(
-        base,
-        "copy",
-        columns=original.columns,
-        constraints=original.constraints,
-        generated=original.generated,
-        paths=paths,
-        fresh_paths=paths,
-        rows_inserted=count,
-        rows_deleted=base.table_rows,
-    )
-    return target
-
-
-def file_sizes(table: VersionedTable, paths: Sequence[str] | None = None) -> DataFrame:
-    """The rows and bytes of each `data_file` under `paths`, or else of those of the current version."""
-    current = table.version()
-    rows = table.scan(current.paths if paths is None else paths, current.schema)
-    files = rows.groupBy(stored_file().alias("data_file"), F.col("_metadata.file_size").alias("file_bytes"))
-    return files.agg(row_count("file_rows"))
+    return target.load(source.read(), source.version(), "copy")
 
 
 def storage_details(table: VersionedTable) -> DataFrame:
     """One row that tells whether the table needs compacting: its files, bytes and rows, and its extreme file sizes."""
-    return file_sizes(table).select(
+    return _file_sizes(table).select(
         row_count("data_files"),
-        F.zeroifnull(F.sum("file_bytes")).alias("table_bytes"),
+        F.zeroifnull(F.sum("file_size")).alias("table_bytes"),
         F.zeroifnull(F.sum("file_rows")).alias("table_rows"),
         F.min("file_rows").alias("smallest_file_rows"),
         F.max("file_rows").alias("largest_file_rows"),
     )
 
 
-def expired_files(table: VersionedTable, retention: timedelta = DEFAULT_RETENTION) -> list[str]:
-    """The data files needed only by versions that were replaced more than `retention` ago."""
-    _, files = _expiry(table, retention)
-    return files
-
-
-def purge(table: VersionedTable, retention: timedelta = DEFAULT_RETENTION) -> Purge:
-    """Close the expired versions for reading, and remove those of their files that were written through this handle.
-
-    Files from earlier runs are never deleted here; hand `left` to the storage system's own clean-up.
-    """
-    base = table.version()
-    oldest_needed, files = _expiry(table, retention)
-    if files and oldest_needed > base.oldest_readable:
-        table.commit(base, "purge", oldest_readable=oldest_needed)
-    outcome = Purge([], [])
-    for file in files:
-        (outcome.removed if table.own_folders.remove(file) else outcome.left).append(file)
-    log.info("purged %s: %d files removed, %d left", table.path, len(outcome.removed), len(outcome.left))
-    return outcome
-
-
-def _expiry(table: VersionedTable, retention: timedelta) -> tuple[int, list[str]]:
-    """The oldest version that must stay readable, and the files that only versions before it need."""
-    if retention < timedelta(0):
-        raise ValueError("the retention period cannot be negative")
-    cutoff = time.time_ns() // 1000 - retention // timedelta(microseconds=1)
-    versions = [table.version(number) for number in range(table.version().version + 1)]
-    oldest_needed = sum(successor.committed_micros <= cutoff for successor in versions[1:])
-    needed = {path for version in versions[oldest_needed:] for path in version.paths}
-    old_folders = {path.split("/")[0] for version in versions[:oldest_needed] for path in version.paths} - needed
-    still_there = old_folders & {folder.name for folder in table.data.glob("*")}
-    return oldest_needed, sorted(table.files(still_there) - needed)
-
-
-def _switch_files(table: VersionedTable, base: Version, operation: str, paths: list[str]) -> Rewrite:
-    table.commit(base, operation, paths=paths)
-    report = Rewrite(len(table.files(base.paths)), len(table.files(paths)))
-    log.info("%s %s: %d files before, %d after", operation, table.path, *report)
-    return report
+def _file_sizes(table: VersionedTable) -> DataFrame:
+    files = table.read().groupBy(stored_folder().alias("folder"), "_metadata.file_name", "_metadata.file_size")
+    return files.agg(row_count("file_rows"))

@@ -1,239 +1,217 @@
 """Parquet tables that change whole or not at all, and keep their past.
 
-Spark writes each change to a new folder under `data/`. A short numbered note under `versions/` then names the folders
-and files that make up the table. Readers follow the notes, so a failed job leaves the table as it was, an old version
-stays readable, and a change rewrites only the files it touches. A table takes one writer at a time.
+Spark writes each change to a new folder under `data/`. A small numbered pointer under `versions/` then switches the
+table to it. A failed job leaves the table as it was, and an old pointer still leads to its rows. One writer at a time.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.columns import quoted
-from tarnhouse.operators.quality import check_constraints
+from tarnhouse.operators.layout import group_for_partitions
+from tarnhouse.operators.quality import RuleViolation, breaks, check_constraints
 from tarnhouse.operators.schemas import Schema, as_schema, match_schema, nullable, widened
 from tarnhouse.sources.locations import Journal, Location, OwnFolders
 
+# The column that says what a change does to each row that it writes.
+EFFECT = "_effect"
+KEPT, INSERTED, UPDATED, DELETED = EFFECTS = ("kept", "inserted", "updated", "deleted")
+
+_PARTITIONS = 64
 _HISTORY = (
     "version int, operation string, rows_inserted bigint, rows_updated bigint, rows_deleted bigint, "
     "table_rows bigint, committed_micros bigint"
 )
 
 
-class Batch(NamedTuple):
-    """A micro-batch of a stream. A table remembers the last one it took and ignores a replay."""
-
-    stream_id: str
-    number: int
-
-
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `paths` and `fresh_paths` are folders or files, relative to the data folder."""
+    """One state of a table. `appended_rows` counts those added since all of it was last written."""
 
     version: int = -1
     operation: str = ""
     committed_micros: int = 0
+    folders: Sequence[str] = ()
     columns: dict = field(default_factory=lambda: StructType().jsonValue())
-    paths: Sequence[str] = ()
-    fresh_paths: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    constraints: Mapping[str, str] = field(default_factory=dict)
+    generated: Mapping[str, str] = field(default_factory=dict)
     rows_inserted: int = 0
     rows_updated: int = 0
     rows_deleted: int = 0
     table_rows: int = 0
-    oldest_readable: int = 0
-    constraints: Mapping[str, str] = field(default_factory=dict)
-    generated: Mapping[str, str] = field(default_factory=dict)
-    batches: Mapping[str, int] = field(default_factory=dict)
+    appended_rows: int = 0
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
-    def has_taken(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.stream_id, -1) >= batch.number
-
 
-def stored_file() -> Column:
-    """The file that a row of a versioned table lies in, relative to its data folder."""
-    return F.substring_index("_metadata.file_path", "/", -2)
+def stored_folder() -> Column:
+    """The one of a version's `folders` that a scanned row lies in."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/data/", -1), "/part-", 1)
 
 
 class VersionedTable:
     """A handle on the table in one folder. Row-level changes are in `changes`, housekeeping in `maintenance`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, on_switch: Callable[[Version], object] = lambda _: None):
         self.spark = spark
         root = Location(spark, path)
         self.path = root.path
-        self.notes = Journal(root / "versions")
         self.data = root / "data"
-        self.own_folders = OwnFolders(self.data)
+        self._pointers = Journal(root / "versions")
+        self._on_switch = on_switch
 
     def exists(self) -> bool:
-        return len(self.notes) > 0
+        return len(self._pointers) > 0
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, or else the current one."""
-        latest = len(self.notes) - 1
+        latest = len(self._pointers) - 1
         if latest < 0:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if number is not None and not 0 <= number <= latest:
             raise ValueError(f"the table at {self.path} has versions 0 to {latest}, not {number}")
-        return Version(**self.notes.read(latest if number is None else number))
+        return Version(**self._pointers.read(latest if number is None else number))
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were in an earlier version."""
-        version = self.version() if number is None else self._readable(number)
-        return self.scan(version.paths, version.schema)
+        version = self.version(number)
+        return self.scan(version.folders, version.schema)
 
     def read_all_versions(self) -> DataFrame:
-        """The rows of every version that has not been purged, each with its `table_version`."""
-        current = self.version()
-        numbers = range(current.oldest_readable, current.version + 1)
+        """The rows of every version, each with its `table_version`."""
+        numbers = range(len(self._pointers))
         versions = [self.read(number).withColumn("table_version", F.lit(number)) for number in numbers]
         return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), versions)
 
-    def fresh_rows(self, number: int | None = None) -> DataFrame:
-        """The rows that a version, by default the current one, added or changed."""
-        version = self.version(number)
-        return self.scan(version.fresh_paths, version.schema)
+    def new_rows(self, number: int) -> DataFrame:
+        """The rows that a version has and the one before it lacks. Only the folders in which they differ are read."""
+        version, before = self.version(number), set(self.version(number - 1).folders if number else ())
+        written, replaced = self.scan(set(version.folders) - before, version.schema), before - set(version.folders)
+        return written.exceptAll(self.scan(replaced, version.schema)) if replaced else written
 
-    def rows_from(self, batch: Batch) -> DataFrame:
-        """The rows that a batch brought when the table took it, whatever has happened to the table since."""
-        number = self.version().version
-        while self.version(number - 1).has_taken(batch):
-            number -= 1
-        return self.fresh_rows(number)
-
-    def scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
-        """The rows of some of the table's folders and files. Columns added since they were written are null."""
-        return self.spark.read.schema(schema).parquet(*(f"{self.data.path}/{path}" for path in paths))
-
-    def files(self, paths: Collection[str] | None = None) -> set[str]:
-        """The data files under `paths`, or else those of the current version."""
-        listed = self.scan(self.version().paths if paths is None else paths, StructType().add("any", "integer"))
-        return {"/".join(uri.split("/")[-2:]) for uri in listed.inputFiles()}
+    def scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """The rows of some of the table's folders. Columns added since they were written are null."""
+        return self.spark.read.schema(schema).parquet(*(f"{self.data.path}/{folder}" for folder in folders))
 
     def history(self) -> DataFrame:
         """One row for each version: its operation, the rows it touched, its size and its commit time."""
-        notes = self.spark.read.schema(_HISTORY).json(self.notes.folder.path)
-        notes = notes.withColumn("committed_at", F.timestamp_micros("committed_micros")).drop("committed_micros")
-        return notes.withColumnRenamed("version", "table_version")
+        pointers = self.spark.read.schema(_HISTORY).json(self._pointers.folder.path)
+        dated = pointers.withColumn("committed_at", F.timestamp_micros("committed_micros")).drop("committed_micros")
+        return dated.withColumnRenamed("version", "table_version")
 
     def create_if_absent(self, schema: Schema, generated: Mapping[str, str] | None = None) -> VersionedTable:
         """Start an empty table. `generated` maps columns to the SQL expressions that compute them on every write."""
         if not self.exists():
-            columns = nullable(as_schema(schema)).jsonValue()
-            self.commit(Version(), "create", columns=columns, generated=dict(generated or {}))
+            self._switch(Version(columns=nullable(as_schema(schema)).jsonValue(), generated=generated or {}), "create")
         return self
 
-    def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> VersionedTable:
-        """Create or replace the table, with the schema of `rows` and without earlier constraints."""
-        base = self.version() if self.exists() else Version()
-        start = replace(base, columns=nullable(rows.schema).jsonValue(), constraints={}, generated={})
-        return self._load(start, "replace" if base.version >= 0 else "create", rows, rows_per_file)
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int | None = None
+    ) -> VersionedTable:
+        """Create or replace the table, with the schema of `rows` and without earlier constraints.
+
+        Rows that agree in `partition_by` share a folder, so a change to a few such values rewrites few folders.
+        """
+        form = Version(columns=nullable(rows.schema).jsonValue(), partition_by=partition_by)
+        return self.load(rows, form, "replace" if self.exists() else "create", rows_per_file)
 
     def overwrite(self, rows: DataFrame) -> VersionedTable:
         """Replace the rows of an existing table. Its schema and constraints stay and must be met."""
-        return self._load(self.version(), "overwrite", rows)
+        return self.load(rows, self.version(), "overwrite")
+
+    def load(self, rows: DataFrame, form: Version, operation: str, rows_per_file: int | None = None) -> VersionedTable:
+        """Make `rows` the whole table, under the schema, partitioning and rules of `form`."""
+        current = self.version() if self.exists() else Version()
+        empty = replace(form, version=current.version, folders=(), table_rows=current.table_rows, appended_rows=0)
+        folders, counts = self._write(empty, rows.withColumn(EFFECT, F.lit(INSERTED)), rows_per_file)
+        self._switch(replace(empty, folders=folders), operation, inserted=counts[INSERTED], deleted=current.table_rows)
+        return self
 
-    def append(self, rows: DataFrame, merge_schema: bool = False, batch: Batch | None = None) -> VersionedTable:
+    def append(self, rows: DataFrame, merge_schema: bool = False) -> VersionedTable:
         """Add rows. Their schema must match, unless `merge_schema` lets new columns widen the table."""
         base = self.version()
-        if base.has_taken(batch):
-            return self
         if merge_schema:
             base = replace(base, columns=widened(base.schema, rows.schema).jsonValue())
-        paths, count = self.write(base, rows, fill_missing=merge_schema)
-        self.commit(base, "append", batch, paths=[*base.paths, *paths], fresh_paths=paths, rows_inserted=count)
+        folders, counts = self._write(base, rows.withColumn(EFFECT, F.lit(INSERTED)), fill_missing=merge_schema)
+        grown = replace(base, folders=[*base.folders, *folders], appended_rows=base.appended_rows + counts[INSERTED])
+        self._switch(grown, "append", **counts)
         return self
 
+    def rewrite(
+        self, base: Version, operation: str, folders: Collection[str], rows: DataFrame, rows_per_file: int | None = None
+    ) -> Version:
+        """Put `rows`, each with its `EFFECT`, in the place of some `folders` of `base`."""
+        written, counts = self._write(base, rows, rows_per_file)
+        others = [folder for folder in base.folders if folder not in folders]
+        return self._switch(replace(base, folders=others + written), operation, **counts)
+
     def restore(self, number: int) -> VersionedTable:
         """Make an earlier version current again, as a new version. No rows are copied; the counts are net changes."""
-        base, past = self.version(), self._readable(number)
-        past_files = self.files(past.paths)
-        self.commit(
-            base,
-            "restore",
-            columns=past.columns,
-            constraints=past.constraints,
-            generated=past.generated,
-            paths=past.paths,
-            fresh_paths=sorted(past_files - self.files(base.paths)),
-            rows_inserted=max(past.table_rows - base.table_rows, 0),
-            rows_deleted=max(base.table_rows - past.table_rows, 0),
-        )
-        return self
-
-    def add_columns(self, columns: Schema) -> VersionedTable:
-        """Add columns, given as in `new_column int`. They are null in the stored rows, which are not rewritten."""
-        base = self.version()
-        self.commit(base, "add columns", columns=widened(base.schema, as_schema(columns)).jsonValue())
+        current, past = self.version(), self.version(number)
+        gain = past.table_rows - current.table_rows
+        restored = replace(past, version=current.version, table_rows=current.table_rows)
+        self._switch(restored, "restore", inserted=max(gain, 0), deleted=max(-gain, 0))
         return self
 
     def add_constraints(self, constraints: Mapping[str, str]) -> VersionedTable:
         """Enforce SQL conditions on every later write; refused if stored rows break one. An unknown outcome passes."""
         base = self.version()
-        check_constraints(self.scan(base.paths, base.schema), constraints)
-        self.commit(base, "add constraints", constraints={**base.constraints, **constraints})
+        check_constraints(self.read(), constraints)
+        self._switch(replace(base, constraints={**base.constraints, **constraints}), "add constraints")
         return self
 
-    def write(
-        self, base: Version, rows: DataFrame, fill_missing: bool = False, rows_per_file: int | None = None
-    ) -> tuple[list[str], int]:
-        """Write rows to a new folder and check them there. Returns the paths to commit and the row count.
-
-        The folder goes again if the write fails, breaks a constraint or has no rows.
-        """
+    def _write(
+        self, base: Version, rows: DataFrame, rows_per_file: int | None = None, fill_missing: bool = False
+    ) -> tuple[list[str], dict[str, int]]:
+        """Write rows to a new folder, counting and checking them on the way. It goes again if it is not to be used."""
         computed = {name: F.expr(sql) for name, sql in base.generated.items() if name not in rows.columns}
         supplied = {name: f"{quoted(name)} <=> ({sql})" for name, sql in base.generated.items() if name not in computed}
-        writer = match_schema(rows.withColumns(computed), base.schema, fill_missing).write
-        if rows_per_file is not None:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        folder, count = self.own_folders.new(), 0
+        rows = match_schema(rows.withColumns(computed), base.schema.add(EFFECT, "string"), fill_missing)
+        parts = {"_part": F.pmod(F.hash(*base.partition_by), F.lit(_PARTITIONS))} if base.partition_by else {}
+        rows = group_for_partitions(rows.withColumns(parts), list(parts))
+
+        rules, seen = {**base.constraints, **supplied}, Observation()
+        conditions = [*(F.col(EFFECT) == effect for effect in EFFECTS), *map(breaks, rules.values())]
+        rows = rows.observe(seen, *(F.count_if(holds).alias(f"n{place}") for place, holds in enumerate(conditions)))
+        writer = rows.where(F.col(EFFECT) != DELETED).drop(EFFECT).write.option("maxRecordsPerFile", rows_per_file or 0)
+        own = OwnFolders(self.data)
+        name, folders = own.new(), []
         try:
-            writer.parquet(f"{self.data.path}/{folder}")
-            count = check_constraints(self.scan([folder], base.schema), {**base.constraints, **supplied})
+            writer.parquet(f"{self.data.path}/{name}", partitionBy=list(parts))
+            kept, inserted, updated, deleted, *broken = seen.get.values()
+            if any(broken):
+                raise RuleViolation({rule: count for rule, count in zip(rules, broken) if count})
+            if kept + inserted + updated:
+                folders = [f"{name}/{part.name}" for part in (self.data / name).glob("_part=*")] or [name]
         finally:
-            if count == 0:
-                self.own_folders.remove(folder)
-        return ([folder] if count else []), count
-
-    def paths_without(self, base: Version, files: Collection[str]) -> list[str]:
-        """The paths of `base` with `files` left out. Folders that lose nothing stay a single entry."""
-        opened = {file.split("/")[0] for file in files} & set(base.paths)
-        return sorted((set(base.paths) - opened | self.files(opened)) - set(files))
-
-    def commit(self, base: Version, operation: str, batch: Batch | None = None, **changes) -> Version:
-        """Publish the version after `base`. Fails with `FileExistsError` if another writer got there first."""
-        fields = {"fresh_paths": (), "rows_inserted": 0, "rows_updated": 0, "rows_deleted": 0, **changes}
+            if not folders:
+                own.remove(name)
+        return folders, {INSERTED: inserted, UPDATED: updated, DELETED: deleted}
+
+    def _switch(self, state: Version, operation: str, inserted: int = 0, updated: int = 0, deleted: int = 0) -> Version:
+        """Publish `state` under the next number. Fails with `FileExistsError` if another writer got there first."""
+        last_commit = self.version().committed_micros if state.version >= 0 else 0
         version = replace(
-            base,
-            version=base.version + 1,
+            state,
+            version=state.version + 1,
             operation=operation,
-            committed_micros=max(time.time_ns() // 1000, base.committed_micros),
-            table_rows=base.table_rows + fields["rows_inserted"] - fields["rows_deleted"],
-            batches={**base.batches, batch.stream_id: batch.number} if batch else base.batches,
-            **fields,
+            committed_micros=max(time.time_ns() // 1000, last_commit),
+            rows_inserted=inserted,
+            rows_updated=updated,
+            rows_deleted=deleted,
+            table_rows=state.table_rows + inserted - deleted,
         )
-        self.notes.add(asdict(version), version.version)
+        self._pointers.add(asdict(version), version.version)
+        self._on_switch(version)
         return version
-
-    def _readable(self, number: int) -> Version:
-        if 0 <= number < self.version().oldest_readable:
-            raise FileNotFoundError(f"version {number} of the table at {self.path} has been purged")
-        return self.version(number)
-
-    def _load(self, base: Version, operation: str, rows: DataFrame, rows_per_file: int | None = None) -> VersionedTable:
-        paths, count = self.write(base, rows, rows_per_file=rows_per_file)
-        self.commit(base, operation, paths=paths, fresh_paths=paths, rows_inserted=count, rows_deleted=base.table_rows)
-        return self

@@ -5,16 +5,15 @@ from collections import defaultdict
 from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.schemas import schema_text
-from tarnhouse.plans.feeds import expected_sql, run_log, silver
+from tarnhouse.plans.feeds import expected_sql, gold, run_log, silver
 from tarnhouse.plans.feeds.audits import publish_accepted_files
-from tarnhouse.plans.feeds.bronze import load_dataset, load_json_files
+from tarnhouse.plans.feeds.bronze import feed_table_histories, load_dataset, load_json_files
 from tarnhouse.plans.feeds.customer_history import MID_SEPTEMBER, merge_changes, roll_back, store_customers
 from tarnhouse.plans.feeds.definitions import CUSTOMER_CHANGES, CUSTOMERS, FEEDS, ORDERS, STATUSES
-from tarnhouse.plans.feeds.gold import feed_table_histories, run_feed_update
+from tarnhouse.plans.feeds.gold import run_feed_update
 from tests.building import forget_last_commit, put_parquet, put_text
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -47,16 +46,70 @@ def test_late_changes_neither_overwrite_newer_ones_nor_revive_the_deleted(lake,
     forget_last_commit(lake.progress(silver.CUSTOMERS_CLEAN))
     forget_last_commit(lake.progress(silver.CUSTOMERS_SILVER))
     assert names_after("c", change(1, "DELETE", 10), change(2, "NEW", 11, "Back")) == {2: "Back", 3: "Ada"}
-    assert lake.versioned(silver.CUSTOMERS_CLEAN).read().count() == 7
+    assert lake.table(silver.CUSTOMERS_CLEAN).count() == 7
+
+
+def test_a_batch_of_changes_writes_only_itself(spark, lake, deliver):
+    silver.update_customers(lake, deliver(CUSTOMERS, "a", *(change(key, "NEW", 1) for key in range(20_000))))
+    stored = lake.versioned(f"{silver.CUSTOMERS_SILVER}_changes")
+    files = set(stored.read().inputFiles())
+    changes = deliver(CUSTOMERS, "b", *(change(key, "UPDATE", 2, "Bo") for key in range(0, 20_000, 100)))
+    assert_same_rows(silver.update_customers(lake, changes).groupBy("customer_name").count(), [("Ada", 19_800), ("Bo", 200)])
+    assert stored.version().rows_inserted == 200 and files < set(stored.read().inputFiles())
+
+
+def test_a_late_change_shortens_the_period_in_which_it_falls(lake, deliver):
+    def periods_after(file, *changes):
+        history = silver.update_customer_history(lake, deliver(CUSTOMERS, file, *changes))
+        return sorted(rows_of(history.select("valid_from", "valid_to", "customer_name")))
+
+    first = [change(1, "NEW", 10), change(1, "DELETE", 10**6), change(1, "NEW", 10**7, "Back"), change(2, "NEW", 5)]
+    assert periods_after("b", *first) == [(5, None, "Ada"), (10, 10**6, "Ada"), (10**7, None, "Back")]
+    forget_last_commit(lake.progress(silver.CUSTOMERS_HISTORY))
+    late = [change(1, "UPDATE", 20, "Late"), change(1, "UPDATE", 10, "Loses"), change(2, "DELETE", 6)]
+    assert periods_after("a", *late) == [(5, 6, "Ada"), (10, 20, "Ada"), (20, 10**6, "Late"), (10**7, None, "Back")]
+    ties = [change(1, "UPDATE", 10, "Wins"), change(1, "DELETE", 10**7)]
+    assert periods_after("c", *ties) == [(5, 6, "Ada"), (10, 20, "Wins"), (20, 10**6, "Late")]
+
+
+@pytest.mark.parametrize("orders_per_lane", [2, gold.ORDERS_PER_LANE])
+def test_the_subscriber_view_follows_the_silver_tables(spark, lake, deliver, monkeypatch, orders_per_lane):
+    monkeypatch.setattr(gold, "ORDERS_PER_LANE", orders_per_lane)
+    silver.update_customers(lake, deliver(CUSTOMERS, "a", change(1, "NEW", 1, email="old@example.org")))
+    silver.update_orders(lake, deliver(ORDERS, "a", (0, 1, MID_SEPTEMBER, "Y")))
+    assert_same_rows(gold.subscribed_orders(lake), [(1, 0, "old@example.org")])
+    silver.update_customers(lake, deliver(CUSTOMERS, "b", change(1, "UPDATE", 2, email="new@example.org")))
+    silver.update_orders(lake, deliver(ORDERS, "b", *((order, 1, MID_SEPTEMBER, "Y") for order in range(1, 9))))
+    current = spark.sql(f"SELECT * FROM {lake.schema}.subscribed_order_emails")
+    assert_same_rows(current, [(1, order, "new@example.org") for order in range(9)])
+
+
+def test_a_file_is_refused_whole_even_if_its_records_come_in_several_batches(spark, lake, tmp_path):
+    columns = schema_text({**ORDERS.columns, "source_file": "string", "record_no": "bigint"})
+    parts = [(1, 1, MID_SEPTEMBER, "Y", "torn", 1), (2, 1, MID_SEPTEMBER, "Y", "good", 1), (3, 1, 0, "Y", "torn", 2)]
+    for part in parts:
+        put_parquet(tmp_path / "order_feed.parquet", str(part[0]), columns, [part])
+    orders = silver.update_orders(lake, load_dataset(lake, str(tmp_path), ORDERS, batch_limit="1b"))
+    assert_same_rows(orders.select("order_id"), [(2,)])
+    assert (lake.root / f"{silver.ORDERS_SILVER}.progress").count("commits/[0-9]") == 3
+
+
+def test_a_customer_who_arrives_after_a_thousand_stray_keys_reaches_silver(lake, tmp_path):
+    customer = {"customer_id": 1, "email": "ada@example.org", "operation": "NEW", "change_timestamp": 1}
+    for name, record in {"1.json": {f"stray{number}": 1 for number in range(1000)}, "2.json": customer}.items():
+        put_text(tmp_path / "customers", name, json.dumps([record]))
+        customers = silver.update_customers(lake, load_json_files(lake, str(tmp_path), CUSTOMERS))
+    for table in (customers, lake.table(CUSTOMERS.bronze_table)):
+        assert_same_rows(table.select("customer_id", "email").dropna(), [(1, "ada@example.org")])
 
 
 def test_a_refused_file_is_reported_and_every_rule_is_counted(lake, deliver, caplog):
     deliver(CUSTOMERS, "bad", change(1, "NEW", 1), change(None, "NEW", 1))
     changes = deliver(CUSTOMERS, "good", change(2, "NEW", 1, name=None), change(3, "NEW", 1, email="nobody"))
-    assert_same_rows(silver.validate_customers(lake, changes).read().select("customer_id"), [(2,)])
-    assert "refused bad: 1 rows break valid_id" in caplog.text
+    assert_same_rows(silver.validate_customers(lake, changes).select("customer_id"), [(2,)])
+    assert "valid_id is broken by 1 rows; refused so far: 1, the last being bad" in caplog.text
     assert_same_rows(
-        silver.rule_metrics_table(lake, CUSTOMERS).read().where("failed > 0").drop("passed"),
+        lake.table(silver.rule_metrics_table(CUSTOMERS)).where("failed > 0").drop("passed"),
         [("bad", "valid_id", "fail", 1), ("good", "valid_name", "warn", 1), ("good", "valid_email", "drop", 1)],
     )
 
@@ -64,17 +117,17 @@ def test_a_refused_file_is_reported_and_every_rule_is_counted(lake, deliver, cap
 def test_a_crash_between_the_metrics_and_the_rows_loses_and_doubles_nothing(lake, deliver, monkeypatch):
     deliver(ORDERS, "bad", (1, 1, 0, "Y"), (2, 1, MID_SEPTEMBER, "Y"))
     orders = deliver(ORDERS, "good", (3, 1, MID_SEPTEMBER, "Y"))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(lake.versioned(silver.ORDERS_SILVER), "append", None)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(silver, "drain_to_table", None)
         silver.update_orders(lake, orders)
     assert_same_rows(silver.update_orders(lake, orders).select("order_id"), [(3,)])
-    assert silver.rule_metrics_table(lake, ORDERS).read().count() == 2
+    assert lake.table(silver.rule_metrics_table(ORDERS)).count() == 2
 
 
 def test_the_status_threshold_is_a_parameter_and_dropped_rows_are_counted(lake, deliver):
     statuses = deliver(STATUSES, "a", (1, 5, "old"), (1, 6, "new"), (1, None, "undated"))
     assert_same_rows(silver.update_statuses(lake, statuses, threshold=5), [(1, 6, "new")])
-    assert_same_rows(silver.rule_metrics_table(lake, STATUSES).read().select("passed", "failed"), [(1, 2)])
+    assert_same_rows(lake.table(silver.rule_metrics_table(STATUSES)).select("passed", "failed"), [(1, 2)])
 
 
 def test_json_files_in_shuffled_deliveries_give_the_tables_of_a_single_update(spark, lake, odd_dir, tmp_path):
@@ -88,7 +141,7 @@ def test_json_files_in_shuffled_deliveries_give_the_tables_of_a_single_update(sp
         emails = run_feed_update(lake, partial(load_json_files, lake, str(tmp_path)))
 
     for feed in FEEDS:
-        assert_same_rows(feed.records(lake.versioned(f"{feed.name}_bronze").read()), feed.read(spark, odd_dir))
+        assert_same_rows(feed.records(lake.table(feed.bronze_table)), feed.read(spark, odd_dir))
     assert_matches_sql(emails, expected_sql.STATUS_EMAILS, odd_dir)
     assert_matches_sql(lake.versioned("orders_by_date").read(), expected_sql.ORDERS_PER_DAY, odd_dir)
     counts = lake.versioned("customer_counts_by_state").read()
@@ -114,15 +167,8 @@ def test_a_failed_update_is_logged_and_the_next_one_makes_up_for_it(lake, small_
 
 
 def test_the_histories_end_with_the_sizes_of_the_tables(spark, small_dir):
-    tables = feed_table_histories(spark, small_dir).groupBy("table_name")
-    sizes = dict(rows_of(tables.agg(F.max_by("table_rows", "table_version"))))
-    contents = {
-        "statuses_bronze": "FROM status_feed",
-        "orders_silver": expected_sql.VALID_ORDERS,
-        "email_updates": expected_sql.STATUS_EMAILS,
-    }
-    for name, sql in contents.items():
-        assert sizes[name] == len(run_sql(sql, small_dir)[1])
+    sizes = feed_table_histories(spark, small_dir).groupBy("table_name").agg(F.max_by("table_rows", "ingested_at"))
+    assert_same_rows(sizes, [(feed.bronze_table, len(run_sql(f"FROM {feed.dataset}", small_dir)[1])) for feed in FEEDS])
 
 
 def test_the_gate_publishes_accepted_files_and_names_the_rule_of_the_others(spark, lake, odd_dir):
@@ -135,9 +181,10 @@ def test_the_gate_publishes_accepted_files_and_names_the_rule_of_the_others(spar
 def test_merging_the_same_changes_again_changes_no_customer(spark, lake, odd_dir):
     changes, earlier = CUSTOMERS.read(spark, odd_dir), F.col("change_timestamp") < MID_SEPTEMBER
     customers = store_customers(lake, changes.where(earlier))
-    once = merge_changes(customers, changes.where(~earlier))
     merge_changes(customers, changes.where(~earlier))
-    assert_same_rows(customers.read().drop("last_action"), customers.read(once.version).drop("last_action"))
+    once = rows_of(customers.read().drop("last_action"))
+    merge_changes(customers, changes.where(~earlier))
+    assert_same_rows(customers.read().drop("last_action"), once)
 
 
 def test_a_rollback_makes_the_past_current_and_erases_nothing(spark, lake, odd_dir):

@@ -1,18 +1,18 @@
 """The flight and weather jobs: their tables, their reports, and what a rerun or a stop does to them."""
 
 import logging
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.flights import bronze, gold, layouts, upkeep
-from tarnhouse.plans.flights.carriers import delete_carrier, store_flights
+from tarnhouse.plans.flights.carriers import store_flights
 from tarnhouse.plans.flights.columns import read_flights
 from tarnhouse.plans.flights.reports import flights_profile_approx
 from tarnhouse.plans.weather.layers import read_weather, store_typed_weather
-from tests.building import frame, put_parquet, put_text
-from tests.comparing import assert_same_rows
+from tarnhouse.sources.csv_files import write_csv
+from tests.building import forget_last_commit, frame, put_parquet, put_text
+from tests.comparing import assert_same_rows, rows_of
 
 WEATHER_COLUMNS = """
     airportcode string, obs_month int, obs_day int, obs_time int,
@@ -125,9 +125,25 @@ def test_each_refused_batch_is_reported_with_its_reason(spark, lake):
     )
 
 
-def test_a_purge_reports_every_file_and_spares_the_last_seven_days(spark, lake):
-    table = store_flights(lake, frame(spark, "carrier string", zip(["OO", "OO", "MQ"])).coalesce(1))
-    delete_carrier(table, "MQ")
-    assert_same_rows(upkeep.purge_with_report(table).select("status", "file_rows"), [("current", 2)])
-    report = upkeep.purge_with_report(table, timedelta(0))
-    assert_same_rows(report.select("status", "file_rows"), [("current", 2), ("removed", 3)])
+def test_weather_from_csv_gives_the_gold_rows_of_weather_from_parquet(spark, lake, odd_dir, tmp_path):
+    flights, weather = str(tmp_path / "flights"), str(tmp_path / "weather")
+    write_csv(read_flights(spark, odd_dir), flights)
+    write_csv(read_weather(spark, odd_dir), weather)
+    # Empty text in a CSV file is read as null.
+    read_weather(spark, odd_dir).replace("", None).write.parquet(str(tmp_path / "parquet"))
+    counts = gold.run_flight_job(lake, flights, str(tmp_path / "parquet"))
+    from_parquet = rows_of(lake.table(gold.GOLD_EXPORT))
+    assert gold.run_flight_job(lake, flights, weather, "csv") == counts
+    assert_same_rows(lake.table(gold.GOLD_EXPORT), from_parquet)
+    assert lake.table("weather_bronze").dtypes == read_weather(spark, odd_dir).dtypes
+
+
+def test_a_backlog_drains_in_limited_batches_and_survives_a_crash(lake, tmp_path):
+    for name in "abcd":
+        folder = put_text(tmp_path / "csv", f"{name}.csv", "header", LINE)
+    size = len(f"header\n{LINE}")
+    assert_same_rows(bronze.drain_backlog(lake, folder, 2 * size).drop("source_file"), [(size, 1, 1), (size, 1, 2)] * 2)
+    forget_last_commit(lake.progress(bronze.STREAMED_FLIGHTS))
+    put_text(tmp_path / "csv", "e.csv", "header")
+    assert_same_rows(bronze.drain_backlog(lake, folder).where("batch_no > 2"), [("e.csv", 6, 0, 3)])
+    assert_same_rows(lake.table(bronze.STREAMED_FLIGHTS).select("crsdeptime"), [("0837",)] * 4)

@@ -3,12 +3,14 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tarnhouse.operators.schemas import TooManyColumns
 from tarnhouse.sources import json_arrays
-from tarnhouse.streaming import ingest
-from tarnhouse.streaming.ingest import copy_new_files, ingest_files, ledger_of
+from tarnhouse.streaming.ingest import copy_new_files, ingest_files
 from tarnhouse.streaming.runs import drain
+from tarnhouse.tables.json_records import MAX_COLUMNS
 from tests.building import damaged_copies, forget_last_commit, json_or_none, put_parquet, put_text
 from tests.comparing import assert_same_rows, rows_of
 
@@ -22,13 +24,13 @@ def landing(tmp_path):
 def run(lake, landing):
     def run_ingest(file_format, **options):
         drain(ingest_files(lake, str(landing), file_format, "things", **options))
-        return lake.versioned("things").read()
+        return lake.spark.sql(f"SELECT * FROM {lake.schema}.things")
 
     return run_ingest
 
 
 def ledger(lake):
-    return ledger_of(lake, "things").read().drop("ingested_at")
+    return lake.table("things_ledger").drop("ingested_at")
 
 
 @pytest.mark.parametrize("batch_limit", [1, 10])
@@ -53,9 +55,43 @@ def test_a_batch_that_is_run_again_after_a_crash_adds_nothing(lake, landing, run
     assert_same_rows(ledger(lake), [("1.json", 1, 0), ("2.json", 1, 0)])
 
 
-def test_what_cannot_have_a_column_is_rescued(landing, run, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_COLUMNS", 2)
-    odd = {"n": "seven", "N": 7, "a b": 1, "source_file": "forged", "third": 3}
+@pytest.mark.parametrize("batch_limit", [1, 10])
+def test_types_and_columns_do_not_depend_on_the_batches(landing, run, batch_limit):
+    put_text(landing, "1.json", '{"temp":36,"mode":1}')
+    put_text(landing, "2.json", '{"temp":36.6,"skin-temp":31,"mode":"a"}', json.dumps({"mode": "b", "{a.`b'}\\": True}))
+    stored = run("json", batch_limit=batch_limit).drop("source_file", "record_no", "ingested_at")
+    assert stored.dtypes[1:] == [("mode", "string"), ("skin-temp", "bigint"), ("temp", "double"), ("{a.`b'}\\", "boolean")]
+    expected = [('{"mode":1}', None, None, 36.0, None), (None, "a", 31, 36.6, None), (None, "b", None, None, True)]
+    assert_same_rows(stored, expected)
+
+
+def test_a_table_that_can_grow_no_wider_says_so(landing, run):
+    put_text(landing, "1.json", json.dumps({f"k{number}": 1 for number in range(MAX_COLUMNS + 1)}))
+    with pytest.raises(StreamingQueryException, match=TooManyColumns.__name__):
+        run("json")
+
+
+@pytest.mark.parametrize("batch_limit", [1, 10])
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_csv_and_parquet_columns_match_by_name_and_widen_the_table(lake, landing, run, file_format, batch_limit):
+    def deliver(name, **row):
+        if file_format == "csv":
+            put_text(landing, f"{name}.csv", ",".join(row), ",".join(row.values()))
+        else:
+            put_parquet(landing, name, ", ".join(f"{column} string" for column in row), [tuple(row.values())])
+
+    deliver("first", a="007", b=" x")
+    assert_same_rows(run(file_format).drop("ingested_at"), [(f"first.{file_format}", "007", " x")])
+    forget_last_commit(lake.progress("things"))
+    deliver("second [2]", c="3", a="1")
+    deliver("third", b="2", d="4")
+    for _ in range(2):
+        stored = run(file_format, batch_limit=batch_limit).select(*"abcd")
+        assert_same_rows(stored, [("007", " x", None, None), ("1", None, "3", None), (None, "2", None, "4")])
+
+
+def test_what_cannot_have_a_column_is_rescued(landing, run):
+    odd = {"n": "seven", "N": 7, "": 1, "source_file": "forged", "${env:HOME}": 3}
     put_text(landing, "1.json", *['{"n":1,"rate":2}'] * 2, json.dumps(odd))
     stored = run("json", type_hints={"rate": "double"})
     assert set(stored.dtypes[4:]) == {("n", "bigint"), ("rate", "double")}
@@ -66,13 +102,21 @@ def test_what_cannot_have_a_column_is_rescued(landing, run, monkeypatch):
 @pytest.mark.parametrize("layout", [{"separators": (",", ":")}, {"indent": 2}])
 def test_one_array_file_is_read_by_many_tasks_and_numbered_in_order(landing, run, configure, monkeypatch, layout):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
-    monkeypatch.setattr(json_arrays, "_read_whole", lambda *_: pytest.fail("the file was read whole"))
+    monkeypatch.setattr(json_arrays, "_rejoined", lambda *_: pytest.fail("flat records were shuffled"))
     put_text(landing, "long.json", json.dumps([{"n": n, "zip": "007"} for n in range(1, 301)], **layout))
     stored = run("json_array")
     assert len(stored.inputFiles()) > 10
     assert_same_rows(stored.select("record_no", "n", "zip"), [(n, n, "007") for n in range(1, 301)])
 
 
+def test_an_array_of_nested_records_is_put_together_from_the_pieces_of_many_tasks(landing, run, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    records = [{"lines": [{"q": n}, {"q": {"r": 0}, "s": 1}], "n": n, "s": '},{"\\' * (n % 3)} for n in range(1, 101)]
+    put_text(landing, "nested.json", json.dumps(records))
+    stored = run("json_array").orderBy("record_no").select("record_no", F.to_json(F.struct("lines", "n", "s")))
+    assert [(number, json.loads(text)) for number, text in rows_of(stored)] == list(enumerate(records, 1))
+
+
 def test_array_files_that_cannot_be_cut_are_still_read_exactly(lake, landing, run):
     files = {
         "plain.json": ('[{"n":1},{"n":2}]', [1, 2], 0),
@@ -110,21 +154,21 @@ def test_an_unknown_format_is_refused(run):
 
 
 def test_copying_skips_known_files_but_not_repeated_rows(lake, landing):
-    table = lake.versioned("things").create_if_absent("n int, run int")
+    lake.declare("things", "n int, run int")
     for number, name in enumerate(["a", "b", None]):
         if name:
             put_parquet(landing, name, "n int", [(1,), (1,)])
-        drain(copy_new_files(table, str(landing), lake.progress("things"), stamps={"run": F.lit(number)}))
-    assert_same_rows(table.read(), [(1, 0), (1, 0), (1, 1), (1, 1)])
+        drain(copy_new_files(lake, str(landing), "things", stamps={"run": F.lit(number)}))
+    assert_same_rows(lake.table("things"), [(1, 0), (1, 0), (1, 1), (1, 1)])
 
 
 def test_csv_files_are_copied_on_a_timer_and_get_their_generated_columns(lake, landing):
-    table = lake.versioned("things").create_if_absent("n int, twice int", generated={"twice": "2 * n"})
+    lake.declare("things", "n int, twice int")
     folder, options = put_text(landing, "a.csv", "n", "1", "2"), {"header": "true"}
-    timer = copy_new_files(table, folder, lake.progress("things"), "csv", options=options, interval="100 milliseconds")
+    timer = copy_new_files(lake, folder, "things", "csv", {"twice": F.expr("2 * n")}, options, "100 milliseconds")
     try:
         timer.processAllAvailable()
         assert timer.isActive
     finally:
         timer.stop()
-    assert_same_rows(table.read(), [(1, 2), (2, 4)])
+    assert_same_rows(lake.table("things"), [(1, 2), (2, 4)])

@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tarnhouse.operators import json_discovery
 from tarnhouse.operators.json_discovery import discover_fields, merged_schema
 from tarnhouse.operators.schemas import as_schema
 from tarnhouse.plans.devices.rescue import parse_and_rescue
 from tarnhouse.sources.json_text import extract_strings, parse_strictly
-from tests.building import damaged_copies, frame, json_or_none
+from tests.building import damaged_copies, final_plan, frame, json_or_none
 from tests.comparing import assert_same_rows, rows_of
 
 NOT_ONE_OBJECT = [
@@ -63,6 +62,8 @@ def test_a_mistyped_field_costs_only_itself(spark):
         '{"twice":1,"twice":2,"n":"1"}': (None, None, None),
         '{"N":1}': (None, None, None),
         '{"lines":[{"q":"x"},{"q":2}],"s":"kept"}': (None, ((None,), (2,)), "kept"),
+        '{"lines":[5,{"q":2},[],"{}"],"s":7}': (None, (None, (2,), None, None), "7"),
+        '{"n":1,"n":2}': (2, None, None),
         '{"lines":"none","s":"kept"}': (None, None, "kept"),
     }
     schema = as_schema("n bigint, lines array<struct<q:bigint>>, s string")
@@ -91,17 +92,37 @@ def test_columns_and_rescued_data_together_give_back_the_record(spark):
 def test_a_field_counts_once_for_each_message(spark):
     fields = discover_fields(texts(spark, ['{"a":[1,2,1e2],"b":{}}', '{"a":[3],"b":null}']), F.col("text"))
     expected = [("a", "array", 2), ("a[]", "integer", 2), ("a[]", "double", 1), ("b", "object", 1), ("b", "null", 1)]
-    assert_same_rows(fields.drop("steps"), expected)
+    assert_same_rows(fields.drop("exact_path"), expected)
+    assert "Python" not in final_plan(fields) and "Arrow" not in final_plan(fields)
 
 
 def test_the_merged_schema_holds_every_type_seen(spark):
     messages = ['{"n":1,"mixed":1,"list":[{"a.b":true}],"empty":{}}', '{"n":1.5,"mixed":"x","list":[],"void":null}']
     schema = merged_schema(discover_fields(texts(spark, messages), F.col("text")))
-    assert schema == as_schema("empty string, list array<struct<`a.b`:boolean>>, mixed string, n double, void string")
+    expected = "empty string, list array<struct<`a.b`:boolean>>, mixed string, n double, void string"
+    assert as_schema(schema) == as_schema(expected)
 
 
-def test_keys_that_are_data_are_read_as_a_map(spark, monkeypatch):
-    monkeypatch.setattr(json_discovery, "MAX_SCHEMA_FIELDS", 2)
-    messages = texts(spark, ['{"a":1,"b":"2","c":[3]}'])
-    parsed = parse_strictly(messages, F.col("text"), merged_schema(discover_fields(messages, F.col("text"))), "parsed")
-    assert_same_rows(parsed.select(F.to_json("parsed")), messages)
+def test_thousands_of_keys_still_give_a_struct(spark):
+    message = json.dumps({f"k{number}": number for number in range(10_500)})
+    assert len(as_schema(merged_schema(discover_fields(texts(spark, [message]), F.col("text"))))) == 10_500
+
+
+def test_a_deeply_nested_message_is_counted_at_every_depth(spark):
+    fields = discover_fields(texts(spark, ['{"a":' * 600 + "1" + "}" * 600]), F.col("text"))
+    expected = [(".".join("a" * depth), "object" if depth < 600 else "integer", 1) for depth in range(1, 601)]
+    assert_same_rows(fields.drop("exact_path"), expected)
+    assert merged_schema(fields).count("struct") == 600
+
+
+def test_numbers_are_typed_by_spelling_and_equal_paths_count_once(spark):
+    message = f'{{"big":{"9" * 50},"whole":1.0,"12345678901":0,"a.b":true,"a":{{"b":false}}}}'
+    fields = discover_fields(texts(spark, [message]), F.col("text")).drop("exact_path")
+    types = {"big": "integer", "whole": "double", "12345678901": "integer", "a": "object", "a.b": "boolean"}
+    assert_same_rows(fields, [(*field, 1) for field in types.items()])
+
+
+def test_a_line_that_repeats_a_key_is_a_reading_with_the_last_value(spark):
+    line = '{"device_id":1,"device_id":2,"heartrate":70,"d":{"a":1,"a":2},"time":5}'
+    lines = frame(spark, "source_file string, line_no bigint, line_text string", [("file", 1, line)])
+    assert_same_rows(parse_and_rescue(lines), [("file", 1, 2, 70.0, 5, ["d"], '{"d":{"a":2}}', None)])

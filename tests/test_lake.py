@@ -9,6 +9,7 @@ from tarnhouse.operators.schemas import SchemaMismatch
 from tarnhouse.session import SHARED_FOLDER_SETTING, shared_folder, side_by_side
 from tarnhouse.sources.locations import Location, OwnFolders
 from tarnhouse.tables import Lake
+from tarnhouse.tables.lake import Batch
 from tests.building import frame, put_text
 from tests.comparing import assert_same_rows
 
@@ -46,8 +47,19 @@ def test_sql_reaches_tables_of_every_kind_without_a_catalog_that_knows_them(spar
     lake.save(rows, "plain")
     lake.save_csv(rows, "export")
     lake.versioned("changing").replace(rows)
+    lake.append_batch(rows, "growing", Batch("stream", 0))
+    lake.view("both", "TABLE {changing} UNION ALL TABLE {growing}")
     reopened = Lake(spark, lake.root.path, f"{lake.schema}_reopened")
-    assert_same_rows(reopened.sql("TABLE {plain} UNION ALL TABLE {export} UNION ALL TABLE {changing}"), ROWS * 3)
+    assert_same_rows(reopened.sql("TABLE {plain} UNION ALL TABLE {export} UNION ALL TABLE {both}"), ROWS * 4)
+
+
+def test_a_replayed_batch_is_ignored_but_another_stream_is_not(spark, lake):
+    lake.append_batch(frame(spark, COLUMNS, ROWS), "things", Batch("one", 0))
+    assert_same_rows(lake.append_batch(frame(spark, COLUMNS, [("x", 9)]), "things", Batch("one", 0)), ROWS)
+    lake.append_batch(frame(spark, "day int, extra int", [(7, 8)]), "things", Batch("other", 0))
+    with pytest.raises(SchemaMismatch, match="type_mismatch"):
+        lake.append_batch(frame(spark, "day string", [("7",)]), "things", Batch("other", 1))
+    assert_same_rows(spark.table(f"{lake.schema}.things"), [*((*row, None) for row in ROWS), (None, 7, 8)])
 
 
 def test_a_dropped_managed_table_takes_its_files_along(spark, lake):

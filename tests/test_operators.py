@@ -149,9 +149,7 @@ def test_an_unknown_outcome_fails_a_rule_but_passes_a_constraint(spark):
     assert_same_rows(constraint_audit(rows, {"positive": "n > 0"}), [("positive", 3, 1, False, 2)])
 
 
-@pytest.mark.parametrize("few", [1, 100])
-def test_a_broken_fail_rule_refuses_its_whole_file_however_many_do(spark, monkeypatch, few):
-    monkeypatch.setattr(quality, "FEW_REFUSALS", few)
+def test_a_broken_fail_rule_refuses_its_whole_file_however_many_do(spark):
     rows = frame(spark, "file string, n int", [("a", 1), ("a", 0), ("b", None), ("c", -1), ("d", 1), ("d", 99)])
     metrics = rule_metrics(rows, [Rule("positive", "n > 0", "fail"), Rule("small", "n < 9")], ["file"])
     assert_same_rows(quality.without_refused(rows, metrics, "file"), [("d", 1), ("d", 99)])

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.operators import joins, layout
+from tarnhouse.operators import joins
 from tarnhouse.operators.joins import lookup_join, matched_rows, unmatched_rows
 from tarnhouse.plans.feeds.customer_history import customers_as_of
 from tarnhouse.plans.flights import reports
+from tarnhouse.plans.flights.departure_hours import departure_hour_row_function
 from tarnhouse.plans.flights.gold import GOLD_COLUMNS, with_departure_weather
 from tarnhouse.plans.flights.layouts import flights_pruned_day_delays
 from tarnhouse.plans.shop import baskets, sales
@@ -58,11 +59,9 @@ def test_changes_are_reduced_before_their_one_shuffle(spark, small_dir):
         (sales.sales_item_pivot, 1),
     ],
 )
-def test_messages_are_parsed_once_and_never_shuffled_raw(spark, medium_dir, monkeypatch, query, shuffles):
-    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
+def test_messages_are_parsed_once_and_never_shuffled_raw(spark, medium_dir, query, shuffles):
     plan = final_plan(query(spark, medium_dir))
-    rechecks = plan.count("from_json(StructField(suspect")
-    assert plan.count("from_json(") - rechecks == 1 and rechecks == 1 and "Python" not in plan
+    assert plan.count("from_json(") == 1 and "Python" not in plan
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
 
 
@@ -87,6 +86,16 @@ def test_no_task_of_a_semi_or_anti_join_gets_a_whole_hot_key(hot_rows, without_a
     assert largest_task_share(join(hot_rows, hot_rows.where(probed_keys), ["key"])) < 0.1
 
 
+def test_a_hot_key_is_split_even_if_the_sides_differ_in_its_type(spark, hot_rows, without_adaptive_help):
+    joined = joins.salted_join(hot_rows, spark.range(30_000).selectExpr("int(id) AS key"), ["key"])
+    assert joined.count() == 30_000 and largest_task_share(joined) < 0.1
+
+
+def test_the_row_function_travels_by_arrow(spark, small_dir):
+    plan = final_plan(departure_hour_row_function(spark, small_dir))
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
 def test_rows_without_a_key_do_not_pile_up_in_one_task(hot_rows, without_adaptive_help):
     keyless = unmatched_rows(hot_rows.withColumn("key", F.nullifzero("key")), hot_rows, ["key"])
     assert keyless.count() == 10_000 and largest_task_share(keyless) < 0.15
@@ -103,11 +112,7 @@ def test_no_task_of_the_gold_join_gets_a_whole_crowded_hour(spark, hot_rows, wit
     assert gold.count() == 30_000 and largest_task_share(gold) < 0.15
 
 
-@pytest.mark.parametrize("small_input_bytes", [0, layout.SMALL_INPUT_BYTES])
-def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(
-    lake, hot_rows, configure, monkeypatch, small_input_bytes
-):
-    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", small_input_bytes)
+def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(lake, hot_rows, configure):
     configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24k"})
     stored = lake.save(hot_rows.withColumn("key", F.col("key") % 30), "skewed", ["key"])
     files = dict(stored.groupBy("key").agg(F.count_distinct("_metadata.file_path")).collect())

@@ -57,6 +57,7 @@ EXPECTED = {
     features.delay_feature_vectors: model_sql.FEATURE_VECTORS,
     features.delay_roc_area: model_sql.SINGLE_PREDICTOR_AREAS,
     silver.customers_bronze_clean: feeds_sql.VALID_CHANGES,
+    silver.customers_validity_history: feeds_sql.CUSTOMER_PERIODS,
     silver.customers_silver_cdc: feeds_sql.CURRENT_CUSTOMERS,
     silver.orders_silver: feeds_sql.VALID_ORDERS,
     silver.status_silver: feeds_sql.RECENT_STATUSES,

@@ -73,18 +73,18 @@ def test_messages_hold_the_flights_without_nulls_and_fill_the_partitions_evenly(
 def test_a_stream_follows_a_table_through_all_its_rewrites(spark, lake):
     table = store_flights(lake, frame(spark, "carrier string", zip(["OO", "WN", "MQ"])).coalesce(1))
     delete_carrier(table, "MQ")
-    expected = [("OO", 0), ("WN", 0)]
+    expected = [("OO", 1), ("WN", 1)]
     assert_same_rows(deliver_changes(lake, table), expected)
 
     rename_carrier(table, "OO", "OO-01")
     table.append(frame(spark, "carrier string", [("US",)]))
-    expected += [("OO-01", 1), ("US", 1)]
+    expected += [("OO-01", 2), ("US", 3)]
     assert_same_rows(deliver_changes(lake, table), expected)
 
     forget_last_commit(lake.progress(DELIVERED_TABLE))
     undo(table, delete_carrier(table, "OO-01"))
-    compact(table)
-    assert_same_rows(deliver_changes(lake, table), [*expected, ("OO-01", 2)])
+    compact(table.append(frame(spark, "carrier string", [("WN",)])))
+    assert_same_rows(deliver_changes(lake, table), [*expected, ("OO-01", 5), ("WN", 6)])
 
 
 @pytest.mark.parametrize(

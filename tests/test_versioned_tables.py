@@ -1,7 +1,6 @@
 """Versioned tables: every change is whole or absent, the past stays readable, and few files are rewritten."""
 
 import random
-from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,15 +8,29 @@ from pyspark.sql import functions as F
 
 from tarnhouse.operators.quality import RuleViolation
 from tarnhouse.operators.schemas import SchemaMismatch
-from tarnhouse.tables import VersionedTable
-from tarnhouse.tables.changes import AmbiguousMerge, delete, insert_new, merge, update
-from tarnhouse.tables.maintenance import cluster, compact, copy_table, expired_files, purge, storage_details
-from tarnhouse.tables.versioned import Batch
+from tarnhouse.tables import KeyedTable, VersionedTable
+from tarnhouse.tables.changes import AmbiguousMerge, MergeClauses, delete, insert_new, merge, update
+from tarnhouse.tables.maintenance import cluster, compact, copy_table, storage_details
+from tarnhouse.tables.versioned import EFFECT, KEPT
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
 COLUMNS = "key int, value string"
 ROWS = [(1, "a"), (2, "b"), (None, "c")]
+CLAUSES = {
+    "delete_when": "source.value = 'drop'",
+    "update_when": "source.value != target.value",
+    "insert_when": "source.value != 'drop'",
+}
+
+
+def clauses():
+    conditions = {name: F.expr(condition) for name, condition in CLAUSES.items()}
+    return MergeClauses(**conditions, update_values={"value": F.concat("target.value", "source.value")})
+
+
+def files_of(table):
+    return set(table.read().inputFiles())
 
 
 @pytest.fixture
@@ -63,17 +76,21 @@ def test_a_writer_that_was_overtaken_is_refused(spark, table):
     stale = table.version()
     delete(VersionedTable(spark, table.path), F.col("key") == 1)
     with pytest.raises(FileExistsError):
-        table.commit(stale, "append")
+        table.rewrite(stale, "compact", stale.folders, table.read(0).withColumn(EFFECT, F.lit(KEPT)))
     assert_same_rows(table.read(), ROWS[1:])
 
 
-def test_a_replayed_batch_is_ignored_but_another_stream_is_not(spark, table):
-    rows = frame(spark, COLUMNS, [(9, "z")])
-    table.append(rows, batch=Batch("one", 0)).append(rows, batch=Batch("one", 0))
-    merge(table, frame(spark, COLUMNS, [(8, "y")]), ["key"], batch=Batch("one", 0))
-    table.append(rows.withColumn("key", F.lit(7)), batch=Batch("other", 0))
-    assert_same_rows(table.read(), [*ROWS, (9, "z"), (7, "z")])
-    assert_same_rows(table.rows_from(Batch("one", 0)), [(9, "z")])
+def test_plain_sql_follows_every_switch(spark, lake, table):
+    steps = [
+        lambda: table.append(frame(spark, f"{COLUMNS}, extra int", [(9, "z", 1)]), merge_schema=True),
+        lambda: update(table, F.col("key") == 9, {"value": F.lit("y")}),
+        lambda: delete(table, F.lit(True)),
+        lambda: table.restore(0),
+        lambda: table.replace(frame(spark, COLUMNS, ROWS), partition_by=["key"]),
+    ]
+    for step in steps:
+        step()
+        assert_same_rows(spark.sql(f"SELECT * FROM {lake.schema}.things"), table.read())
 
 
 def test_the_schema_widens_only_on_request(spark, table):
@@ -83,7 +100,7 @@ def test_the_schema_widens_only_on_request(spark, table):
             write(wider)
     with pytest.raises(SchemaMismatch, match="type_mismatch"):
         table.append(wider.withColumn("key", F.lit("9")), merge_schema=True)
-    table.append(wider, merge_schema=True).add_columns("flag boolean")
+    table.append(wider, merge_schema=True).append(frame(spark, "flag boolean", []), merge_schema=True)
     assert table.read().columns == ["key", "value", "extra", "flag"]
     assert_same_rows(table.read(), [(*row, None, None) for row in ROWS] + [(9, "z", 7, None)])
     assert table.restore(0).read().columns == ["key", "value"]
@@ -114,20 +131,28 @@ def test_a_generated_column_follows_its_source_and_cannot_be_contradicted(spark,
 
 
 def test_changes_rewrite_only_the_files_that_they_touch(spark, table):
-    untouched = table.files()
+    untouched = files_of(table)
     table.append(frame(spark, COLUMNS, [(7, "x"), (8, "y"), (9, "z")]).coalesce(1))
     update(table, F.col("key") == 7, {"value": F.lit("updated")})
     delete(table, F.col("key") == 8)
-    merge(table, frame(spark, COLUMNS, [(1, "a"), (9, "merged")]), ["key"], update_when=F.col("source.key") > 1)
-    assert untouched < table.files()
+    merge(table, frame(spark, COLUMNS, [(1, "a"), (9, "merged")]), ["key"], MergeClauses(update_when=F.col("source.key") > 1))
+    assert untouched < files_of(table)
     assert_same_rows(table.read(), [*ROWS, (7, "updated"), (9, "merged")])
 
 
+def test_a_change_to_one_partition_value_leaves_the_other_folders(spark, lake):
+    table = lake.versioned("parted").replace(frame(spark, COLUMNS, ROWS), partition_by=["key"])
+    before = files_of(table)
+    update(table, F.col("key") == 1, {"key": F.lit(5)})
+    assert len(before) == 3 and len(before - files_of(table)) == 1
+    assert_same_rows(table.new_rows(1), [(5, "a")])
+
+
 def test_a_change_that_matches_nothing_is_still_a_version(table):
-    files = table.files()
+    files = files_of(table)
     assert update(table, F.col("key") == 99, {"value": F.lit("x")}).rows_updated == 0
     assert delete(table, F.col("key") == 99).version == 2
-    assert table.files() == files
+    assert files_of(table) == files
 
 
 def test_an_insert_only_merge_keeps_repeats_of_new_keys_and_all_null_keys(spark, table):
@@ -146,15 +171,7 @@ def test_a_merge_equals_its_clauses_applied_row_by_row(spark, lake):
     inserted = [(key, value) for key, value in source.items() if key not in known and value == "set"]
 
     table = lake.versioned("merged").replace(frame(spark, COLUMNS, stored))
-    version = merge(
-        table,
-        frame(spark, COLUMNS, source.items()),
-        ["key"],
-        delete_when=F.col("source.value") == "drop",
-        update_when=F.col("source.value") != F.col("target.value"),
-        insert_when=F.col("source.value") != "drop",
-        update_values={"value": F.concat("target.value", "source.value")},
-    )
+    version = merge(table, frame(spark, COLUMNS, source.items()), ["key"], clauses())
     assert_same_rows(table.read(), kept + inserted)
     assert (version.rows_updated, version.rows_deleted) == (actions.count("set"), actions.count("drop"))
     assert (version.rows_inserted, version.table_rows) == (len(inserted), len(kept + inserted))
@@ -170,19 +187,20 @@ def test_a_merge_refuses_two_source_rows_only_for_a_key_that_it_holds(spark, tab
 
 def test_compaction_merges_small_files_and_leaves_well_filled_ones(spark, lake):
     table = lake.versioned("numbers").replace(spark.range(60).coalesce(1))
-    well_filled = table.files()
+    well_filled = files_of(table)
     table.append(spark.range(60, 200, 1, 20)).append(spark.range(200, 350).coalesce(1))
     report = compact(table, rows_per_file=100)
     details = storage_details(table).first()
     assert report == (22, details.data_files) and details.data_files <= 8
-    assert details.largest_file_rows <= 100 and well_filled < table.files()
+    assert details.largest_file_rows <= 100 and well_filled < files_of(table)
     assert_same_rows(table.read(), spark.range(350))
 
 
 def test_clustering_keeps_files_even_when_most_rows_are_equal(spark, lake):
     rows = spark.range(4000).selectExpr("if(id < 3000, 'hot', nullif(string(id % 50), '0')) AS label", "0 AS constant")
     table = lake.versioned("labels").replace(rows)
-    assert cluster(table, ["label", "constant"], min_files=8).files_after == 8
+    cluster(table, ["label", "constant"], min_files=8)
+    assert len(files_of(table)) == 8
     assert storage_details(table).first().largest_file_rows < 1000
     assert_same_rows(table.read(), rows)
 
@@ -191,35 +209,35 @@ def test_a_copy_outlives_the_files_of_its_source(spark, lake, table):
     target = lake.versioned("copy").replace(spark.range(3))
     copy = copy_table(table.add_constraints({"positive": "key > 0"}), target)
     delete(table, F.lit(True))
-    assert purge(table, timedelta(0)).removed
+    assert not any(table.path.removeprefix("file:") in url for url in files_of(copy))
     assert_same_rows(copy.read(), ROWS)
     assert copy.version().constraints == {"positive": "key > 0"}
     assert table.read().isEmpty()
 
 
-def test_a_purge_spares_what_recent_or_restored_versions_need(table):
-    original = table.files()
-    update(table, F.col("key") == 1, {"value": F.lit("x")})
-    rewritten = table.files()
-    assert expired_files(table) == []
-    assert set(expired_files(table, timedelta(0))) == original
-    table.restore(0)
-    assert set(purge(table, timedelta(0)).removed) == rewritten
-    assert purge(table, timedelta(0)) == ([], [])
-    assert_same_rows(table.read(), ROWS)
-
-
-def test_a_purged_version_can_be_neither_read_nor_restored(table):
-    delete(table, F.col("key") == 1)
-    purge(table, timedelta(0))
-    for use in (table.read, table.restore):
-        with pytest.raises(FileNotFoundError, match="purged"):
-            use(0)
-    assert_same_rows(table.read(), ROWS[1:])
-
-
-def test_a_purge_only_names_the_files_of_earlier_runs(spark, table):
-    original = sorted(table.files())
-    delete(table, F.col("key") == 1)
-    assert purge(VersionedTable(spark, table.path), timedelta(0)) == ([], original)
-    assert_same_rows(table.scan(original, table.version().schema), ROWS)
+@pytest.mark.parametrize("key", ["id * id", "concat('https://example.com/', id)"])
+def test_a_key_in_many_clustered_files_lies_within_the_range_of_one(spark, lake, key):
+    table = lake.versioned("keys").replace(spark.range(30_000).selectExpr(f"{key} AS key"))
+    cluster(table, ["key"], min_files=256)
+    ranges = sorted(row[1:] for row in table.read().groupBy("_metadata.file_name").agg(F.min("key"), F.max("key")).collect())
+    assert len(ranges) == 256 and all(lower[1] < upper[0] for lower, upper in zip(ranges, ranges[1:]))
+
+
+def test_a_small_merge_into_a_keyed_table_writes_only_its_changes(spark, lake):
+    table = KeyedTable(lake, "keyed", ["key"]).replace(spark.range(200_000).selectExpr("int(id) AS key", "'old' AS value"))
+    before = files_of(table.changes)
+    source = [(key, "drop" if key % 2000 else "set") for key in range(0, 202_000, 1000)]
+    table.merge(frame(spark, COLUMNS, [*source, (1, "old")]), clauses())
+    assert before < files_of(table.changes) and table.changes.version().rows_inserted == 201
+    for rows in (table.read(), spark.table(f"{lake.schema}.keyed")):
+        assert_same_rows(rows.groupBy("value").count(), [("old", 199_800), ("oldset", 100), ("set", 1)])
+    with pytest.raises(AmbiguousMerge):
+        table.merge(frame(spark, COLUMNS, [(1, "x"), (1, "y")]))
+
+
+def test_a_keyed_table_is_folded_once_its_changes_outnumber_its_rows(spark, lake):
+    table = KeyedTable(lake, "keyed", ["key"]).replace(frame(spark, COLUMNS, ROWS[:2]))
+    for value in ("drop", "back", "again"):
+        table.merge(frame(spark, COLUMNS, [(1, value)]), clauses())
+    assert table.changes.version().table_rows == 2
+    assert_same_rows(table.read(), [(1, "backagain"), (2, "b")])
