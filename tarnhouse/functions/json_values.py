@@ -43,7 +43,7 @@ def typed_value(value: str, type_name: str) -> str:
 
 
 def as_declared(value: str, data_type: DataType) -> str:
-    """The value under a nested type, in which each part that does not fit is null. As in `from_json`, text takes all."""
+    """The value under a nested type, with null for each part that does not fit. As in `from_json`, text takes all."""
     if isinstance(data_type, StructType):
         parts = {literal(field.name): field.dataType for field in data_type}
         fields = ", ".join(f"{key}, {as_declared(f'{entries(value)}[{key}]', part)}" for key, part in parts.items())

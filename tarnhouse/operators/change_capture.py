@@ -73,7 +73,7 @@ class ChangeFeed:
     def closed_periods(self, new: DataFrame, known: DataFrame, stretch: int = 86_400) -> DataFrame:
         """The `new` periods and the `known` ones that they cut short, each ending where the next of its key starts.
 
-        A key's periods are sorted in stretches of time, and the last of each looks ahead to the first start of the next.
+        A key's periods are sorted in stretches of time, and the last of each ends at the first start of the next.
         So a key with a large share of the changes is never sorted in one task.
         """
         both = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))

@@ -24,7 +24,7 @@ def salted_join(
 
     A hot key's rows are dealt into lanes, and its rows on the other side are copied to every lane. That is done for
     the hot keys of `left`, and in an inner join for those of `right` as well. Unlike adaptive execution, it does not
-    depend on the session's settings or on how well the hot rows compress. Broadcast joins and streams are left to Spark.
+    depend on the session's settings or on how well the hot rows compress. Broadcasts and streams are left to Spark.
 
     The hot keys are looked for at once. If `left` is costly, give cheaper rows with the same keys as `like_left`.
     """

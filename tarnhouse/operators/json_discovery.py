@@ -45,12 +45,13 @@ _SCALARS = {"boolean": "boolean", "integer": "bigint", "double": "double", "doub
 def discover_fields(rows: DataFrame, text: Column) -> DataFrame:
     """Count, for each path and JSON type at any depth, the messages in which it occurs.
 
-    `field_path` joins keys with `.` and marks array elements with `[]`. `exact_path` is the same with a leading dot, and
-    with a backslash before such signs inside keys. Text that is not one well-formed JSON object is skipped. Messages
-    are walked where they lie, by built-in functions, and only counts are shuffled.
+    `field_path` joins keys with `.` and marks array elements with `[]`. `exact_path` is the same with a leading dot,
+    and with a backslash before such signs inside keys. Text that is not one well-formed JSON object is skipped.
+    Messages are walked where they lie, by built-in functions, and only counts are shuffled.
     """
     texts = rows.select(F.regexp_replace(text, _STRING_OR_LONG_NUMBER, "$1$2").alias("text"))
-    messages = parse_value(texts, F.col("text"), "message").withColumn("brackets", F.regexp_count("text", F.lit(r"[{\[]")))
+    messages = parse_value(texts, F.col("text"), "message")
+    messages = messages.withColumn("brackets", F.regexp_count("text", F.lit(r"[{\[]")))
     walked = messages.select(F.explode(F.array(F.expr(_WALK))).alias("found")).where("found[0] = 'object '")
 
     # Most messages have one of a few shapes. A key with a dot may give the path of a nested one, which counts once.

@@ -51,8 +51,8 @@ def _quantiles(rows: DataFrame, name: str, count: int) -> Column:
         shares = F.expr(f"cast(split('{' '.join(str(rank / count) for rank in range(count))}', ' ') AS array<double>)")
         return values.select(F.approx_percentile("value", shares, 4 * count)).scalar()
     # Spark has percentiles of numbers only, but it can partition any values into even ranges.
-    ranges = values.repartitionByRange(count, "value").groupBy(F.spark_partition_id()).agg(F.min("value").alias("value"))
-    return ranges.select(F.sort_array(F.collect_list("value"))).scalar()
+    ranges = values.repartitionByRange(count, "value").groupBy(F.spark_partition_id())
+    return ranges.agg(F.min("value").alias("value")).select(F.sort_array(F.collect_list("value"))).scalar()
 
 
 def _rank_among(value: Column, borders: Column, bits: int) -> Column:

@@ -66,7 +66,7 @@ def rule_metrics(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
 
 
 def without_refused(rows: DataFrame, metrics: DataFrame, unit: str) -> DataFrame:
-    """Leave out every unit, such as a delivered file, whose `rule_metrics` show a broken fail rule, and log the total."""
+    """Leave out every unit, such as a delivered file, whose `rule_metrics` show a broken fail rule. Logs totals."""
     refusals = metrics.where((F.col("action") == "fail") & (F.col("failed") > 0))
     for totals in refusals.groupBy("rule_name").agg(F.sum("failed"), F.count_distinct(unit), F.max(unit)).collect():
         log.warning("%s is broken by %d rows; refused so far: %d, the last being %s", *totals)

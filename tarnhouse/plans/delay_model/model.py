@@ -33,7 +33,7 @@ class TreeSetting(NamedTuple):
 
 
 def learn_borders(training: DataFrame, encodings: LabelRates, bin_counts: Sequence[int]) -> dict[int, Borders]:
-    """For each count, borders that cut the numbers into at most so many bins. The bins of categories do not depend on it."""
+    """For each count, borders that cut the numbers into at most so many bins. Categories have bins of their own."""
     levels = encodings.rates.groupBy("feature").agg(F.collect_set(F.floor(F.col("rate") / _RATE_RESOLUTION))).collect()
     rates = {f"{name}_rate": [level * _RATE_RESOLUTION for level in found] for name, found in levels}
 
@@ -48,8 +48,8 @@ def learn_borders(training: DataFrame, encodings: LabelRates, bin_counts: Sequen
     return dict(zip(bin_counts, map(borders, training.select(*map(quantiles, bin_counts)).first())))
 
 
-def with_features(encoded: DataFrame, borders: Borders, into: str = "features") -> DataFrame:
-    """Add the vector of bin numbers, in which a missing number is NaN. The bins of categories are marked as unordered."""
+def with_features(encoded: DataFrame, borders: Borders) -> DataFrame:
+    """Add the vector of bin numbers, in which a missing number is NaN. Categories are marked as unordered."""
     splits = [[-math.inf, *(starts or [sys.float_info.max]), math.inf] for starts in borders.values()]
     bins = [f"{name}_bin" for name in borders]
     binned = Bucketizer(splitsArray=splits, inputCols=list(borders), outputCols=bins, handleInvalid="keep")
@@ -57,7 +57,7 @@ def with_features(encoded: DataFrame, borders: Borders, into: str = "features")
     for name, starts in borders.items():
         kind = {"type": "numeric"} if name in NUMBERS else {"type": "nominal", "num_vals": len(starts) + 1}
         marked.append(F.col(f"{name}_bin").alias(f"{name}_bin", metadata={"ml_attr": kind}))
-    assembler = VectorAssembler(inputCols=bins, outputCol=into, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=bins, outputCol="features", handleInvalid="keep")
     return assembler.transform(binned.transform(encoded).select(*encoded.columns, *marked)).drop(*bins)
 
 

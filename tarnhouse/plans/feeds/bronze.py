@@ -28,7 +28,7 @@ def load_json_files(lake: Lake, landing: str, feed: Feed, batch_limit: BatchLimi
 
 
 def load_dataset(lake: Lake, data_dir: str, feed: Feed, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:
-    """Append the new Parquet files of the feed's dataset to its bronze table. Returns the bronze records as a stream."""
+    """Append the new Parquet files of the feed's dataset to its bronze table, and return that as a stream."""
     records = feed.stream(lake.spark, data_dir, batch_limit).withColumn("ingested_at", F.current_timestamp())
     drain_to_table(records, lake, feed.bronze_table)
     return lake.stream(feed.bronze_table, batch_limit)
@@ -46,7 +46,7 @@ def ingest_feeds(lake: Lake, landing: str) -> DataFrame:
 
 
 def load_history(lake: Lake) -> DataFrame:
-    """One row for each load into a bronze table: its time, its files and records, and the size of the table after it."""
+    """One row for each load into a bronze table: its time, its files and records, and the table's size after it."""
 
     def loads(name: str) -> DataFrame:
         batches = lake.table(name).groupBy(F.lit(name).alias("table_name"), "ingested_at")

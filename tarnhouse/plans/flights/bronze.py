@@ -48,7 +48,8 @@ def drain_backlog(lake: Lake, csv_folder: str, batch_bytes: int = BACKLOG_BATCH_
             number = F.lit(batch.number + 1)
             flights = read_declared(lake.spark, paths, CSV_COLUMNS)
             flights = flights.withColumns({"source_file": file_name(), "batch_no": number})
-            counts = lake.append_batch(flights, STREAMED_FLIGHTS, batch).groupBy("source_file").agg(row_count("flights"))
+            stored = lake.append_batch(flights, STREAMED_FLIGHTS, batch)
+            counts = stored.groupBy("source_file").agg(row_count("flights"))
             sizes = files.groupBy("source_file").agg(F.sum("file_bytes").alias("file_bytes"))
             taken = sizes.join(counts, "source_file", "left").fillna(0, ["flights"]).withColumn("batch_no", number)
             lake.append_batch(taken, STREAMED_FILES, batch)

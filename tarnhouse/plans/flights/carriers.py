@@ -16,7 +16,7 @@ from tarnhouse.tables.versioned import Version
 
 
 def store_flights(lake: Lake, flights: DataFrame, partition_by: Sequence[str] = ("carrier",)) -> VersionedTable:
-    """Create or replace the versioned flight table. By default a change to one carrier leaves the others' files alone."""
+    """Create or replace the versioned flight table. By default a change to one carrier rewrites only its folder."""
     return lake.versioned("flights").replace(flights, partition_by)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.schemas import SchemaMismatch
-from tarnhouse.plans.flights.carriers import store_flights
 from tarnhouse.plans.flights.columns import read_flights
 from tarnhouse.plans.flights.layouts import rows_with_files
 from tarnhouse.session import small_table

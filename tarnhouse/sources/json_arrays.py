@@ -98,12 +98,14 @@ def _rejoined(pieces: DataFrame) -> DataFrame:
     # Each run of pieces, closed as an array of its own, holds one element or a few.
     opening = F.when(F.min("place") > 1, "[").otherwise("")
     closing = F.when(F.max("place") < F.max("last"), "}]").otherwise("")
-    text = F.concat(opening, F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], _CUT), closing)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    text = F.concat(opening, F.array_join(in_order, _CUT), closing)
     runs = parse_value(pieces.groupBy("path", "source_file", "run").agg(text.alias("text")), F.col("text"), "array")
     runs = runs.select("path", "source_file", "run", F.expr(elements("array")).alias("elements"))
     runs = total_before(runs, "path", [F.col("run")], F.array_size("elements"), "before")
 
-    broken = runs.where("elements IS NULL OR run > 0 AND array_size(elements) = 0").select("path", "source_file").distinct()
+    broken = runs.where("elements IS NULL OR run > 0 AND array_size(elements) = 0")
+    broken = broken.select("path", "source_file").distinct()
     found = lookup_join(runs, broken, ["path"], "left_anti").select("source_file", "before", F.posexplode("elements"))
     records = found.selectExpr("source_file", "before + pos + 1 AS record_no", f"{entries('col')} AS record")
     return records.unionByName(broken.drop("path"), allowMissingColumns=True)

@@ -17,7 +17,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 from tarnhouse.functions.columns import column, literal
 from tarnhouse.functions.json_values import as_declared, entries, leftovers, typed_value
-from tarnhouse.session import setting
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
 
@@ -44,6 +43,8 @@ def parse_strictly(rows: DataFrame, text: Column, schema: StructType | MapType |
 
 def parse_value(rows: DataFrame, text: Column, into: str) -> DataFrame:
     """Add the variant column `into`: the one well-formed JSON value in `text`, or null if it is anything else."""
+    # The setting has to stay, since Spark reads it again whenever it plans these rows.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
     parsed = _computed_once(rows, into, framed)
     is_complete = F.try_variant_get(into, "$[1]", "string") == _MARKER
@@ -76,8 +77,7 @@ def unpack_records(rows: DataFrame, record: str, types: Mapping[str, str], rescu
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator. A plain projection would be copied into every filter on its result."""
-    with setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
 def _schema_of_paths(paths: list[list[str]]) -> DataType:

@@ -48,7 +48,8 @@ class MergeClauses:
         _refuse_ambiguity(source, target, keys)
         pairs = target.alias("target").join(source.alias("source"), self.affects(keys), "left")
         effect = F.when(_of("source", keys[0]).isNull(), KEPT).when(F.lit(self.delete_when), DELETED).otherwise(UPDATED)
-        row = F.when(effect == UPDATED, _row("source", self.update_values, schema)).otherwise(_row("target", {}, schema))
+        updated = _row("source", self.update_values, schema)
+        row = F.when(effect == UPDATED, updated).otherwise(_row("target", {}, schema))
         new = unmatched_rows(source, target, keys).alias("source").where(F.lit(self.insert_when))
         inserted = new.select(_row("source", self.insert_values, schema), F.lit(INSERTED))
         return pairs.select(row.alias("row"), effect.alias(EFFECT)).union(inserted).select("row.*", EFFECT)
@@ -58,7 +59,8 @@ def update(table: VersionedTable, where: Column, values: Mapping[str, Column]) -
     """Set `values` in the rows where the condition is true. Generated columns are computed again."""
     base, folders = table.version(), _folders_of(table.read().where(where))
     schema = base.schema
-    changed = {name: F.when(where, new.cast(schema[name].dataType)).otherwise(column(name)) for name, new in values.items()}
+    typed = {name: value.cast(schema[name].dataType) for name, value in values.items()}
+    changed = {name: F.when(where, value).otherwise(column(name)) for name, value in typed.items()}
     rows = table.scan(folders, schema).withColumns({**changed, EFFECT: F.when(where, UPDATED).otherwise(KEPT)})
     return table.rewrite(base, "update", folders, rows.drop(*(base.generated.keys() - values.keys())))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,8 +66,8 @@ class JsonTable:
             F.count_if(F.isnull("record")).alias("broken_records"),
             F.min("ingested_at").alias("ingested_at"),
         )
-        steps = [lambda: self.lake.append_batch(files, f"{self.name}_ledger", batch), lambda: self._learn(stored, batch)]
-        side_by_side(self.lake.spark, steps)
+        note_files = partial(self.lake.append_batch, files, f"{self.name}_ledger", batch)
+        side_by_side(self.lake.spark, [note_files, partial(self._learn, stored, batch)])
         self.lake.view(self.name, self._query())
 
     def _learn(self, records: DataFrame, batch: Batch) -> None:

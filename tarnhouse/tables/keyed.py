@@ -1,7 +1,7 @@
 """Tables with one row for each key, stored as the changes that led to them, so that a change costs what it holds.
 
 Changes are appended and resolved on reading, by one aggregation. Once they outnumber the rows written before them, the
-table is folded: written anew with one row for each key. So every row is rewritten a constant number of times on average.
+table is folded: written anew with one row for each key. So the folding costs a fixed multiple of the changes.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ class KeyedTable:
         return self.create_if_absent(first)
 
     def merge(self, source: DataFrame, clauses: MergeClauses = MergeClauses()) -> None:
-        """Apply deletes, updates and inserts together. Only the keys of the source are resolved, and only changes written."""
+        """Apply deletes, updates and inserts together. Only the source's keys are resolved and written."""
         with staged(source) as source:
             target = self._present(self.states(matched_rows(self.changes.read(), source, self.keys)))
             changed = clauses.apply(target, source, self.keys, target.schema).where(F.col(EFFECT) != KEPT)

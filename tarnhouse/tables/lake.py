@@ -39,8 +39,8 @@ class Batch(NamedTuple):
 class Lake:
     """The tables, stream progress and models of a set of jobs.
 
-    Every table and view is in the catalog. Plain tables are Parquet or CSV folders; they suit layers that are rebuilt or
-    only grow. Use `versioned` for a table that is changed in place and must never be seen half written.
+    Every table and view is in the catalog. Plain tables are Parquet or CSV folders; they suit layers that are rebuilt
+    or only grow. Use `versioned` for a table that is changed in place and must never be seen half written.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None):

@@ -63,13 +63,20 @@ def without_adaptive_help(configure):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def datasets_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the datasets in sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(datasets_dir):
+    return os.path.join(datasets_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(datasets_dir):
+    return os.path.join(datasets_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

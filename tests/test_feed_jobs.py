@@ -54,7 +54,8 @@ def test_a_batch_of_changes_writes_only_itself(spark, lake, deliver):
     stored = lake.versioned(f"{silver.CUSTOMERS_SILVER}_changes")
     files = set(stored.read().inputFiles())
     changes = deliver(CUSTOMERS, "b", *(change(key, "UPDATE", 2, "Bo") for key in range(0, 20_000, 100)))
-    assert_same_rows(silver.update_customers(lake, changes).groupBy("customer_name").count(), [("Ada", 19_800), ("Bo", 200)])
+    names = silver.update_customers(lake, changes).groupBy("customer_name").count()
+    assert_same_rows(names, [("Ada", 19_800), ("Bo", 200)])
     assert stored.version().rows_inserted == 200 and files < set(stored.read().inputFiles())
 
 

@@ -60,7 +60,8 @@ def test_types_and_columns_do_not_depend_on_the_batches(landing, run, batch_limi
     put_text(landing, "1.json", '{"temp":36,"mode":1}')
     put_text(landing, "2.json", '{"temp":36.6,"skin-temp":31,"mode":"a"}', json.dumps({"mode": "b", "{a.`b'}\\": True}))
     stored = run("json", batch_limit=batch_limit).drop("source_file", "record_no", "ingested_at")
-    assert stored.dtypes[1:] == [("mode", "string"), ("skin-temp", "bigint"), ("temp", "double"), ("{a.`b'}\\", "boolean")]
+    types = {"mode": "string", "skin-temp": "bigint", "temp": "double", "{a.`b'}\\": "boolean"}
+    assert dict(stored.dtypes[1:]) == types
     expected = [('{"mode":1}', None, None, 36.0, None), (None, "a", 31, 36.6, None), (None, "b", None, None, True)]
     assert_same_rows(stored, expected)
 

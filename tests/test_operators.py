@@ -127,7 +127,7 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark, without_adaptive_help,
     left = frame(spark, "key int, a int", [(key, place % 7) for place, key in enumerate(left_keys)])
     right = frame(spark, f"b int, key {right_type}", enumerate(right_keys))
     joined = salted_join(left, right, ["key"], how)
-    assert ("_lane" in final_plan(joined)) == (right_type == "int")
+    assert "_lane" in final_plan(joined)
     assert_same_rows(joined, left.join(right, "key", how))
 
 

@@ -1,6 +1,6 @@
 """The flight, basket and sales reports on a few rows, against results worked out by hand.
 
-The rows hold the nulls, ties and repeats that the reports have rules for. The broken messages are made up for the tests.
+The rows hold the nulls, ties and repeats that the reports have rules for. All messages are made up for the tests.
 """
 
 import json
@@ -106,7 +106,12 @@ BY_HAND = {
 
 IN_THIS_ORDER = {
     reports.top_delay_airports: [("Ash", 2), ("Elm", 2), (None, 2), ("ash", None)],
-    reports.airport_delay_stats: [(None, 40, 20, 30.0), ("Ash", 30, 15, 20.0), ("Elm", 14, -4, 5.0), ("ash", *[None] * 3)],
+    reports.airport_delay_stats: [
+        (None, 40, 20, 30.0),
+        ("Ash", 30, 15, 20.0),
+        ("Elm", 14, -4, 5.0),
+        ("ash", None, None, None),
+    ],
     reports.summer_delays_by_origin: [("Ash", 2), (None, 1)],
     reports.late_departures_by_origin: [("Ash", 3), (None, 2)],
 }

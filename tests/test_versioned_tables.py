@@ -135,7 +135,8 @@ def test_changes_rewrite_only_the_files_that_they_touch(spark, table):
     table.append(frame(spark, COLUMNS, [(7, "x"), (8, "y"), (9, "z")]).coalesce(1))
     update(table, F.col("key") == 7, {"value": F.lit("updated")})
     delete(table, F.col("key") == 8)
-    merge(table, frame(spark, COLUMNS, [(1, "a"), (9, "merged")]), ["key"], MergeClauses(update_when=F.col("source.key") > 1))
+    source = frame(spark, COLUMNS, [(1, "a"), (9, "merged")])
+    merge(table, source, ["key"], MergeClauses(update_when=F.col("source.key") > 1))
     assert untouched < files_of(table)
     assert_same_rows(table.read(), [*ROWS, (7, "updated"), (9, "merged")])
 
@@ -219,12 +220,14 @@ def test_a_copy_outlives_the_files_of_its_source(spark, lake, table):
 def test_a_key_in_many_clustered_files_lies_within_the_range_of_one(spark, lake, key):
     table = lake.versioned("keys").replace(spark.range(30_000).selectExpr(f"{key} AS key"))
     cluster(table, ["key"], min_files=256)
-    ranges = sorted(row[1:] for row in table.read().groupBy("_metadata.file_name").agg(F.min("key"), F.max("key")).collect())
+    files = table.read().groupBy("_metadata.file_name").agg(F.min("key"), F.max("key"))
+    ranges = sorted(row[1:] for row in files.collect())
     assert len(ranges) == 256 and all(lower[1] < upper[0] for lower, upper in zip(ranges, ranges[1:]))
 
 
 def test_a_small_merge_into_a_keyed_table_writes_only_its_changes(spark, lake):
-    table = KeyedTable(lake, "keyed", ["key"]).replace(spark.range(200_000).selectExpr("int(id) AS key", "'old' AS value"))
+    first = spark.range(200_000).selectExpr("int(id) AS key", "'old' AS value")
+    table = KeyedTable(lake, "keyed", ["key"]).replace(first)
     before = files_of(table.changes)
     source = [(key, "drop" if key % 2000 else "set") for key in range(0, 202_000, 1000)]
     table.merge(frame(spark, COLUMNS, [*source, (1, "old")]), clauses())
