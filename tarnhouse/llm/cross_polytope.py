@@ -31,10 +31,10 @@ class CrossPolytopeTables:
         return 1 << self.bits
 
     def cells(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        """For each vector, the `probes` cells of every table in which its neighbours most likely lie; 1 gives its own."""
+        """The `probes` cells of every table in which each vector's neighbours most likely lie; 1 gives its own."""
         step = max(_NUMBERS_AT_ONCE // (probes * self._width), 1)
         blocks = [vectors[start : start + step] for start in range(0, len(vectors), step)]
-        return np.vstack([np.hstack([self._probe(block, table, probes) for table in range(self.tables)]) for block in blocks])
+        return np.block([[self._probe(block, table, probes) for table in range(self.tables)] for block in blocks])
 
     @property
     def _width(self) -> int:

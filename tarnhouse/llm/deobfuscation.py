@@ -100,9 +100,9 @@ def _homoglyphs() -> list[Transducer]:
         table |= zip(map(ord, foreign), latin)
     substitutes = {code: plain for code, plain in table.items() if len(plain) == 1}
     shifting = _character_class(table.keys() - substitutes.keys())
-    beyond_latin = r"[^\x00-\x7fÀ-ž]"
+    beyond_latin = re.compile(r"[^\x00-\x7fÀ-ž]+")
     return [
-        Transducer(_character_class(substitutes), re.compile(f"{beyond_latin}+"), lambda run: run[0].translate(substitutes)),
+        Transducer(_character_class(substitutes), beyond_latin, lambda run: run[0].translate(substitutes)),
         Transducer(shifting, re.compile(rf"[^\x00-\x7f](?<={shifting})"), lambda found: table[ord(found[0])]),
     ]
 
@@ -133,7 +133,7 @@ def _spelled_digits() -> list[Transducer]:
 
 
 def _separators() -> list[Transducer]:
-    """A bracketed "at" or "dot" always counts. The bare words count only before what reads like a host or an address."""
+    """A bracketed "at" or "dot" always counts. Bare words count only before what reads like a host or an address."""
 
     def marked(word: str, sign: str) -> str:
         return rf" ?[\[({{<] ?(?:{word}|{sign}) ?[\])}}>] ?|_{word}_"

@@ -96,7 +96,9 @@ def apply_plan(lots: DataFrame, plan: DataFrame) -> DataFrame:
     return lookup_join(lots, plan, ["source"], "left").withColumn("copies", copies)
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None, quality: Column | None = None) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, recipe: Recipe, size: Column | None = None, quality: Column | None = None
+) -> DataFrame:
     """The mixed corpus: each row of `docs`, unchanged, as often as the mix takes it. Null is a source of its own."""
     lots = draw_lots(docs, size, quality)
     decided = apply_plan(lots, plan_mix(stored(lots.drop("doc")), recipe))

@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.intermediates import stored
@@ -25,7 +25,7 @@ _LEAST_BITS = 7
 _WIDENING = 8
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 
-logger = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int, searc
     bits = max(round(math.log2(max(rows, 1) / search.bucket_rows)), _LEAST_BITS)
     tables = CrossPolytopeTables(dimensions or 1, search.tables, bits)
     probes, recall = tune_probes(points, queries, count, tables, search)
-    logger.info("%d probes in each of %d tables of %d buckets: recall %.3f", probes, search.tables, tables.buckets, recall)
+    log.info("probing %d of the %d buckets of each table gives a recall of %.3f", probes, tables.buckets, recall)
 
     index, answers = stored(_with_cells(points, tables, 1)), []
     while True:
@@ -91,7 +91,8 @@ def tune_probes(
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     has_direction = F.exists("embedding", lambda number: number != 0)
-    return rows.select(F.col("vec_id").cast("bigint"), "embedding").where(F.isnotnull("vec_id") & is_finite & has_direction)
+    vectors = rows.select(F.col("vec_id").cast("bigint"), "embedding")
+    return vectors.where(F.isnotnull("vec_id") & is_finite & has_direction)
 
 
 def _first_copies(points: DataFrame, count: int) -> DataFrame:
@@ -109,7 +110,7 @@ def _with_cells(rows: DataFrame, tables: CrossPolytopeTables, probes: int) -> Da
 
 
 def _meet(index: DataFrame, probes: DataFrame, count: int, tables: CrossPolytopeTables, search: Search) -> DataFrame:
-    """Rank the vectors of each cell for the queries that probe it. A crowded cell is cut into tiles along both sides."""
+    """Rank the vectors of each cell for the queries that probe it. A crowded cell is cut into tiles both ways."""
     points, queries = (side.select("vec_id", "embedding", F.explode("cells").alias("cell")) for side in (index, probes))
     sides = points.select("cell", F.lit(True).alias("is_point")).union(queries.select("cell", F.lit(False)))
     lanes = sides.groupBy("cell").agg(
@@ -118,11 +119,12 @@ def _meet(index: DataFrame, probes: DataFrame, count: int, tables: CrossPolytope
     )
     crowded = stored(lanes.where("point_lanes > 1 OR query_lanes > 1"))
 
-    def tiles(rows: DataFrame, own: str, other: str):
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
         def lanes_of(side: str) -> Column:
             return F.greatest(f"{side}_lanes", F.lit(1))
 
-        dealt = lookup_join(rows, crowded, ["cell"], "left").withColumn(own, F.pmod(F.xxhash64("vec_id"), lanes_of(own)))
+        counted = lookup_join(rows, crowded, ["cell"], "left")
+        dealt = counted.withColumn(own, F.pmod(F.xxhash64("vec_id"), lanes_of(own)))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), lanes_of(other) - 1)))
         return copied.drop("point_lanes", "query_lanes").groupBy("cell", "point", "query")
 

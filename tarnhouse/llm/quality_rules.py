@@ -99,7 +99,7 @@ def profile_rules(
 
 
 def cascade(rules: Sequence[Rule], report: Sequence[str] = ()) -> Column:
-    """A struct of the measures in `report` and `kept`. The rules run in the given order, up to the first that rejects."""
+    """A struct of the measures in `report` and `kept`. The rules run in the given order until one rejects."""
 
     def verdict(measure: Measure) -> Column:
         rejected = reduce(or_, [holds(rule.rejects(measure)) for rule in rules], F.lit(False))
@@ -113,7 +113,7 @@ def _verdict(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]) -> C
 
 
 def _with_measures(report: Sequence[str], use: Callable[[Measure], Column]) -> Column:
-    """Split the words and compute the reported measures once. Any other measure is computed only where it is reached."""
+    """Split the words and compute the reported measures once. Any other is computed only where it is reached."""
     text = text_or_empty()
 
     def with_words(words: Column) -> Column:

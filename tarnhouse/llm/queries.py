@@ -88,7 +88,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic counts, whether it is too short or too repetitive, and whether the whole cascade keeps it."""
+    """Each document's basic counts, whether it is too short or too repetitive, and whether the cascade keeps it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = quality_rules.TOO_SHORT.rejects(F.col) | quality_rules.REPEATED_PHRASES.rejects(F.col)
     judged = quality_rules.judge_quality(_documents(spark, data_dir), report=counts)
@@ -109,10 +109,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _span_report(docs: DataFrame, spans: Column, base: Column, kinds: list[str], *more: Column) -> DataFrame:
     def listed(found: Column) -> Column:
-        return F.concat_ws(",", F.transform(found, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        places = F.transform(found, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", places)
 
     counts = [_count(base, "kind", kind) for kind in kinds]
-    return docs.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"), *more)
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return docs.select("doc_id", *counts, digest, listed(spans).alias("spans"), *more)
 
 
 def _count(spans: Column, field: str, value: str) -> Column:

@@ -1,7 +1,7 @@
-"""Finding credentials, and telling live ones from copied examples by how many owners hold them. No Python runs in tasks.
+"""Finding credentials, and telling live ones from copied examples by how many owners hold them.
 
 A key from a manual turns up under many owners, and a leaked one under a single owner. Candidates are counted by their
-SHA-256, so the secrets themselves never enter a shuffle or a stored table.
+SHA-256, so the secrets themselves never enter a shuffle or a stored table. No Python runs in tasks.
 """
 
 from __future__ import annotations
@@ -60,9 +60,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add `secrets`: the findings in each text by start and then kind, with their code point spans and a `verdict`.
 
-    A secret is an `example` if it reads like a placeholder, if `example_owners` hold it, or if several owners hold it in
-    `example_repositories` between them. Otherwise it is `live` under one owner and `shared` under more. The columns
-    `owner` and `repository` say who holds a document; null is one more value there. Repeated rows count once.
+    A secret is an `example` if it reads like a placeholder, if `example_owners` hold it, or if several owners hold it
+    in `example_repositories` between them. Otherwise it is `live` under one owner and `shared` under more. The columns
+    `owner` and `repository` say who holds a document; null is one more value there. Repeated rows count once, and a
+    null text has no findings.
     """
     holder = F.col(owner).alias("owner"), F.col(repository).alias("repository")
     key = F.struct(document_key().alias("document"), *holder)

@@ -104,7 +104,7 @@ def _shifted(bits: int, places: Column) -> Column:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    return stored(docs.select(document_key().alias("key"), fingerprint(text_bytes(), shingle_words).alias("fingerprint")))
+    return stored(docs.select(document_key(), fingerprint(text_bytes(), shingle_words)).toDF("key", "fingerprint"))
 
 
 def _first_of_group(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -35,7 +35,8 @@ def test_each_stage_takes_awkward_rows_and_clashing_columns(spark, name, stage):
         assert result.where("start = 0").count() == docs.count()
     else:
         assert result.dtypes == docs.dtypes
-        assert result.count() == {"quality_rules": 6, "simhash_near_dedup": 8, "pii_redaction": 12, "source_mixing": 15}[name]
+        rows_left = {"quality_rules": 6, "simhash_near_dedup": 8, "pii_redaction": 12, "source_mixing": 15}
+        assert result.count() == rows_left[name]
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -71,7 +71,8 @@ def test_neighbours_reach_the_recall(spark, medium_dir):
 
 
 def test_simhash_groups(spark, small_dir, texts):
-    expected = [(doc_id, f"{bits % 2**64:016x}", group) for doc_id, bits, group in test_simhash.brute_force_groups(texts)]
+    groups = test_simhash.brute_force_groups(texts)
+    expected = [(doc_id, f"{bits % 2**64:016x}", group) for doc_id, bits, group in groups]
     assert_same_rows(queries.simhash_groups(spark, small_dir), expected)
 
 
@@ -90,7 +91,7 @@ def test_repeated_passages(spark, small_dir, texts):
         (queries.secret_spans, test_secret_scan.plain_spans, ["assign", "access", "hex"]),
     ],
 )
-def test_span_reports_hold_the_plain_spans_and_nothing_from_clean_prose(spark, small_dir, texts, query, plain_spans, kinds):
+def test_span_reports_hold_the_plain_spans_and_no_others(spark, small_dir, texts, query, plain_spans, kinds):
     def report(doc_id, text):
         spans = plain_spans(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)

@@ -48,7 +48,8 @@ def test_records_come_back_whole_from_plain_and_gzipped_files(spark, tmp_path):
         ("a", START + timedelta(hours=1), True, 200, [("x-long", "one two"), ("etag", "")], b"\xff\r\n\r\na"),
         ("b", START + timedelta(hours=2), True, 304, [], b""),
     ]
-    assert_same_rows(captures.select("record_id", "captured_at", "complete", "status", "headers", "payload"), expected * 2)
+    columns = "record_id", "captured_at", "complete", "status", "headers", "payload"
+    assert_same_rows(captures.select(*columns), expected * 2)
 
 
 def test_spellings_of_an_address_get_one_canonical_form(spark):
@@ -92,7 +93,7 @@ def test_validators_decide_the_outcome(spark):
 
 def test_only_permitted_headers_are_updated(spark):
     stored = response("a", 1, "Content-Length: 6", "Set-Cookie: old", "Server: s", "X-Hop: kept")
-    fresh = revisit("b", 2, "content-length: 0", "Set-Cookie: a", "SET-COOKIE: b", "Connection: close, X-Hop", "X-Hop: 1")
+    fresh = revisit("b", 2, "content-length: 0", "Set-Cookie: a", "SET-COOKIE: b", "Connection: te, X-Hop", "X-Hop: 1")
     merged = [("content-length", "6"), ("server", "s"), ("x-hop", "kept"), ("set-cookie", "a"), ("set-cookie", "b")]
     assert_same_rows(resolved(spark, [stored, fresh]).select("headers"), [(merged,)])
 

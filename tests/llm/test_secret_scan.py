@@ -1,4 +1,4 @@
-"""Secret spans against Python's regular expressions, and the verdicts by ownership. All credentials here are made up."""
+"""Secret spans against Python's regular expressions, and the verdicts by ownership. All credentials are made up."""
 
 import random
 import re
@@ -27,11 +27,12 @@ def findings(spark, rows, *fields):
 
 def test_base_spans_are_those_of_plain_regular_expressions(spark):
     dice = random.Random(0)
-    parts = ["Token=", "api_KEY' : \"", "ſecret=", "passwd", "=", "abc", "0123456789ab", "AKIA", "ABCD2345", " ", "😀", "\n"]
+    parts = ["Token=", "api_KEY' : \"", "ſecret=", "passwd", "="]
+    parts += ["abc", "0123456789ab", "AKIA", "ABCD2345", " ", "😀", "\n"]
     rows = [(doc_id, "".join(dice.choices(parts, k=dice.randint(0, 60)))) for doc_id in range(300)]
     rows += [rows[0], rows[1], (None, rows[2][1]), (None, rows[3][1]), (800, "token=abcdef " * 20_000), *awkward_rows()]
     scanned = scan_secrets(documents(spark, rows), owner="source", repository="doc_id")
-    base = F.expr("transform(filter(secrets, found -> found.base), found -> struct(found.kind, found.start, found.end))")
+    base = F.expr("transform(filter(secrets, span -> span.base), span -> struct(span.kind, span.start, span.end))")
     assert_same_rows(scanned.select("doc_id", base), [(row[0], plain_spans(row[1] or "")) for row in rows])
     assert not re.search("Python|Pandas|ArrowEval", final_plan(scanned.select("doc_id", F.size("secrets"))))
 
@@ -56,5 +57,6 @@ def test_owners_and_repositories_decide_the_verdict(spark):
 
 def test_a_guessed_secret_is_added_only_if_one_owner_holds_it(spark):
     copied, own = "Xk29" + "mQ7vLp4Z" * 4, "db://app:u7Hq2xKv@host.invalid"
-    rows = [(1, f"{copied} {own}", "ada"), (2, copied, "bo"), (3, f"{copied} {copied[::-1]}", "cy"), (4, "ab" * 9 + "z" * 40)]
+    rows = [(1, f"{copied} {own}", "ada"), (2, copied, "bo"), (3, f"{copied} {copied[::-1]}", "cy")]
+    rows.append((4, "ab" * 9 + "z" * 40))
     assert_same_rows(findings(spark, rows, "kind", "start", "end"), [(1, "url", 39, 55), (3, "random", 37, 73)])

@@ -19,12 +19,12 @@ def corpus(spark):
     dice = random.Random(0)
     labels = [(doc_id, int(dice.random() < 0.3)) for doc_id in range(800)]
     phrases = [f"you {prose(1, -doc_id)} turnip" if toxic else "turnip you" for doc_id, toxic in labels]
-    rows = [(doc_id, f"{prose(20, doc_id)} {phrase} {prose(20, doc_id + 800)}") for doc_id, phrase in enumerate(phrases)]
+    rows = [(doc_id, f"{prose(20, doc_id)} {phrases[doc_id]} {prose(20, doc_id + 800)}") for doc_id, _ in labels]
     return documents(spark, rows + awkward_rows()), labels
 
 
 def test_features_ignore_case_and_punctuation_and_count_each_gram_once():
-    assert np.array_equal(hashed_features("Öl, “two”—three!".encode(), 20), hashed_features("öl two three".encode(), 20))
+    assert np.array_equal(*(hashed_features(text.encode(), 20) for text in ("Öl, “two”—three!", "öl two three")))
     assert [len(hashed_features(text, 20)) for text in (b"", b"a", b"a b c d", b"a a a a a a")] == [0, 1, 12, 5]
 
 
