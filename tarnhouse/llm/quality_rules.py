@@ -49,7 +49,7 @@ REPEATED_PHRASES = Rule("repeated_phrases", lambda measure: 2 * measure("n_repea
 WEB_TEXT_RULES = (
     TOO_SHORT,
     REPEATED_PHRASES,
-    Rule("repeated_lines", lambda measure: measure("n_dup_lines") > 0.3 * measure("n_lines")),
+    Rule("repeated_lines", lambda measure: 2 * measure("n_dup_lines") > measure("n_lines")),
     Rule("odd_word_length", lambda measure: ~F.try_divide(measure("word_chars"), measure("n_words")).between(2, 12)),
     Rule("many_symbols", lambda measure: measure("n_symbols") > 0.1 * measure("n_words")),
     Rule("shouting", lambda measure: measure("n_capital_runs") > 0.5 * measure("n_words")),

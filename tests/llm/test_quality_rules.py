@@ -22,13 +22,13 @@ from tests.llm.corpora import awkward_rows, documents, prose
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
-CLEAN = prose(120, seed=1)
+CLEAN = f"Sign up\n{prose(120, seed=1)}\nSign up"
 
 # Deliberately spoiled text, made up for the test.
 JUNK = {
     "too_short": prose(49, seed=2),
     "repeated_phrases": "buy it now " * 30 + prose(60, seed=3),
-    "repeated_lines": "\n".join(f"{prose(20, seed)}\nMenu" for seed in range(6)),
+    "repeated_lines": "\n".join(f"{prose(20, seed)}\nMenu\nHome" for seed in range(6)),
     "odd_word_length": " ".join(word * 7 for word in CLEAN.split()),
     "many_symbols": CLEAN.replace(" ", "### "),
     "shouting": CLEAN.upper(),
