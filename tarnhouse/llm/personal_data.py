@@ -29,6 +29,7 @@ _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_UNBROKEN_DIGITS = re.compile(r"[0-9][0-9]{15,}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGITS = re.compile(r"[^0-9]+")
 
@@ -36,8 +37,8 @@ _NO_DIGITS = re.compile(r"[^0-9]+")
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add `personal_data`: the identifiers in each text by kind and then start, with their spans in code points.
 
-    Those that show only once a disguise is undone are marked `disguised`, and may overlap a plain one. A null text has
-    none. Rows are read one by one, so ids and repeats do not matter.
+    Those that show only once a disguise is undone, or that hide among other numbers, are marked `disguised` and may
+    overlap a plain one. A null text has none. Rows are read one by one, so ids and repeats do not matter.
     """
     return docs.withColumn("personal_data", _from_findings(lambda _, findings: findings, _FINDINGS))
 
@@ -87,14 +88,22 @@ def disguised_identifiers(text: str, transducers: Sequence[Transducer]) -> Itera
             yield kind, *span
 
 
+def cards_among_digits(text: str) -> Iterator[tuple[str, int, int]]:
+    """Unbroken card numbers, which the plain pattern misses if another number stands right beside them."""
+    for match in _UNBROKEN_DIGITS.finditer(text):
+        if len(match[0]) <= 19 and _passes_luhn(match[0]):
+            yield "card", *match.span()
+
+
 def _from_findings(result: Callable[[str | None, list[Finding]], object], result_type: pa.DataType) -> Column:
     """`result` of each text and its findings. One quick scan picks the texts that may hold a disguise at all."""
     transducers = standard_transducers()
     cues = "|".join(f"(?:{transducer.cue})" for transducer in transducers)
 
     def result_of(text: str | None, has_cue: bool) -> object:
-        findings = {found: True for found in disguised_identifiers(text, transducers)} if has_cue else {}
-        findings |= {found: False for found in plain_identifiers(text or "")}
+        findings = dict.fromkeys(disguised_identifiers(text, transducers) if has_cue else (), True)
+        findings |= dict.fromkeys(cards_among_digits(text or ""), True)
+        findings |= dict.fromkeys(plain_identifiers(text or ""), False)
         ordered = sorted(findings, key=lambda found: (KINDS.index(found[0]), found))
         return result(text, [(*found, findings[found]) for found in ordered])
 

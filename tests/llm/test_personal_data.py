@@ -92,6 +92,11 @@ def test_a_plain_span_stays_beside_the_wider_disguised_one_and_both_are_redacted
     assert_same_rows(redact_personal_data(docs).select("text"), [("[EMAIL] or [IP], [PHONE].",), (None,), ("",)])
 
 
+def test_a_card_beside_another_number_is_redacted(spark):
+    docs = documents(spark, [(1, "order 20240131 4111111111111111 4111111111111112")])
+    assert_same_rows(redact_personal_data(docs).select("text"), [("order 20240131 [CARD] 4111111111111112",)])
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "+1 ", "a@", "@a.b ", " at a", " dot a", "one "])
 def test_hostile_texts_take_linear_time(unit):
     text, started = unit * 50_000, time.process_time()
