@@ -38,15 +38,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(_documents(spark, data_dir))
+    return packing.pack_pieces(token_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of `docs`, each with the CRC-32 of its token ids in place of the ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` that are to be packed, each with its token ids and their CRC-32."""
     tokenizer = packing.tokenizer_file(TOKENIZER, tokenizer_dir)
     pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,6 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
 def test_the_sequences_of_the_dataset_are_gapless_and_nearly_full(spark, small_dir):
     filled = Counter()
     for piece in corpus_pipeline.run(spark, small_dir).orderBy("sequence_id", "offset").collect():
-        assert piece.offset == filled[piece.sequence_id]
+        assert piece.offset == filled[piece.sequence_id] and len(piece.ids) == 4 * piece.length
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) <= 1024 and filled.total() > 0.9 * 1024 * len(filled)
