@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tarnhouse.intermediates import stored
 from tarnhouse.llm.mixing import mix_sources
+from tarnhouse.llm.packing import pack_pieces
 from tarnhouse.llm.personal_data import redact_personal_data
 from tarnhouse.llm.quality_rules import drop_low_quality
-from tarnhouse.llm.queries import MAX_BIT_DISTANCE, MIX, SHINGLE_WORDS, sequence_layout
+from tarnhouse.llm.queries import MAX_BIT_DISTANCE, MIX, SEQUENCE_TOKENS, SHINGLE_WORDS, token_pieces
 from tarnhouse.llm.simhash import drop_near_duplicates
 from tarnhouse.sources.datasets import read_dataset
 
@@ -38,8 +39,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, so of each copy of a document, in the training sequences. A null text is empty."""
-    return sequence_layout(docs)
+    """Cut every row, so each copy of a document, into pieces with their token ids and their places in the sequences.
+
+    A null text is empty. `assemble_sequences` turns the pieces into one padded row for each sequence.
+    """
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
