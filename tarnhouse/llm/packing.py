@@ -25,9 +25,6 @@ from tarnhouse.session import small_table
 
 _BYTES_PER_ENCODING = 4 << 20
 
-# The pieces of one length are ranked in so many shards, since full pieces alone may be most of the corpus.
-_RANK_SHARDS = 4096
-
 _SLOTS = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, first_offset bigint, times bigint"
 
 
@@ -76,15 +73,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces need a `doc_id`, a `start` and a `length` of 1 to `capacity`. The result does not depend on their order or
     partitioning; pieces that agree in all three are interchangeable.
     """
-    shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RANK_SHARDS)).alias("shard")
     piece = F.struct(pieces.drop("sequence_id", "offset")["*"]).alias("piece")
-    sharded = stored(pieces.select(F.col("length").cast("bigint"), shard, piece))
-    histogram = dict(sharded.groupBy("length").count().take(capacity + 1))
+    pieces = stored(pieces.select(F.col("length").cast("bigint"), piece))
+    histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
 
     # Each length adds at most three patterns, and a pattern has at most sqrt(2 * capacity) different lengths.
     slots = small_table(pieces.sparkSession, list(_slots(shortest_pack_first(histogram, capacity))), _SLOTS)
-    placed = _ranked(sharded).join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
-    return placed.select(
+    placed = _ranked(pieces, histogram).join(F.broadcast(slots), "length")
+    return placed.where("first_rank <= rank AND rank < end_rank").select(
         "piece.*",
         F.expr("first_sequence + (rank - first_rank) div times").alias("sequence_id"),
         F.expr("first_offset + (rank - first_rank) % times * length").alias("offset"),
@@ -132,8 +128,14 @@ def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
         sequence += pattern.packs
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0: within each shard, offset by the sizes of the shards before it."""
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0: within shards, offset by the sizes of the shards before.
+
+    Full pieces alone may be most of the corpus. So n pieces get sqrt(n) shards, and neither level sorts more than that.
+    """
+    counts = small_table(pieces.sparkSession, list(histogram.items()), "length bigint, pieces bigint")
+    shard = F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.ceil(F.sqrt("pieces")))
+    pieces = pieces.join(F.broadcast(counts), "length").select("length", shard.alias("shard"), "piece")
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     offsets = pieces.groupBy("length", "shard").count().select("length", "shard", earlier.alias("rank"))
     within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("piece.doc_id", "piece.start"))
