@@ -88,7 +88,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row for each sequence: its padded `ids`, and the `doc_ids` and `lengths` of its pieces for the attention mask."""
+    """One row for each sequence: its padded `ids`, and the `doc_ids` and `lengths` of its pieces, for masking."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
@@ -97,7 +97,7 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Place the lengths, longest first, each into the emptiest pack that has room, for whole counts of packs at once."""
+    """Place the lengths, longest first, each into the emptiest pack that has room, for many packs at once."""
     if not all(length is not None and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
     patterns: list[Pattern] = []
