@@ -16,6 +16,9 @@ from tarnhouse.intermediates import staged
 from tarnhouse.llm.ftrl import GRAM_SHAPES, FtrlLearner, hashed_features, sigmoid
 from tarnhouse.llm.texts import document_key, text_bytes
 
+# The sample's features are made by so many tasks. The number is fixed, since it decides the order of the examples.
+_SHARDS = 8
+
 
 @dataclass(frozen=True)
 class Training:
@@ -56,9 +59,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    turn, hashed = F.xxhash64(document_key()), F.arrow_udf(features, "binary")(text_bytes())
-    examples = texts.select(turn.alias("turn"), "toxic", hashed.alias("features")).distinct()
-    with staged(examples.repartition(1).sortWithinPartitions("turn")) as ordered:
+    examples = texts.select(F.xxhash64(document_key()).alias("turn"), "toxic", "text")
+    examples = examples.withColumn("shard", F.pmod("turn", F.lit(_SHARDS)).cast("int"))
+    examples = examples.repartitionById(_SHARDS, "shard").distinct().sortWithinPartitions("turn")
+    hashed = F.arrow_udf(features, "binary")(text_bytes()).alias("features")
+    with staged(examples.select("shard", "toxic", hashed)) as ordered:
         learned = _learn(ordered, training).toArrow()
     return ToxicityModel(training.hash_bits, learned["slot"].to_numpy(), learned["weight"].to_numpy())
 
@@ -89,5 +94,6 @@ def _learn(examples: DataFrame, training: Training) -> DataFrame:
                 learner.learn(np.frombuffer(features.as_buffer(), np.uint32), label)
         yield pa.record_batch(list(learner.nonzero_weights()), names=["slot", "weight"])
 
-    epochs = reduce(DataFrame.union, [examples] * training.epochs)
+    shards = [examples.where(F.col("shard") == shard) for shard in range(_SHARDS)]
+    epochs = reduce(DataFrame.union, shards * training.epochs)
     return epochs.coalesce(1).mapInArrow(learn, "slot bigint, weight float")
