@@ -53,11 +53,11 @@ class FtrlLearner:
         self._rate, self._smoothing, self._l2 = rate, smoothing, l2
         self._pull, self._squares = np.zeros((2, len(self._l1)), np.float32)
 
-    def learn(self, features: np.ndarray, label: int) -> None:
+    def learn(self, features: np.ndarray, label: int, importance: float = 1.0) -> None:
         active = np.append(features, len(self._l1) - 1)
         pull, squares = self._pull[active], self._squares[active]
         weights = self._weights(pull, squares, self._l1[active])
-        gradient = sigmoid(weights.sum()) - label
+        gradient = importance * (sigmoid(weights.sum()) - label)
         slowdown = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self._rate
         self._pull[active] = pull + gradient - slowdown * weights
         self._squares[active] = squares + gradient**2

@@ -25,15 +25,17 @@ class Training:
     """How the model is fitted. The learner is sequential, so it sees a sample of at most `max_examples` labelled rows.
 
     The L1 strengths are multiplied by the square root of the number of examples, as the noise in a summed gradient is.
-    Phrases far outnumber words, so they must show more evidence to get a weight.
+    Phrases far outnumber words, so they must show more evidence to get a weight. Toxic texts are rare, so each counts as
+    `toxic_importance` examples.
     """
 
     max_examples: int = 20_000
-    epochs: int = 3
+    epochs: int = 5
     hash_bits: int = 20
-    rate: float = 2.0
-    word_l1: float = 0.04
-    phrase_l1: float = 0.15
+    rate: float = 3.0
+    word_l1: float = 0.1
+    phrase_l1: float = 0.4
+    toxic_importance: float = 3.0
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `toxicity`, the probability that the whole text is toxic. Null and empty texts score by the intercept."""
+    """Add `toxicity`, from 0 to 1, for each whole text. Null and empty texts score by the intercept."""
     bits, sparse = model.hash_bits, docs.sparkSession.sparkContext.broadcast((model.slots, model.weights))
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -91,7 +93,8 @@ def _learn(examples: DataFrame, training: Training) -> DataFrame:
         learner = FtrlLearner(np.repeat(np.float32(strengths), 1 << training.hash_bits), training.rate)
         for batch in batches:
             for features, label in zip(batch["features"], batch["toxic"].to_pylist()):
-                learner.learn(np.frombuffer(features.as_buffer(), np.uint32), label)
+                importance = training.toxic_importance if label else 1.0
+                learner.learn(np.frombuffer(features.as_buffer(), np.uint32), label, importance)
         yield pa.record_batch(list(learner.nonzero_weights()), names=["slot", "weight"])
 
     shards = [examples.where(F.col("shard") == shard) for shard in range(_SHARDS)]
