@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.intermediates import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
@@ -29,10 +31,13 @@ def document_key() -> Column:
 
 
 def with_details(rows: DataFrame, key: Column, details: DataFrame) -> DataFrame:
-    """Add the columns of `details`, which has at most one row for each value of its `key`. No match gives nulls."""
+    """Add the columns of `details`, which has at most one row for each value of its `key`. No match gives nulls.
+
+    The details are stored first, so that adaptive execution can split the join if one row is repeated very often.
+    """
     added = [name for name in details.columns if name != "key"]
     packed = rows.select(key.alias("key"), F.struct(rows.drop(*added)["*"]).alias("row"))
-    return packed.join(details, "key", "left").select("row.*", *added)
+    return packed.join(stored(details), "key", "left").select("row.*", *added)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
