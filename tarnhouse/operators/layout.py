@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampType
 
-from tarnhouse.functions.columns import column
+from tarnhouse.functions.columns import column, quoted
 
 # Each column gets so many more bits of rank than its share of the files needs, for when other columns vary little.
 _SPARE_BITS = 4
@@ -30,10 +30,10 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int, position: Col
     if not 0 < len(columns) < 64:
         raise ValueError("cluster by 1 to 63 columns")
     bits = min(math.ceil(math.log2(files) / len(columns)) + _SPARE_BITS, 63 // len(columns))
-    ranks = {f"_rank_{axis}": name for axis, name in enumerate(columns)}
+    ranks = [f"_rank_{axis}" for axis in range(len(columns))]
     ranked = rows.withColumn("_tiebreak", F.xxhash64(position))
-    ranked = ranked.withColumns({rank: _quantiles(rows, name, 2**bits) for rank, name in ranks.items()})
-    ranked = ranked.withColumns({rank: _rank_among(column(name), F.col(rank), bits) for rank, name in ranks.items()})
+    for name, rank in zip(columns, ranks):
+        ranked = _with_rank(ranked, name, _quantiles(rows, name, 2**bits), bits, rank)
     interleaved = " + ".join(
         f"shiftleft(bigint(bit_get({rank}, {bit})), {bit * len(ranks) + axis})"
         for axis, rank in enumerate(ranks)
@@ -55,11 +55,13 @@ def _quantiles(rows: DataFrame, name: str, count: int) -> Column:
     return ranges.agg(F.min("value").alias("value")).select(F.sort_array(F.collect_list("value"))).scalar()
 
 
-def _rank_among(value: Column, borders: Column, bits: int) -> Column:
-    """The place of the last border at or below `value`, by binary search, stretched over `bits` bits. Null gets 0."""
+def _with_rank(rows: DataFrame, name: str, borders: Column, bits: int, rank: str) -> DataFrame:
+    """Add `rank`: the place of the last border at or below the value, stretched over `bits` bits. Null gets 0.
 
-    def step(place: Column, stride: Column) -> Column:
-        return F.when(value >= F.get(borders, place + stride), place + stride).otherwise(place)
-
-    place = F.aggregate(F.lit([1 << bit for bit in reversed(range(bits))]), F.lit(0), step)
-    return F.floor(place * float(2**bits) / F.greatest(F.size(borders), F.lit(1)))
+    The binary search takes one projection for each bit, which keeps it in generated code.
+    """
+    rows = rows.withColumns({"_borders": borders, rank: F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(bits))):
+        step = f"if({quoted(name)} >= get(_borders, {rank} + {stride}), {stride}, 0)"
+        rows = rows.withColumn(rank, F.col(rank) + F.expr(step))
+    return rows.withColumn(rank, F.expr(f"{rank} * {2**bits}L div greatest(size(_borders), 1)")).drop("_borders")

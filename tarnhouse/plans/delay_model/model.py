@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import all_present
@@ -36,16 +36,17 @@ def learn_borders(training: DataFrame, encodings: LabelRates, bin_counts: Sequen
     """For each count, borders that cut the numbers into at most so many bins. Categories have bins of their own."""
     levels = encodings.rates.groupBy("feature").agg(F.collect_set(F.floor(F.col("rate") / _RATE_RESOLUTION))).collect()
     rates = {f"{name}_rate": [level * _RATE_RESOLUTION for level in found] for name, found in levels}
+    shares = sorted({place / count for count in bin_counts for place in range(count)})
+    listed = ", ".join(f"{share}d" for share in shares)
+    found = training.selectExpr(*(f"approx_percentile(double({name}), array({listed}))" for name in NUMBERS)).first()
+    quantiles = {name: dict(zip(shares, values or [0.0] * len(shares))) for name, values in zip(NUMBERS, found)}
 
-    def quantiles(count: int) -> Column:
-        shares = ", ".join(f"{place / count}d" for place in range(count))
-        return F.expr(f"array({', '.join(f'approx_percentile(double({name}), array({shares}))' for name in NUMBERS)})")
+    def borders(count: int) -> Borders:
+        of_numbers = {name: [at[place / count] for place in range(count)] for name, at in quantiles.items()}
+        starts = dict.fromkeys(encodings.outputs, ()) | rates | of_numbers
+        return {name: sorted(set(values))[1:] for name, values in starts.items()}
 
-    def borders(of_numbers: list[list[float]]) -> Borders:
-        starts = dict.fromkeys(encodings.outputs) | rates | dict(zip(NUMBERS, of_numbers))
-        return {name: sorted(set(values or ()))[1:] for name, values in starts.items()}
-
-    return dict(zip(bin_counts, map(borders, training.select(*map(quantiles, bin_counts)).first())))
+    return {count: borders(count) for count in bin_counts}
 
 
 def with_features(encoded: DataFrame, borders: Borders) -> DataFrame:

@@ -30,7 +30,7 @@ def parse_strictly(rows: DataFrame, text: Column, schema: StructType | MapType |
     Keys match in exact case. A missing field is null, and so is a field or array element of the wrong type.
     """
     # The text goes into a frame, where the marker is the second key only after one complete value and nothing more.
-    framed = F.concat(F.lit(f'{{"{_MARKER}":{{"value":'), text, F.lit(f',"{_MARKER}":null}}}}'))
+    framed = F.concat(F.lit(f'{{"{_MARKER}":{{"value":'), "_text", F.lit(f',"{_MARKER}":null}}}}'))
     frame_schema = StructType().add(_MARKER, MapType(StringType(), schema)).add("suspect", StringType())
     parsed = _computed_once(rows.withColumn("_text", text), "_frame", F.from_json(framed, frame_schema, _STRICT))
     contents = F.col("_frame")[_MARKER]
