@@ -25,8 +25,8 @@ class Training:
     """How the model is fitted. The learner is sequential, so it sees a sample of at most `max_examples` labelled rows.
 
     The L1 strengths are multiplied by the square root of the number of examples, as the noise in a summed gradient is.
-    Phrases far outnumber words, so they must show more evidence to get a weight. Toxic texts are rare, so each counts as
-    `toxic_importance` examples.
+    Phrases far outnumber words, so they must show more evidence to get a weight. Toxic texts are rare, so each counts
+    as `toxic_importance` examples.
     """
 
     max_examples: int = 20_000
