@@ -25,8 +25,8 @@ LONGEST_WINDOW = 4096
 
 # The splitters are broadcast, so their size is bounded; buckets grow once the corpus would need more of them.
 _SPLITTER_LIMIT_BYTES = 128 << 20
-_SAMPLES_PER_BUCKET = 8
-_WINDOWS_PER_SAMPLE = 5
+_SAMPLED_SUFFIXES_PER_BUCKET = 256
+_SAMPLE_LENGTHS = 5
 _SHIPMENT_BYTES = 32 << 20
 
 _LAST_ID = 2**63 - 1
@@ -34,12 +34,12 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 _FINDINGS = "doc bigint, variant int, start bigint, end bigint, window binary"
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 100, bucket_bytes: int = 6 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 100, bucket_suffixes: int = 150_000) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of `length` bytes which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller `doc_id`, or further left in the same one. Strings never cross documents,
     may overlap, and are judged on the input. Adds `removed`, the maximal removed byte ranges, and `kept`, the remaining
-    bytes, which may begin or end inside a character. A bucket covers about `bucket_bytes` of text.
+    bytes, which may begin or end inside a character. One task sorts about `bucket_suffixes` suffixes.
 
     A null text is empty. Rows without an id come last. Rows equal in id and text are one document and get the same
     result; different texts under one id are ordered by their hashes.
@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, bucket_bytes: i
     variant = F.hash("doc_id", "text").alias("variant")
     passages = docs.select(doc, variant, F.lit(0).alias("start"), text_bytes().alias("data"))
 
-    splitters = docs.sparkSession.sparkContext.broadcast(_sample_splitters(passages, length, bucket_bytes))
+    splitters = docs.sparkSession.sparkContext.broadcast(_sample_splitters(passages, length, bucket_suffixes))
     findings = stored(_search_buckets(_deal_into_buckets(passages, splitters, length), splitters, length))
     spans = findings.where(F.isnull("window")).unionByName(_later_across_boundaries(findings))
     by_document = spans.groupBy(F.struct("doc", "variant").alias("key"))
@@ -61,15 +61,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, bucket_bytes: i
     return with_details(docs, F.struct(doc, variant), covered).withColumns(results)
 
 
-def _sample_splitters(passages: DataFrame, length: int, bucket_bytes: int) -> np.ndarray:
+def _sample_splitters(passages: DataFrame, length: int, bucket_suffixes: int) -> np.ndarray:
     """Sorted keys that divide the suffixes evenly, taken from short passages at a fixed stride through all texts."""
-    key_type = range_keys(np.zeros(0, suffix_type(length))).dtype
-    total = passages.select(F.sum(F.length("data"))).first()[0] or 0
-    wanted = max(total // bucket_bytes, shuffle_width(passages.sparkSession))
-    buckets = min(wanted, _SPLITTER_LIMIT_BYTES // key_type.itemsize)
-
-    size = _WINDOWS_PER_SAMPLE * length
-    stride = F.lit(max(total // (buckets * _SAMPLES_PER_BUCKET), size))
+    size = _SAMPLE_LENGTHS * length
+    sampled_share = min(_SAMPLED_SUFFIXES_PER_BUCKET / bucket_suffixes, 1)
+    stride = F.lit(int((size - length + 1) / sampled_share))
     first, last = F.pmod(F.xxhash64("doc", "variant"), stride), F.length("data") - length
     starts = passages.withColumn("start", F.explode(F.when(first <= last, F.sequence(first, last, stride))))
     samples = starts.withColumn("data", F.substring("data", (F.col("start") + 1).cast("int"), size))
@@ -79,7 +75,10 @@ def _sample_splitters(passages: DataFrame, length: int, bucket_bytes: int) -> np
             yield pa.record_batch({"key": pa.array(range_keys(suffixes).tolist(), pa.binary())})
 
     keys = stored(samples.mapInArrow(keys_of, "key binary"))
-    chosen = keys.orderBy("key").where(F.monotonically_increasing_id() % (keys.count() // buckets + 1) == 0)
+    sampled, key_type = keys.count(), range_keys(np.zeros(0, suffix_type(length))).dtype
+    wanted = max(sampled / sampled_share / bucket_suffixes, shuffle_width(passages.sparkSession))
+    step = int(sampled / min(wanted, _SPLITTER_LIMIT_BYTES / key_type.itemsize)) + 1
+    chosen = keys.orderBy("key").where(F.monotonically_increasing_id() % step == 0)
     return np.sort(np.array([key for (key,) in chosen.collect()], key_type))
 
 
@@ -92,7 +91,7 @@ def _deal_into_buckets(passages: DataFrame, splitters: Broadcast, length: int) -
         order = np.argsort(bucket, kind="stable")
         buckets, firsts = np.unique(bucket[order], return_index=True)
         blocks = [compressor.compress(suffixes.take(rows).tobytes()) for rows in np.split(order, firsts[1:])]
-        return pa.record_batch({"bucket": buckets, "block": blocks})
+        return pa.record_batch({"bucket": buckets.astype(np.int32), "block": blocks})
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shipment, size = [], 0
@@ -105,7 +104,7 @@ def _deal_into_buckets(passages: DataFrame, splitters: Broadcast, length: int) -
         if shipment:
             yield blocks_of(shipment)
 
-    return passages.mapInArrow(deal, "bucket bigint, block binary")
+    return passages.mapInArrow(deal, "bucket int, block binary")
 
 
 def _search_buckets(blocks: DataFrame, splitters: Broadcast, length: int) -> DataFrame:
@@ -127,7 +126,8 @@ def _search_buckets(blocks: DataFrame, splitters: Broadcast, length: int) -> Dat
             window = pa.Array.from_buffers(pa.binary(length), len(start), [None, pa.py_buffer(windows.tobytes())])
             yield findings(suffixes, start, start + length, window)
 
-    return blocks.groupBy("bucket").applyInArrow(search, _FINDINGS)
+    one_each = blocks.repartitionById(len(splitters.value) + 1, "bucket")
+    return one_each.groupBy("bucket").applyInArrow(search, _FINDINGS)
 
 
 def _later_across_boundaries(findings: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def test_copies_edits_periodic_text_and_awkward_rows(spark):
         (9, prose(30_000, seed=909)[31_000:99_000]),
         *awkward_rows(),
     ]
-    assert_exact(spark, rows, bucket_bytes=20_000)
+    assert_exact(spark, rows, bucket_suffixes=500)
 
 
 @pytest.mark.parametrize("length", [17, 24, 100])
@@ -67,7 +67,7 @@ def test_equal_strings_are_found_across_any_number_of_boundaries(spark, length):
     dice = random.Random(length)
     parts = ["".join(dice.choices("ab\0", k=dice.randint(1, length))) for _ in range(6)]
     rows = [(doc_id, "".join(dice.choices(parts, k=dice.randint(0, 9)))) for doc_id in dice.sample(range(999), 150)]
-    assert_exact(spark, rows, length, bucket_bytes=3 * length)
+    assert_exact(spark, rows, length, bucket_suffixes=3000 // length)
 
 
 def test_a_crowd_of_copies_is_divided_by_splitters_and_sends_few_windows_across():
