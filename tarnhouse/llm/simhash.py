@@ -33,9 +33,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicate_groups`: one with the smallest id, null counting last."""
-    firsts = _first_of_group(_fingerprints(docs, shingle_words), max_distance).select(F.col("first").alias("key"))
-    rows = docs.groupBy(document_key().alias("key")).agg(F.first(F.struct("*")).alias("row"))
-    return rows.join(stored(firsts.distinct()), "key", "left_semi").select("row.*")
+    groups = _first_of_group(_fingerprints(docs, shingle_words), max_distance)
+    firsts = stored(groups.select(F.col("first").alias("key")).distinct())
+    # With the very type of the stored keys, nullability included, the join reuses the shuffle of the aggregation.
+    rows = docs.select(document_key().cast(firsts.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
+    return rows.groupBy("key").agg(F.first("row").alias("row")).join(firsts, "key").select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:

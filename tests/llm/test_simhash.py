@@ -10,7 +10,7 @@ import xxhash
 
 from tarnhouse.llm.components import component_roots
 from tarnhouse.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
-from tests.building import frame
+from tests.building import final_plan, frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import awkward_rows, documents, prose
 
@@ -76,3 +76,8 @@ def test_components_span_long_chains_and_hubs(spark):
     expected = [(node, min(chain)) for node in chain if node != min(chain)]
     expected += [(node, 1000) for node in (*range(1001, 3000), 5000)]
     assert_same_rows(component_roots(frame(spark, "left bigint, right bigint", links)), expected)
+
+
+def test_the_texts_are_shuffled_once(spark, corpus, without_adaptive_help):
+    plan = final_plan(drop_near_duplicates(documents(spark, corpus[:3])))
+    assert len(re.findall(r"\bExchange ", plan)) == 2 and "partial_first" in plan
