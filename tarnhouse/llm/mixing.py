@@ -22,6 +22,7 @@ SourceWeight = Callable[[Column, Column], Column]
 
 # Keys are kept as logarithms on such a scale that no whole number of them holds more than 1/4000 of a source.
 _KEY_SCALE = 1500
+_RANGES_PER_BLOCK = 200
 _LEAST_QUALITY = 1e-12
 
 
@@ -71,17 +72,20 @@ def draw_lots(docs: DataFrame, size: Column | None = None, quality: Column | Non
 def plan_mix(lots: DataFrame, recipe: Recipe) -> DataFrame:
     """For each `source`: its `source_size`, `target` and complete `epochs`, and the `key_limit` of the partial epoch.
 
-    The sizes are summed in key order on two levels: over whole ranges of keys, and then over the documents of the one
-    range in which the budget runs out. So even the largest source is never sorted in one task. The last document is
-    taken if at least half of it fits. `lots` are read twice.
+    The sizes are summed in key order on three levels: over blocks of key ranges, over the ranges of a block, and over
+    the documents of the one range in which the budget runs out. So even the largest source is never sorted in one task.
+    The last document is taken if at least half of it fits. `lots` are read twice.
     """
     lots = lots.select("source", "size", "key", F.floor("key").alias("range"))
     ranges = stored(lots.groupBy("source", "range").agg(F.sum("size").alias("size")))
     targets = _targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
 
-    left = F.col("target") - F.col("epochs") * F.col("source_size") - _size_before("range")
-    last_range = ranges.join(targets, "source").withColumn("left", left).where("0 <= left AND left < size")
-    undecided = lookup_join(lots, stored(last_range.select("source", "range", "left")), ["source", "range"])
+    budgets = targets.select("source", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("left"))
+    ranges = ranges.withColumn("block", F.floor(F.col("range") / _RANGES_PER_BLOCK))
+    blocks = ranges.groupBy("source", "block").agg(F.sum("size").alias("size"))
+    last_block = _where_budget_ends(blocks.join(budgets, "source"), "block")
+    last_range = _where_budget_ends(ranges.join(last_block, ["source", "block"]), "range")
+    undecided = lookup_join(lots, stored(last_range), ["source", "range"])
     undecided = undecided.groupBy("source", "range", "left", "key").agg(F.sum("size").alias("size"))
     fits = _size_before("key") + F.col("size") / 2 <= F.col("left")
     limits = undecided.withColumn("key_limit", F.when(fits, F.col("range") + 1).otherwise(F.col("key")))
@@ -125,5 +129,11 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
 
 
+def _where_budget_ends(parts: DataFrame, order: str) -> DataFrame:
+    """Of each source's parts in this order, the one in which its budget runs out, with what is `left` at its start."""
+    reached = parts.withColumn("left", F.col("left") - _size_before(order))
+    return reached.where("0 <= left AND left < size").select("source", order, "left")
+
+
 def _size_before(order: str) -> Column:
     return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
