@@ -56,10 +56,13 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     matched = stored(salted_join(revisits, _latest_before(heads), ["page", "captured_at"], "left"))
 
     content = F.first(F.struct("payload_digest", "headers", "payload")).alias("original")
-    responses = captures.where("record_type = 'response'").groupBy(version.alias("response")).agg(content)
-    joined = salted_join(matched, responses, ["response"], "left").withColumn("outcome", _outcome())
+    # With the very type of the stored keys, nullability included, the join reuses the shuffle of the aggregation.
+    key = version.cast(matched.schema["response"].dataType).alias("response")
+    responses = captures.where("record_type = 'response'").groupBy(key).agg(content)
+    joined = salted_join(matched.where(F.isnotnull("response")), responses, ["response"], "left")
+    orphans = matched.where(F.isnull("response")).withColumn("outcome", F.lit("orphan"))
     is_usable = F.col("outcome").isin("resolved", "unverified")
-    return joined.select(
+    return joined.withColumn("outcome", _outcome()).unionByName(orphans, allowMissingColumns=True).select(
         *("record_id", "url", F.col("page").alias("canonical_url"), "captured_at", "outcome"),
         F.col("response.record_id").alias("response_id"),
         F.col("response.captured_at").alias("response_at"),
@@ -96,8 +99,7 @@ def _outcome() -> Column:
 
     by_digest = F.col("payload_digest") == F.col("original.payload_digest")
     verdict = F.least(F.coalesce(agrees("etag"), agrees("last-modified")), by_digest)
-    checked = let(verdict, lambda same: F.when(same, "resolved").when(~same, "mismatch").otherwise("unverified"))
-    return F.when(F.isnull("response"), "orphan").otherwise(checked)
+    return let(verdict, lambda same: F.when(same, "resolved").when(~same, "mismatch").otherwise("unverified"))
 
 
 def _updated_headers(original: Column, fresh: Column) -> Column:
