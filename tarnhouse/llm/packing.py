@@ -62,6 +62,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         for doc_ids, texts in _portions(batches):
             pieces = [piece for doc in zip(doc_ids, encoder.encode(texts)) for piece in pieces_of(*doc)]
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
+            # Arrow would keep its working memory for as long as the worker lives, which is beyond this job.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
