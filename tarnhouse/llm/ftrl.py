@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,29 +15,64 @@ from tarnhouse.llm.texts import word_slices
 # The offsets of the words in each kind of feature: words, pairs, triples, and pairs that skip one or two words.
 GRAM_SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 
+# The last kind of feature is the stem: a word cut to so many letters. One in every so many words counts fully.
+SHORTEST_STEM, LONGEST_STEM = 4, 7
+FEATURE_KINDS = len(GRAM_SHAPES) + 1
+_WORDS_PER_STEM = 100
+
 _REACH = max(shape[-1] for shape in GRAM_SHAPES)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MIXER_POWERS = np.cumprod(np.full(LONGEST_STEM, _MIXER))
 _WIDE_PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
-def hashed_features(text: bytes, bits: int) -> np.ndarray:
-    """The distinct features of a whole UTF-8 text, regardless of case and punctuation.
+class Features(NamedTuple):
+    """A sparse vector: distinct slots, each with a value from 0 to 1."""
+
+    slots: np.ndarray
+    values: np.ndarray
+
 
-    Each kind of feature has its own `2 ** bits` slots, so the many rare triples do not blur the weights of words.
+def hashed_features(text: bytes, bits: int) -> Features:
+    """The features of a whole UTF-8 text, regardless of case and punctuation.
+
+    A gram counts fully wherever it occurs, so no length of text hides it. Stems carry what is learned about a word over
+    to its unseen forms. Harmless words share them too, so they count by their density. Each kind of feature has its own
+    `2 ** bits` slots, so the many rare triples do not blur the weights of words.
     """
+
+    def slots(hashes: np.ndarray, kind: int) -> np.ndarray:
+        return (hashes >> np.uint64(64 - bits)).astype(np.uint32) + (kind << bits)
+
     lowered = _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode()
-    features = np.zeros(0, np.uint32)
+    grams, stems, n_words = np.zeros(0, np.uint32), [], 0
     for words in word_slices(lowered.translate(_PUNCTUATION_TO_SPACE), _REACH):
-        hashes, found = np.fromiter(map(zlib.crc32, words), np.uint64, len(words)), [features]
-        for kind, shape in enumerate(GRAM_SHAPES):
-            grams = np.zeros(max(len(words) - shape[-1], 0), np.uint64)
-            for offset in shape:
-                grams = (grams + hashes[offset : offset + len(grams)]) * _MIXER
-            found.append((grams >> np.uint64(64 - bits)).astype(np.uint32) + (kind << bits))
-        features = np.sort(np.concatenate(found))
-        features = np.concatenate([features[:1], features[1:][features[1:] != features[:-1]]])
-    return features
+        grams = np.sort(np.concatenate([grams, *map(slots, _gram_hashes(words), range(len(GRAM_SHAPES)))]))
+        grams = np.concatenate([grams[:1], grams[1:][grams[1:] != grams[:-1]]])
+        unseen = words[_REACH:] if stems else words
+        stems.append(slots(_stem_hashes(unseen), len(GRAM_SHAPES)))
+        n_words += len(unseen)
+    stems, counts = np.unique(np.concatenate(stems), return_counts=True)
+    densities = np.minimum(counts * _WORDS_PER_STEM / (n_words + _WORDS_PER_STEM), 1)
+    return Features(np.concatenate([grams, stems]), np.concatenate([np.ones(len(grams)), densities], dtype=np.float32))
+
+
+def _gram_hashes(words: list[bytes]) -> Iterator[np.ndarray]:
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    for shape in GRAM_SHAPES:
+        grams = np.zeros(max(len(words) - shape[-1], 0), np.uint64)
+        for offset in shape:
+            grams = (grams + hashes[offset : offset + len(grams)]) * _MIXER
+        yield grams
+
+
+def _stem_hashes(words: list[bytes]) -> np.ndarray:
+    """A polynomial hash of each stem of each word, from a matrix of the words' first code points."""
+    beginnings = np.array(b" ".join(words).decode().split(" "), f"U{LONGEST_STEM}")
+    letters = beginnings.view(np.uint32).reshape(-1, LONGEST_STEM)
+    hashes = np.cumsum(letters * _MIXER_POWERS, axis=1)
+    return hashes[:, SHORTEST_STEM - 1 :][letters[:, SHORTEST_STEM - 1 :] != 0]
 
 
 def sigmoid(margin: float) -> float:
@@ -53,11 +90,11 @@ class FtrlLearner:
         self._rate, self._smoothing, self._l2 = rate, smoothing, l2
         self._pull, self._squares = np.zeros((2, len(self._l1)), np.float32)
 
-    def learn(self, features: np.ndarray, label: int, importance: float = 1.0) -> None:
-        active = np.append(features, len(self._l1) - 1)
+    def learn(self, features: Features, label: int, importance: float = 1.0) -> None:
+        active, values = np.append(features.slots, len(self._l1) - 1), np.append(features.values, np.float32(1))
         pull, squares = self._pull[active], self._squares[active]
         weights = self._weights(pull, squares, self._l1[active])
-        gradient = importance * (sigmoid(weights.sum()) - label)
+        gradient = importance * (sigmoid((weights * values).sum()) - label) * values
         slowdown = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self._rate
         self._pull[active] = pull + gradient - slowdown * weights
         self._squares[active] = squares + gradient**2

@@ -11,13 +11,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tarnhouse.intermediates import staged
-from tarnhouse.llm.ftrl import GRAM_SHAPES, FtrlLearner, hashed_features, sigmoid
+from tarnhouse.llm.ftrl import FEATURE_KINDS, GRAM_SHAPES, Features, FtrlLearner, hashed_features, sigmoid
 from tarnhouse.llm.texts import document_key, text_bytes
 
 # The sample's features are made by so many tasks. The number is fixed, since it decides the order of the examples.
 _SHARDS = 8
+_FEATURES = pa.struct(dict.fromkeys(Features._fields, pa.binary()))
 
 
 @dataclass(frozen=True)
@@ -25,8 +27,8 @@ class Training:
     """How the model is fitted. The learner is sequential, so it sees a sample of at most `max_examples` labelled rows.
 
     The L1 strengths are multiplied by the square root of the number of examples, as the noise in a summed gradient is.
-    Phrases far outnumber words, so they must show more evidence to get a weight. Toxic texts are rare, so each counts
-    as `toxic_importance` examples.
+    Phrases far outnumber words, so they must show more evidence to get a weight; stems have values below one, and need
+    less. Toxic texts are rare, so each counts as `toxic_importance` examples.
     """
 
     max_examples: int = 20_000
@@ -35,6 +37,7 @@ class Training:
     rate: float = 3.0
     word_l1: float = 0.1
     phrase_l1: float = 0.4
+    stem_l1: float = 0.05
     toxic_importance: float = 3.0
 
 
@@ -55,8 +58,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     """
 
     def features(texts: pa.Array) -> pa.Array:
-        found = [hashed_features(text.as_py(), training.hash_bits).tobytes() for text in texts]
-        return pa.array(found, pa.binary())
+        found = (hashed_features(text.as_py(), training.hash_bits) for text in texts)
+        return pa.array([(slots.tobytes(), values.tobytes()) for slots, values in found], _FEATURES)
 
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
@@ -64,7 +67,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     examples = texts.select(F.xxhash64(document_key()).alias("turn"), "toxic", "text")
     examples = examples.withColumn("shard", F.pmod("turn", F.lit(_SHARDS)).cast("int"))
     examples = examples.repartitionById(_SHARDS, "shard").distinct().sortWithinPartitions("turn")
-    hashed = F.arrow_udf(features, "binary")(text_bytes()).alias("features")
+    hashed = F.arrow_udf(features, from_arrow_type(_FEATURES))(text_bytes()).alias("features")
     with staged(examples.select("shard", "toxic", hashed)) as ordered:
         learned = _learn(ordered, training).toArrow()
     return ToxicityModel(training.hash_bits, learned["slot"].to_numpy(), learned["weight"].to_numpy())
@@ -75,10 +78,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     bits, sparse = model.hash_bits, docs.sparkSession.sparkContext.broadcast((model.slots, model.weights))
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights = np.zeros((len(GRAM_SHAPES) << bits) + 1, np.float32)
+        weights = np.zeros((FEATURE_KINDS << bits) + 1, np.float32)
         weights.put(*sparse.value)
         for texts in batches:
-            margins = (weights.take(hashed_features(text.as_py(), bits)).sum() + weights[-1] for text in texts)
+            found = (hashed_features(text.as_py(), bits) for text in texts)
+            margins = ((weights.take(slots) * values).sum() + weights[-1] for slots, values in found)
             yield pa.array(list(map(sigmoid, margins)), pa.float64())
 
     return docs.withColumn("toxicity", F.arrow_udf(scores, "double")(text_bytes()))
@@ -87,14 +91,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _learn(examples: DataFrame, training: Training) -> DataFrame:
     """Stream the sample through one learner once for each epoch. Only the learner's sums are held in memory."""
     scale = training.epochs * math.sqrt(examples.count())
-    strengths = [scale * (training.word_l1 if len(shape) == 1 else training.phrase_l1) for shape in GRAM_SHAPES]
+    of_grams = [training.word_l1 if len(shape) == 1 else training.phrase_l1 for shape in GRAM_SHAPES]
+    strengths = [scale * strength for strength in (*of_grams, training.stem_l1)]
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = FtrlLearner(np.repeat(np.float32(strengths), 1 << training.hash_bits), training.rate)
         for batch in batches:
             for features, label in zip(batch["features"], batch["toxic"].to_pylist()):
-                importance = training.toxic_importance if label else 1.0
-                learner.learn(np.frombuffer(features.as_buffer(), np.uint32), label, importance)
+                slots = np.frombuffer(features["slots"].as_buffer(), np.uint32)
+                values = np.frombuffer(features["values"].as_buffer(), np.float32)
+                learner.learn(Features(slots, values), label, training.toxic_importance if label else 1.0)
         yield pa.record_batch(list(learner.nonzero_weights()), names=["slot", "weight"])
 
     shards = [examples.where(F.col("shard") == shard) for shard in range(_SHARDS)]

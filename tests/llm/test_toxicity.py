@@ -25,7 +25,27 @@ def corpus(spark):
 
 def test_features_ignore_case_and_punctuation_and_count_each_gram_once():
     assert np.array_equal(*(hashed_features(text.encode(), 20) for text in ("Öl, “two”—three!", "öl two three")))
-    assert [len(hashed_features(text, 20)) for text in (b"", b"a", b"a b c d", b"a a a a a a")] == [0, 1, 12, 5]
+    assert [len(hashed_features(text, 20).slots) for text in (b"", b"a", b"a b c d", b"a a a a a a")] == [0, 1, 12, 5]
+
+
+def test_stems_are_cut_by_letters_and_count_by_their_density():
+    one, other = (hashed_features(word.encode(), 20).slots for word in ("репками", "репкой"))
+    assert (len(one), len(other), len(np.intersect1d(one, other))) == (5, 4, 1)
+    values = [hashed_features(b"xy " * fillers + b"leek " * uses, 20).values for fillers, uses in [(99, 1), (96, 4)]]
+    assert [found[-1] for found in values] == [0.5, 1.0]
+    assert hashed_features(b"xy " * 999_899 + b"leek", 20).values[-1] == np.float32(1e-4)
+
+
+def test_unseen_forms_of_a_learned_word_are_toxic(spark):
+    def text(doc_id):
+        insults = " ".join(f"turnip{doc_id}{ending}" for ending in "abc") if doc_id % 4 == 0 else ""
+        return f"{prose(60, doc_id)} {insults}"
+
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(300)])
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(300)]
+    model = train_toxicity_model(docs, frame(spark, LABELS, labels[:200]))
+    scores = dict(score_toxicity(docs, model).select("doc_id", "toxicity").collect())
+    assert all((scores[doc_id] >= 0.5) == toxic for doc_id, toxic in labels[200:])
 
 
 def test_a_skip_gram_is_learned_with_few_weights_and_found_at_the_end_of_a_long_text(spark, corpus):
