@@ -29,8 +29,9 @@ _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
-_UNBROKEN_DIGITS = re.compile(r"[0-9][0-9]{15,}")
+_CARD = re.compile(r"(?<![0-9])(?=([0-9]{16,19}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9]))")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){7,14}(?=[.)]? )")
 _NO_DIGITS = re.compile(r"[^0-9]+")
 
 
@@ -76,7 +77,7 @@ def disguised_identifiers(text: str, transducers: Sequence[Transducer]) -> Itera
     normalised = Normalised(text, transducers)
     if normalised.text == text:
         return
-    found = list(plain_identifiers(normalised.text))
+    found = [*plain_identifiers(normalised.text), *identifiers_among_numbers(normalised.text)]
     ends = {end for _, _, end in found}
     for run in _DIGIT_RUN.finditer(normalised.text):
         if 9 <= len(_digits(run[0])) <= 15 and run.end() not in ends:
@@ -84,15 +85,30 @@ def disguised_identifiers(text: str, transducers: Sequence[Transducer]) -> Itera
                 found.append(("phone", *run.span()))
     for kind, start, end in found:
         reading, span = normalised.text[start:end], normalised.source_span(start, end)
-        if reading != text[slice(*span)] and (kind in ("email", "ip") or len(set(_digits(reading))) > 1):
+        source = text[slice(*span)]
+        is_disguised = reading != source and not _is_plain_before_an_article(kind, source, reading)
+        if is_disguised and (kind in ("email", "ip") or len(set(_digits(reading))) > 1):
             yield kind, *span
 
 
-def cards_among_digits(text: str) -> Iterator[tuple[str, int, int]]:
-    """Unbroken card numbers, which the plain pattern misses if another number stands right beside them."""
-    for match in _UNBROKEN_DIGITS.finditer(text):
-        if len(match[0]) <= 19 and _passes_luhn(match[0]):
-            yield "card", *match.span()
+def identifiers_among_numbers(text: str) -> Iterator[tuple[str, int, int]]:
+    """The cards and phone numbers that the plain patterns miss if another number stands right beside them.
+
+    Such a card is unbroken or in four groups of four. A phone number ends at the last gap within its fifteen digits.
+    """
+    for run in _DIGIT_RUN.finditer(text):
+        for card in _CARD.finditer(text, *run.span()):
+            if _passes_luhn(_digits(card[1])):
+                yield "card", *card.span(1)
+    for run in _PHONE.finditer(text):
+        if len(_digits(run[0])) > 15 and (phone := _LEADING_PHONE.match(text, *run.span())):
+            yield "phone", *phone.span()
+
+
+def _is_plain_before_an_article(kind: str, source: str, reading: str) -> bool:
+    """Whether all that is spelled out is a word for 1, such as "un", after a number that is whole without it."""
+    number = source.rpartition(" ")[0]
+    return reading == f"{number} 1" and any(found[:2] == (kind, 0) for found in plain_identifiers(number))
 
 
 def _from_findings(result: Callable[[str | None, list[Finding]], object], result_type: pa.DataType) -> Column:
@@ -102,7 +118,7 @@ def _from_findings(result: Callable[[str | None, list[Finding]], object], result
 
     def result_of(text: str | None, has_cue: bool) -> object:
         findings = dict.fromkeys(disguised_identifiers(text, transducers) if has_cue else (), True)
-        findings |= dict.fromkeys(cards_among_digits(text or ""), True)
+        findings |= dict.fromkeys(identifiers_among_numbers(text or ""), True)
         findings |= dict.fromkeys(plain_identifiers(text or ""), False)
         ordered = sorted(findings, key=lambda found: (KINDS.index(found[0]), found))
         return result(text, [(*found, findings[found]) for found in ordered])

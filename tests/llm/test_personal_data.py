@@ -97,6 +97,20 @@ def test_a_card_beside_another_number_is_redacted(spark):
     assert_same_rows(redact_personal_data(docs).select("text"), [("order 20240131 [CARD] 4111111111111112",)])
 
 
+def test_neighbouring_numbers_hide_no_identifier_and_neighbouring_words_stay(spark):
+    redactions = {
+        "+1 (202) 555-0144 192.0.2.17 then": "[PHONE] [IP] then",
+        "+1 202 555 0144. 20240131": "[PHONE]. 20240131",
+        "plus one 202 555 0144 4111111111111111": "[PHONE] [CARD]",
+        "5000 4111 1111 1111 1111 12/30": "5000 [CARD] 12/30",
+        "+1 (202) 555-0144 un jour": "[PHONE] un jour",
+        "+1 202 555 0144. One more": "[PHONE]. One more",
+        "1990 1991 1992 1993 1994 1995 1996 1997": "1990 1991 1992 1993 1994 1995 1996 1997",
+    }
+    redacted = redact_personal_data(documents(spark, enumerate(redactions))).select("doc_id", "text")
+    assert_same_rows(redacted, list(enumerate(redactions.values())))
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "+1 ", "a@", "@a.b ", " at a", " dot a", "one "])
 def test_hostile_texts_take_linear_time(unit):
     text, started = unit * 50_000, time.process_time()
