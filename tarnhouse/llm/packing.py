@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.intermediates import stored
-from tarnhouse.llm.texts import text_bytes
+from tarnhouse.llm.texts import in_small_batches, text_bytes
 from tarnhouse.llm.tokenizing import Encoder
 from tarnhouse.session import small_table
 
@@ -65,7 +65,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
             # Arrow would keep its working memory for as long as the worker lives, which is beyond this job.
             pa.default_memory_pool().release_unused()
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 

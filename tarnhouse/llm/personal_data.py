@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tarnhouse.llm.deobfuscation import Normalised, Transducer, standard_transducers
+from tarnhouse.llm.texts import in_small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -41,12 +42,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Those that show only once a disguise is undone, or that hide among other numbers, are marked `disguised` and may
     overlap a plain one. A null text has none. Rows are read one by one, so ids and repeats do not matter.
     """
-    return docs.withColumn("personal_data", _from_findings(lambda _, findings: findings, _FINDINGS))
+    return in_small_batches(docs).withColumn("personal_data", _from_findings(lambda _, findings: findings, _FINDINGS))
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each identifier in `text` by its kind, such as `[EMAIL]`. Overlapping ones go as one; null stays null."""
-    return docs.withColumn("text", _from_findings(_redacted, pa.string()))
+    return in_small_batches(docs).withColumn("text", _from_findings(_redacted, pa.string()))
 
 
 def plain_identifiers(text: str) -> Iterator[tuple[str, int, int]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.intermediates import stored
 from tarnhouse.llm.components import component_roots
-from tarnhouse.llm.texts import document_key, text_bytes, word_slices
+from tarnhouse.llm.texts import document_key, in_small_batches, text_bytes, word_slices
 from tarnhouse.operators.joins import matched_rows, salted_join
 
 BITS = 64
@@ -106,7 +106,8 @@ def _shifted(bits: int, places: Column) -> Column:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    return stored(docs.select(document_key(), fingerprint(text_bytes(), shingle_words)).toDF("key", "fingerprint"))
+    prints = in_small_batches(docs).select(document_key(), fingerprint(text_bytes(), shingle_words))
+    return stored(prints.toDF("key", "fingerprint"))
 
 
 def _first_of_group(prints: DataFrame, max_distance: int) -> DataFrame:

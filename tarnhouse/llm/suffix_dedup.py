@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.intermediates import stored
 from tarnhouse.llm.suffix_buckets import LEAD_BYTES, Bucket, Passage, cut_suffixes, range_keys, suffix_type
-from tarnhouse.llm.texts import text_bytes, with_details
+from tarnhouse.llm.texts import in_small_batches, text_bytes, with_details
 from tarnhouse.session import shuffle_width
 
 LONGEST_WINDOW = 4096
@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, bucket_suffixes
         raise ValueError(f"a repeat must be {LEAD_BYTES + 1} to {LONGEST_WINDOW} bytes long")
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc")
     variant = F.hash("doc_id", "text").alias("variant")
-    passages = docs.select(doc, variant, F.lit(0).alias("start"), text_bytes().alias("data"))
+    passages = in_small_batches(docs).select(doc, variant, F.lit(0).alias("start"), text_bytes().alias("data"))
 
     splitters = docs.sparkSession.sparkContext.broadcast(_sample_splitters(passages, length, bucket_suffixes))
     findings = stored(_search_buckets(_deal_into_buckets(passages, splitters, length), splitters, length))

@@ -16,6 +16,19 @@ SYMBOL = r"[#*$%&|<>]"
 _SPACE = re.compile(rb"\s")
 _SLICE_BYTES = 1 << 20
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Return `docs`, after limiting the session's Arrow batches to a few megabytes unless it has a limit of its own.
+
+    A task holds several copies of a batch outside the heap, so Spark's default of 64 MB costs hundreds for each core.
+    The setting stays, since it is read only when the rows are computed. It changes no result.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_SIZE_SETTING, settings.get(BATCH_SIZE_SETTING, "2m"))
+    return docs
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tarnhouse.intermediates import staged
 from tarnhouse.llm.ftrl import FEATURE_KINDS, GRAM_SHAPES, Features, FtrlLearner, hashed_features, sigmoid
-from tarnhouse.llm.texts import document_key, text_bytes
+from tarnhouse.llm.texts import document_key, in_small_batches, text_bytes
 
 # The sample's features are made by so many tasks. The number is fixed, since it decides the order of the examples.
 _SHARDS = 8
@@ -63,7 +63,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
 
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.select(F.xxhash64(document_key()).alias("turn"), "toxic", "text")
     examples = examples.withColumn("shard", F.pmod("turn", F.lit(_SHARDS)).cast("int"))
     examples = examples.repartitionById(_SHARDS, "shard").distinct().sortWithinPartitions("turn")
@@ -85,7 +85,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             margins = ((weights.take(slots) * values).sum() + weights[-1] for slots, values in found)
             yield pa.array(list(map(sigmoid, margins)), pa.float64())
 
-    return docs.withColumn("toxicity", F.arrow_udf(scores, "double")(text_bytes()))
+    return in_small_batches(docs).withColumn("toxicity", F.arrow_udf(scores, "double")(text_bytes()))
 
 
 def _learn(examples: DataFrame, training: Training) -> DataFrame:

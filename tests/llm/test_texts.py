@@ -1,8 +1,10 @@
-"""Words in bounded slices."""
+"""Words in bounded slices, and texts in bounded batches."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tarnhouse.llm import texts
 
@@ -18,3 +20,13 @@ def test_every_run_of_words_lies_in_exactly_one_slice(text, overlap, slice_bytes
         slices = list(texts.word_slices(text.encode(), overlap))
     assert [run for words in slices for run in runs(words)] == runs(text.encode().split())
     assert all(map(runs, slices)) or slices == [text.encode().split()]
+
+
+@pytest.mark.parametrize("own_limit, least, most", [(None, 10, 25), ("8m", 70, 90)])
+def test_python_gets_small_batches_unless_the_session_has_its_own_limit(spark, own_limit, least, most):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(texts.BATCH_SIZE_SETTING, own_limit)
+    docs = session.range(0, 200, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    batch_rows = F.arrow_udf(lambda batch: pa.array([len(batch)] * len(batch)), "bigint")
+    assert least < texts.in_small_batches(docs).select(F.max(batch_rows("text"))).first()[0] < most
