@@ -53,8 +53,8 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit the model to the texts of those `docs` for which `labels` has a `toxic` of 0 or 1.
 
-    Null ids and labels are skipped, an id with both labels is toxic, and repeated rows count once. Without any example
-    the model has no weights and scores every text 0.5. The sample and its order are hashes, so reruns agree.
+    Null ids and labels are skipped, and an id with both labels is toxic. An id gives one example, however many rows it
+    has. Without any example the model scores every text 0.5. The sample and its order are hashes, so reruns agree.
     """
 
     def features(texts: pa.Array) -> pa.Array:
@@ -64,9 +64,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
     texts = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = texts.select(F.xxhash64(document_key()).alias("turn"), "toxic", "text")
+    example = F.min(F.struct(F.xxhash64(document_key()).alias("turn"), "toxic", "text"))
+    examples = texts.groupBy("doc_id").agg(example.alias("example")).select("example.*")
     examples = examples.withColumn("shard", F.pmod("turn", F.lit(_SHARDS)).cast("int"))
-    examples = examples.repartitionById(_SHARDS, "shard").distinct().sortWithinPartitions("turn")
+    examples = examples.repartitionById(_SHARDS, "shard").sortWithinPartitions("turn")
     hashed = F.arrow_udf(features, from_arrow_type(_FEATURES))(text_bytes()).alias("features")
     with staged(examples.select("shard", "toxic", hashed)) as ordered:
         learned = _learn(ordered, training).toArrow()

@@ -68,3 +68,10 @@ def test_without_labels_every_text_scores_one_half(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     scored = score_toxicity(docs, train_toxicity_model(docs, frame(spark, LABELS, [])))
     assert [row.toxicity for row in scored.collect()] == [0.5, 0.5]
+
+
+def test_many_texts_under_one_id_are_one_example(spark):
+    labels = frame(spark, LABELS, [(1, 1)])
+    corpora = [[(1, "you turnip" + "!" * marks) for marks in range(rows)] for rows in (1, 300)]
+    one, many = (train_toxicity_model(documents(spark, rows), labels) for rows in corpora)
+    assert len(one.slots) > 1 and np.array_equal(one.weights, many.weights)
