@@ -97,8 +97,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _first_copies(points: DataFrame, count: int) -> DataFrame:
     """Equal vectors tie, so only the `count` with the smallest ids can be in any answer. They stand for the others."""
-    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return points.withColumn("copy", copy).where(F.col("copy") <= count).drop("copy").distinct()
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return points.distinct().withColumn("copy", copy).where(F.col("copy") <= count).drop("copy")
 
 
 def _with_cells(rows: DataFrame, tables: CrossPolytopeTables, probes: int) -> DataFrame:
@@ -124,7 +124,7 @@ def _meet(index: DataFrame, probes: DataFrame, count: int, tables: CrossPolytope
             return F.greatest(f"{side}_lanes", F.lit(1))
 
         counted = lookup_join(rows, crowded, ["cell"], "left")
-        dealt = counted.withColumn(own, F.pmod(F.xxhash64("vec_id"), lanes_of(own)))
+        dealt = counted.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), lanes_of(own)))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), lanes_of(other) - 1)))
         return copied.drop("point_lanes", "query_lanes").groupBy("cell", "point", "query")
 
