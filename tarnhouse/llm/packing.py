@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.intermediates import stored
@@ -131,17 +131,26 @@ def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0: within shards, offset by the sizes of the shards before.
+    """Number the stored pieces of each length from 0: within runs, offset by the runs and the shards before.
 
-    Full pieces alone may be most of the corpus. So n pieces get sqrt(n) shards, and neither level sorts more than that.
+    Full pieces alone may be most of the corpus, so n pieces get sqrt(n) shards. A run is the interchangeable pieces of
+    one file, so a document that is repeated very often, or a missing id, is spread over many tasks too.
     """
-    counts = small_table(pieces.sparkSession, list(histogram.items()), "length bigint, pieces bigint")
-    shard = F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.ceil(F.sqrt("pieces")))
-    pieces = pieces.join(F.broadcast(counts), "length").select("length", shard.alias("shard"), "piece")
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    offsets = pieces.groupBy("length", "shard").count().select("length", "shard", earlier.alias("rank"))
-    within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("piece.doc_id", "piece.start"))
-    return pieces.join(offsets, ["length", "shard"]).withColumn("rank", F.col("rank") + within - 1)
+
+    def count_before(order: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+
+    run = F.struct("length", "piece.doc_id", "piece.start", F.hash("_metadata.file_path").alias("file"))
+    pieces = pieces.select(run.alias("run"), "piece")
+    totals = small_table(pieces.sparkSession, list(histogram.items()), "length bigint, pieces bigint")
+    runs = pieces.groupBy("run").count().select("*", "run.length").join(F.broadcast(totals), "length")
+    runs = runs.withColumn("shard", F.pmod(F.xxhash64("run.doc_id", "run.start"), F.ceil(F.sqrt("pieces"))))
+    shards = runs.groupBy("length", "shard").agg(F.sum("count").alias("count"))
+    shards = shards.select("length", "shard", count_before("shard", "length").alias("rank"))
+    first_rank = F.col("rank") + count_before("run", "length", "shard")
+    firsts = runs.join(shards, ["length", "shard"]).select("run", "length", first_rank.alias("rank"))
+    within = F.row_number().over(Window.partitionBy("run").orderBy("run"))
+    return pieces.join(firsts, "run").withColumn("rank", F.col("rank") + within - 1)
 
 
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[bytes]]]:

@@ -85,3 +85,10 @@ def test_the_layout_does_not_depend_on_the_partitioning(spark):
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="1 to 10 tokens"):
         shortest_pack_first({11: 1}, 10)
+
+
+def test_pieces_without_an_id_are_spread_over_the_tasks_and_get_a_place_each(spark, without_adaptive_help):
+    pieces = spark.range(0, 8000, 1, 40).selectExpr("bigint(NULL) AS doc_id", "0L AS start", "4L AS length")
+    places = pack_pieces(pieces, 8).selectExpr("sequence_id", "offset", "spark_partition_id()").collect()
+    assert sorted(place[:2] for place in places) == [(number // 2, number % 2 * 4) for number in range(8000)]
+    assert np.bincount([place[2] for place in places]).max() <= 2400
