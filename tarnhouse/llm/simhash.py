@@ -74,6 +74,9 @@ def _pairs_by_signature(prints: DataFrame, width: int, max_distance: int) -> Dat
 
     Segments that differ in the wildcard have it clear on one side and set on the other, so a signature is needed on one
     side of the join only. Equal segments meet under their first wildcard, which goes to both sides.
+
+    Spark sizes the index by the fingerprints that it comes from, so without the hint it would broadcast millions of
+    signatures as a small table.
     """
     wildcard = F.col("wildcard")
     index = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("wildcard"))
@@ -82,7 +85,8 @@ def _pairs_by_signature(prints: DataFrame, width: int, max_distance: int) -> Dat
     left = index.where(is_first | ~is_set).withColumnRenamed("fingerprint", "left")
     right = index.where(is_first | is_set).withColumnRenamed("fingerprint", "right")
     is_close = F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= max_distance
-    candidates = left.join(right, ["signature", "wildcard"]).where(~is_first | (F.col("left") < F.col("right")))
+    matches = left.join(right.hint("merge"), ["signature", "wildcard"])
+    candidates = matches.where(~is_first | (F.col("left") < F.col("right")))
     return candidates.where(is_close).select("left", "right")
 
 
