@@ -6,6 +6,7 @@ executor changes the result. Here every row gets a ticket made from its values a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -13,23 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import column, row_count
+from tarnhouse.intermediates import persisted
+from tarnhouse.operators.skew import SAMPLE_SHARE, HotKeys, key_sample
 from tarnhouse.session import shuffle_width
 
 TICKET = "_ticket"
+ROWS_PER_TASK = 500_000
 _FEW_COPIES = 64
 
 
 def with_tickets(rows: DataFrame, few_copies: int = _FEW_COPIES) -> DataFrame:
     """Add the `TICKET` column, from which any number of independent draws can be made.
 
-    Equal rows are counted before the shuffle and made again after it. A row with n copies, if that is more than a few,
-    is made in √n chunks of √n that are spread over the cluster.
+    Equal rows are counted and then made again. A hot row with n copies, if that is more than a few, is made in √n
+    chunks of √n that are spread over the cluster. The rows are read at once to size the work, and again for the result.
     """
     copies, first, chunk = F.col("_copies"), F.col("_first"), F.col("_chunk")
     values = [column(name) for name in rows.columns]
-    counted = rows.groupBy(*values).agg(row_count("_copies"))
-    common = counted.where(copies <= few_copies).withColumns({"_chunk": copies, "_first": F.lit(0)})
-    hot = counted.where(copies > few_copies).withColumn("_chunk", F.ceil(F.sqrt(copies)))
+    common, hot = (part.groupBy(*values).agg(row_count("_copies")) for part in _common_and_hot(rows))
+    common = common.withColumns({"_chunk": copies, "_first": F.lit(0)})
+    hot = hot.withColumn("_chunk", F.when(copies > few_copies, F.ceil(F.sqrt(copies))).otherwise(copies))
     hot = hot.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, chunk)))
     chunks = common.unionByName(hot.repartition(shuffle_width(rows.sparkSession), *values, first))
     numbered = chunks.withColumn("_copy", F.explode(F.sequence(first, F.least(first + chunk, copies) - 1)))
@@ -59,3 +63,16 @@ def split_name(weights: Mapping[str, float], seed: int) -> Column:
 def random_split(rows: DataFrame, weights: Mapping[str, float], seed: int, into: str = "split") -> DataFrame:
     """Add the column `into`, naming the side that each row falls on."""
     return with_tickets(rows).withColumn(into, split_name(weights, seed)).drop(TICKET)
+
+
+def _common_and_hot(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The common rows, dealt by value into tasks of about `ROWS_PER_TASK` at most, and the hot rows where they lie.
+
+    Most rows are unique, so counting them before a shuffle would hold a whole input split in memory, unpacked. Hot rows
+    are few, and would overload one task after it. The sample decides only where a row is counted.
+    """
+    values = [column(name) for name in rows.columns]
+    with persisted(key_sample(rows, values)) as sample:
+        tasks = max(shuffle_width(rows.sparkSession), math.ceil(sample.count() / SAMPLE_SHARE / ROWS_PER_TASK))
+        is_hot = HotKeys.of_sample(sample, values, tasks).is_hot()
+    return rows.where(~is_hot).repartition(tasks, *values), rows.where(is_hot)

@@ -32,11 +32,20 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[Column], tasks: int) -> HotKeys:
         """Count a sample of the key columns. Fewer than `tasks` keys can be hot, so the list stays short."""
-        counts = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
+        return cls.of_sample(key_sample(rows, keys), keys, tasks)
+
+    @classmethod
+    def of_sample(cls, sample: DataFrame, keys: Sequence[Column], tasks: int) -> HotKeys:
+        """As `find`, from a `key_sample` that is at hand."""
+        counts = sample.groupBy("key").count()
         fair_share = counts.select(F.greatest(F.sum("count") / tasks, F.lit(_LEAST_SAMPLED_ROWS))).scalar()
         hot = counts.select("key", (F.col("count") / fair_share).alias("shares")).where("shares > 1")
         return cls(keys, {key: math.ceil(shares * _LANES_PER_TASK) for key, shares in hot.collect()})
 
+    def is_hot(self) -> Column:
+        """True for the rows of a hot key, and false for all others."""
+        return F.xxhash64(*self.keys).isin(list(self.lanes))
+
     def one_lane(self, rows: DataFrame) -> Column:
         """A lane for each row of a hot key, and 0 for all others.
 
@@ -57,5 +66,10 @@ class HotKeys:
         return F.when(key.isin(hot), counts[key]).otherwise(1)
 
 
+def key_sample(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """The hashed `key` of the share `SAMPLE_SHARE` of the rows."""
+    return rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, seed=0)
+
+
 def _is_hashable(data_type: object) -> bool:
     return isinstance(data_type, AtomicType) and not isinstance(data_type, VariantType)

@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.operators import quality, skew
+from tarnhouse.operators import quality, sampling, skew
 from tarnhouse.operators.change_capture import ChangeFeed
 from tarnhouse.operators.encoding import LabelRates, category_index
 from tarnhouse.operators.joins import compare_sets, key_grid, matched_rows, salted_join, unmatched_rows
@@ -99,6 +99,14 @@ def test_draws_depend_on_neither_the_order_of_rows_nor_how_copies_are_chunked(sp
     assert len({row[2] for row in tickets}) == len(rows)
 
 
+def test_tickets_are_made_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "ROWS_PER_TASK", 2000, raising=False)
+    tickets = with_tickets(spark.range(0, 60_000, 1, 2).selectExpr("id % 50000 AS n"))
+    sizes = [size for _, size in tickets.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 3000
+    assert "Aggregate" not in final_plan(tickets).rpartition("Exchange ")[2]
+
+
 def test_copies_of_one_row_are_split_and_sampled_by_chance(spark):
     copies = 10_000
     rows = spark.range(3 * copies).select((F.col("id") % 3).alias("label"))
