@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.operators import joins
+from tarnhouse.operators import joins, sampling
 from tarnhouse.operators.joins import lookup_join, matched_rows, unmatched_rows
 from tarnhouse.plans.feeds.customer_history import customers_as_of
 from tarnhouse.plans.flights import reports
@@ -15,6 +15,7 @@ from tarnhouse.plans.flights.layouts import flights_pruned_day_delays
 from tarnhouse.plans.shop import baskets, sales
 from tarnhouse.plans.weather.layers import MEASURES
 from tests.building import final_plan
+from tests.comparing import assert_same_rows
 
 
 def largest_task_share(rows):
@@ -118,3 +119,12 @@ def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(lake,
     files = dict(stored.groupBy("key").agg(F.count_distinct("_metadata.file_path")).collect())
     assert files.pop(0) > 2
     assert sorted(files.values())[len(files) // 2] == 1
+
+
+def test_a_split_spreads_unique_and_hot_rows_and_draws_by_value_and_copy_alone(hot_rows, monkeypatch):
+    monkeypatch.setattr(sampling, "ROWS_PER_TASK", 1000, raising=False)
+    weights = {"train": 7, "test": 3}
+    split = sampling.random_split(hot_rows.select("key"), weights, 1)
+    assert largest_task_share(split) < 0.15
+    tickets = hot_rows.withColumn(sampling.TICKET, F.expr("xxhash64(key, if(key = 0, id div 3, 0L))"))
+    assert_same_rows(split, tickets.select("key", sampling.split_name(weights, 1)))
