@@ -9,15 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.intermediates import checkpointed, persisted, scratch_folder
+from tarnhouse.intermediates import checkpointed, persisted
 from tarnhouse.operators.encoding import LabelRates
 from tarnhouse.operators.ranking import roc_from_counts
-from tarnhouse.plans.delay_model.dataset import CATEGORIES, FOLDS, LABEL, NUMBERS
-from tarnhouse.plans.delay_model.model import Borders, TreeSetting, fit_tree, learn_borders, with_features
+from tarnhouse.plans.delay_model.dataset import CATEGORIES, FOLDS, LABEL
+from tarnhouse.plans.delay_model.model import TreeSetting, learn_borders
+from tarnhouse.plans.delay_model.trial_trees import TrialTrees
 from tarnhouse.session import side_by_side, small_table
 
 
@@ -35,62 +35,27 @@ def cross_validate(
     return {TreeSetting(depth, bins): areas.get((depth, bins)) for depth in depths for bins in bin_counts}
 
 
-def leaf_lineages(spark: SparkSession, tree: DecisionTreeRegressionModel) -> list[list[int]]:
-    """For the leaves from left to right, the ids of the nodes from the root down to each, by the saved node table."""
-    with scratch_folder(spark) as folder:
-        tree.save(folder)
-        nodes = spark.read.schema("id int, leftChild int, rightChild int").parquet(f"{folder}/data").collect()
-    # Nodes are numbered in pre-order, so a parent comes before its children and the leaves come from left to right.
-    lineages = {0: [0]}
-    for node, *children in sorted(nodes):
-        if min(children) >= 0:
-            above = lineages.pop(node)
-            lineages |= {child: [*above, child] for child in children}
-    return [lineages[leaf] for leaf in sorted(lineages)]
-
-
 def _held_out_scores(training: DataFrame, fold: int, depths: Sequence[int], bin_counts: Sequence[int]) -> DataFrame:
     """Count the late and punctual flights of one fold at each score of each setting fitted on the other folds."""
     spark = training.sparkSession
     rows = training.withColumn("held_out", F.col("fold") == fold)
     encodings = LabelRates.learn(rows.where("NOT held_out"), CATEGORIES, LABEL)
-    borders = learn_borders(rows.where("NOT held_out"), encodings, bin_counts)
-    with persisted(encodings.encode(rows).select(*encodings.outputs, *NUMBERS, LABEL, "held_out")) as encoded:
-        fits = [partial(fit_tree, encoded.where("NOT held_out"), borders[bins], max(depths)) for bins in bin_counts]
-        trees = dict(zip(bin_counts, side_by_side(spark, fits)))
-        lineages = side_by_side(spark, [partial(leaf_lineages, spark, tree) for tree in trees.values()])
+    trees = TrialTrees(learn_borders(rows.where("NOT held_out"), encodings, bin_counts))
+    with persisted(trees.binned(encodings.encode(rows))) as binned:
+        trees.grow(binned, max(depths))
         cuts = [
-            (bins, leaf, depth, lineage[: depth + 1][-1])
-            for bins, leaves in zip(trees, lineages)
-            for leaf, lineage in enumerate(leaves)
+            (node.max_bins, leaf, depth, node.lineage[: depth + 1][-1])
+            for leaf, node in enumerate(trees.nodes)
+            if node.feature is None
             for depth in depths
         ]
         cuts = small_table(spark, cuts, "max_bins int, leaf int, max_depth int, node int")
-        leaves = _leaf_counts(encoded, trees, borders).join(cuts, ["max_bins", "leaf"])
+        leaves = trees.leaf_counts(binned).join(cuts, "leaf")
+        late, punctual = F.sum("late_in_training"), F.sum("punctual_in_training")
         scores = leaves.groupBy("max_depth", "max_bins", "node").agg(
-            (F.sum("late_in_training") / F.sum("in_training")).alias("score"),
+            (late / (late + punctual)).alias("score"),
             F.sum("positives").alias("positives"),
             F.sum("negatives").alias("negatives"),
         )
         levels = scores.groupBy(F.struct(F.lit(fold).alias("fold"), "max_depth", "max_bins").alias("trial"), "score")
         return checkpointed(levels.agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")))
-
-
-def _leaf_counts(
-    encoded: DataFrame, trees: dict[int, DecisionTreeRegressionModel], borders: dict[int, Borders]
-) -> DataFrame:
-    """The training rows and the held-out rows of each class in every leaf of every tree."""
-    for bins, tree in trees.items():
-        outputs = {tree.leafCol: f"leaf_{bins}", tree.predictionCol: ""}
-        encoded = tree.transform(with_features(encoded, borders[bins]), outputs).drop("features")
-    places = [
-        F.struct(F.lit(bins).alias("max_bins"), F.col(f"leaf_{bins}").cast("int").alias("leaf")) for bins in trees
-    ]
-    held_out, late = F.col("held_out"), F.col(LABEL) == 1
-    leaves = encoded.select(LABEL, "held_out", F.inline(F.array(places))).groupBy("max_bins", "leaf")
-    return leaves.agg(
-        F.count_if(~held_out).alias("in_training"),
-        F.count_if(~held_out & late).alias("late_in_training"),
-        F.count_if(held_out & late).alias("positives"),
-        F.count_if(held_out & ~late).alias("negatives"),
-    )

@@ -49,9 +49,14 @@ def learn_borders(training: DataFrame, encodings: LabelRates, bin_counts: Sequen
     return {count: borders(count) for count in bin_counts}
 
 
+def cut_points(starts: Sequence[float]) -> Sequence[float]:
+    """Where a feature with these borders is cut. Spark wants two bins at least."""
+    return starts or [sys.float_info.max]
+
+
 def with_features(encoded: DataFrame, borders: Borders) -> DataFrame:
     """Add the vector of bin numbers, in which a missing number is NaN. Categories are marked as unordered."""
-    splits = [[-math.inf, *(starts or [sys.float_info.max]), math.inf] for starts in borders.values()]
+    splits = [[-math.inf, *cut_points(starts), math.inf] for starts in borders.values()]
     bins = [f"{name}_bin" for name in borders]
     binned = Bucketizer(splitsArray=splits, inputCols=list(borders), outputCols=bins, handleInvalid="keep")
     marked = []

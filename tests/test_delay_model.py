@@ -4,6 +4,7 @@ import logging
 import math
 from itertools import product
 from statistics import mean
+from unittest.mock import create_autospec
 
 import pytest
 from pyspark.ml import Pipeline
@@ -24,7 +25,8 @@ from tarnhouse.plans.delay_model.dataset import (
     store_model_rows,
 )
 from tarnhouse.plans.delay_model.features import delay_feature_vectors, delay_roc_area
-from tarnhouse.plans.delay_model.model import DelayModel, TreeSetting
+from tarnhouse.plans.delay_model.model import DelayModel, TreeSetting, with_features
+from tarnhouse.plans.delay_model.trial_trees import TrialTrees
 from tarnhouse.sources.datasets import dataset_path, read_dataset
 from tarnhouse.tables import Lake
 from tests.comparing import assert_same_rows
@@ -129,6 +131,22 @@ def test_cross_validation_equals_one_fit_for_each_fold_and_setting(spark, lake,
         assert areas[setting] == pytest.approx(mean(held_out_area(setting, fold) for fold in range(FOLDS)))
 
 
+def test_trial_trees_share_their_passes_and_have_the_leaves_of_single_fits(spark, lake, small_dir, monkeypatch):
+    rows = store_model_rows(lake, gold_rows(spark, small_dir)).withColumn("held_out", F.lit(False))
+    models = {bins: DelayModel.fit(rows, TreeSetting(10, bins)) for bins in (7, 80)}
+    trees = TrialTrees({bins: model.borders for bins, model in models.items()})
+    binned = lake.save(trees.binned(models[7].encodings.encode(rows)), "binned")
+    passes = create_autospec(type(binned).mapInArrow, side_effect=type(binned).mapInArrow)
+    monkeypatch.setattr(type(binned), "mapInArrow", passes)
+    trees.grow(binned, 10)
+    assert passes.call_count == 10
+    leaves = trees.leaf_counts(binned).select("leaf", "punctual_in_training", "late_in_training").collect()
+    for bins, model in models.items():
+        placed = model.tree.setLeafCol("leaf").transform(with_features(model.encodings.encode(rows), model.borders))
+        expected = placed.groupBy("leaf").agg(F.sum(1 - F.col("depdel15")), F.sum("depdel15")).drop("leaf")
+        assert_same_rows([tuple(counts) for leaf, *counts in leaves if trees.nodes[leaf].max_bins == bins], expected)
+
+
 def test_tuning_reports_all_settings_and_measures_only_the_best_on_test_rows(tuned):
     lake, report = tuned
     assert [line[:2] for line in report] == list(product((1, 2, 6, 10), (20, 40, 80)))
