@@ -19,7 +19,8 @@ RECEIVED_TABLE = "flight_messages"
 def publish_flights(lake: Lake, flights: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Publish the flights of a Parquet file stream that were not sent before. Returns all messages in the topic."""
     messages = topics.encode(flights, partitions, row_position())
-    drain(topics.publish(messages, lake.path(TOPIC), lake.progress(TOPIC)))
+    with topics.unsorted_writes(flights.sparkSession, partitions):
+        drain(topics.publish(messages, lake.path(TOPIC), lake.progress(TOPIC)))
     return topics.published(lake.spark, lake.path(TOPIC))
 
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.columns import column
+from tarnhouse.session import setting
 from tarnhouse.sources.datasets import BYTES_PER_BATCH, BatchLimit, file_stream
 from tarnhouse.streaming.runs import configured
 
 MESSAGE_SCHEMA = "body string, topic_partition int"
 
+# An open Parquet file buffers its messages, and a task has one open for each topic partition.
+MESSAGES_PER_FILE = 100_000
+
 
 def encode(rows: DataFrame, partitions: int, position: Column) -> DataFrame:
     """One message for each row, without its null columns, dealt over the partitions in the order of `position`.
@@ -29,9 +35,17 @@ def decode(messages: DataFrame, schema: StructType) -> DataFrame:
 
 
 def publish(messages: DataFrame, topic: str, progress: str, interval: str | None = None) -> StreamingQuery:
-    """Write a stream of messages to the topic folder, exactly once."""
+    """Write a stream of messages to the topic folder, exactly once. Let it run within `unsorted_writes`."""
     writer = messages.writeStream.format("parquet").partitionBy("topic_partition")
-    return configured(writer, progress, interval).start(topic)
+    return configured(writer.option("maxRecordsPerFile", MESSAGES_PER_FILE), progress, interval).start(topic)
+
+
+def unsorted_writes(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """For the length of a block, tasks write to all `partitions` at once, and do not gather and sort their messages.
+
+    Spark reads the setting for each batch, and goes back to sorting as soon as a task has this many files open.
+    """
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(partitions + 1))
 
 
 def subscribe(spark: SparkSession, topic: str, batch_limit: BatchLimit = BYTES_PER_BATCH) -> DataFrame:

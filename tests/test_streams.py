@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tarnhouse.plans.devices.readings import files_taken, update_mean_heartrates, update_recording_counts
 from tarnhouse.plans.flights.carriers import delete_carrier, rename_carrier, store_flights, undo
@@ -19,6 +20,7 @@ from tarnhouse.plans.weather.streams import (
     update_weather_copy,
 )
 from tarnhouse.sources.datasets import stream_dataset
+from tarnhouse.streaming import topics
 from tarnhouse.tables.maintenance import compact
 from tests.building import forget_last_commit, frame, put_parquet, put_text
 from tests.comparing import assert_same_rows
@@ -61,6 +63,19 @@ def test_a_relay_survives_a_crash_of_both_its_streams(spark, lake, tmp_path):
         forget_last_commit(lake.progress(RECEIVED_TABLE))
 
 
+def test_a_relay_writes_messages_as_they_come_and_shows_none_of_a_failed_batch(spark, lake, tmp_path):
+    rows = list(zip(range(300)))
+    put_parquet(tmp_path / "flights.parquet", "only", "number int", rows)
+    flights = stream_dataset(spark, str(tmp_path), "flights")
+    with pytest.raises(StreamingQueryException):
+        relay_flights(lake, flights.where("assert_true(number < 299) IS NULL"))
+    # A task that gathered its messages first would have failed before it made any folder.
+    assert len(list((tmp_path / "lake" / TOPIC).glob("topic_partition=*"))) == 15
+    assert topics.published(spark, lake.path(TOPIC)).isEmpty()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_same_rows(relay_flights(lake, flights), rows)
+
+
 def test_messages_hold_the_flights_without_nulls_and_fill_the_partitions_evenly(spark, small_dir):
     messages = flights_stream_to_messages(spark, small_dir).collect()
     flights = [row.asDict() for row in read_flights(spark, small_dir).collect()]
