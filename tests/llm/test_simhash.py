@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from tarnhouse.intermediates import stored
 from tarnhouse.llm.components import component_roots
 from tarnhouse.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.building import final_plan, frame
@@ -81,3 +82,12 @@ def test_components_span_long_chains_and_hubs(spark):
 def test_the_texts_are_shuffled_once(spark, corpus, without_adaptive_help):
     plan = final_plan(drop_near_duplicates(documents(spark, corpus[:3])))
     assert len(re.findall(r"\bExchange ", plan)) == 2 and "partial_first" in plan
+
+
+@pytest.mark.parametrize("crowd", [512, 2])
+def test_signatures_are_shuffled_even_if_their_fingerprints_are_few_enough_to_broadcast(spark, crowd):
+    apart = 0x0F0F_0F0F_0F0F_0F0F
+    prints = stored(frame(spark, "fingerprint bigint", zip([0, 3, 15, apart, apart ^ 1])))
+    pairs = close_pairs(prints, 2, crowd)
+    assert re.findall(r"(\w+Join) \[signature", final_plan(pairs)) == ["SortMergeJoin"]
+    assert {tuple(sorted(pair)) for pair in rows_of(pairs)} == {(0, 3), (3, 15), (apart ^ 1, apart)}
