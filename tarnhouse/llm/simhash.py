@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarnhouse.intermediates import stored
 from tarnhouse.llm.components import component_roots
 from tarnhouse.llm.texts import document_key, in_small_batches, text_bytes, word_slices
-from tarnhouse.operators.joins import matched_rows, salted_join
+from tarnhouse.operators.joins import matched_rows, salted_join, sized_join
 
 BITS = 64
 HASH_SEED = 42
@@ -27,7 +27,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     wordless texts have the fingerprint 0 and are linked like any other. Rows without an id are too, but name no group.
     """
     prints = _fingerprints(docs, shingle_words)
-    groups = salted_join(prints, stored(_first_of_group(prints, max_distance)), ["fingerprint"], "left")
+    groups = sized_join(prints, stored(_first_of_group(prints, max_distance)), ["fingerprint"], "left")
     return groups.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 

@@ -17,16 +17,19 @@ _SPACE = re.compile(rb"\s")
 _SLICE_BYTES = 1 << 20
 
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SCAN_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """Return `docs`, after limiting the session's Arrow batches to a few megabytes unless it has a limit of its own.
+    """Return `docs`, after making the session's Arrow and Parquet batches small unless it has limits of its own.
 
-    A task holds several copies of a batch outside the heap, so Spark's default of 64 MB costs hundreds for each core.
-    The setting stays, since it is read only when the rows are computed. It changes no result.
+    A task holds several copies of an Arrow batch outside the heap, so Spark's default of 64 MB costs hundreds for each
+    core. On the heap, a scan by default unpacks 4,096 texts into one array, which it grows by doubling.
+    The settings stay, since they are read only when the rows are computed. They change no result.
     """
     settings = docs.sparkSession.conf
     settings.set(BATCH_SIZE_SETTING, settings.get(BATCH_SIZE_SETTING, "2m"))
+    settings.set(SCAN_ROWS_SETTING, settings.get(SCAN_ROWS_SETTING, "256"))
     return docs
 
 

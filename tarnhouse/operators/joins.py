@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import all_present, column
@@ -13,6 +14,8 @@ from tarnhouse.operators.skew import HotKeys
 from tarnhouse.session import is_broadcast_unasked, shuffle_width
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 100_000
+ROWS_PER_JOIN_TASK = 1_000_000
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -32,18 +35,26 @@ def salted_join(
     if left.isStreaming or is_broadcast_unasked(right) or (is_inner and is_broadcast_unasked(left)):
         return left.join(right, on, how)
 
-    # Equal keys of different types hash alike once they have the type that holds both.
-    common = [column(key.name).cast(key.dataType) for key in left.select(*keys).union(right.select(*keys)).schema]
-    tasks = shuffle_width(left.sparkSession)
-    hot_left = HotKeys.find(left if like_left is None else like_left, common, tasks)
-    hot_right = HotKeys.find(right, common, tasks) if is_inner else HotKeys(common, {})
-    if hot_left.lanes:
-        left, right = _with_lanes(left, right, hot_left, "_left_lane")
-        on.append("_left_lane")
-    if hot_right.lanes:
-        right, left = _with_lanes(right, left, hot_right, "_right_lane")
-        on.append("_right_lane")
-    return left.join(right, on, how).drop("_left_lane", "_right_lane")
+    left, right, lanes = _salted(left, right, keys, how, shuffle_width(left.sparkSession), like_left)
+    return left.join(right, on + lanes, how).drop(*lanes)
+
+
+def sized_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """As `salted_join`, for two growing tables of which `right` is the smaller. Both are counted at once.
+
+    Spark plans by compressed bytes, so it would take millions of rows through the driver as a small table, or sort them
+    in one task. Here only few rows are broadcast, and more are dealt into tasks of about `ROWS_PER_JOIN_TASK` at most.
+    A task holds its rows of `right` in memory, so unless the join is inner, `right` should have no hot keys.
+    """
+    right_rows = right.count()
+    if right_rows <= BROADCAST_LIMIT_ROWS and is_broadcast_unasked(right):
+        return left.join(F.broadcast(right), list(keys), how)
+
+    tasks = max(shuffle_width(left.sparkSession), math.ceil((left.count() + right_rows) / ROWS_PER_JOIN_TASK))
+    left, right, lanes = _salted(left, right, keys, how, tasks)
+    places = [*_common_keys(left, right, keys), *lanes]
+    left, right = left.repartition(tasks, *places), right.repartition(tasks, *places)
+    return left.join(right.hint("shuffle_hash"), [*keys, *lanes], how).drop(*lanes)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
@@ -88,6 +99,27 @@ def compare_sets(left: DataFrame, right: DataFrame) -> DataFrame:
     return members.select(F.explode(F.array_compact(F.array(F.lit("union"), of_left))).alias("set_name"), *left.columns)
 
 
+def _salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinType, tasks: int, like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with lanes for the keys that would overload one of `tasks`, and the names of the lane columns."""
+    common, lanes = _common_keys(left, right, keys), []
+    hot_left = HotKeys.find(left if like is None else like, common, tasks)
+    hot_right = HotKeys.find(right, common, tasks) if how == "inner" else HotKeys(common, {})
+    if hot_left.lanes:
+        left, right = _with_lanes(left, right, hot_left, "_left_lane")
+        lanes.append("_left_lane")
+    if hot_right.lanes:
+        right, left = _with_lanes(right, left, hot_right, "_right_lane")
+        lanes.append("_right_lane")
+    return left, right, lanes
+
+
+def _common_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Equal keys of different types hash alike once they have the type that holds both."""
+    return [column(key.name).cast(key.dataType) for key in left.select(*keys).union(right.select(*keys)).schema]
+
+
 def _with_lanes(dealt: DataFrame, copied: DataFrame, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
     return dealt.withColumn(name, hot.one_lane(dealt)), copied.withColumn(name, hot.every_lane())
 

@@ -11,6 +11,7 @@ import xxhash
 from tarnhouse.intermediates import stored
 from tarnhouse.llm.components import component_roots
 from tarnhouse.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from tarnhouse.operators import joins
 from tests.building import final_plan, frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import awkward_rows, documents, prose
@@ -91,3 +92,10 @@ def test_signatures_are_shuffled_even_if_their_fingerprints_are_few_enough_to_br
     pairs = close_pairs(prints, 2, crowd)
     assert re.findall(r"(\w+Join) \[signature", final_plan(pairs)) == ["SortMergeJoin"]
     assert {tuple(sorted(pair)) for pair in rows_of(pairs)} == {(0, 3), (3, 15), (apart ^ 1, apart)}
+
+
+def test_the_groups_of_many_fingerprints_are_not_broadcast_however_small_their_files(spark, corpus, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", 10, raising=False)
+    groups = near_duplicate_groups(documents(spark, corpus))
+    assert "Broadcast" not in final_plan(groups)
+    assert_same_rows(groups, brute_force_groups(corpus))

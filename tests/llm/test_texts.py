@@ -30,3 +30,15 @@ def test_python_gets_small_batches_unless_the_session_has_its_own_limit(spark, o
     docs = session.range(0, 200, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS text")
     batch_rows = F.arrow_udf(lambda batch: pa.array([len(batch)] * len(batch)), "bigint")
     assert least < texts.in_small_batches(docs).select(F.max(batch_rows("text"))).first()[0] < most
+
+
+@pytest.mark.parametrize("own_limit, unpacked", [(None, 256), ("1000", 1000)])
+def test_a_scan_unpacks_few_texts_at_once_unless_the_session_has_its_own_limit(spark, tmp_path, own_limit, unpacked):
+    session, path = spark.newSession(), str(tmp_path / "docs")
+    if own_limit:
+        session.conf.set("spark.sql.parquet.columnarReaderBatchSize", own_limit)
+    session.range(0, 5000, 1, 1).selectExpr("string(id) AS text").write.parquet(path)
+    first = texts.in_small_batches(session.read.parquet(path)).limit(1)
+    assert first.collect() == [("0",)]
+    scan = first._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == unpacked

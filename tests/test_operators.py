@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarnhouse.operators import quality, sampling, skew
 from tarnhouse.operators.change_capture import ChangeFeed
 from tarnhouse.operators.encoding import LabelRates, category_index
-from tarnhouse.operators.joins import compare_sets, key_grid, matched_rows, salted_join, unmatched_rows
+from tarnhouse.operators.joins import compare_sets, key_grid, matched_rows, salted_join, sized_join, unmatched_rows
 from tarnhouse.operators.profiling import approximate_profile, exact_profile
 from tarnhouse.operators.quality import CountMismatch, Rule, constraint_audit, expect_count, rule_metrics
 from tarnhouse.operators.ranking import roc_areas
@@ -139,6 +139,17 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark, without_adaptive_help,
     assert_same_rows(joined, left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_sized_join_has_the_rows_of_a_plain_one_and_shuffles_once(spark, without_adaptive_help, monkeypatch, how):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    left = frame(spark, "a int, key int", enumerate([1, 3, 4, None] * 30 + [2, *range(10, 50)]))
+    right = frame(spark, "b int, key bigint", enumerate([2, 3, 5, None] * 30 + [1, 1, *range(30, 70)]))
+    joined = sized_join(left, right, ["key"], how)
+    plan = final_plan(joined)
+    assert "_lane" in plan and plan.count("Exchange ") == 2
+    assert_same_rows(joined, left.join(right, "key", how))
+
+
 def test_set_comparison_equals_the_three_set_operators(spark):
     left, right = (frame(spark, "key int", zip(keys)) for keys in ([1, 1, 2, None], [2, 3, None, None]))
     named = {"union": left.union(right).distinct(), "minus": left.subtract(right), "intersect": left.intersect(right)}
