@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.times import hour_of
-from tarnhouse.operators.joins import salted_join
+from tarnhouse.operators.joins import sized_join
 from tarnhouse.operators.schemas import convert_to
 from tarnhouse.plans.flights.bronze import FLIGHTS_BRONZE, load_flight_files
 from tarnhouse.plans.flights.columns import read_flights
@@ -67,10 +67,10 @@ def clean_flights(bronze: DataFrame) -> DataFrame:
 def with_departure_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Pair silver flights with each silver reading at their origin in their departure hour, whatever the year.
 
-    Both sides grow with the data, so neither is marked for broadcast, and a crowded hour is split between tasks.
+    Both sides grow with the data, so the number of tasks follows their rows, and a crowded hour is split between tasks.
     """
     needed = flights.select([name for name in GOLD_COLUMNS if name in flights.columns])
-    pairs = salted_join(needed, weather.withColumnsRenamed(_PLACE_AND_HOUR), list(_PLACE_AND_HOUR.values()))
+    pairs = sized_join(needed, weather.withColumnsRenamed(_PLACE_AND_HOUR), list(_PLACE_AND_HOUR.values()))
     return pairs.select(*GOLD_COLUMNS)
 
 

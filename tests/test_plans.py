@@ -128,3 +128,18 @@ def test_a_split_spreads_unique_and_hot_rows_and_draws_by_value_and_copy_alone(h
     assert largest_task_share(split) < 0.15
     tickets = hot_rows.withColumn(sampling.TICKET, F.expr("xxhash64(key, if(key = 0, id div 3, 0L))"))
     assert_same_rows(split, tickets.select("key", sampling.split_name(weights, 1)))
+
+
+@pytest.mark.parametrize("flight_count", [20_000, 60_000])
+def test_tasks_of_the_gold_join_do_not_grow_with_the_flights_or_the_weather(spark, monkeypatch, flight_count):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", 1000)
+    monkeypatch.setattr(joins, "ROWS_PER_JOIN_TASK", 2000)
+    hours = flight_count // 4
+    flight_columns = [name for name in GOLD_COLUMNS if name not in MEASURES]
+    weather_columns = ("airportcode", "obs_month", "obs_day", "obs_hour", *MEASURES)
+    flights = spark.range(0, flight_count, 1, 2).select([(F.col("id") % hours).alias(name) for name in flight_columns])
+    weather = spark.range(hours).select([F.col("id").alias(name) for name in weather_columns])
+    gold = with_departure_weather(flights, weather)
+    sizes = [size for _, size in gold.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == flight_count and max(sizes) < 2000
+    assert not re.search("Broadcast|Sort", final_plan(gold))
